@@ -48,14 +48,14 @@ def _clip(values: list[int]) -> tuple:
 
 def _clip_gathered(ticks: DataFrame) -> DataFrame:
     """Finish each day, of checked size, within one task."""
-    clip = F.udf(_clip, _OUTCOME)
+    clip = F.udf(_clip, _OUTCOME, useArrow=True)
     days = ticks.groupBy(*_KEY).agg(F.sort_array(F.collect_list("points")).alias("values"))
     return days.select(*_KEY, clip("values").alias("outcome")).select(*_KEY, "outcome.*")
 
 
 def _clip_distributed(ticks: DataFrame) -> DataFrame:
     """Clip days of any size, with one aggregation over their histograms for each pass."""
-    limits = F.udf(_limits, "floor bigint, ceiling bigint")
+    limits = F.udf(_limits, "floor bigint, ceiling bigint", useArrow=True)
     histogram = materialize(ticks.groupBy(*_KEY, "points").agg(F.expr("count(*) AS n")))
     remaining, finished = histogram.withColumn("n_ticks", F.lit(None).cast("long")), []
     while True:

@@ -1,56 +1,98 @@
 """Daily figures per currency: average, volatility and the strongest moves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return, motion, points
 from ratemill.functions.times import MICROS_PER_SECOND, hour_of, hours, micros_between, midnight_of
 from ratemill.operators.closes import daily_closes, distinct_ticks
 from ratemill.operators.currencies import only_traded
-from ratemill.operators.ordered import with_neighbours, with_rate_before
+from ratemill.operators.ordered import with_rate_before
 from ratemill.sources.dataset import Dataset
 
 TOP_MOVERS = 5
 
+# Just wide enough for a day's microseconds and a rate times those, so no decimals are given up.
+_DAY_MICROS = "decimal(11,0)"
+_AREA = "decimal(24,8)"
 
-def _ticks_along_day(ticks: DataFrame, **neighbours: list[str]) -> DataFrame:
-    """The distinct ticks with values of their neighbours on the same ``rate_day``."""
-    rows = distinct_ticks(ticks).withColumn("rate_day", F.to_date("datetime"))
-    keys = ["currency", "rate_day"]
-    return with_neighbours(rows, keys, hour_of("datetime"), ["datetime"], **neighbours)
 
+def _over_steps(ticks: DataFrame, **measures: tuple[Callable, Column]) -> DataFrame:
+    """Per currency and ``rate_day``, combine a value of each step from one tick to the next.
 
-def time_weighted_rates(ticks: DataFrame) -> DataFrame:
-    """Each day's mean rate, weighting a tick by the time until the next one or midnight."""
-    held_until = F.coalesce("next_datetime", midnight_of("rate_day") + hours(24))
+    A measure is ``F.sum`` or ``F.max`` with an expression over ``prev_time``, ``prev_rate``,
+    ``datetime`` and ``rate``. Steps within an hour are combined first, which leaves one step per
+    hour to bridge. The day's ``first_time``, ``last_time`` and ``last_rate`` are given too.
+    """
+
+    def after(time: str, rate: str, *period: str) -> dict[str, Column]:
+        window = Window.partitionBy(*period, "currency").orderBy("datetime")
+        return {"prev_time": F.lag(time).over(window), "prev_rate": F.lag(rate).over(window)}
+
+    hourly = (
+        distinct_ticks(ticks)
+        .withColumn("date_hour", hour_of("datetime"))
+        .withColumns(after("datetime", "rate", "date_hour"))
+        .groupBy("date_hour", "currency")
+        .agg(
+            F.expr("min(datetime) AS datetime"),
+            F.expr("min_by(rate, datetime) AS rate"),
+            F.expr("max(datetime) AS last_time"),
+            F.expr("max_by(rate, datetime) AS last_rate"),
+            *[combine(value).alias(name) for name, (combine, value) in measures.items()],
+        )
+    )
+    bridge = F.struct(*[value.alias(name) for name, (_, value) in measures.items()])
     return (
-        _ticks_along_day(ticks, following=["datetime"])
-        .withColumn("held", micros_between("datetime", held_until))
+        hourly.withColumn("rate_day", F.to_date("date_hour"))
+        .withColumns(after("last_time", "last_rate", "rate_day"))
+        .withColumn("part", F.explode(F.array(F.struct(*measures), bridge)))
         .groupBy("currency", "rate_day")
         .agg(
-            F.expr("count(*) AS n_ticks"),
-            (F.sum("held") / MICROS_PER_SECOND).alias("covered_seconds"),
-            F.expr(
-                "double(CAST(sum(rate * held) AS decimal(24,8)) / CAST(sum(held) AS decimal(11,0)))"
-            ).alias("weighted_rate"),
+            F.expr("min(datetime) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+            F.expr("max_by(last_rate, last_time) AS last_rate"),
+            *[combine(f"part.{name}").alias(name) for name, (combine, _) in measures.items()],
         )
     )
 
 
+def time_weighted_rates(ticks: DataFrame) -> DataFrame:
+    """Each day's mean rate, weighting a tick by the time until the next one or midnight."""
+    days = _over_steps(
+        ticks,
+        n_steps=(F.sum, F.isnotnull("prev_time").cast("long")),
+        area=(F.sum, F.col("prev_rate") * micros_between("prev_time", "datetime")),
+    )
+    midnight = midnight_of("rate_day") + hours(24)
+    covered = micros_between("first_time", midnight)
+    last_area = F.col("last_rate") * micros_between("last_time", midnight)
+    area = F.zeroifnull("area").cast(_AREA) + last_area
+    return days.select(
+        "currency",
+        "rate_day",
+        (F.col("n_steps") + 1).alias("n_ticks"),
+        (covered / MICROS_PER_SECOND).alias("covered_seconds"),
+        (area.cast(_AREA) / covered.cast(_DAY_MICROS)).cast("double").alias("weighted_rate"),
+    )
+
+
 def realised_volatility(ticks: DataFrame) -> DataFrame:
     """The root of each day's summed squared log moves from tick to tick."""
-    return (
-        _ticks_along_day(ticks, previous=["rate"])
-        .where("prev_rate IS NOT NULL")
-        .withColumn("move", log_return("rate", "prev_rate"))
-        .groupBy("currency", "rate_day")
-        .agg(
-            F.expr("count(*) AS n_moves"),
-            F.expr("count_if(rate > prev_rate) AS n_up"),
-            F.expr("count_if(rate < prev_rate) AS n_down"),
-            F.expr("sqrt(sum(move * move)) AS volatility"),
-            F.expr("max(abs(move)) AS largest_move"),
-        )
+    move = log_return("rate", "prev_rate")
+    days = _over_steps(
+        ticks,
+        n_moves=(F.sum, F.isnotnull("prev_rate").cast("long")),
+        n_up=(F.sum, (move > 0).cast("long")),
+        n_down=(F.sum, (move < 0).cast("long")),
+        squares=(F.sum, move * move),
+        largest_move=(F.max, F.abs(move)),
+    )
+    volatility = F.sqrt("squares").alias("volatility")
+    return days.where("n_moves > 0").select(
+        "currency", "rate_day", "n_moves", "n_up", "n_down", volatility, "largest_move"
     )
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.feed.decode import PAYLOAD, parse_iso_time
+from ratemill.functions.times import to_millisecond_text
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue
 from ratemill.sources.scratch import scratch_folder
 
-_KEY_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 _VALUE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -35,7 +35,7 @@ def messages_from_polls(polls: DataFrame) -> DataFrame:
     return polls.select(
         F.col("poll_id").alias("msg_offset"),
         F.col("polled_at").alias("msg_time"),
-        F.to_csv(F.struct("polled_at"), _KEY_FORMAT).cast("binary").alias("msg_key"),
+        to_millisecond_text("polled_at").cast("binary").alias("msg_key"),
         F.to_json(payload, _VALUE_FORMAT).cast("binary").alias("msg_value"),
     )
 

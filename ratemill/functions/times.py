@@ -38,10 +38,9 @@ def hour_of(time: Column | str) -> Column:
     return midnight_of(time) + F.hour(time) * hours(1)
 
 
-def slot_of(time: Column | str, length_minutes: int) -> Column:
-    """``time`` cut to a multiple of ``length_minutes`` after its midnight."""
-    minute = F.hour(time) * 60 + F.minute(time)
-    return midnight_of(time) + (minute - minute % length_minutes) * minutes(1)
+def slot_of(time: str, length_minutes: int) -> Column:
+    """``time`` cut to a multiple of ``length_minutes``. Spark drops the rows where it is null."""
+    return F.window(time, f"{length_minutes} minutes")["start"]
 
 
 def period_of(time: Column | str, grain: str) -> Column:
@@ -51,17 +50,9 @@ def period_of(time: Column | str, grain: str) -> Column:
 
 
 def on_days(time: str, days: Collection[date | None]) -> Column:
-    """Whether ``time`` falls on one of ``days``, where None stands for a null time.
-
-    The days' overall span is spelled out as well, because only that can be pushed into a scan.
-    """
-    column, dated = F.col(time), sorted(day.isoformat() for day in days if day)
-    undated = column.isNull() if None in days else F.lit(False)
-    if not dated:
-        return undated
-    span = f"TIMESTAMP_NTZ '{dated[0]}' AND TIMESTAMP_NTZ '{dated[-1]} 23:59:59.999999'"
-    listed = ", ".join(f"DATE '{day}'" for day in dated)
-    return F.expr(f"{time} BETWEEN {span} AND to_date({time}) IN ({listed})") | undated
+    """Whether ``time`` falls on one of ``days``, where None stands for a null time."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days))) or "NULL"
+    return F.expr(f"coalesce(to_date({time}) IN ({listed}), {time} IS NULL AND {None in days})")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -78,6 +69,11 @@ def in_utc(instant: Column | str) -> Column:
     return timestamp(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
+def to_millisecond_text(time: Column | str) -> Column:
+    """Like '2024-04-03 07:05:09.120'."""
+    return F.to_csv(F.struct(time), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"})
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

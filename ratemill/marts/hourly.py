@@ -126,7 +126,7 @@ def mart_days(clock: datetime) -> set[date]:
 
 def hourly_mart_of_store(store: Store, clock: datetime) -> DataFrame:
     """The mart over a store, which opens only that month's tick folders."""
-    ticks = store.ticks.read(store.ticks.folders(mart_days(clock) | {None}))
+    ticks = store.ticks.read_periods(mart_days(clock) | {None})
     return hourly_mart(
         ticks, store.daily.read(), store.forecasts.read(), store.currencies.read(), clock
     )

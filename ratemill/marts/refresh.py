@@ -1,9 +1,6 @@
-"""Keeping the marts as stored tables, and rewriting only the days that new ticks affect.
-
-A refresh follows ticks and the clock. After a change to past forecasts, daily rates or the
-currency list, store the mart afresh.
-"""
+"""Keeping the marts as stored tables, and rewriting only the days that a change affects."""
 
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +19,9 @@ from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 
+Days = Collection[date | None]
+
 _TICK_COLUMNS = ("datetime", "currency", "rate")
-_STORED_DEAL_COLUMNS = (*DEAL_COLUMNS, "tick_code", "close_time")
 
 
 def hourly_mart_table(store: Store) -> Table:
@@ -49,24 +47,25 @@ def _days_moved_by_clock(old: datetime, new: datetime) -> set[date]:
 
 def refresh_hourly(
     table: Table,
-    new_ticks: DataFrame,
-    ticks: DataFrame,
+    changed_days: Days,
+    read_ticks: Callable[[Days], DataFrame],
     daily: DataFrame,
     forecasts: DataFrame,
     currencies: DataFrame,
     clock: datetime,
 ) -> set[date]:
-    """Move the stored hourly mart on to ``clock``, now that ``ticks`` include ``new_ticks``.
+    """Move the stored hourly mart on to ``clock`` and rebuild the days whose input changed.
 
-    Rates never carry across midnight, so a tick affects its own day only, unless it has no time
-    and thereby rules out all daily rows. Returns the days that were rewritten or dropped.
+    Rates never carry across midnight, so a tick changes its own day only, unless it has no time
+    (the day None) and thereby rules out all daily rows. ``read_ticks`` gives all ticks of some
+    days. Returns the days that were rewritten or dropped.
     """
-    tick_days, month = table.periods_of(new_ticks.selectExpr("datetime AS date_hour")), mart_days(clock)
-    stale = month if None in tick_days else month & tick_days
-    stale = stale | _days_moved_by_clock(datetime.fromisoformat(table.version().notes["clock"]), clock)
+    month = mart_days(clock)
+    old_clock = datetime.fromisoformat(table.version().notes["clock"])
+    stale = _days_moved_by_clock(old_clock, clock)
+    stale |= month if None in changed_days else month.intersection(changed_days)
     if stale:
-        relevant = ticks.where(on_days("datetime", stale) | F.isnull("datetime"))
-        mart = hourly_mart(relevant, daily, forecasts, currencies, clock)
+        mart = hourly_mart(read_ticks(stale & month | {None}), daily, forecasts, currencies, clock)
         rewritten = mart.where(on_days("date_hour", stale))
         table.replace(table.folders(stale), rewritten, notes={"clock": clock.isoformat()})
     return stale
@@ -88,17 +87,20 @@ def store_deals(
     table: Table, ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame
 ) -> None:
     """Make ``table`` hold the whole deals mart."""
-    book = deal_book(ticks, forecasts, currencies)
-    table.replace(table.folders(), book.select(*_STORED_DEAL_COLUMNS))
+    table.replace(table.folders(), table.fit(deal_book(ticks, forecasts, currencies)))
 
 
-def _deal_days(stored: DataFrame, new_ticks: DataFrame) -> tuple[set, set]:
+def _deal_days(stored: DataFrame, new_ticks: DataFrame, redone_days: Days) -> tuple[Days, Days]:
     """The days to rewrite, and the days needed to do so.
 
     A change reaches the next day on which its name has a row, however distant. Rewriting a day
     in turn needs the previous such day of every name on it.
     """
-    stored_days = stored.selectExpr("currency_name", "to_date(date_hour) AS day", "false AS is_new")
+    stored_days = stored.select(
+        "currency_name",
+        F.to_date("date_hour").alias("day"),
+        on_days("date_hour", redone_days).alias("is_new"),
+    )
     new_days = new_ticks.selectExpr("currency_name", "to_date(datetime) AS day", "true AS is_new")
     days = stored_days.unionByName(new_days).groupBy("currency_name", "day")
     by_name = timeline("currency_name", F.asc_nulls_last("day"))
@@ -120,15 +122,20 @@ def _deal_days(stored: DataFrame, new_ticks: DataFrame) -> tuple[set, set]:
 
 
 def refresh_deals(
-    table: Table, new_ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame
+    table: Table,
+    new_ticks: DataFrame,
+    forecasts: DataFrame,
+    currencies: DataFrame,
+    redone_days: Days = (),
 ) -> DataFrame:
     """Work ``new_ticks`` into the stored deals mart and return the rows withdrawn and added.
 
     The stored closes stand in for all earlier ticks, so the tick table is not read at all, and
-    ticks that are given a second time change nothing.
+    ticks that are given a second time change nothing. Days on which ticks were replaced or
+    forecasts changed are ``redone_days``: of those, ``new_ticks`` must hold every tick.
     """
-    affected, needed = _deal_days(table.read(), with_names(new_ticks, currencies))
-    closes = table.read(table.folders(needed)).selectExpr(
+    affected, needed = _deal_days(table.read(), with_names(new_ticks, currencies), redone_days)
+    closes = table.read_periods(set(needed).difference(redone_days)).selectExpr(
         "close_time AS datetime", "tick_code AS currency", "rate_fact AS rate"
     )
     # Forecasts made before the first needed day neither apply to it nor supersede any that do.
@@ -137,8 +144,7 @@ def refresh_deals(
     book = deal_book(closes.unionByName(new_ticks.select(*_TICK_COLUMNS)), recent, currencies)
 
     stale = table.folders(affected)
-    rewritten = book.where(on_days("date_hour", affected)).select(*_STORED_DEAL_COLUMNS)
-    fresh = table.replace(stale, rewritten)
+    fresh = table.replace(stale, table.fit(book.where(on_days("date_hour", affected))))
     return row_difference(
         table.read(stale).select(*DEAL_COLUMNS), table.read(fresh).select(*DEAL_COLUMNS)
     )
@@ -159,7 +165,15 @@ def refresh_hourly_mart(
     store_hourly(table, hourly_mart_of_dataset(data, old_clock), old_clock)
     new_ticks = _queued_ticks(data)
     ticks = data.ticks.select(*_TICK_COLUMNS).unionByName(new_ticks)
-    refresh_hourly(table, new_ticks, ticks, data.daily, data.forecasts, data.currencies, clock)
+    refresh_hourly(
+        table,
+        changed_days=table.periods_of(new_ticks.selectExpr("datetime AS date_hour")),
+        read_ticks=lambda days: ticks.where(on_days("datetime", days)),
+        daily=data.daily,
+        forecasts=data.forecasts,
+        currencies=data.currencies,
+        clock=clock,
+    )
     return table.read()
 
 

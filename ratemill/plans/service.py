@@ -41,28 +41,28 @@ FROM deals LEFT JOIN rates USING (currency)
 """
 
 
-def start_publisher(polls: DataFrame, queue: Queue, run: Run) -> StreamingQuery:
-    """Publish a stream of polls. After a crash, the last batch may be published a second time."""
-    return run.start(polls, lambda batch, _: queue.publish(messages_from_polls(batch)))
+def start_publisher(polled: DataFrame, queue: Queue, run: Run) -> StreamingQuery:
+    """Publish a stream of messages. After a crash, the last batch may be published again."""
+    return run.start(polled, lambda batch, _: queue.publish(batch))
 
 
 class Service:
     """Three streaming queries on one store, running while the ``with`` block lasts.
 
-    The publisher puts polls on the queue and the ingest stores their ticks. The third query keeps
-    the marts' views current and retrains whenever ``clock`` has entered a new hour, so training
-    never holds up the ingest.
+    The publisher puts the ``polled`` messages on the queue and the ingest stores their ticks. The
+    third query keeps the marts' views current and retrains whenever ``clock`` has entered a new
+    hour, so training never holds up the ingest.
     """
 
     def __init__(
         self,
         store: Store,
-        polls: DataFrame,
+        polled: DataFrame,
         queue: Queue,
         clock: Callable[[], datetime],
         cadence: str = CADENCE,
     ):
-        self.store, self.polls, self.queue = store, polls, queue
+        self.store, self.polled, self.queue = store, polled, queue
         self.clock, self.cadence = clock, cadence
         self.queries: list[StreamingQuery] = []
         self._refreshing = RLock()
@@ -77,7 +77,7 @@ class Service:
         beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         self._is_running = True
         try:
-            self.queries.append(start_publisher(self.polls, self.queue, publishing))
+            self.queries.append(start_publisher(self.polled, self.queue, publishing))
             self.queries.append(start_ingest(messages, store.currencies.read, store.ticks, ingesting))
             self.queries.append(refreshing.start(beats, self._on_beat))
         except Exception:
@@ -132,10 +132,11 @@ def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 secon
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     load_store(store, data)
     queue = FolderQueue(spark, f"{store.root}/queue")
-    queue.publish(data.messages)
-    last_poll = data.polls.agg(F.max("polled_at")).first()[0] or STORED_CLOCK
+    queue.publish(data.read("rate_messages"))
+    last_poll = data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK
+    polled = messages_from_polls(data.replay("rate_polls"))
 
-    with Service(store, data.replay("rate_polls"), queue, lambda: STORED_CLOCK, cadence) as service:
+    with Service(store, polled, queue, lambda: STORED_CLOCK, cadence) as service:
         service.catch_up()
         service.clock = lambda: last_poll
         service.refresh()

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill import schemas
+from ratemill.operators.spread import spread
 from ratemill.sources.files import Folder
 from ratemill.sources.scratch import scratch_folder
 
@@ -61,12 +62,12 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        return self.read("rate_messages")
+        return spread(self.read("rate_messages"))
 
     @property
     def history(self) -> DataFrame:
-        return self.read("history_responses")
+        return spread(self.read("history_responses"))
 
     @property
     def polls(self) -> DataFrame:
-        return self.read("rate_polls")
+        return spread(self.read("rate_polls"))

@@ -132,6 +132,19 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_periods(self, periods: Collection[date | None]) -> DataFrame:
+        """The rows of some periods, without opening any file of the others."""
+        return self.read(self.folders(periods))
+
+    def unused_paths(self) -> list[str]:
+        """Replaced or abandoned folders, which an operator may delete while no job is running."""
+        written = [
+            f"data/{change}/{period}"
+            for change in Folder(self.spark, f"{self.path}/data").names()
+            for period in Folder(self.spark, f"{self.path}/data/{change}").names()
+        ]
+        return sorted(f"{self.path}/{name}" for name in set(written).difference(self.folders()))
+
     def has_done(self, step: Step) -> bool:
         return self.version().includes(step)
 

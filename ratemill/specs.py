@@ -10,6 +10,10 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def spec_names() -> set[str]:
+    return set(_FILES)
+
+
 def spec_sql(name: str) -> str:
     """The self-contained statement called ``name``, over the tables of a dataset."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))

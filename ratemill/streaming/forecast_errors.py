@@ -8,131 +8,132 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratemill.functions.rates import POINTS_PER_UNIT, points
 from ratemill.functions.times import hour_of, hours
 from ratemill.operators.closes import priced
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import Run, tagged_union
 
-_TARGET = ["target_time", "currency"]
 _FORECAST = ["currency", "made_at", "target_time", "forecast_rate"]
-_ERROR_SUM = "decimal(28,8)"
+# The forecasts that have the same ticks yet to meet: new ones all of their hour, others the new.
+_COHORT = ["target_time", "currency", "is_new"]
 
 
 def score_table(store: Store) -> Table:
     """Every forecast seen so far; ``n_ticks`` is 0 until it has met a tick."""
     columns = (
         f"currency string, made_at timestamp_ntz, target_time timestamp_ntz, forecast_rate {RATE}, "
-        f"n_ticks bigint, error_sum {_ERROR_SUM}, max_abs_error decimal(14,8)"
+        "n_ticks bigint, error_points double, max_abs_error decimal(14,8)"
     )
     return store.table("forecast_scores", columns, "target_time", "week")
 
 
-def scored_ticks_table(store: Store) -> Table:
+def seen_ticks_table(store: Store) -> Table:
     """The ticks seen so far, kept for the forecasts that are still to come."""
-    columns = f"currency string, datetime timestamp_ntz, rate {RATE}"
-    return store.table("scored_ticks", columns, "datetime", "week")
+    columns = f"currency string, date_hour timestamp_ntz, datetime timestamp_ntz, rate {RATE}"
+    return store.table("seen_ticks", columns, "date_hour", "week")
 
 
-def _rates_by_target(targets: DataFrame, ticks: DataFrame) -> DataFrame:
-    """For each target, how often each rate was ticked in the hour from it: ``n_new``, ``n_all``."""
-    first_hour = hour_of("target_time")
-    last_hour = hour_of(F.col("target_time") + hours(1) - F.expr("INTERVAL 1 MICROSECOND"))
-    overlapped = F.explode(F.array_distinct(F.array(first_hour, last_hour)))
+def _cohort_hours(scores: DataFrame) -> DataFrame:
+    """Each cohort with the one or two clock hours that the hour from its target overlaps."""
+    last_instant = F.col("target_time") + hours(1) - F.expr("INTERVAL 1 MICROSECOND")
+    overlapped = F.array_distinct(F.array(hour_of("target_time"), hour_of(last_instant)))
+    return scores.select(_COHORT).distinct().withColumn("date_hour", F.explode(overlapped))
+
+
+def _unmet_rates(cohort_hours: DataFrame, new_ticks: DataFrame, seen: Table) -> DataFrame:
+    """How many ticks ``n`` of each rate every cohort has yet to meet."""
+    new_cohorts = cohort_hours.where("is_new")
+    old_ticks = seen.read_periods(seen.periods_of(new_cohorts))
+    hour = ["date_hour", "currency"]
     return (
-        ticks.withColumn("date_hour", hour_of("datetime"))
-        .join(targets.withColumn("date_hour", overlapped), ["date_hour", "currency"])
+        new_ticks.join(cohort_hours, hour)
+        .unionByName(old_ticks.join(new_cohorts, hour))
         .where("datetime >= target_time AND datetime < target_time + INTERVAL 1 HOUR")
-        .where("is_new OR has_new_forecast")
-        .groupBy(*_TARGET, "rate")
-        .agg(F.expr("count_if(is_new) AS n_new"), F.expr("count(*) AS n_all"))
+        .groupBy(*_COHORT, "rate")
+        .agg(F.expr("count(*) AS n"))
     )
 
 
-def _add_errors(scores: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Add to each score the errors against the ticks it has not met; both have ``is_new``.
+def _add_errors(scores: DataFrame, unmet_rates: DataFrame) -> DataFrame:
+    """Add each forecast's errors against its cohort's rates, without pairing the two.
 
-    No forecast is paired with a tick. A target's forecasts are sorted in among its different
-    rates, and running sums then give each one's distance to all rates below and above it.
+    The forecasts are sorted in among the rates, and running sums then give each one's distance to
+    all ticks below and above it.
     """
-    targets = scores.groupBy(*_TARGET).agg(F.max("is_new").alias("has_new_forecast"))
-    rows = scores.withColumn("rate", F.col("forecast_rate")).unionByName(
-        _rates_by_target(targets, ticks), allowMissingColumns=True
-    )
-    by_rate = Window.partitionBy(*_TARGET).orderBy("rate")
+    by_rate = Window.partitionBy(_COHORT).orderBy("rate")
     below = by_rate.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def of_unmet_ticks(aggregate: str, frame: Window):
-        over_all, over_new = (F.expr(aggregate.format(n=n)).over(frame) for n in ("n_all", "n_new"))
-        return F.when(F.col("is_new"), over_all).otherwise(over_new)
-
-    rate_sum = f"sum(CAST(rate * {{n}} AS decimal(24,8)))"
-    sums = rows.withColumns(
-        {
-            "n": of_unmet_ticks("sum({n})", whole),
-            "n_below": of_unmet_ticks("sum({n})", below),
-            "total": of_unmet_ticks(rate_sum, whole),
-            "total_below": of_unmet_ticks(rate_sum, below),
-            "low": of_unmet_ticks("min(if({n} > 0, rate, NULL))", whole),
-            "high": of_unmet_ticks("max(if({n} > 0, rate, NULL))", whole),
-        }
-    )
-    distance = "rate * (2 * n_below - n) + total - total_below - total_below"
+    sums = {
+        "n_all": F.sum("n").over(whole),
+        "n_below": F.sum("n").over(below),
+        "sum_all": F.expr("sum(n * points)").over(whole),
+        "sum_below": F.expr("sum(n * points)").over(below),
+        "low": F.expr("min(if(n > 0, rate, NULL))").over(whole),
+        "high": F.expr("max(if(n > 0, rate, NULL))").over(whole),
+    }
+    distance = "points * (2 * n_below - n_all) + (sum_all - 2 * sum_below)"
     return (
-        sums.where("made_at IS NOT NULL")
-        .fillna(0, ["n", "n_below", "total", "total_below"])
+        scores.selectExpr("*", "forecast_rate AS rate", "0L AS n")
+        .unionByName(unmet_rates, allowMissingColumns=True)
+        .withColumn("points", points("rate").cast("double"))
+        .withColumns(sums)
+        .where("made_at IS NOT NULL")
         .selectExpr(
             *_FORECAST,
-            "n_ticks + n AS n_ticks",
-            f"CAST(error_sum + {distance} AS {_ERROR_SUM}) AS error_sum",
+            "n_ticks + n_all AS n_ticks",
+            f"error_points + ({distance}) AS error_points",
             "greatest(max_abs_error, rate - low, high - rate) AS max_abs_error",
         )
     )
 
 
+def _with_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored scores and a blank one, marked ``is_new``, for each forecast not among them."""
+    return (
+        arrived.unionByName(stored, allowMissingColumns=True)
+        .groupBy(_FORECAST)
+        .agg(
+            F.expr("count(n_ticks) = 0 AS is_new"),
+            F.expr("coalesce(max(n_ticks), 0) AS n_ticks"),
+            F.expr("coalesce(max(error_points), 0) AS error_points"),
+            F.expr("max(max_abs_error) AS max_abs_error"),
+        )
+    )
+
+
 def start_scoring(
-    ticks: DataFrame, forecasts: DataFrame, scores: Table, seen_ticks: Table, run: Run
+    ticks: DataFrame, forecasts: DataFrame, scores: Table, seen: Table, run: Run
 ) -> StreamingQuery:
     """Keep the summed and the largest absolute error of every different forecast."""
+    renamed = {"datetime": "made_at", "datetime_hour": "target_time", "rate": "forecast_rate"}
+    concerned_targets = """explode(if(is_tick, array(datetime - INTERVAL 1 HOUR, datetime),
+                                      array(datetime_hour))) AS target_time"""
 
     def fold(batch: DataFrame, step: Step) -> None:
-        new_ticks = priced(batch.where("is_tick")).select("currency", "datetime", "rate")
-        arrived = (
-            batch.where("NOT is_tick")
-            .dropna()
-            .selectExpr("currency", "datetime made_at", "datetime_hour target_time", "rate forecast_rate")
-        )
-        reach = "explode(array({0}, {0} {1} INTERVAL 1 HOUR)) AS {2}"
-        met = new_ticks.selectExpr(reach.format("datetime", "-", "target_time"))
-        stale = scores.folders(scores.periods_of(met.union(arrived.select("target_time"))))
-        asked = seen_ticks.periods_of(arrived.selectExpr(reach.format("target_time", "+", "datetime")))
-        candidates = new_ticks.selectExpr("*", "true AS is_new").unionByName(
-            seen_ticks.read(seen_ticks.folders(asked)).selectExpr("*", "false AS is_new")
-        )
-        known = (
-            arrived.unionByName(scores.read(stale), allowMissingColumns=True)
-            .groupBy(*_FORECAST)
-            .agg(
-                F.expr("count(n_ticks) = 0 AS is_new"),
-                F.expr("coalesce(max(n_ticks), 0) AS n_ticks"),
-                F.expr("coalesce(max(error_sum), 0) AS error_sum"),
-                F.expr("max(max_abs_error) AS max_abs_error"),
-            )
-        )
-        # The scores go first: they must be worked out while the kept ticks lack this batch.
-        scores.replace(stale, _add_errors(known, candidates), step)
-        seen_ticks.append(new_ticks, step)
+        hourly = priced(batch.where("is_tick")).withColumn("date_hour", hour_of("datetime"))
+        new_ticks = seen.fit(hourly)
+        arrived = batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed)
+        stale = scores.folders(scores.periods_of(batch.selectExpr(concerned_targets)))
+        known = _with_arrivals(scores.read(stale), arrived)
+        # The scores go first: they must be worked out while the seen ticks lack this batch.
+        with cached(_cohort_hours(known)) as cohort_hours:
+            unmet_rates = _unmet_rates(cohort_hours, new_ticks, seen)
+            scores.replace(stale, _add_errors(known, unmet_rates), step)
+        seen.append(new_ticks, step)
 
     return run.start(tagged_union(ticks, forecasts), fold)
 
 
 def read_scores(scores: Table) -> DataFrame:
     """The forecasts that have met a tick, with their mean and largest absolute error."""
-    mean = "double(error_sum) / n_ticks AS mean_abs_error"
-    return scores.read().where("n_ticks > 0").selectExpr(*_FORECAST, "n_ticks", mean, "max_abs_error")
+    mean = f"error_points / n_ticks / {POINTS_PER_UNIT} AS mean_abs_error"
+    met = scores.read().where("n_ticks > 0")
+    return met.selectExpr(*_FORECAST, "n_ticks", mean, "max_abs_error")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +141,5 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, forecasts = data.replay("rates_current"), data.replay("rates_predicted")
     scores, run = score_table(store), Run.once(store, "scoring")
-    start_scoring(ticks, forecasts, scores, scored_ticks_table(store), run).awaitTermination()
+    start_scoring(ticks, forecasts, scores, seen_ticks_table(store), run).awaitTermination()
     return read_scores(scores)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.feed.screen import Tally, accepted, rejected_messages, screen, tally
+from ratemill.operators.spread import spread
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import cached
@@ -48,7 +49,7 @@ def start_ingest(
     """
 
     def ingest(batch: DataFrame, step: Step) -> None:
-        currencies = read_currencies()
+        batch, currencies = spread(batch), read_currencies()
         if quarantine:
             quarantine.append(rejected_messages(batch, currencies), step)
         log.info("batch %d: %s", step.number, ingest_batch(batch, currencies, ticks, step))
@@ -62,7 +63,7 @@ def start_distinct_ingest(
     """Like :func:`start_ingest`, but never store a tick that the table already holds."""
 
     def ingest(batch: DataFrame, step: Step) -> None:
-        different = accepted(screen(batch, read_currencies())).select(_TICK).distinct()
+        different = accepted(screen(spread(batch), read_currencies())).select(_TICK).distinct()
         append_unseen(ticks, different, _TICK, step)
 
     return run.start(messages, ingest)

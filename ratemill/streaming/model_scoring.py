@@ -11,6 +11,7 @@ from ratemill.feed.screen import ticks_from_messages
 from ratemill.forecasting.tree import examples_of_dataset, fit_tree, predict
 from ratemill.functions.times import hour_of, hours
 from ratemill.operators.currencies import traded
+from ratemill.operators.spread import spread
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
@@ -35,7 +36,7 @@ def start_model_scoring(
 
     def score(batch: DataFrame, step: Step) -> None:
         next_hour = (hour_of("datetime") + hours(1)).alias("datetime_hour")
-        ticked = ticks_from_messages(batch, currencies).select("currency", next_hour)
+        ticked = ticks_from_messages(spread(batch), currencies).select("currency", next_hour)
         asked = ticked.join(ids, "currency").select(key).distinct()
         append_unseen(table, predict(model, asked, "datetime_hour"), key, step)
 

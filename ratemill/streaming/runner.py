@@ -91,7 +91,7 @@ def append_unseen(table: Table, rows: DataFrame, key: list[str], step: Step) ->
     Only the rows' own periods are read, and of those only their own moments are shuffled.
     """
     with cached(rows) as fresh:
-        stored = table.read(table.folders(table.periods_of(fresh)))
+        stored = table.read_periods(table.periods_of(fresh))
         moments = fresh.select(table.time_column).distinct()
         rivals = stored.join(moments, table.time_column, "left_semi")
         table.append(table.fit(fresh.join(rivals, key, "left_anti")), step)
