@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return, motion, points
-from ratemill.functions.times import MICROS_PER_SECOND, hour_of, hours, micros_between, midnight_of
+from ratemill.functions.times import MICROS_PER_SECOND, hours, micros_between, midnight_of, slot_of
 from ratemill.operators.closes import daily_closes, distinct_ticks
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import with_rate_before
@@ -33,7 +33,7 @@ def _over_steps(ticks: DataFrame, **measures: tuple[Callable, Column]) -> DataFr
 
     hourly = (
         distinct_ticks(ticks)
-        .withColumn("date_hour", hour_of("datetime"))
+        .withColumn("date_hour", slot_of("datetime"))
         .withColumns(after("datetime", "rate", "date_hour"))
         .groupBy("date_hour", "currency")
         .agg(

@@ -1,7 +1,7 @@
 """Looking along an ordered series without bringing the whole series to one task.
 
 A series is cut into blocks that are processed in parallel. What a block needs to know of the
-others is worked out from one summary row per block and handed to it as an extra row.
+others is worked out from a row or two per block.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,42 +33,37 @@ def with_neighbours(
     order: Sequence[Column | str],
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    where: str = "true",
 ) -> DataFrame:
-    """``lag`` and ``lead`` per key, computed block by block.
+    """``lag`` and ``lead`` per key, for which only each block's two outer rows meet in one task.
 
     Adds ``prev_x`` for each column ``x`` in ``previous`` and ``next_x`` for each in
     ``following``. ``block`` must not decrease along the series; a null block comes last.
+    ``where`` filters the result, and spares the rows that fail it the second shuffle.
     """
-    rows = rows.withColumns({"_block": block, "_side": F.lit(0)})
-    position = order[0] if len(order) == 1 else F.struct(*order)
-    edges = rows.groupBy("_block", *keys).agg(
-        *[F.max_by(name, position).alias(f"_last_{name}") for name in previous],
-        *[F.min_by(name, position).alias(f"_first_{name}") for name in following],
-    )
-
-    across = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_block"))
-    lent = {
-        -1: {name: F.lag(f"_last_{name}").over(across) for name in previous},
-        1: {name: F.lead(f"_first_{name}").over(across) for name in following},
+    lookups = [(f"prev_{name}", F.lag(name), "_opens") for name in previous]
+    lookups += [(f"next_{name}", F.lead(name), "_ends") for name in following]
+    within = Window.partitionBy("_block", *keys).orderBy(*order)
+    inner = {name: lookup.over(within) for name, lookup, _ in lookups} | {
+        "_opens": F.lag(F.lit(False), default=True).over(within),
+        "_ends": F.lead(F.lit(False), default=True).over(within),
     }
-    names = sorted({*previous, *following})
-    borders = [
-        F.struct(F.lit(side).alias("_side"), *[row.get(n, F.lit(None)).alias(n) for n in names])
-        for side, row in lent.items()
-        if row
-    ]
-    borrowed = edges.withColumn("_borders", F.array(*borders)).select(
-        "_block", *keys, F.inline("_borders")
-    )
 
-    within = Window.partitionBy("_block", *keys).orderBy("_side", *order)
-    neighbours = {f"prev_{name}": F.lag(name).over(within) for name in previous}
-    neighbours |= {f"next_{name}": F.lead(name).over(within) for name in following}
+    # Inner rows keep to their block, and the outer rows of all blocks share the null lane.
+    lane = F.expr("if(_opens OR _ends, NULL, struct(_block))")
+    across = Window.partitionBy("_lane", *keys).orderBy(F.asc_nulls_last("_block"), "_ends")
+    stitched = {
+        name: F.when(F.col(at_edge), lookup.over(across)).otherwise(F.col(name))
+        for name, lookup, at_edge in lookups
+    }
     return (
-        rows.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(neighbours)
-        .where("_side = 0")
-        .drop("_block", "_side")
+        rows.withColumn("_block", block)
+        .withColumns(inner)
+        .where(f"_opens OR _ends OR ({where})")
+        .withColumn("_lane", lane)
+        .withColumns(stitched)
+        .where(where)
+        .drop("_block", "_lane", "_opens", "_ends")
     )
 
 

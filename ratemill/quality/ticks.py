@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between
+from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between, slot_of
 from ratemill.operators.closes import distinct_ticks
 from ratemill.operators.ordered import timeline, with_neighbours
 from ratemill.sources.dataset import Dataset
@@ -23,7 +23,7 @@ def _hourly_coverage(ticks: DataFrame) -> DataFrame:
         .groupBy("currency", "datetime", "rate")
         .agg(F.expr("count(*) AS copies"))
         .withColumns(
-            {"date_hour": hour_of("datetime"), "rated": F.expr("if(rate IS NULL, NULL, datetime)")}
+            {"date_hour": slot_of("datetime"), "rated": F.expr("if(rate IS NULL, NULL, datetime)")}
         )
         .withColumns(
             {
@@ -73,17 +73,18 @@ def daily_coverage(ticks: DataFrame) -> DataFrame:
 
 def spikes(ticks: DataFrame, size: Decimal = SPIKE_SIZE) -> DataFrame:
     """The ticks that lie more than ``size`` above both neighbours, or that far below both."""
+    above = f"rate > {1 + size} * prev_rate AND rate > {1 + size} * next_rate"
+    below = f"rate < {1 - size} * prev_rate AND rate < {1 - size} * next_rate"
     rows = with_neighbours(
         distinct_ticks(ticks),
         keys=["currency"],
-        block=hour_of("datetime"),
+        block=slot_of("datetime"),
         order=["datetime"],
         previous=["rate"],
         following=["rate", "datetime"],
+        where=f"({above}) OR ({below})",
     )
-    above = f"rate > {1 + size} * prev_rate AND rate > {1 + size} * next_rate"
-    below = f"rate < {1 - size} * prev_rate AND rate < {1 - size} * next_rate"
-    return rows.where(f"({above}) OR ({below})").select(
+    return rows.select(
         "currency",
         "datetime",
         "rate",
@@ -98,7 +99,7 @@ def _runs_at_hour_edges(ticks: DataFrame) -> DataFrame:
     in_hour = Window.partitionBy("date_hour", "currency").orderBy("datetime")
     return (
         distinct_ticks(ticks)
-        .withColumn("date_hour", hour_of("datetime"))
+        .withColumn("date_hour", slot_of("datetime"))
         .withColumns(
             {
                 "changed": F.lag("rate").over(in_hour) != F.col("rate"),
@@ -125,7 +126,8 @@ def stale_runs(ticks: DataFrame, min_hours: int = STALE_HOURS) -> DataFrame:
     if min_hours < 1:
         raise ValueError("runs shorter than an hour are not tracked")
     history = timeline(time="run_start")
-    continues = (F.col("changes_before") == 0) & F.lag("rate").over(history).eqNullSafe(F.col("rate"))
+    same_rate = F.lag("rate").over(history).eqNullSafe(F.col("rate"))
+    continues = (F.col("changes_before") == 0) & same_rate
     return (
         _runs_at_hour_edges(ticks)
         .withColumns({"starts_run": ~continues, "is_open": F.lead("rate").over(history).isNull()})

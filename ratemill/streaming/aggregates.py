@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.functions.times import hour_of, slot_of
+from ratemill.functions.times import slot_of
 from ratemill.operators.closes import daily_rates, hourly_closes, latest, priced
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
@@ -61,7 +61,8 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
-        slides = priced(batch).groupBy("currency", slot_of("datetime", SLIDE_MINUTES).alias("slide"))
+        slide = slot_of("datetime", SLIDE_MINUTES).alias("slide")
+        slides = priced(batch).groupBy("currency", slide)
         sums = slides.agg(
             F.expr("count(*) AS n_ticks"),
             F.expr("min(rate) AS low_rate"),
@@ -122,9 +123,10 @@ def start_rate_alerts(
             .join(references, ["currency", "day"])
             .withColumn("motion", F.expr(breakout))
             .where("motion IS NOT NULL")
-            .withColumns({"date_hour": hour_of("datetime"), "n_ticks": F.lit(1)})
+            .withColumns({"date_hour": slot_of("datetime"), "n_ticks": F.lit(1)})
+            .withColumnsRenamed({"datetime": "first_time", "rate": "extreme_rate"})
         )
-        return combine(breaches.withColumnsRenamed({"datetime": "first_time", "rate": "extreme_rate"}))
+        return combine(breaches)
 
     return fold_stream(ticks, table, summarise, combine, run)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points
-from ratemill.functions.times import hour_of, hours
+from ratemill.functions.times import hour_of, hours, slot_of
 from ratemill.operators.closes import priced
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
@@ -115,7 +115,7 @@ def start_scoring(
                                       array(datetime_hour))) AS target_time"""
 
     def fold(batch: DataFrame, step: Step) -> None:
-        hourly = priced(batch.where("is_tick")).withColumn("date_hour", hour_of("datetime"))
+        hourly = priced(batch.where("is_tick")).withColumn("date_hour", slot_of("datetime"))
         new_ticks = seen.fit(hourly)
         arrived = batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed)
         stale = scores.folders(scores.periods_of(batch.selectExpr(concerned_targets)))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.defaults import STORED_CLOCK
 from ratemill.feed.screen import ticks_from_messages
 from ratemill.forecasting.tree import examples_of_dataset, fit_tree, predict
-from ratemill.functions.times import hour_of, hours
+from ratemill.functions.times import hours, slot_of
 from ratemill.operators.currencies import traded
 from ratemill.operators.spread import spread
 from ratemill.sources.dataset import Dataset
@@ -35,7 +35,7 @@ def start_model_scoring(
     key = ["currency_id", "datetime_hour"]
 
     def score(batch: DataFrame, step: Step) -> None:
-        next_hour = (hour_of("datetime") + hours(1)).alias("datetime_hour")
+        next_hour = (slot_of("datetime") + hours(1)).alias("datetime_hour")
         ticked = ticks_from_messages(spread(batch), currencies).select("currency", next_hour)
         asked = ticked.join(ids, "currency").select(key).distinct()
         append_unseen(table, predict(model, asked, "datetime_hour"), key, step)

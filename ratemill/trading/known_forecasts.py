@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import motion
-from ratemill.functions.times import hour_of, hours
+from ratemill.functions.times import hour_of, hours, slot_of
 from ratemill.operators.ordered import with_neighbours
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
@@ -28,7 +28,11 @@ def _reigns(forecasts: DataFrame) -> DataFrame:
         .agg(F.max("rate").alias("forecast_rate"))
     )
     rows = with_neighbours(
-        distinct, ["currency", "target_time"], hour_of("made_at"), ["made_at"], following=["made_at"]
+        distinct,
+        keys=["currency", "target_time"],
+        block=slot_of("made_at"),
+        order=["made_at"],
+        following=["made_at"],
     )
     return rows.selectExpr(*distinct.columns, "coalesce(next_made_at, target_time) AS until")
 
@@ -88,7 +92,7 @@ def with_known_forecast(
     of a very busy hour are dealt out over lanes, each with its own copy of the hour's changes.
     """
     ticks = ticks.where("currency IS NOT NULL AND datetime IS NOT NULL").select(
-        "currency", "datetime", "rate", hour_of("datetime").alias("date_hour")
+        "currency", "datetime", "rate", slot_of("datetime").alias("date_hour")
     )
     tick_hours = materialize(ticks.groupBy(*_HOUR).agg(F.expr("count(*) AS n_ticks")))
     busy = _busy_hours(tick_hours, ticks_per_lane)
