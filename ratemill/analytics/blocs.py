@@ -58,7 +58,8 @@ def _search_tile(tile: tuple[int, int], series: pd.DataFrame, threshold: float)
     while not np.array_equal(lowest, before):
         before = lowest
         lowest = lowest[np.where(linked, lowest, lowest[:, None]).min(axis=1)]
-    return pd.DataFrame({"currency": codes, "reaches": codes[lowest], "n_links": linked.sum(axis=1)})
+    n_links = linked.sum(axis=1)
+    return pd.DataFrame({"currency": codes, "reaches": codes[lowest], "n_links": n_links})
 
 
 def correlation_blocs(

@@ -72,8 +72,9 @@ def _clip_distributed(ticks: DataFrame) -> DataFrame:
             .withColumn("limits", limits("n_kept", "total", "squares"))
         )
         is_done = F.expr("low >= limits.floor AND high <= limits.ceiling")
-        outcome = ["n_ticks", "n_kept", f"{len(finished)} AS n_rounds", "double(total) / n_kept mean"]
-        finished.append(days.where(is_done).selectExpr(*_KEY, *outcome, "low", "high"))
+        passes, mean = f"{len(finished)} AS n_rounds", "double(total) / n_kept AS mean"
+        done = days.where(is_done)
+        finished.append(done.selectExpr(*_KEY, "n_ticks", "n_kept", passes, mean, "low", "high"))
         unfinished = days.where(~is_done)
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)
@@ -88,9 +89,8 @@ def clipped_means(ticks: DataFrame, max_gathered: int = MAX_GATHERED_TICKS) -> D
     Each pass removes all ticks more than three deviations from the mean of those still kept,
     until one removes nothing. Repeated ticks count once.
     """
-    rows = priced(ticks).select(
-        "currency", F.to_date("datetime").alias("rate_day"), "datetime", points("rate").alias("points")
-    )
+    day = F.to_date("datetime").alias("rate_day")
+    rows = priced(ticks).select("currency", day, "datetime", points("rate").alias("points"))
     busy = rows.groupBy(*_KEY).count().where(F.col("count") > max_gathered).select(*_KEY)
     if busy.isEmpty():
         days = _clip_gathered(rows.distinct())

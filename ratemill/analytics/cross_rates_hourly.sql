@@ -1,7 +1,9 @@
 WITH scales AS (
-    SELECT currency, min(scale) AS scale FROM dim_currency WHERE NOT is_basic AND scale > 0 GROUP BY 1
+    SELECT currency, min(scale) AS scale
+    FROM dim_currency WHERE NOT is_basic AND scale > 0 GROUP BY currency
 ), prices AS (
-    SELECT currency, date_hour, rate / scale AS price FROM ${priced_closes} JOIN scales USING (currency)
+    SELECT currency, date_hour, rate / scale AS price
+    FROM ${priced_closes} JOIN scales USING (currency)
 ), busiest AS (
     SELECT currency FROM ${priced_ticks} JOIN scales USING (currency)
     GROUP BY currency ORDER BY count(*) DESC, currency LIMIT 1

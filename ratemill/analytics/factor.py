@@ -1,6 +1,7 @@
 """The one common movement that explains most of the currencies' daily returns."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -52,13 +53,14 @@ def market_factor(daily: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> DataF
         counts = returns.groupBy("currency").agg(F.expr("count(*) AS n_returns"))
         return counts.selectExpr("*", "double(NULL) AS loading", "double(NULL) AS explained_share")
 
-    spark = daily.sparkSession
-    columns = spark.sql(f"SELECT posexplode(from_json('{days}', 'array<int>')) AS (column, day)")
-    returns = returns.join(columns, "day")
-    factor = _leading_direction(_as_row_matrix(returns, len(days)), max_gram_days)
-    weight = F.from_json(F.lit(str(factor.tolist())), "array<double>")[F.col("column")]
-    scores = returns.groupBy("currency").agg(
-        F.expr("count(*) AS n_returns"), F.sum(F.col("move") * weight).alias("score")
+    spark, days = daily.sparkSession, pa.array(days, pa.int32())
+    columns = pa.table({"day": days, "column": pa.array(range(len(days)), pa.int32())})
+    matrix = _as_row_matrix(returns.join(spark.createDataFrame(columns), "day"), len(days))
+    weights = pa.table({"day": days, "weight": _leading_direction(matrix, max_gram_days)})
+    scores = materialize(
+        returns.join(spark.createDataFrame(weights), "day")
+        .groupBy("currency")
+        .agg(F.expr("count(*) AS n_returns"), F.expr("sum(move * weight) AS score"))
     )
     total, explained = scores.selectExpr("sum(score)", "sum(score * score)").first()
     length = explained**0.5 if total >= 0 else -(explained**0.5)

@@ -43,7 +43,8 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
         F.expr("coalesce(hll_sketch_estimate(hll_union_agg(sketch)), 0) AS n_distinct"),
     )
-    estimates = sketches.agg(*figures).selectExpr("'total' AS grain", "date(NULL) period_start", "*")
+    total = sketches.agg(*figures)
+    estimates = total.selectExpr("'total' AS grain", "date(NULL) AS period_start", "*")
     for grain in ("day", "month"):
         periods = sketches.groupBy(period_of("day", grain).alias("period_start")).agg(*figures)
         estimates = estimates.unionByName(periods.withColumn("grain", F.lit(grain)))

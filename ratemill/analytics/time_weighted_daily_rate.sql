@@ -1,8 +1,9 @@
 WITH held AS (
     SELECT currency, CAST(datetime AS DATE) AS rate_day, rate,
-           date_sub('microsecond', datetime, lead(datetime, 1, CAST(rate_day + 1 AS TIMESTAMP)) OVER (
+           lead(datetime, 1, CAST(rate_day + 1 AS TIMESTAMP)) OVER (
                PARTITION BY currency, rate_day ORDER BY datetime
-           )) / 1e6 AS seconds
+           ) AS till,
+           date_sub('microsecond', datetime, till) / 1e6 AS seconds
     FROM ${distinct_ticks}
 )
 SELECT currency, rate_day, count(*) AS n_ticks, sum(seconds) AS covered_seconds,

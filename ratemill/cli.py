@@ -13,11 +13,11 @@ from ratemill.catalog import dataset_jobs
 from ratemill.defaults import CADENCE
 from ratemill.feed.backfill import backfill
 from ratemill.feed.publish import messages_from_polls
-from ratemill.feed.screen import quarantine_table
+from ratemill.feed.screen import quarantine_table, ticks_from_messages
 from ratemill.functions.times import month_before, utc_now
 from ratemill.maintenance.compact import compact
-from ratemill.maintenance.export import database_table, export
-from ratemill.maintenance.load import load_store
+from ratemill.maintenance.export import export_marts
+from ratemill.maintenance.load import load_dataset
 from ratemill.maintenance.retire import retire
 from ratemill.marts.views import publish_marts
 from ratemill.plans.cycle import forecast_store, run_cycle
@@ -28,7 +28,8 @@ from ratemill.sources.database import Database
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.landing import read_saved_history, stream_saved_responses
 from ratemill.sources.queues import FolderQueue, KafkaQueue, Queue, Start
-from ratemill.sources.store import Store
+from ratemill.sources.store import DatabaseStore, Store
+from ratemill.streaming import aggregates, sessions
 from ratemill.streaming.ingest import start_ingest
 from ratemill.streaming.runner import Run
 
@@ -38,13 +39,33 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PARAMETER_TYPES = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
+_LIVE_TABLES = {
+    "closes": lambda ticks, store, run: aggregates.start_hourly_closes(
+        ticks, aggregates.close_table(store), run
+    ),
+    "windows": lambda ticks, store, run: aggregates.start_sliding_rates(
+        ticks, aggregates.window_table(store), run
+    ),
+    "alerts": lambda ticks, store, run: aggregates.start_rate_alerts(
+        ticks, store.daily.read(), aggregates.alert_table(store), run
+    ),
+    "sessions": lambda ticks, store, run: sessions.start_sessions(
+        ticks, sessions.session_table(store), run
+    ),
+}
 _SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _ARGUMENTS = {
     "job": {"help": "a name that the command 'jobs' lists"},
     "dataset": {"help": "folder with one <table>.parquet per table"},
+    "source": {"help": "a dataset's folder, or the root of a store"},
+    "figures": {"choices": list(_LIVE_TABLES), "help": "which table to keep current"},
     "query": {"help": "SQL over the views hourly_rates_mart and deals_mart"},
     "table": {"help": "name of a stored table, such as rates_daily"},
     "--store": {"required": True, "help": "root folder of the stored tables"},
+    "--database": {"action": "store_true", "help": "the four tables are in the database"},
+    "--rename": {**_SETTINGS, "help": "what the database calls one of the four tables"},
+    "--set": {**_SETTINGS, "help": "a parameter of the job, such as clock=2024-03-31T12:30"},
     "--queue": {"required": True, "help": "the queue's folder, or its topic if --kafka is given"},
     "--kafka": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
     "--polls": {"required": True, "help": "folder to which poll results are added"},
@@ -58,11 +79,16 @@ _ARGUMENTS = {
     "--once": {"action": "store_true", "help": "work off what is there, then stop"},
     "--start": {"choices": list(Start), "default": Start.EARLIEST, "help": "on the first run"},
     "--quarantine": {"action": "store_true", "help": "keep rejected messages in the store"},
-    "--database": {"action": "store_true", "help": "keep the list and the ticks in the database"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    if args.database:
+        return DatabaseStore(spark, args.store, Database.of_session(spark), dict(args.rename))
+    return Store(spark, args.store)
+
+
 def _queue(spark: SparkSession, args: Namespace) -> Queue:
     if args.kafka:
         return KafkaQueue(spark, args.queue, dict(args.kafka))
@@ -93,13 +119,13 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run a job or report on an exported dataset, which stays unchanged."""
-    _deliver(dataset_jobs()[args.job](spark, args.dataset), args)
+    """Run a job or report on a dataset or a store, which stays unchanged."""
+    _deliver(dataset_jobs()[args.job](spark, args.source, **args.parameters), args)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Create the stored tables and load a dataset into them."""
-    load_store(Store(spark, args.store), Dataset(spark, args.dataset))
+    load_dataset(_store(spark, args), Dataset(spark, args.dataset))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -110,53 +136,61 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn the queue's messages into stored ticks."""
-    store = Store(spark, args.store)
-    ticks, currencies = store.ticks, store.currencies
-    if args.database:
-        database = Database.of_session(spark)
-        ticks = database_table(database, store, "rates_current")
-        currencies = database_table(database, store, "dim_currency")
-    run = _streaming_run(store, "ingest_to_database" if args.database else "ingest", args)
+    store = _store(spark, args)
+    run = _streaming_run(store, "ingest", args)
     messages = _queue(spark, args).stream(run.checkpoint, args.start)
     quarantine = quarantine_table(store) if args.quarantine else None
-    start_ingest(messages, currencies.read, ticks, run, quarantine).awaitTermination()
+    start_ingest(messages, store.currencies.read, store.ticks, run, quarantine).awaitTermination()
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of closes, sliding windows, alerts or sessions current from the queue."""
+    store = _store(spark, args)
+    run = _streaming_run(store, args.figures, args)
+    messages = _queue(spark, args).stream(run.checkpoint, args.start)
+    ticks = ticks_from_messages(messages, store.currencies.read())
+    _LIVE_TABLES[args.figures](ticks, store, run).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the daily rates of the last days from fetched responses."""
-    store, end = Store(spark, args.store), args.end or utc_now().date()
+    store, end = _store(spark, args), args.end or utc_now().date()
     print(backfill(store.daily, _history(spark, args), store.currencies.read(), end, args.days))
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Train on the last month and append the forecasts for the next hour."""
-    forecast_store(Store(spark, args.store), args.clock or utc_now())
+    forecast_store(_store(spark, args), args.clock)
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Ingest, backfill and forecast once, and give the deals."""
-    store, clock = Store(spark, args.store), args.clock or utc_now()
+    store, end = _store(spark, args), args.end or args.clock.date()
     messages = _queue(spark, args).stream(store.checkpoint("ingest"))
-    end = args.end or clock.date()
-    _deliver(run_cycle(store, messages, _history(spark, args), clock, end, args.days), args)
+    _deliver(run_cycle(store, messages, _history(spark, args), args.clock, end, args.days), args)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Keep publishing and ingesting, and forecast every hour."""
-    store, polled = Store(spark, args.store), _polled_messages(spark, args)
+    store, polled = _store(spark, args), _polled_messages(spark, args)
     with Service(store, polled, _queue(spark, args), utc_now, args.cadence):
         spark.streams.awaitAnyTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the marts."""
-    publish_marts(Store(spark, args.store), args.clock or utc_now())
+    publish_marts(_store(spark, args), args.clock)
     _deliver(spark.sql(args.query), args)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy both marts to the database, for dashboards."""
+    export_marts(_store(spark, args), Database.of_session(spark), args.clock)
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored copies of both marts up to date."""
-    sync_marts(Store(spark, args.store), args.clock or utc_now())
+    """Bring the store's own copies of both marts up to date."""
+    sync_marts(Store(spark, args.store), args.clock)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -166,40 +200,49 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _retire(spark: SparkSession, args: Namespace) -> None:
     """Archive the ticks from before the hourly mart's month."""
-    store, first_kept = Store(spark, args.store), month_before(args.clock or utc_now())
+    store, first_kept = Store(spark, args.store), month_before(args.clock)
     retire(store.ticks, store.ticks.sibling("archive"), store.daily, first_kept.date())
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
-    """Append a stored table's rows to the database table of the same name."""
-    store = Store(spark, args.store)
-    export(store.tables[args.table].read(), Database.of_session(spark), store, args.table)
-
-
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a stored table no longer uses."""
     for path in Store(spark, args.store).table(args.table, schema="").unused_paths():
         print(path)
 
 
+_TABLES = "--store --database --rename"
+_QUEUE = "--queue --kafka"
+_HISTORY = "--history --raw --days --end"
 _COMMANDS = {
-    "run": (_run, "job dataset --output"),
-    "load": (_load, "--store dataset"),
-    "publish": (_publish, "--store --polls --raw --queue --kafka --cadence --once"),
-    "ingest": (_ingest, "--store --queue --kafka --start --cadence --once --quarantine --database"),
-    "backfill": (_backfill, "--store --history --raw --days --end"),
-    "forecast": (_forecast, "--store --clock"),
-    "cycle": (_cycle, "--store --queue --kafka --history --raw --days --end --clock --output"),
-    "serve": (_serve, "--store --polls --raw --queue --kafka --cadence"),
-    "sql": (_sql, "--store query --clock --output"),
+    "run": (_run, "job source --set --output"),
+    "load": (_load, f"{_TABLES} dataset"),
+    "publish": (_publish, f"--store --polls --raw {_QUEUE} --cadence --once"),
+    "ingest": (_ingest, f"{_TABLES} {_QUEUE} --start --cadence --once --quarantine"),
+    "live": (_live, f"figures {_TABLES} {_QUEUE} --start --cadence --once"),
+    "backfill": (_backfill, f"{_TABLES} {_HISTORY}"),
+    "forecast": (_forecast, f"{_TABLES} --clock"),
+    "cycle": (_cycle, f"{_TABLES} {_QUEUE} {_HISTORY} --clock --output"),
+    "serve": (_serve, f"{_TABLES} --polls --raw {_QUEUE} --cadence"),
+    "sql": (_sql, f"{_TABLES} query --clock --output"),
+    "export": (_export, f"{_TABLES} --clock"),
     "sync": (_sync, "--store --clock"),
     "compact": (_compact, "--store --day"),
     "retire": (_retire, "--store --clock"),
-    "export": (_export, "--store table"),
     "unused": (_unused, "--store table"),
 }
 
 
+def _job_parameters(name: str, given: Sequence[tuple[str, str]]) -> dict:
+    """The ``--set`` values, converted to the types that the job declares."""
+    if name not in dataset_jobs():
+        raise ValueError(f"no job is called {name!r}; the command 'jobs' lists them")
+    _, _, *optional = inspect.signature(dataset_jobs()[name]).parameters.values()
+    types = {each.name: each.annotation for each in optional if each.annotation in _PARAMETER_TYPES}
+    if not dict(given).keys() <= types.keys():
+        raise ValueError(f"{name} takes only these parameters: {', '.join(types) or 'none'}")
+    return {key: _PARAMETER_TYPES[types[key]](text) for key, text in given}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ratemill", description=__doc__)
     parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
@@ -220,8 +263,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in dataset_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run" and args.job not in dataset_jobs():
-        parser.error(f"no job is called {args.job!r}; the command 'jobs' lists them")
+    if args.command == "run":
+        try:
+            args.parameters = _job_parameters(args.job, args.set)
+        except ValueError as problem:
+            parser.error(str(problem))
+    args.clock = getattr(args, "clock", None) or utc_now()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratemill").setLevel(logging.INFO)
     args.handler(start_session(dict(args.conf)), args)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratemill.defaults import BACKFILL_DAYS, BACKFILL_END
 from ratemill.feed.screen import Tally, accepted, screen, tally
+from ratemill.operators.difference import row_difference
+from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
@@ -25,22 +27,38 @@ def screen_history(
     return screen(requested, currencies, "body").withColumnRenamed("datetime", "date")
 
 
+def _replace_requested(daily: Table, rates: DataFrame, requested: Column) -> None:
+    """A response may be dated another day than was asked for, so rows keep ``snapshot_date``."""
+    daily = daily.with_columns("snapshot_date date")
+    stale = daily.folders(daily.periods_of(daily.read().where(requested)))
+    others = daily.read(stale).where(~requested.eqNullSafe(True))
+    daily.replace(stale, others.unionByName(rates))
+
+
+def _add_missing(daily: DatabaseTable, rates: DataFrame) -> None:
+    """A database table does not say which backfill wrote a row, so none is taken back."""
+    changes = row_difference(daily.read(), rates.drop("snapshot_date"))
+    daily.append(changes.where("outcome = 'added'"))
+
+
 def backfill(
-    daily: Table, history: DataFrame, currencies: DataFrame, end: date, days_back: int
+    daily: Table | DatabaseTable,
+    history: DataFrame,
+    currencies: DataFrame,
+    end: date,
+    days_back: int,
 ) -> Tally:
     """Store the rates of the requested days, in place of what earlier backfills stored for them.
 
-    A response may be dated another day than the one asked for, so each row also remembers its
-    ``snapshot_date``. Rows of other days, and rows that no backfill wrote, are left alone.
+    Rows of other days, and rows that no backfill wrote, are left alone. A database table only
+    gains the rows that it lacks. Either way, running again changes nothing.
     """
-    daily = daily.with_columns("snapshot_date date")
-    requested = _is_requested(end, days_back)
-    stale = daily.folders(daily.periods_of(daily.read().where(requested)))
-    others = daily.read(stale).where(~requested.eqNullSafe(True))
-
     screened = screen_history(history, currencies, end, days_back)
-    with cached(screened.select(*others.columns, "reason")) as fetched:
-        daily.replace(stale, others.unionByName(accepted(fetched)))
+    with cached(screened.select("date", "currency", "rate", "snapshot_date", "reason")) as fetched:
+        if isinstance(daily, DatabaseTable):
+            _add_missing(daily, accepted(fetched))
+        else:
+            _replace_requested(daily, accepted(fetched), _is_requested(end, days_back))
         return tally(fetched)
 
 

@@ -30,7 +30,7 @@ _DAMPING = 8
 
 def _usual_size(training: DataFrame, move: str) -> float:
     """The median size of a move other than none, or 1 if nothing moves."""
-    return training.select(F.expr(f"approx_percentile(nullif(abs({move}), 0), 0.5)")).first()[0] or 1
+    return training.selectExpr(f"approx_percentile(nullif(abs({move}), 0), 0.5)").first()[0] or 1
 
 
 def _damped(move: str, usual_size: float) -> Column:
@@ -45,7 +45,7 @@ def _linear_score(learner: Estimator, training: DataFrame, inputs: list[Column])
 
 
 def _lagged_examples(ticks: DataFrame, currencies: DataFrame) -> DataFrame:
-    """The closes amid unbroken hours; ``move_0`` leads to the next close, ``move_1`` to this one."""
+    """The closes amid unbroken hours. ``move_0`` leads to the next one, ``move_1`` to this."""
     history = timeline()
     span = F.lead("date_hour").over(history) - F.lag("date_hour", LAGS).over(history)
     closes = {f"close_{back}": F.lag("rate", back - 1).over(history) for back in range(LAGS + 2)}

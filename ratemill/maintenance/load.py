@@ -1,6 +1,6 @@
 """Creating the store's tables and loading an exported dataset into them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +9,37 @@ from pyspark.sql import functions as F
 from ratemill.schemas import MAX_CODE_LENGTH
 from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.store import Store
-from ratemill.sources.table import Step, Table
+from ratemill.sources.store import TABLE_NAMES, Store
+from ratemill.sources.table import Step, check_columns
 
 
-def set_aside(table: Table) -> Table:
-    """Where the rows go that ``table`` cannot take."""
-    return table.sibling("set_aside")
+def load_tables(store: Store, inputs: Mapping[str, DataFrame], step: Step | None = None) -> None:
+    """Create the named tables if absent and append the rows, setting over-long codes aside.
 
-
-def split_by_code_length(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose code fits the tables, null included, and those whose code is too long."""
+    Input with other columns or types is refused before any row is written. With a ``step``,
+    running again only completes what a stopped run left undone.
+    """
     too_long = F.length("currency") > MAX_CODE_LENGTH
-    return rows.where(~too_long.eqNullSafe(True)), rows.where(too_long)
+    writes = []
+    for name, rows in inputs.items():
+        check_columns(rows, store[name].schema)
+        store[name].create()
+        writes.append((store[name], rows.where(~too_long.eqNullSafe(True))))
+        writes.append((store.set_aside(name), rows.where(too_long)))
+    map_concurrently(store.spark, lambda write: write[0].append(write[1], step), writes)
 
 
-def load_store(store: Store, data: Dataset, names: Iterable[str] | None = None) -> None:
-    """Create the named tables, by default all, if absent, and copy the dataset's rows into them.
+def load_dataset(store: Store, data: Dataset, names: Iterable[str] = TABLE_NAMES) -> None:
+    """Load a dataset's files, with the types that they declare themselves, once."""
+    inputs = {name: store.spark.read.parquet(data.path(name)) for name in names}
+    load_tables(store, inputs, Step(f"load {data.folder}"))
 
-    Input with other columns or types is refused before any row is written. Each dataset is
-    loaded once: running again only completes what a stopped run left undone.
-    """
-    writes = []
-    for name in names or store.tables:
-        table, rows = store.tables[name], store.spark.read.parquet(data.path(name))
-        table.create()
-        table.check_columns(rows)
-        writes += zip((table, set_aside(table)), split_by_code_length(rows))
-    step = Step(f"load {data.folder}")
-    map_concurrently(store.spark, lambda write: write[0].append(write[1], step), writes)
+
+def working_copy(data: Dataset, names: Iterable[str] = TABLE_NAMES) -> Store:
+    """A scratch store with every row of the named tables, for jobs that change them."""
+    store = Store.scratch(data.spark)
+    map_concurrently(data.spark, lambda name: store[name].append(data.read(name)), names)
+    return store
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -55,9 +57,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def create_rate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the four stored tables, and profile what they then hold."""
     store = Store.scratch(spark)
-    load_store(store, Dataset(spark, data_dir))
+    load_dataset(store, Dataset(spark, data_dir))
     profiles = [
-        column_profile(table.read()).select(F.lit(name).alias("table_name"), "*")
-        for name, table in store.tables.items()
+        column_profile(store[name].read()).select(F.lit(name).alias("table_name"), "*")
+        for name in TABLE_NAMES
     ]
     return reduce(DataFrame.unionByName, profiles)

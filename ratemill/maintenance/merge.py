@@ -9,7 +9,6 @@ from ratemill.defaults import BACKFILL_DAYS, BACKFILL_END
 from ratemill.feed.backfill import screen_history
 from ratemill.feed.screen import accepted, ticks_from_messages
 from ratemill.functions.times import midnight_of
-from ratemill.maintenance.load import set_aside
 from ratemill.operators.closes import latest
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
@@ -27,7 +26,7 @@ def _start_keyed(table: Table, rows: DataFrame, key_time: Column, rate: Column)
         .agg(rate.alias("rate"))
     )
     step = Step("start keyed")
-    set_aside(table).append(rows.where(~has_key), step)
+    table.sibling("set_aside").append(rows.where(~has_key), step)
     table.append(table.fit(keyed), step)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ratemill.defaults import STORED_CLOCK
 from ratemill.functions.times import midnight_of, month_before
+from ratemill.maintenance.load import working_copy
 from ratemill.operators.closes import daily_closes, priced
-from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.store import Store
 from ratemill.sources.table import Table, folder_period
 
 
@@ -39,8 +38,7 @@ def retire(ticks: Table, archive: Table, daily: Table, first_kept_day: date) ->
     if not old:
         return
     old_ticks = ticks.read(old)
-    closes = missing_day_closes(old_ticks, daily.read()).withColumn("source", F.lit("ticks"))
-    daily.with_columns("source string").append(closes)
+    daily.append(missing_day_closes(old_ticks, daily.read()))
     archive.replace([], old_ticks, notes={"copied": old})
     _release_archived(ticks, archive)
 
@@ -49,8 +47,8 @@ def retire_old_ticks(
     spark: SparkSession, data_dir: str, clock: datetime = STORED_CLOCK
 ) -> DataFrame:
     """On copies, retire the ticks before the mart's month; return the daily rows by ``source``."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    copies = [(store.ticks, data.ticks), (store.daily, data.daily)]
-    map_concurrently(spark, lambda copy: copy[0].append(copy[1]), copies)
-    retire(store.ticks, store.ticks.sibling("archive"), store.daily, month_before(clock).date())
-    return store.daily.with_columns("source string").read().fillna("stored", "source")
+    store = working_copy(Dataset(spark, data_dir), ["rates_current", "rates_daily"])
+    daily, stored = store.daily, store.daily.folders()
+    retire(store.ticks, store.ticks.sibling("archive"), daily, month_before(clock).date())
+    added = daily.read(set(daily.folders()).difference(stored)).withColumn("source", F.lit("ticks"))
+    return daily.read(stored).withColumn("source", F.lit("stored")).unionByName(added)

@@ -97,7 +97,8 @@ def deal_book(
     """
     rate, opened_at = F.col("rate_fact"), F.col("prev_rate_fact")
     opening = direction("rate_future", "rate_fact").cast("long") * units
-    held = F.when(F.col("settles"), direction("rate_predicted", "prev_rate_fact").cast("long") * units)
+    opened_before = direction("rate_predicted", "prev_rate_fact").cast("long") * units
+    held = F.when(F.col("settles"), opened_before)
     legs = {
         "next_amount_rub": (-opening * F.zeroifnull(rate)).cast(MONEY),
         "next_amount_cur": opening,

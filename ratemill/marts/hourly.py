@@ -29,7 +29,7 @@ def hours_from_ticks(ticks: DataFrame) -> DataFrame:
     hours before the day's first close borrow it ('backward'), and so look ahead.
     """
     closes = hourly_closes(ticks.where("datetime IS NOT NULL")).select(
-        "currency", "rate", F.col("date_hour").alias("ticked"), midnight_of("date_hour").alias("day")
+        "currency", "rate", F.expr("date_hour AS ticked"), midnight_of("date_hour").alias("day")
     )
     same_day = Window.partitionBy("day", "currency").orderBy("ticked")
     opens_day = F.lag("ticked").over(same_day).isNull()

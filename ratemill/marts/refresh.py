@@ -13,7 +13,7 @@ from ratemill.marts.deals import DEAL_COLUMNS, deal_book, with_names
 from ratemill.marts.hourly import hourly_mart, hourly_mart_of_dataset, mart_days
 from ratemill.operators.difference import row_difference
 from ratemill.operators.ordered import timeline
-from ratemill.schemas import MONEY, RATE
+from ratemill.schemas import DEALS_MART, HOURLY_MART
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
@@ -25,11 +25,7 @@ _TICK_COLUMNS = ("datetime", "currency", "rate")
 
 
 def hourly_mart_table(store: Store) -> Table:
-    columns = (
-        "date_hour timestamp_ntz, currency string, currency_id bigint, "
-        f"rate {RATE}, rate_predicted {RATE}, rate_future {RATE}"
-    )
-    return store.table("hourly_mart", columns, "date_hour")
+    return store.table("hourly_mart", HOURLY_MART, "date_hour")
 
 
 def store_hourly(table: Table, mart: DataFrame, clock: datetime) -> None:
@@ -73,13 +69,7 @@ def refresh_hourly(
 
 def deals_mart_table(store: Store) -> Table:
     """Besides the published columns it keeps each hour's closing tick, for later refreshes."""
-    columns = (
-        f"date_hour timestamp_ntz, currency_name string, prev_rate_fact {RATE}, "
-        f"rate_predicted {RATE}, rate_fact {RATE}, rate_future {RATE}, "
-        "motion_predicted string, motion_fact string, motion_future string, "
-        f"profit_predicted {MONEY}, profit_fact {MONEY}, profit_future {MONEY}, "
-        "currency string, tick_code string, close_time timestamp_ntz"
-    )
+    columns = f"{DEALS_MART}, tick_code string, close_time timestamp_ntz"
     return store.table("deals_mart", columns, "date_hour")
 
 

@@ -64,12 +64,13 @@ def latest(time: str = "datetime", rate: str = "rate") -> Column:
 
 
 def bars(condensed: DataFrame, *keys: Column | str) -> DataFrame:
-    """Combine rows of :func:`condense` into one per ``keys`` and currency, with the same columns."""
+    """Combine rows of :func:`condense` into one of the same shape per ``keys`` and currency."""
+    earliest = "struct(first_time, isnull(first_rate), -first_rate)"
     return condensed.groupBy(*keys, "currency").agg(
         F.expr("max(datetime) AS datetime"),
         latest().alias("rate"),
         F.expr("min(first_time) AS first_time"),
-        F.expr("min_by(first_rate, struct(first_time, -first_rate)) AS first_rate"),
+        F.expr(f"min_by(first_rate, {earliest}) AS first_rate"),
         F.expr("min_by(low_time, low_rate) AS low_time"),
         F.expr("min(low_rate) AS low_rate"),
         F.expr("max_by(high_time, high_rate) AS high_time"),

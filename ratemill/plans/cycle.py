@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.defaults import BACKFILL_DAYS, BACKFILL_END, QUEUE_CLOCK
 from ratemill.feed.backfill import backfill
 from ratemill.forecasting.tree import append_forecast
-from ratemill.maintenance.load import load_store
+from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import hourly_mart_of_store
 from ratemill.marts.views import publish_marts
@@ -59,7 +59,6 @@ def trading_cycle(
     days_back: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """Run the service once on copies of the stored tables, and return the deals mart."""
-    data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    load_store(store, data)
-    messages = data.replay("rate_messages")
+    data = Dataset(spark, data_dir)
+    store, messages = working_copy(data), data.replay("rate_messages")
     return run_cycle(store, messages, data.history, clock, backfill_end, days_back)

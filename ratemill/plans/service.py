@@ -12,7 +12,7 @@ from ratemill.defaults import CADENCE, STORED_CLOCK
 from ratemill.feed.publish import messages_from_polls
 from ratemill.forecasting.tree import next_hour_forecast
 from ratemill.functions.times import EPOCH
-from ratemill.maintenance.load import load_store
+from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import HOURLY_VIEW, hourly_mart_of_store
 from ratemill.marts.views import publish_marts
@@ -69,7 +69,7 @@ class Service:
         self._is_running = False
 
     def __enter__(self) -> "Service":
-        store = self.store
+        store, started = self.store, self.queries.append
         publishing, ingesting, refreshing = (
             Run(store.checkpoint(job), self.cadence) for job in ("publish", "ingest", "refresh")
         )
@@ -77,9 +77,9 @@ class Service:
         beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         self._is_running = True
         try:
-            self.queries.append(start_publisher(self.polled, self.queue, publishing))
-            self.queries.append(start_ingest(messages, store.currencies.read, store.ticks, ingesting))
-            self.queries.append(refreshing.start(beats, self._on_beat))
+            started(start_publisher(self.polled, self.queue, publishing))
+            started(start_ingest(messages, store.currencies.read, store.ticks, ingesting))
+            started(refreshing.start(beats, self._on_beat))
         except Exception:
             self.stop()
             raise
@@ -129,8 +129,8 @@ def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 secon
     Its clock follows the replay: it stands at the stored tables' time while the backlog is worked
     off, then moves to the last poll. Returns what a reader of both marts then sees.
     """
-    data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    load_store(store, data)
+    data = Dataset(spark, data_dir)
+    store = working_copy(data)
     queue = FolderQueue(spark, f"{store.root}/queue")
     queue.publish(data.read("rate_messages"))
     last_poll = data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK

@@ -15,7 +15,7 @@ from ratemill.marts.refresh import (
     store_deals,
     store_hourly,
 )
-from ratemill.sources.store import Store
+from ratemill.sources.store import TABLE_NAMES, Store
 from ratemill.sources.table import folder_period
 
 
@@ -39,17 +39,16 @@ def sync_marts(store: Store, clock: datetime) -> None:
     """
     hourly, deals = hourly_mart_table(store), deals_mart_table(store)
     before = deals.version().notes.get("inputs")
-    now = {name: table.folders() for name, table in store.tables.items()}
+    now = {name: store[name].folders() for name in TABLE_NAMES}
     daily, forecasts, currencies = (
-        store.tables[name].read(now[name])
-        for name in ("rates_daily", "rates_predicted", "dim_currency")
+        store[name].read(now[name]) for name in ("rates_daily", "rates_predicted", "dim_currency")
     )
 
     def tick_folders(days) -> set[str]:
         return {folder for folder in now["rates_current"] if folder_period(folder) in days}
 
     def changed_rows(name: str) -> DataFrame:
-        return store.tables[name].read(set(before[name]) ^ set(now[name]))
+        return store[name].read(set(before[name]) ^ set(now[name]))
 
     deals.replace([], notes={"inputs": None})
     if not before or before["dim_currency"] != now["dim_currency"]:
@@ -60,7 +59,8 @@ def sync_marts(store: Store, clock: datetime) -> None:
         appended = set(now["rates_current"]).difference(before["rates_current"])
         withdrawn = set(before["rates_current"]).difference(now["rates_current"])
         contested = _with_rivals(changed_rows("rates_predicted"), forecasts)
-        redone = set(map(folder_period, withdrawn)) | _days_in(contested, "datetime", "datetime_hour")
+        redone = _days_in(contested, "datetime", "datetime_hour")
+        redone.update(map(folder_period, withdrawn))
         new_ticks = store.ticks.read(appended | tick_folders(redone))
         refresh_deals(deals, new_ticks, forecasts, currencies, redone)
 

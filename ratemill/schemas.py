@@ -19,6 +19,17 @@ POLLS = (
     "rates:array<struct<currency:string, quote:float>>>"
 )
 
+HOURLY_MART = (
+    "date_hour timestamp_ntz, currency string, currency_id bigint, "
+    f"rate {RATE}, rate_predicted {RATE}, rate_future {RATE}"
+)
+DEALS_MART = (
+    f"date_hour timestamp_ntz, currency_name string, prev_rate_fact {RATE}, "
+    f"rate_predicted {RATE}, rate_fact {RATE}, rate_future {RATE}, "
+    "motion_predicted string, motion_fact string, motion_future string, "
+    f"profit_predicted {MONEY}, profit_fact {MONEY}, profit_future {MONEY}, currency string"
+)
+
 BY_TABLE = {
     "rates_current": TICKS,
     "rates_daily": DAILY,

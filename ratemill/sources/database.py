@@ -1,9 +1,10 @@
 """Tables in a relational database, read and appended to over JDBC."""
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from ratemill.sources.table import Step, fit_to_schema
 
 SETTINGS_PREFIX = "spark.ratemill.database."
 _STEPS_TABLE = "ratemill_steps"
+_MAX_LABEL_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table of rates or currencies, for the jobs that only read and append."""
+    """A database table, for the jobs that read, append or replace all rows."""
 
     database: Database
     name: str
@@ -92,45 +94,67 @@ class DatabaseTable:
 
     def create(self) -> None:
         """Create the table with its declared types, if absent."""
-        self.database.create_if_absent(self.name, self._definitions())
-        self.database.create_if_absent(_STEPS_TABLE, "step CHAR(64) PRIMARY KEY")
-
-    def fit(self, rows: DataFrame) -> DataFrame:
-        return fit_to_schema(rows, self.schema)
+        self.database.create_if_absent(self.name, _definitions(self._types()))
 
     def read(self) -> DataFrame:
         """All rows, over one connection per range of ``time_column`` where there is one."""
         return self.database.read(self.name, self._time_ranges() if self.time_column else None)
 
+    def read_periods(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of some days, where None stands for those without a time."""
+        time = f'"{self.time_column}"'
+        conditions = [
+            f"{time} >= {_literal(day)} AND {time} < {_literal(day + timedelta(days=1))}"
+            if day
+            else f"{time} IS NULL"
+            for day in days
+        ]
+        rows = self.database.read(self.name, conditions or ["1 = 0"])
+        return rows.coalesce(self.database.connections)
+
     def has_done(self, step: Step) -> bool:
+        self.database.create_if_absent(_STEPS_TABLE, "step CHAR(64) PRIMARY KEY")
         query = f"SELECT 1 FROM {_STEPS_TABLE} WHERE step = '{self._key_of(step)}'"
         with self.database.transaction() as connection:
             return connection.createStatement().executeQuery(query).next()
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add the rows exactly once, unless ``step`` was done before.
+        """Add the rows exactly once, unless ``step`` was done before."""
+        if not step:
+            self._insert(rows)
+        elif not self.has_done(step):
+            self._insert(rows, f"INSERT INTO {_STEPS_TABLE} VALUES ('{self._key_of(step)}')")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make these the table's only rows. Readers see either all old or all new ones."""
+        self._insert(rows, f"DELETE FROM {self.name}")
+
+    def _insert(self, rows: DataFrame, *preceding: str) -> None:
+        """Add the rows in one transaction with the ``preceding`` statements.
 
         A task whose executor is lost just after it committed is run again. The rows therefore go
-        numbered to a staging table, from which one transaction copies each number once.
+        numbered to a staging table, from which each number is copied once.
         """
-        if step and self.has_done(step):
-            return
-        numbered = materialize(self.fit(rows).withColumn("row_id", F.monotonically_increasing_id()))
-        staging = f"{self.name}_{uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in StructType.fromDDL(self.schema).names)
-        statements = [
-            f"INSERT INTO {self.name} ({names}) "
-            f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged"
-        ]
-        if step:
-            statements.append(f"INSERT INTO {_STEPS_TABLE} VALUES ('{self._key_of(step)}')")
+        database, staging = self.database, f"{self.name}_{uuid4().hex[:12]}"
+        fitted = fit_to_schema(rows, self.schema)
+        numbered = materialize(fitted.withColumn("row_id", F.monotonically_increasing_id()))
+
+        types = self._types()
+        names = ", ".join(f'"{name}"' for name in types)
+        typed = ", ".join(f'CAST("{name}" AS {kind}) AS "{name}"' for name, kind in types.items())
+        once_each = f'SELECT DISTINCT "row_id", {typed} FROM {staging}'
+        copy = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM ({once_each}) staged"
+        if database.is_derby:
+            # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
+            types = {name: kind.replace("VARCHAR", "CLOB") for name, kind in types.items()}
 
-        self.database.execute(f'CREATE TABLE {staging} ({self._definitions()}, "row_id" BIGINT)')
+        database.execute(f"CREATE TABLE {staging} ({_definitions(types | {'row_id': 'BIGINT'})})")
         try:
-            self._insert(numbered, staging)
-            self.database.execute(*statements)
+            writer = numbered.write.format("jdbc").mode("append").options(**database.options)
+            writer.save(dbtable=staging, numPartitions=database.connections)
+            database.execute(*preceding, copy)
         finally:
-            self.database.execute(f"DROP TABLE {staging}")
+            database.execute(f"DROP TABLE {staging}")
 
     def _time_ranges(self) -> list[str] | None:
         """Conditions that share out all rows. Spark's own splitting takes no zoneless column."""
@@ -139,27 +163,30 @@ class DatabaseTable:
         low, high = self.database.read(span).first()
         if low == high or count == 1:
             return None
-        moments = [low + (high - low) / count * n for n in range(1, count)]
-        cuts = [f"{{ts '{moment.isoformat(' ', 'seconds')}'}}" for moment in moments]
+        cuts = [_literal(low + (high - low) / count * n) for n in range(1, count)]
         inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
         return [f"{time} < {cuts[0]} OR {time} IS NULL", *inner, f"{time} >= {cuts[-1]}"]
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        parts = [rows]
-        if self.database.is_derby:
-            # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
-            coded = F.isnotnull("currency")
-            parts = [rows.where(coded), rows.where(~coded).drop("currency")]
-        for part in parts:
-            writer = part.write.format("jdbc").mode("append").options(**self.database.options)
-            writer.save(dbtable=table, numPartitions=self.database.connections)
-
-    def _definitions(self) -> str:
+    def _types(self) -> dict[str, str]:
+        """The database's type of each column."""
         # Derby counts UTF-16 units, of which a character can take two.
         code_length = MAX_CODE_LENGTH * (2 if self.database.is_derby else 1)
-        renamed = {"string": f"VARCHAR({code_length})", "timestamp_ntz": "TIMESTAMP"}
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
-        return ", ".join(f'"{name}" {renamed.get(kind, kind)}' for name, kind in types.items())
+        types = {}
+        for column in StructType.fromDDL(self.schema):
+            kind = column.dataType.simpleString()
+            length = code_length if column.name == "currency" else _MAX_LABEL_LENGTH
+            renamed = {"string": f"VARCHAR({length})", "timestamp_ntz": "TIMESTAMP"}
+            types[column.name] = renamed.get(kind, kind)
+        return types
 
     def _key_of(self, step: Step) -> str:
         return hashlib.sha256(f"{self.name} {step.job} {step.number}".encode()).hexdigest()
+
+
+def _definitions(types: Mapping[str, str]) -> str:
+    return ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+
+
+def _literal(moment: date | datetime) -> str:
+    """A day's midnight or a time in whole seconds, in the syntax that JDBC defines."""
+    return f"{{ts '{moment.year:04}-{moment:%m-%d %H:%M:%S}'}}"

@@ -1,4 +1,7 @@
-"""An exported dataset: a folder with one ``<table>.parquet`` file or folder per table."""
+"""The input of reports and trial runs: an exported dataset, or the root of a store.
+
+An exported dataset is a folder with one ``<table>.parquet`` file or folder per table.
+"""
 
 from dataclasses import dataclass
 from math import ceil
@@ -9,6 +12,7 @@ from ratemill import schemas
 from ratemill.operators.spread import spread
 from ratemill.sources.files import Folder
 from ratemill.sources.scratch import scratch_folder
+from ratemill.sources.store import TABLE_NAMES, Store
 
 REPLAY_BATCHES = 3
 
@@ -24,6 +28,9 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        store = Store(self.spark, self.folder)
+        if table in TABLE_NAMES and store[table].exists():
+            return store[table].read()
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
     def replay(self, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:

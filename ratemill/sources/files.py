@@ -32,8 +32,8 @@ class Folder:
 
     def modification_times(self) -> dict[str, int]:
         """Epoch milliseconds at which each of :meth:`names` was last written."""
-        times = {entry.getPath().getName(): entry.getModificationTime() for entry in self._entries()}
-        return {name: time for name, time in times.items() if _is_data(name)}
+        entries = {entry.getPath().getName(): entry for entry in self._entries()}
+        return {name: entries[name].getModificationTime() for name in entries if _is_data(name)}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

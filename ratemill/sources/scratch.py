@@ -12,8 +12,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

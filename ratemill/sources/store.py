@@ -1,17 +1,28 @@
-"""The four tables that the service maintains."""
+"""The four tables that the service maintains, as Parquet folders or in a database."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from ratemill import schemas
+from ratemill.sources.database import Database, DatabaseTable
 from ratemill.sources.scratch import scratch_folder
 from ratemill.sources.table import Table
 
+# Each table's time column, and the period that suits how fast it grows.
+_LAYOUT = {
+    "rates_current": ("datetime", "day"),
+    "rates_daily": ("date", "month"),
+    "rates_predicted": ("datetime", "week"),
+    "dim_currency": (None, "day"),
+}
+TABLE_NAMES = tuple(_LAYOUT)
+
 
 @dataclass(frozen=True)
 class Store:
-    """The tables under one root folder, each in periods that suit how fast it grows."""
+    """The tables under one root folder."""
 
     spark: SparkSession
     root: str
@@ -27,31 +38,46 @@ class Store:
         """Any table under the root, such as a stored mart."""
         return Table(self.spark, f"{self.root}/{name}", schema, time_column, grain)
 
+    def set_aside(self, name: str) -> Table:
+        """Where the rows go that one of the four tables cannot take."""
+        return self.table(f"{name}_set_aside", schemas.BY_TABLE[name], *_LAYOUT[name])
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job on this store keeps its progress."""
         return f"{self.root}/checkpoints/{job}"
 
+    def __getitem__(self, name: str) -> Table:
+        return self.table(name, schemas.BY_TABLE[name], *_LAYOUT[name])
+
     @property
     def ticks(self) -> Table:
-        return self.table("rates_current", schemas.TICKS, "datetime")
+        return self["rates_current"]
 
     @property
     def daily(self) -> Table:
-        return self.table("rates_daily", schemas.DAILY, "date", "month")
+        return self["rates_daily"]
 
     @property
     def forecasts(self) -> Table:
-        return self.table("rates_predicted", schemas.FORECASTS, "datetime", "week")
+        return self["rates_predicted"]
 
     @property
     def currencies(self) -> Table:
-        return self.table("dim_currency", schemas.CURRENCIES)
+        return self["dim_currency"]
 
-    @property
-    def tables(self) -> dict[str, Table]:
-        return {
-            "rates_current": self.ticks,
-            "rates_daily": self.daily,
-            "rates_predicted": self.forecasts,
-            "dim_currency": self.currencies,
-        }
+
+@dataclass(frozen=True)
+class DatabaseStore(Store):
+    """A store for loading, ingest, backfill, forecasts and marts whose tables are in a database.
+
+    ``names`` gives the tables that the database calls otherwise. Checkpoints and rows that are
+    set aside stay under the root.
+    """
+
+    database: Database
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __getitem__(self, name: str) -> DatabaseTable:
+        time_column, _ = _LAYOUT[name]
+        name_there = self.names.get(name, name)
+        return DatabaseTable(self.database, name_there, schemas.BY_TABLE[name], time_column)

@@ -6,7 +6,9 @@ readers never see half a change. Nothing is overwritten or deleted.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from threading import Lock
@@ -20,6 +22,10 @@ from pyspark.sql.types import StructType
 from ratemill.functions.times import period_of
 from ratemill.sources.files import Folder
 
+# A stream at the default cadence appends this many folders to a period in twenty minutes.
+MAX_APPENDED_FOLDERS = 120
+
+_APPENDED, _REWRITTEN = "data/appended-", "data/rewritten-"
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = Lock()
 
@@ -65,6 +71,13 @@ def fit_to_schema(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def check_columns(rows: DataFrame, schema: str) -> None:
+    """Refuse rows whose columns or types differ from ``schema``."""
+    declared = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
+    if sorted(rows.dtypes) != sorted(declared):
+        raise ValueError(f"expected the columns {declared}, not {rows.dtypes}")
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows of ``schema`` at ``path``, arranged by the ``grain`` of their ``time_column``.
@@ -87,6 +100,9 @@ class Table:
         """Another table of the same shape, stored next to this one."""
         return replace(self, path=f"{self.path}_{suffix}")
 
+    def exists(self) -> bool:
+        return self._log().has("1.json")
+
     def create(self) -> None:
         """Record the declared schema if that is yet to do, and refuse a table with another."""
         declared = StructType.fromDDL(self.schema).simpleString()
@@ -96,12 +112,6 @@ class Table:
         elif recorded != declared:
             raise ValueError(f"{self.path} holds {recorded}, not {declared}")
 
-    def check_columns(self, rows: DataFrame) -> None:
-        """Refuse rows whose columns or types differ from the table's."""
-        declared = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(self.schema)]
-        if sorted(rows.dtypes) != sorted(declared):
-            raise ValueError(f"{self.path} takes columns {declared}, not {rows.dtypes}")
-
     def fit(self, rows: DataFrame) -> DataFrame:
         return fit_to_schema(rows, self.schema)
 
@@ -151,6 +161,16 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, unless ``step`` was done before."""
         self.replace([], rows, step)
+        with suppress(ConcurrentChange):
+            self.pack()
+
+    def pack(self, max_appended: int = MAX_APPENDED_FOLDERS) -> None:
+        """Merge a period's appended folders once there are too many. No row is packed twice."""
+        appended = [folder for folder in self.folders() if folder.startswith(_APPENDED)]
+        counts = Counter(map(folder_period, appended))
+        crowded = [folder for folder in appended if counts[folder_period(folder)] > max_appended]
+        if crowded:
+            self.replace(crowded, self.read(crowded))
 
     def replace(
         self,
@@ -165,7 +185,7 @@ class Table:
         """
         if step and self.has_done(step):
             return []
-        added = [] if rows is None else self._write(rows)
+        added = [] if rows is None else self._write(rows, _REWRITTEN if folders else _APPENDED)
         with _COMMIT_LOCK:
             while not (current := self.version()).includes(step):
                 if not set(folders) <= set(current.folders):
@@ -180,10 +200,10 @@ class Table:
                     return added
         return []
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, prefix: str) -> list[str]:
         """Rebalancing splits a busy period over many tasks and gives a quiet one a single file."""
-        self.check_columns(rows)
-        target = f"data/{uuid4().hex}"
+        check_columns(rows, self.schema)
+        target = f"{prefix}{uuid4().hex}"
         (
             rows.select(*StructType.fromDDL(self.schema).names, self._period())
             .hint("rebalance", "period")

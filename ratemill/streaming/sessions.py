@@ -43,8 +43,9 @@ def _joined(pieces: DataFrame) -> DataFrame:
     """Merge the pieces that overlap or lie no more than a pause apart."""
     history = timeline(time="session_start")
     reached = F.max("session_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("session_start") > reached + minutes(MAX_PAUSE_MINUTES)
     return (
-        pieces.withColumn("after_pause", F.col("session_start") > reached + minutes(MAX_PAUSE_MINUTES))
+        pieces.withColumn("after_pause", after_pause)
         .withColumn("session", F.count_if("after_pause").over(history))
         .groupBy("currency", "session")
         .agg(

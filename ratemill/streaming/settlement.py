@@ -50,7 +50,8 @@ def _settle(rates: DataFrame) -> DataFrame:
         *[latest(f"{kind}_time", f"{kind}_rate").alias(f"{kind}_rate") for kind in _KINDS],
     )
     is_complete = F.expr(" AND ".join(f"{kind}_rate IS NOT NULL" for kind in _KINDS))
-    return with_profits(deals).withColumn("side", F.when(is_complete, side("forecast_rate", "open_rate")))
+    side_if_complete = F.when(is_complete, side("forecast_rate", "open_rate"))
+    return with_profits(deals).withColumn("side", side_if_complete)
 
 
 def start_settlement(

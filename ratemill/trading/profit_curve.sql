@@ -9,6 +9,7 @@ SELECT * EXCLUDE (streak),
        greatest(max(cumulative_profit) OVER (PARTITION BY currency_name ORDER BY date_hour), 0)
            AS peak_profit,
        CAST(peak_profit - cumulative_profit AS DECIMAL(30, 2)) AS drawdown,
-       count(*) FILTER (profit_fact < 0) OVER (PARTITION BY currency_name, streak ORDER BY date_hour)
-           AS losing_streak
+       count(*) FILTER (profit_fact < 0) OVER (
+           PARTITION BY currency_name, streak ORDER BY date_hour
+       ) AS losing_streak
 FROM summed

@@ -44,13 +44,14 @@ def loss_limits(ledger: DataFrame, history_days: int = HISTORY_DAYS) -> DataFram
     ``24 * history_days``. They are kept as whole cents.
     """
     earlier_days = timeline(time=F.unix_date("deal_day")).rangeBetween(-history_days, -1)
+    worst = F.expr(f"slice(sort_array(history), 1, ceil(size(history) / {TAIL_ODDS}))")
     return (
         ledger.where("side <> 'none'")
         .groupBy("currency", F.to_date("deal_hour").alias("deal_day"))
         .agg(F.expr("collect_list(bigint(profit_fact * 100)) AS today"))
         .withColumn("history", F.flatten(F.collect_list("today").over(earlier_days)))
         .where(F.size("history") >= TAIL_ODDS)
-        .withColumn("tail", F.expr(f"slice(sort_array(history), 1, ceil(size(history) / {TAIL_ODDS}))"))
+        .withColumn("tail", worst)
         .withColumn("threshold", F.array_max("tail"))
         .selectExpr(
             "currency",
