@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # This zone skips 02:00 to 03:00 on 2024-03-31, which no result may show.
             "spark.sql.session.timeZone": "Europe/Berlin",
@@ -52,6 +52,11 @@ def odd_dir(tmp_path_factory, spark):
     return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def undated_dir(tmp_path_factory, spark):
+    return write_dataset(tmp_path_factory.mktemp("undated"), **odd_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, spark):
     return write_dataset(tmp_path_factory.mktemp("empty"))

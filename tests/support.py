@@ -2,19 +2,25 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratemill import schemas
+from ratemill.sources.table import Table
 
 
 def at(text: str) -> datetime:
@@ -98,6 +104,29 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def as_pandas(table: pa.Table) -> pd.DataFrame:
+    """With decimals as doubles, and whole numbers kept whole beside nulls."""
+    fields = [f.with_type(pa.float64()) if pa.types.is_decimal(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields)).to_pandas(integer_object_nulls=True)
+
+
+@contextmanager
+def stopping_at_change(number: int, after_it: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a failure at the ``number``-th change of any table."""
+    replace, changes = Table.replace, count(1)
+
+    def failing(table, *args, **kwargs):
+        is_due = next(changes) == number
+        added = replace(table, *args, **kwargs) if after_it or not is_due else []
+        if is_due:
+            raise RuntimeError("stopped by the test")
+        return added
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(Table, "replace", failing)
+        yield
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

@@ -11,6 +11,17 @@ from tests.support import assert_same_table, run_sql
 JOBS = dataset_jobs()
 STATED = sorted(JOBS.keys() & spec_names())
 UNSTATED = sorted(JOBS.keys() - spec_names())
+KEEPING_UNDATED_TICKS = [
+    "compact_ticks",
+    "deals_mart",
+    "hourly_close",
+    "hourly_rates_mart",
+    "hourly_series_with_source",
+    "merge_new_ticks",
+    "refresh_deals_mart",
+    "refresh_hourly_mart",
+    "retire_old_ticks",
+]
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +31,8 @@ def results(request, spark):
     def run(name, data_dir):
         return JOBS[name](spark.newSession(), data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(
@@ -39,6 +51,12 @@ def test_job_returns_what_its_statement_says(request, results, name, data):
     assert len(expected) > 0 or data != "odd_dir"
 
 
+@pytest.mark.parametrize("name", KEEPING_UNDATED_TICKS)
+@pytest.mark.parametrize("data", ["undated_dir"])
+def test_job_follows_its_statement_on_ticks_without_a_time(results, undated_dir, name, data):
+    assert_same_table(results[name, data].result(), run_sql(spec_sql(name), undated_dir))
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_job_without_a_statement_copes_with_empty_tables(results, name, data):
