@@ -15,7 +15,7 @@ from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 
 
-def _is_requested(end: date, days_back: int) -> Column:
+def is_requested(end: date, days_back: int) -> Column:
     return F.col("snapshot_date").between(end - timedelta(days=days_back), end)
 
 
@@ -23,7 +23,7 @@ def screen_history(
     history: DataFrame, currencies: DataFrame, end: date, days_back: int
 ) -> DataFrame:
     """The screened responses fetched for ``end`` and the ``days_back`` days before it."""
-    requested = history.where(_is_requested(end, days_back))
+    requested = history.where(is_requested(end, days_back))
     return screen(requested, currencies, "body").withColumnRenamed("datetime", "date")
 
 
@@ -58,7 +58,7 @@ def backfill(
         if isinstance(daily, DatabaseTable):
             _add_missing(daily, accepted(fetched))
         else:
-            _replace_requested(daily, accepted(fetched), _is_requested(end, days_back))
+            _replace_requested(daily, accepted(fetched), is_requested(end, days_back))
         return tally(fetched)
 
 
