@@ -1,6 +1,6 @@
 """Every currency measured against the anchor, the one with the most ticks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return
@@ -9,34 +9,36 @@ from ratemill.operators.closes import hourly_closes, priced
 from ratemill.operators.currencies import traded
 from ratemill.operators.ordered import with_rate_before
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.scratch import materialize
 
 MIN_COMMON_HOURS = 5
 
 
-def _most_active(ticks: DataFrame) -> Column:
-    """The code with the most ticks, the lowest among equals, from a scan of few columns."""
-    leader = ticks.groupBy("currency").count().orderBy(F.desc("count"), "currency").first()
-    return F.lit(leader and leader.currency).cast("string")
+def _beside_anchor(closes: DataFrame, value: str) -> DataFrame:
+    """The other currencies' hours, with the ``anchor`` and its ``value`` in the same hour.
 
-
-def _beside_anchor(rows: DataFrame, anchor: Column, value: str) -> DataFrame:
-    """The other currencies' hours, with the ``anchor`` and its value in the same hour."""
-    own = rows.where(F.col("currency") == anchor).selectExpr(
+    The closes are written once, so that finding the anchor costs no further scan of the ticks.
+    """
+    closes = materialize(closes.select("currency", "date_hour", "n_ticks", value))
+    totals = closes.groupBy("currency").agg(F.sum("n_ticks").alias("total"))
+    leader = totals.orderBy(F.desc("total"), "currency").first()
+    is_anchor = F.col("currency") == (leader and leader.currency)
+    known = closes.where(F.isnotnull(value))
+    own = known.where(is_anchor).selectExpr(
         "date_hour", "currency AS anchor", f"{value} AS anchor_{value}"
     )
-    return rows.where(F.col("currency") != anchor).join(own, "date_hour")
+    return known.where(~is_anchor).join(own, "date_hour")
 
 
 def cross_rates(ticks: DataFrame, currencies: DataFrame) -> DataFrame:
     """Anchor units for one unit of each other traded currency, in the hours when both closed."""
     scales = traded(currencies).where("scale > 0").groupBy("currency").min("scale")
-    scaled = priced(ticks).join(scales, "currency", "left_semi")
     prices = (
         hourly_closes(priced(ticks))
         .join(scales.toDF("currency", "scale"), "currency")
-        .selectExpr("currency", "date_hour", "double(rate) / scale AS price")
+        .withColumn("price", F.expr("double(rate) / scale"))
     )
-    return _beside_anchor(prices, _most_active(scaled), "price").selectExpr(
+    return _beside_anchor(prices, "price").selectExpr(
         "currency", "date_hour", "anchor", "price / anchor_price AS cross_rate"
     )
 
@@ -47,13 +49,9 @@ def monthly_betas(ticks: DataFrame, min_hours: int = MIN_COMMON_HOURS) -> DataFr
     Nothing can be said while the anchor's returns are constant. A currency with constant returns
     has beta 0 and no correlation.
     """
-    returns = (
-        with_rate_before(hourly_closes(priced(ticks)), "date_hour", hours(1))
-        .where("prev_rate IS NOT NULL")
-        .withColumn("move", log_return("rate", "prev_rate"))
-    )
+    closes = with_rate_before(hourly_closes(priced(ticks)), "date_hour", hours(1))
     moments = (
-        _beside_anchor(returns, _most_active(priced(ticks)), "move")
+        _beside_anchor(closes.withColumn("move", log_return("rate", "prev_rate")), "move")
         .groupBy("currency", period_of("date_hour", "month").alias("month_start"), "anchor")
         .agg(
             F.expr("count(*) AS n_hours"),

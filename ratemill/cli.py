@@ -155,7 +155,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the daily rates of the last days from fetched responses."""
     store, end = _store(spark, args), args.end or utc_now().date()
-    print(backfill(store.daily, _history(spark, args), store.currencies.read(), end, args.days))
+    backfill(store.daily, _history(spark, args), store.currencies.read(), end, args.days)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
@@ -205,7 +205,7 @@ def _retire(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a stored table no longer uses."""
+    """List the folders and version files that a stored table no longer uses."""
     for path in Store(spark, args.store).table(args.table, schema="").unused_paths():
         print(path)
 

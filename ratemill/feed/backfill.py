@@ -1,5 +1,6 @@
 """Loading past days into the daily table from fetched responses."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def is_requested(end: date, days_back: int) -> Column:
     return F.col("snapshot_date").between(end - timedelta(days=days_back), end)
@@ -59,7 +62,9 @@ def backfill(
             _add_missing(daily, accepted(fetched))
         else:
             _replace_requested(daily, accepted(fetched), is_requested(end, days_back))
-        return tally(fetched)
+        counts = tally(fetched)
+    log.info("%d days back from %s: %s", days_back, end, counts)
+    return counts
 
 
 def backfill_daily_rates(

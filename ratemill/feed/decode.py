@@ -23,15 +23,17 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_ISO_8601 = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_ISO_DAY = r"^\d{4}-\d\d-\d\d"
+_ISO_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
+_IN_UTC = rf"{_ISO_DAY}({_ISO_TIME}Z?)?\z"
+_WITH_OFFSET = rf"{_ISO_DAY}{_ISO_TIME}[+-]\d\d(:?\d\d)?\z"
 
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 day or time in UTC, which a missing zone also means. Anything else is null."""
-    timed = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00"))).otherwise(text)
-    with_seconds = F.regexp_replace(timed, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    zoned = F.regexp_replace(with_seconds, r"(T[\d:.]+)$", "$1Z")
-    return F.when(text.rlike(_ISO_8601), in_utc(zoned.try_cast("timestamp")))
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    shifted = F.when(text.rlike(_WITH_OFFSET), in_utc(with_seconds.try_cast("timestamp")))
+    return F.when(text.rlike(_IN_UTC), with_seconds.try_cast("timestamp_ntz")).otherwise(shifted)
 
 
 def _parse_json(text: Column, schema: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.feed.decode import PAYLOAD, parse_iso_time
 from ratemill.functions.times import to_millisecond_text
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.queues import FolderQueue
+from ratemill.sources.queues import FolderQueue, Queue
 from ratemill.sources.scratch import scratch_folder
 
 _VALUE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
@@ -55,8 +55,10 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def publish_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all polls to an empty queue and describe the messages found there afterwards."""
-    queue = FolderQueue(spark, scratch_folder(spark, "queue"))
+def publish_rate_messages(
+    spark: SparkSession, data_dir: str, queue: Queue | None = None
+) -> DataFrame:
+    """Publish all polls, by default to a new folder, and describe what the queue then holds."""
+    queue = queue or FolderQueue(spark, scratch_folder(spark, "queue"))
     queue.publish(messages_from_polls(Dataset(spark, data_dir).polls))
     return describe_messages(queue.read())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill import schemas
 from ratemill.feed.decode import decode_responses, explode_quotes
-from ratemill.functions.rates import rate_from_quote
+from ratemill.functions.rates import overflows, rate_from_quote
 from ratemill.operators.currencies import traded
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
@@ -32,13 +32,12 @@ def screen(rows: DataFrame, currencies: DataFrame, column: str = "msg_value") ->
     responses = decode_responses(rows, column)
     usable_rates = F.when(F.isnull("problem"), F.col("rates"))
     listed = traded(currencies).select("currency", "scale", "is_basic")
-    reason = F.expr(
-        """CASE WHEN problem IS NOT NULL THEN problem
-                WHEN quote IS NULL THEN 'null_quote'
+    unfit = F.expr(
+        """CASE WHEN quote IS NULL THEN 'null_quote'
                 WHEN quote <= 0 THEN 'not_positive'
-                WHEN scale IS NULL THEN 'no_scale'
-                WHEN rate IS NULL THEN 'overflow' END"""
+                WHEN scale IS NULL THEN 'no_scale' END"""
     )
+    reason = F.coalesce("problem", unfit, F.when(overflows("quote", "scale"), "overflow"))
     return (
         explode_quotes(responses.withColumn("rates", usable_rates))
         .join(listed, "currency", "left")

@@ -15,7 +15,7 @@ from ratemill.operators.currencies import traded
 from ratemill.schemas import RATE
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialized
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
 
@@ -25,13 +25,14 @@ _SEED = 7
 
 
 def training_examples(mart: DataFrame) -> DataFrame:
-    """The hourly mart's rows with a rate and an id, written once because training rereads them."""
+    """The hourly mart's rows with a rate and an id."""
     usable = mart.where("rate IS NOT NULL AND currency_id IS NOT NULL")
-    return materialize(usable.select("currency_id", "date_hour", "rate"))
+    return usable.select("currency_id", "date_hour", "rate")
 
 
 def examples_of_dataset(data: Dataset, clock: datetime) -> DataFrame:
-    return training_examples(hourly_mart_of_dataset(data, clock))
+    """The training examples at ``clock``, written once because training rereads them."""
+    return materialize(training_examples(hourly_mart_of_dataset(data, clock)))
 
 
 def _with_inputs(rows: DataFrame, time: str) -> DataFrame:
@@ -74,7 +75,9 @@ def next_hour_forecast(mart: DataFrame, currencies: DataFrame, clock: datetime)
         F.col("id").alias("currency_id"),
         timestamp(next_full_hour(clock)).alias("datetime_hour"),
     )
-    return predict(fit_tree(training_examples(mart)), wanted, "datetime_hour").select(
+    with materialized(training_examples(mart)) as examples:
+        model = fit_tree(examples)
+    return predict(model, wanted, "datetime_hour").select(
         "datetime", "currency", F.col("forecast_rate").cast(RATE).alias("rate"), "datetime_hour"
     )
 

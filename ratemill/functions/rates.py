@@ -8,16 +8,26 @@ from ratemill.schemas import MONEY, MONEY_TOTAL, RATE
 
 # A rate has eight decimals; its last place is called a point.
 POINTS_PER_UNIT = 100_000_000
+_ROUNDS_TO_SIX_DIGITS = 99_999.999999995
+
+
+def _inverted(quote: str, scale: str) -> Column:
+    return F.expr(f"try_divide(1D, double({quote})) * {scale}")
 
 
 def rate_from_quote(quote: str, scale: str) -> Column:
     """Base units for ``scale`` units of a currency, null if that does not fit a rate."""
-    return (F.try_divide(F.lit(1.0), F.col(quote).cast("double")) * F.col(scale)).try_cast(RATE)
+    return _inverted(quote, scale).try_cast(RATE)
+
+
+def overflows(quote: str, scale: str) -> Column:
+    """Whether the quote's rate would not fit, found without the costly cast to a decimal."""
+    return F.abs(_inverted(quote, scale)) >= _ROUNDS_TO_SIX_DIGITS
 
 
 def points(rate: str) -> Column:
     """A rate as a whole number of points. Thirteen digits survive the way through a double."""
-    return F.rint(F.col(rate).cast("double") * POINTS_PER_UNIT).cast("long")
+    return F.expr(f"bigint(rint(double({rate}) * {POINTS_PER_UNIT}))")
 
 
 def rate_from_points(count: str) -> Column:
@@ -31,30 +41,31 @@ def log_return(new: str, old: str) -> Column:
 
 def motion(new: str, old: str) -> Column:
     """'up', 'down' or 'no motion', and null if either rate is missing."""
-    move = F.col(new) - F.col(old)
-    return F.when(move > 0, "up").when(move < 0, "down").when(move == 0, "no motion")
+    return F.expr(
+        f"""CASE WHEN {new} > {old} THEN 'up'
+                 WHEN {new} < {old} THEN 'down'
+                 WHEN {new} = {old} THEN 'no motion' END"""
+    )
 
 
 def side(forecast: str, rate: str) -> Column:
     """The deal a forecast calls for: 'buy' before a rise, 'sell' before a fall, else 'none'."""
-    move = F.col(forecast) - F.col(rate)
-    return F.when(move > 0, "buy").when(move < 0, "sell").otherwise("none")
+    return F.expr(f"if({forecast} > {rate}, 'buy', if({forecast} < {rate}, 'sell', 'none'))")
 
 
 def direction(forecast: str, rate: str) -> Column:
     """:func:`side` as 1, -1 or 0."""
-    move = F.col(forecast) - F.col(rate)
-    return F.when(move > 0, 1).when(move < 0, -1).otherwise(0)
+    return F.expr(f"if({forecast} > {rate}, 1, if({forecast} < {rate}, -1, 0))")
 
 
 def expected_profit(forecast: str, rate: str, units: int = DEAL_UNITS) -> Column:
     """What a deal opened at ``rate`` earns if the forecast comes true, on either side."""
-    return (F.abs(F.col(forecast) - F.col(rate)) * units).cast(MONEY)
+    return F.expr(f"CAST(abs({forecast} - {rate}) * {units} AS {MONEY})")
 
 
 def deal_profit(forecast: str, opened: str, closed: str, units: int = DEAL_UNITS) -> Column:
     """What a deal in the forecast's direction earns between two rates."""
-    return (direction(forecast, opened) * (F.col(closed) - F.col(opened)) * units).cast(MONEY)
+    return (direction(forecast, opened) * F.expr(f"{closed} - {opened}") * units).cast(MONEY)
 
 
 def money_total(amount: Column | str) -> Column:

@@ -39,7 +39,7 @@ def retire(ticks: Table, archive: Table, daily: Table, first_kept_day: date) ->
         return
     old_ticks = ticks.read(old)
     daily.append(missing_day_closes(old_ticks, daily.read()))
-    archive.replace([], old_ticks, notes={"copied": old})
+    archive.replace([], old_ticks, notes={"copied": old}, arranged=True)
     _release_archived(ticks, archive)
 
 

@@ -1,6 +1,5 @@
 """One run of the whole service, from raw responses to the published deals."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from ratemill.sources.store import Store
 from ratemill.streaming.ingest import start_ingest
 from ratemill.streaming.runner import Run
 
-log = logging.getLogger(__name__)
-
 
 def forecast_store(store: Store, clock: datetime) -> None:
     """Train on the store's hourly mart and append the next hour's forecasts, once per clock."""
@@ -41,8 +38,7 @@ def run_cycle(
     """
     ingest = start_ingest(messages, store.currencies.read, store.ticks, Run.once(store, "ingest"))
     try:
-        tally = backfill(store.daily, history, store.currencies.read(), backfill_end, days_back)
-        log.info("backfill: %s", tally)
+        backfill(store.daily, history, store.currencies.read(), backfill_end, days_back)
         ingest.awaitTermination()
     finally:
         ingest.stop()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemill.schemas import MAX_CODE_LENGTH
-from ratemill.sources.scratch import is_local, materialize
+from ratemill.sources.scratch import is_local, materialized
 from ratemill.sources.table import Step, fit_to_schema
 
 SETTINGS_PREFIX = "spark.ratemill.database."
@@ -136,8 +136,8 @@ class DatabaseTable:
         numbered to a staging table, from which each number is copied once.
         """
         database, staging = self.database, f"{self.name}_{uuid4().hex[:12]}"
-        fitted = fit_to_schema(rows, self.schema)
-        numbered = materialize(fitted.withColumn("row_id", F.monotonically_increasing_id()))
+        serial = F.monotonically_increasing_id()
+        numbered = fit_to_schema(rows, self.schema).withColumn("row_id", serial)
 
         types = self._types()
         names = ", ".join(f'"{name}"' for name in types)
@@ -150,8 +150,9 @@ class DatabaseTable:
 
         database.execute(f"CREATE TABLE {staging} ({_definitions(types | {'row_id': 'BIGINT'})})")
         try:
-            writer = numbered.write.format("jdbc").mode("append").options(**database.options)
-            writer.save(dbtable=staging, numPartitions=database.connections)
+            with materialized(numbered) as fixed:
+                writer = fixed.write.format("jdbc").mode("append").options(**database.options)
+                writer.save(dbtable=staging, numPartitions=database.connections)
             database.execute(*preceding, copy)
         finally:
             database.execute(f"DROP TABLE {staging}")

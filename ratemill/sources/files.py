@@ -1,5 +1,7 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -59,6 +61,17 @@ class Folder:
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that lasts as long as the ``with`` block, and give its path."""
+        path = self.add_temporary_folder(prefix)
+        try:
+            yield path
+        finally:
+            made = self._path_type(path)
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
 
 def _is_data(name: str) -> bool:
     return not name.startswith((".", "_"))

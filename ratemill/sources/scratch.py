@@ -32,12 +32,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).add_temporary_folder(f"ratemill-{purpose}")
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one ``with`` block, so that a job that repeats frees the space."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, shared_folder(spark)).temporary_folder("ratemill-rows") as folder:
+        yield _written(rows, folder)
 
 
 @contextmanager

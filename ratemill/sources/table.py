@@ -28,6 +28,8 @@ MAX_APPENDED_FOLDERS = 120
 _APPENDED, _REWRITTEN = "data/appended-", "data/rewritten-"
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = Lock()
+# By path, the version that this process saw last. A stream leaves too many to list each time.
+_last_seen: dict[str, int] = {}
 
 
 class Step(NamedTuple):
@@ -101,7 +103,7 @@ class Table:
         return replace(self, path=f"{self.path}_{suffix}")
 
     def exists(self) -> bool:
-        return self._log().has("1.json")
+        return Folder(self.spark, self.path).has("_versions")
 
     def create(self) -> None:
         """Record the declared schema if that is yet to do, and refuse a table with another."""
@@ -116,15 +118,14 @@ class Table:
         return fit_to_schema(rows, self.schema)
 
     def version(self) -> Version:
-        """The current version, found by bisection because a stream leaves too many to list."""
-        log = self._log()
-        found, missing = 0, 1
-        while log.has(f"{missing}.json"):
-            found, missing = missing, missing * 2
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            found, missing = (middle, missing) if log.has(f"{middle}.json") else (found, middle)
-        return Version(**json.loads(log.read_text(f"{found}.json"))) if found else Version()
+        """The current version."""
+        log, number = self._log(), _last_seen.get(self.path, 0)
+        if not log.has(f"{number}.json"):
+            number = max((int(name.removesuffix(".json")) for name in log.names()), default=0)
+        while log.has(f"{number + 1}.json"):
+            number += 1
+        _last_seen[self.path] = number
+        return Version(**json.loads(log.read_text(f"{number}.json"))) if number else Version()
 
     def folders(self, periods: Collection[date | None] | None = None) -> list[str]:
         """The current folders: all, or those of the given periods."""
@@ -139,7 +140,7 @@ class Table:
         """The rows of the table, or of some folders. Later changes do not affect the result."""
         paths = [f"{self.path}/{name}" for name in (self.folders() if folders is None else folders)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return fit_to_schema(self.spark.range(0).select(), self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_periods(self, periods: Collection[date | None]) -> DataFrame:
@@ -147,13 +148,16 @@ class Table:
         return self.read(self.folders(periods))
 
     def unused_paths(self) -> list[str]:
-        """Replaced or abandoned folders, which an operator may delete while no job is running."""
+        """Old versions and their folders, which an operator may delete while no job runs."""
+        current = self.version()
         written = [
             f"data/{change}/{period}"
             for change in Folder(self.spark, f"{self.path}/data").names()
             for period in Folder(self.spark, f"{self.path}/data/{change}").names()
         ]
-        return sorted(f"{self.path}/{name}" for name in set(written).difference(self.folders()))
+        written += [f"_versions/{name}" for name in self._log().names()]
+        unused = set(written).difference(current.folders, [f"_versions/{current.number}.json"])
+        return sorted(f"{self.path}/{name}" for name in unused)
 
     def has_done(self, step: Step) -> bool:
         return self.version().includes(step)
@@ -178,14 +182,17 @@ class Table:
         rows: DataFrame | None = None,
         step: Step | None = None,
         notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> list[str]:
         """Put ``rows`` in the place of ``folders``, unless ``step`` was done before.
 
-        Folders that others append meanwhile stay. Returns the new folders.
+        Folders that others append meanwhile stay. Rows that are ``arranged`` by period already,
+        as those of another table are, skip the shuffle. Returns the new folders.
         """
         if step and self.has_done(step):
             return []
-        added = [] if rows is None else self._write(rows, _REWRITTEN if folders else _APPENDED)
+        prefix = _REWRITTEN if folders else _APPENDED
+        added = [] if rows is None else self._write(rows, prefix, arranged)
         with _COMMIT_LOCK:
             while not (current := self.version()).includes(step):
                 if not set(folders) <= set(current.folders):
@@ -200,16 +207,13 @@ class Table:
                     return added
         return []
 
-    def _write(self, rows: DataFrame, prefix: str) -> list[str]:
+    def _write(self, rows: DataFrame, prefix: str, arranged: bool) -> list[str]:
         """Rebalancing splits a busy period over many tasks and gives a quiet one a single file."""
         check_columns(rows, self.schema)
         target = f"{prefix}{uuid4().hex}"
-        (
-            rows.select(*StructType.fromDDL(self.schema).names, self._period())
-            .hint("rebalance", "period")
-            .write.partitionBy("period")
-            .parquet(f"{self.path}/{target}")
-        )
+        dated = rows.select(*StructType.fromDDL(self.schema).names, self._period())
+        balanced = dated if arranged else dated.hint("rebalance", "period")
+        balanced.write.partitionBy("period").parquet(f"{self.path}/{target}")
         return [f"{target}/{name}" for name in Folder(self.spark, f"{self.path}/{target}").names()]
 
     def _period(self) -> Column:

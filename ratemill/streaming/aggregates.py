@@ -13,7 +13,7 @@ from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
-from ratemill.streaming.runner import Run, fold_stream
+from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, fold_stream
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
@@ -22,12 +22,12 @@ ALERT_MOVE = Decimal("0.02")
 _RATE_SUM = "decimal(28,8)"
 
 
-def close_table(store: Store) -> Table:
+def close_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     columns = (
         f"currency string, date_hour timestamp_ntz, datetime timestamp_ntz, rate {RATE}, "
         "n_ticks bigint"
     )
-    return store.table("hourly_closes", columns, "date_hour", "week")
+    return store.table("hourly_closes", columns, "date_hour", grain)
 
 
 def start_hourly_closes(ticks: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -46,12 +46,12 @@ def start_hourly_closes(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     return fold_stream(ticks, table, summarise, combine, run)
 
 
-def window_table(store: Store) -> Table:
+def window_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     columns = (
         "currency string, window_start timestamp_ntz, window_end timestamp_ntz, n_ticks bigint, "
         f"low_rate {RATE}, high_rate {RATE}, mean_rate double, rate_sum {_RATE_SUM}"
     )
-    return store.table("sliding_rates", columns, "window_start", "week")
+    return store.table("sliding_rates", columns, "window_start", grain)
 
 
 def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQuery:
@@ -86,12 +86,12 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     return fold_stream(ticks, table, summarise, combine, run)
 
 
-def alert_table(store: Store) -> Table:
+def alert_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     columns = (
         f"currency string, date_hour timestamp_ntz, motion string, reference_rate {RATE}, "
         f"first_time timestamp_ntz, extreme_rate {RATE}, n_ticks bigint"
     )
-    return store.table("rate_alerts", columns, "date_hour", "month")
+    return store.table("rate_alerts", columns, "date_hour", grain)
 
 
 def start_rate_alerts(
@@ -134,7 +134,7 @@ def start_rate_alerts(
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks into the live table of hourly closes and return it."""
     store = Store.scratch(spark)
-    ticks, table = Dataset(spark, data_dir).replay("rates_current"), close_table(store)
+    ticks, table = Dataset(spark, data_dir).replay("rates_current"), close_table(store, REPLAY_GRAIN)
     start_hourly_closes(ticks, table, Run.once(store, "closes")).awaitTermination()
     return table.read()
 
@@ -142,7 +142,7 @@ def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks into one-hour statistics that advance every 15 minutes."""
     store = Store.scratch(spark)
-    ticks, table = Dataset(spark, data_dir).replay("rates_current"), window_table(store)
+    ticks, table = Dataset(spark, data_dir).replay("rates_current"), window_table(store, REPLAY_GRAIN)
     start_sliding_rates(ticks, table, Run.once(store, "windows")).awaitTermination()
     return table.read().drop("rate_sum")
 
@@ -150,6 +150,6 @@ def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and return the alerts on moves of more than 2% from the day before."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    ticks, table = data.replay("rates_current"), alert_table(store)
+    ticks, table = data.replay("rates_current"), alert_table(store, REPLAY_GRAIN)
     start_rate_alerts(ticks, data.daily, table, Run.once(store, "alerts")).awaitTermination()
     return table.read()

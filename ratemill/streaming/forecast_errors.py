@@ -16,26 +16,26 @@ from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
-from ratemill.streaming.runner import Run, tagged_union
+from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, tagged_union
 
 _FORECAST = ["currency", "made_at", "target_time", "forecast_rate"]
 # The forecasts that have the same ticks yet to meet: new ones all of their hour, others the new.
 _COHORT = ["target_time", "currency", "is_new"]
 
 
-def score_table(store: Store) -> Table:
+def score_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     """Every forecast seen so far; ``n_ticks`` is 0 until it has met a tick."""
     columns = (
         f"currency string, made_at timestamp_ntz, target_time timestamp_ntz, forecast_rate {RATE}, "
         "n_ticks bigint, error_points double, max_abs_error decimal(14,8)"
     )
-    return store.table("forecast_scores", columns, "target_time", "week")
+    return store.table("forecast_scores", columns, "target_time", grain)
 
 
-def seen_ticks_table(store: Store) -> Table:
+def seen_ticks_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     """The ticks seen so far, kept for the forecasts that are still to come."""
     columns = f"currency string, date_hour timestamp_ntz, datetime timestamp_ntz, rate {RATE}"
-    return store.table("seen_ticks", columns, "date_hour", "week")
+    return store.table("seen_ticks", columns, "date_hour", grain)
 
 
 def _cohort_hours(scores: DataFrame) -> DataFrame:
@@ -140,6 +140,6 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and forecasts as two streams and return the forecasts' scores."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, forecasts = data.replay("rates_current"), data.replay("rates_predicted")
-    scores, run = score_table(store), Run.once(store, "scoring")
-    start_scoring(ticks, forecasts, scores, seen_ticks_table(store), run).awaitTermination()
+    scores, seen = score_table(store, REPLAY_GRAIN), seen_ticks_table(store, REPLAY_GRAIN)
+    start_scoring(ticks, forecasts, scores, seen, Run.once(store, "scoring")).awaitTermination()
     return read_scores(scores)

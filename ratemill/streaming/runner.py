@@ -16,6 +16,10 @@ from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
 
+# A live batch rewrites a day. A replayed one spans weeks, where days would only mean more files.
+LIVE_GRAIN = "day"
+REPLAY_GRAIN = "week"
+
 
 @dataclass(frozen=True)
 class Run:

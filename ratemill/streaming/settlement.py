@@ -15,20 +15,20 @@ from ratemill.schemas import MONEY, RATE
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
-from ratemill.streaming.runner import Run, fold_stream, tagged_union
+from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, fold_stream, tagged_union
 from ratemill.trading.ledger import next_hour_forecasts, with_profits
 
 _KINDS = ("open", "forecast", "close")
 
 
-def ledger_table(store: Store) -> Table:
+def ledger_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     """The deals, and with a null ``side`` the hours that still lack one of their three rates."""
     rates = ", ".join(f"{kind}_time timestamp_ntz, {kind}_rate {RATE}" for kind in _KINDS)
     columns = (
         f"currency string, deal_hour timestamp_ntz, side string, {rates}, "
         f"profit_predicted {MONEY}, profit_fact {MONEY}"
     )
-    return store.table("deal_ledger", columns, "deal_hour", "week")
+    return store.table("deal_ledger", columns, "deal_hour", grain)
 
 
 def _rates_in_batch(batch: DataFrame) -> DataFrame:
@@ -84,6 +84,6 @@ def stream_deal_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and forecasts into the live ledger and return its daily totals."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, forecasts = data.replay("rates_current"), data.replay("rates_predicted")
-    table, run = ledger_table(store), Run.once(store, "settlement")
+    table, run = ledger_table(store, REPLAY_GRAIN), Run.once(store, "settlement")
     start_settlement(ticks, forecasts, data.currencies, table, run).awaitTermination()
     return daily_totals(read_ledger(table))

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratemill.feed.backfill import backfill
 from ratemill.maintenance.export import export_marts
@@ -61,6 +62,13 @@ def test_a_batch_or_backfill_delivered_again_adds_no_rows(make, store):
     assert values(store.ticks.read(), "rate") == values(store.daily.read(), "rate") == [2, 2]
 
 
+def test_tasks_that_run_again_after_committing_add_no_rows(make, store, monkeypatch):
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *a, **k: [save(*a, **k) for _ in range(2)])
+    store.ticks.append(make.ticks(("10:00", "AAA", 2), ("10:00", "AAA", 2)))
+    assert values(store.ticks.read(), "rate") == [2, 2]
+
+
 def test_forecast_and_exported_marts_work_from_the_database(spark, make, store):
     store.ticks.append(make.ticks(("10:00", "AAA", 2), ("11:00", "AAA", 2), ("11:00", "NEW", 3)))
     for _ in range(2):

@@ -48,6 +48,8 @@ DATES = {
     "2024-03-31T02:05:09.356": "03-31 02:05:09.356",
     "2024-03-31T02:05:09+03:00": "03-30 23:05:09",
     "2024-03-31T02:05-0130": "03-31 03:35",
+    "2024-03-31T02:05Z": "03-31 02:05",
+    "2024-03-31Z": None,
     "2024-02-30": None,
     "2024-03-31T25:00:00Z": None,
     "2024-03-31 02:05:09": None,

@@ -28,14 +28,31 @@ from ratemill.forecasting.walk_forward import forecast_walk_forward
 from ratemill.functions.times import timestamp
 from ratemill.schemas import HOURLY_MART
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.queues import FolderQueue
 from ratemill.specs import spec_sql
-from ratemill.streaming.model_scoring import stream_model_scoring
+from ratemill.streaming.model_scoring import (
+    live_forecast_table,
+    start_model_scoring,
+    stream_model_scoring,
+)
+from ratemill.streaming.runner import Run
 from ratemill.trading.ledger import opened_deals, settled
-from tests.support import as_pandas, at, run_sql, values
+from tests.support import as_pandas, at, response, run_sql, values
 
 USABLE = "rate IS NOT NULL AND currency_id IS NOT NULL"
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def is_realistic(data_dir, medium_dir):
+    """The odd rates are pure noise, so accuracy can be asked for on the others only."""
+    return data_dir == medium_dir
+
+
 def _query(statement, data_dir):
     return as_pandas(run_sql(statement, data_dir))
 
@@ -57,21 +74,22 @@ def _last_rates(examples):
     return examples[latest].groupby("currency_id").rate.mean()
 
 
-def _assert_from_one_sound_tree(forecasts, ids, training):
+def _assert_from_one_sound_tree(forecasts, ids, training, is_realistic):
     assert forecasts.nunique() <= 32
     assert forecasts.between(training.rate.min(), training.rate.max()).all()
-    usual = ids.map(training.groupby("currency_id").rate.mean())
-    assert ((forecasts - usual).abs() <= 0.25 * usual.abs()).mean() >= 0.5
+    if is_realistic:
+        usual = ids.map(training.groupby("currency_id").rate.mean())
+        assert ((forecasts - usual).abs() <= 0.25 * usual.abs()).mean() >= 0.5
 
 
-def test_next_hour_is_forecast_for_every_trained_list_row(spark, medium_dir):
-    result = as_pandas(forecast_next_hour(spark, medium_dir).toArrow())
-    training = _examples(medium_dir)
-    wanted = _traded(medium_dir).loc[lambda rows: rows.currency_id.isin(training.currency_id)]
+def test_next_hour_is_forecast_for_every_trained_list_row(spark, data_dir, is_realistic):
+    result = as_pandas(forecast_next_hour(spark, data_dir).toArrow())
+    training = _examples(data_dir)
+    wanted = _traded(data_dir).loc[lambda rows: rows.currency_id.isin(training.currency_id)]
     assert sorted(map(str, result.currency)) == sorted(map(str, wanted.currency))
     assert set(zip(result.datetime, result.datetime_hour)) == {(STORED_CLOCK, at("03-31 13:00"))}
     ids = result.currency.map(dict(zip(wanted.currency, wanted.currency_id)))
-    _assert_from_one_sound_tree(result.rate, ids, training)
+    _assert_from_one_sound_tree(result.rate, ids, training, is_realistic)
 
 
 @pytest.mark.parametrize("n_codes", [1, 40])
@@ -93,20 +111,21 @@ def test_a_forecast_is_appended_once_and_keeps_earlier_ones(make, store):
 
 def _brute_force_last_leaf(rows, depth=5):
     """Try every split on time, and follow the best to its later side."""
+    times, rates = rows.date_hour.to_numpy(), rows.rate.to_numpy()
     for _ in range(depth):
-        splits = sorted(set(rows.date_hour))[1:]
-        if rows.rate.nunique() == 1 or not splits:
+        if np.ptp(rates) == 0 or np.ptp(times) == 0:
             break
-        sides = [(rows.rate[rows.date_hour < s], rows.rate[rows.date_hour >= s]) for s in splits]
-        errors = [sum(((side - side.mean()) ** 2).sum() for side in pair) for pair in sides]
-        rows = rows[rows.date_hour >= splits[np.argmin(errors)]]
-    return rows.rate.mean()
+        tails = [times >= split for split in np.unique(times)[1:]]
+        errors = [rates[t].var() * t.sum() + rates[~t].var() * (~t).sum() for t in tails]
+        best = tails[np.argmin(errors)]
+        times, rates = times[best], rates[best]
+    return rates.mean()
 
 
-def test_per_currency_trees_equal_brute_force_and_follow_the_last_rate(spark, small_dir):
-    result = as_pandas(forecast_per_currency(spark, small_dir).toArrow()).set_index("currency_id")
-    examples = _examples(small_dir)
-    examples = examples[examples.currency_id.isin(_traded(small_dir).currency_id)]
+def test_per_currency_trees_equal_brute_force(spark, data_dir, is_realistic):
+    result = as_pandas(forecast_per_currency(spark, data_dir).toArrow()).set_index("currency_id")
+    examples = _examples(data_dir)
+    examples = examples[examples.currency_id.isin(_traded(data_dir).currency_id)]
     by_id, result = examples.groupby("currency_id"), result.sort_index()
     assert result.n_train.to_dict() == by_id.size().to_dict()
     np.testing.assert_allclose(result.mean_rate, by_id.rate.mean())
@@ -114,12 +133,13 @@ def test_per_currency_trees_equal_brute_force_and_follow_the_last_rate(spark, sm
     np.testing.assert_allclose(result.forecast_rate, [_brute_force_last_leaf(g) for _, g in by_id])
     moved = result[result.last_rate != result.mean_rate]
     gain = (moved.mean_rate - moved.last_rate).abs() - (moved.forecast_rate - moved.last_rate).abs()
-    assert (gain > 0).mean() > 0.5
+    if is_realistic:
+        assert (gain > 0).mean() > 0.5
 
 
-def test_holdout_errors_are_those_of_the_unseen_week(spark, medium_dir):
-    result = as_pandas(forecast_holdout(spark, medium_dir).toArrow()).sort_values("currency_id")
-    examples = _examples(medium_dir)
+def test_holdout_errors_are_those_of_the_unseen_week(spark, data_dir, is_realistic):
+    result = as_pandas(forecast_holdout(spark, data_dir).toArrow()).sort_values("currency_id")
+    examples = _examples(data_dir)
     training = examples[examples.date_hour < HOLDOUT_START]
     test = examples.drop(training.index).loc[lambda r: r.currency_id.isin(training.currency_id)]
     ids = test.currency_id
@@ -130,13 +150,14 @@ def test_holdout_errors_are_those_of_the_unseen_week(spark, medium_dir):
     np.testing.assert_allclose(result.mae, error.abs().groupby(ids).mean())
     np.testing.assert_allclose(result.rmse, (error**2).groupby(ids).mean() ** 0.5)
     np.testing.assert_allclose(result.naive_mae, naive_error.abs().groupby(ids).mean(), atol=1e-12)
-    _assert_from_one_sound_tree(result.forecast_rate, result.currency_id, training)
-    assert ((result.forecast_rate / result.last_rate - 1).abs() <= 0.25).mean() >= 0.5
+    _assert_from_one_sound_tree(result.forecast_rate, result.currency_id, training, is_realistic)
+    if is_realistic:
+        assert ((result.forecast_rate / result.last_rate - 1).abs() <= 0.25).mean() >= 0.5
 
 
-def test_the_best_depth_beats_always_predicting_the_mean(spark, medium_dir):
-    result = as_pandas(forecast_depth_tuning(spark, medium_dir).toArrow()).sort_values("max_depth")
-    examples = _examples(medium_dir)
+def test_the_best_depth_beats_always_predicting_the_mean(spark, data_dir, is_realistic):
+    result = as_pandas(forecast_depth_tuning(spark, data_dir).toArrow()).sort_values("max_depth")
+    examples = _examples(data_dir)
     training = examples[examples.date_hour < HOLDOUT_START]
     test = examples.drop(training.index).loc[lambda r: r.currency_id.isin(training.currency_id)]
     baseline = ((test.rate - training.rate.mean()) ** 2).mean() ** 0.5
@@ -145,7 +166,8 @@ def test_the_best_depth_beats_always_predicting_the_mean(spark, medium_dir):
     np.testing.assert_allclose(result.baseline_rmse, baseline)
     assert (result.train_rmse.diff().dropna() <= 0.01 * result.train_rmse.shift().dropna()).all()
     assert list(result.test_rmse[result.is_best]) == [result.test_rmse.min()]
-    assert result.test_rmse.min() < baseline
+    if is_realistic:
+        assert result.test_rmse.min() < baseline
 
 
 def _examples_known_at(clock, data_dir):
@@ -159,9 +181,7 @@ def _examples_known_at(clock, data_dir):
     )
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
-def test_each_replayed_day_trains_on_what_was_known_then(request, spark, data):
-    data_dir = request.getfixturevalue(data)
+def test_each_replayed_day_trains_on_what_was_known_then(spark, data_dir, is_realistic):
     result, mart = as_pandas(forecast_walk_forward(spark, data_dir).toArrow()), _examples(data_dir)
     for clock in (STORED_CLOCK - timedelta(days=back) for back in range(1, 8)):
         run, training = result[result.datetime == clock], _examples_known_at(clock, data_dir)
@@ -171,27 +191,40 @@ def test_each_replayed_day_trains_on_what_was_known_then(request, spark, data):
         then = mart[mart.date_hour == clock + timedelta(minutes=30)]
         actual = run.currency_id.map(then.groupby("currency_id").rate.mean())
         np.testing.assert_allclose(run.actual_rate, actual.astype(float))
-        if data == "medium_dir":
-            _assert_from_one_sound_tree(run.forecast_rate, run.currency_id, training)
+        _assert_from_one_sound_tree(run.forecast_rate, run.currency_id, training, is_realistic)
 
 
-def test_a_saved_tree_scores_each_ticked_hour_once_and_as_before_saving(spark, medium_dir):
-    scored = stream_model_scoring(spark, medium_dir)
-    result, training = as_pandas(scored.toArrow()), _examples(medium_dir)
+def test_a_loaded_tree_scores_each_ticked_hour_as_before_saving(spark, data_dir, is_realistic):
+    scored = stream_model_scoring(spark, data_dir)
+    result, training = as_pandas(scored.toArrow()), _examples(data_dir)
     asked = _query(
         f"""SELECT DISTINCT id, date_trunc('hour', datetime) + INTERVAL 1 HOUR AS target
             FROM ({spec_sql("ingest_rate_stream")}) JOIN dim_currency USING (currency)
             WHERE NOT is_basic""",
-        medium_dir,
+        data_dir,
     ).loc[lambda rows: rows.id.isin(training.currency_id)]
     assert _rows(result[["currency_id", "datetime_hour"]]) == _rows(asked)
-    _assert_from_one_sound_tree(result.forecast_rate, result.currency_id, training)
-    unsaved = fit_tree(examples_of_dataset(Dataset(spark, medium_dir), STORED_CLOCK))
+    _assert_from_one_sound_tree(result.forecast_rate, result.currency_id, training, is_realistic)
+    unsaved = fit_tree(examples_of_dataset(Dataset(spark, data_dir), STORED_CLOCK))
     assert values(predict(unsaved, scored.drop("forecast_rate"), "datetime_hour")) == values(scored)
 
 
-def test_recent_moves_tell_the_direction_of_the_next(spark, medium_dir):
-    result = as_pandas(forecast_from_lags(spark, medium_dir).toArrow())
+def test_a_stored_forecast_stays_when_scoring_restarts_with_a_newer_tree(
+    spark, make, store, tmp_path
+):
+    queue, table = FolderQueue(spark, f"{tmp_path}/queue"), live_forecast_table(store)
+    run, currencies = Run.once(store, "scoring"), make.traded("AAA", "NEW")
+    for rate, times in {2: ["10:10", "10:20"], 3: ["10:30", "11:00"]}.items():
+        fit_tree(make.frame(HOURLY_MART, [("09:00", "AAA", 1, rate)])).save(f"{tmp_path}/{rate}")
+        queue.publish(make.messages(*[response(f"2024-03-01T{t}", AAA=1, NEW=1) for t in times]))
+        messages = queue.stream(run.checkpoint)
+        job = start_model_scoring(messages, currencies, f"{tmp_path}/{rate}", table, run)
+        job.awaitTermination()
+    assert values(table.read()) == [(1, at("11:00"), 2), (1, at("12:00"), 3)]
+
+
+def test_recent_moves_tell_the_direction_of_the_next(spark, data_dir, is_realistic):
+    result = as_pandas(forecast_from_lags(spark, data_dir).toArrow())
     expected = _query(
         f"""WITH closes AS (FROM ({spec_sql("priced_closes")})
                             WHERE currency IN ({spec_sql("traded_codes")}))
@@ -200,29 +233,32 @@ def test_recent_moves_tell_the_direction_of_the_next(spark, medium_dir):
              AND date_diff('hour', c.date_hour, n.date_hour) BETWEEN -3 AND 1
             WHERE c.date_hour + INTERVAL 1 HOUR >= TIMESTAMP '{HOLDOUT_START}'
             GROUP BY ALL HAVING count(*) = 5""",
-        medium_dir,
+        data_dir,
     )
     assert _rows(result[expected.columns]) == _rows(expected)
-    assert len(result) >= 500 and np.isfinite(result.forecast_rate).all()
+    assert len(result) > 0 and np.isfinite(result.forecast_rate).all()
     move, foreseen = result.next_rate - result.rate, result.forecast_rate - result.rate
-    assert (np.sign(foreseen) == np.sign(move))[move != 0].mean() >= 0.55
     miss, naive_miss = ((move - guess).abs() / result.next_rate for guess in (foreseen, 0))
-    assert miss.median() <= 1.1 * naive_miss.median()
+    if is_realistic:
+        assert len(result) >= 500
+        assert (np.sign(foreseen) == np.sign(move))[move != 0].mean() >= 0.55
+        assert miss.median() <= 1.1 * naive_miss.median()
 
 
-def test_win_probabilities_rank_unseen_winners_above_losers(spark, medium_dir):
-    result = as_pandas(deal_win_probability(spark, medium_dir).toArrow())
+def test_win_probabilities_rank_unseen_winners_above_losers(spark, data_dir, is_realistic):
+    result = as_pandas(deal_win_probability(spark, data_dir).toArrow())
     expected = _query(
         f"""SELECT currency, deal_hour, side, profit_fact > 0 AS won
             FROM ({spec_sql("settled_deals")})
             WHERE side <> 'none' AND deal_hour >= TIMESTAMP '{HOLDOUT_START}'""",
-        medium_dir,
+        data_dir,
     )
     assert _rows(result[expected.columns]) == _rows(expected)
-    assert len(result) >= 500 and result.win_probability.between(0, 1).all()
+    assert len(result) > 0 and result.win_probability.between(0, 1).all()
     wins, losses = result.won.sum(), (~result.won).sum()
     area = (result.win_probability.rank()[result.won].sum() - wins * (wins + 1) / 2) / wins / losses
-    assert area >= 0.6
+    if is_realistic:
+        assert len(result) >= 500 and area >= 0.6
 
 
 @pytest.mark.parametrize("model", ["lags", "wins"])

@@ -1,3 +1,4 @@
+import math
 from decimal import Decimal
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.rates import (
     deal_profit,
     motion,
+    overflows,
     points,
     rate_from_points,
     rate_from_quote,
@@ -48,6 +50,15 @@ def test_quote_is_inverted_scaled_and_rounded_half_up(make):
     assert [row[0] for row in rows.collect()] == expected
 
 
+def test_overflow_is_foreseen_exactly_at_the_edge(make):
+    quotes = [1 / 99_999.999999995]
+    for _ in range(4):
+        quotes = [math.nextafter(quotes[0], 0), *quotes, math.nextafter(quotes[-1], 1)]
+    rows = make.frame("quote double, scale int", [(q, sign) for q in quotes for sign in (1, -1)])
+    verdicts = rows.select(overflows("quote", "scale"), rate_from_quote("quote", "scale").isNull())
+    assert set(values(verdicts)) == {(False, False), (True, True)}
+
+
 def test_every_rate_survives_the_way_through_points(spark):
     count = F.expr("pmod(xxhash64(id), 19999999999999) - 9999999999999")
     rates = spark.range(100_000).select(count.alias("n")).withColumn("rate", rate_from_points("n"))

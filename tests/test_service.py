@@ -12,7 +12,7 @@ from ratemill.feed.publish import messages_from_polls
 from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import HOURLY_VIEW
-from ratemill.plans.cycle import run_cycle
+from ratemill.plans.cycle import run_cycle, trading_cycle
 from ratemill.plans.service import Service, run_live_service
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue
@@ -56,6 +56,14 @@ def test_a_cycle_that_is_stopped_again_and_again_appends_nothing_twice(spark, tm
     assert_same_table(mart.toArrow(), run_sql(enlarged, odd_dir))
 
 
+def test_a_cycle_on_copies_books_every_stored_and_queued_tick(spark, undated_dir):
+    facts = ["date_hour", "currency_name", "prev_rate_fact", "rate_fact", "motion_fact"]
+    enlarged = f"""WITH rates_current AS ({spec_sql("stored_and_queued_ticks")})
+                   SELECT {", ".join(facts)} FROM ({spec_sql("deals_mart")})"""
+    mart = trading_cycle(spark, undated_dir)
+    assert_same_table(mart.select(facts).toArrow(), run_sql(enlarged, undated_dir))
+
+
 def test_the_running_service_forecasts_once_an_hour_from_what_was_polled(
     spark, make, store, tmp_path
 ):

@@ -1,11 +1,13 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
 from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from ratemill.sources.scratch import materialize, materialized, shared_folder
 from ratemill.sources.table import ConcurrentChange, Step
 from tests.support import values
 
@@ -28,7 +30,20 @@ def test_a_replaced_day_leaves_the_others_and_earlier_readers_alone(make, ticks)
     ticks.replace(replaced, make.ticks(("03-01 11:00", "A", 9)))
     assert values(ticks.read(), "rate") == [2, 3, 9]
     assert values(earlier, "rate") == [1, 2, 3]
-    assert ticks.unused_paths() == [f"{ticks.path}/{replaced[0]}"]
+    assert ticks.unused_paths() == [f"{ticks.path}/_versions/1.json", f"{ticks.path}/{replaced[0]}"]
+
+
+def test_a_table_works_without_its_unused_paths(make, ticks, tmp_path):
+    ticks.replace(ticks.folders({FIRST}))
+
+    def unused_in(folder, names):
+        return [name for name in names if f"{folder}/{name}" in ticks.unused_paths()]
+
+    copy = replace(ticks, path=str(tmp_path / "copy"))
+    copytree(ticks.path, copy.path, ignore=unused_in)
+    copy.append(make.ticks(("10:00", "A", 4)))
+    assert values(copy.read(), "rate") == [2, 3, 4]
+    assert copy.version().number == 3
 
 
 def test_a_step_is_written_once(make, ticks):
@@ -79,6 +94,13 @@ def test_reports_read_a_store_like_a_dataset(spark, store, ticks):
     assert values(Dataset(spark, store.root).ticks, "rate") == [1, 2, 3]
 
 
-def test_intermediate_rows_go_to_the_sessions_shared_folder(spark):
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
-    assert all(Path(named).name in file for file in materialize(spark.range(3)).inputFiles())
+def test_intermediate_rows_go_to_the_shared_folder(spark):
+    (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert Path(shared_folder(spark)).name in file
+
+
+def test_rows_kept_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3, numPartitions=1)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parent.parent.exists() and file.parent.parent.parent.exists()
