@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return
 from ratemill.functions.times import hours, period_of
-from ratemill.operators.closes import hourly_closes, priced
+from ratemill.operators.closes import close_series, hourly_closes, priced
 from ratemill.operators.currencies import traded
 from ratemill.operators.ordered import with_rate_before
 from ratemill.sources.dataset import Dataset
@@ -49,7 +49,7 @@ def monthly_betas(ticks: DataFrame, min_hours: int = MIN_COMMON_HOURS) -> DataFr
     Nothing can be said while the anchor's returns are constant. A currency with constant returns
     has beta 0 and no correlation.
     """
-    closes = with_rate_before(hourly_closes(priced(ticks)), "date_hour", hours(1))
+    closes = with_rate_before(close_series(priced(ticks)), "date_hour", hours(1))
     moments = (
         _beside_anchor(closes.withColumn("move", log_return("rate", "prev_rate")), "move")
         .groupBy("currency", period_of("date_hour", "month").alias("month_start"), "anchor")

@@ -49,14 +49,15 @@ def _clip(values: list[int]) -> tuple:
 def _clip_gathered(ticks: DataFrame) -> DataFrame:
     """Finish each day, of checked size, within one task."""
     clip = F.udf(_clip, _OUTCOME, useArrow=True)
-    days = ticks.groupBy(*_KEY).agg(F.sort_array(F.collect_list("points")).alias("values"))
+    different = ticks.repartition(*_KEY).distinct()
+    days = different.groupBy(*_KEY).agg(F.sort_array(F.collect_list("points")).alias("values"))
     return days.select(*_KEY, clip("values").alias("outcome")).select(*_KEY, "outcome.*")
 
 
 def _clip_distributed(ticks: DataFrame) -> DataFrame:
     """Clip days of any size, with one aggregation over their histograms for each pass."""
     limits = F.udf(_limits, "floor bigint, ceiling bigint", useArrow=True)
-    histogram = materialize(ticks.groupBy(*_KEY, "points").agg(F.expr("count(*) AS n")))
+    histogram = materialize(ticks.distinct().groupBy(*_KEY, "points").agg(F.expr("count(*) AS n")))
     remaining, finished = histogram.withColumn("n_ticks", F.lit(None).cast("long")), []
     while True:
         days = materialize(
@@ -93,11 +94,11 @@ def clipped_means(ticks: DataFrame, max_gathered: int = MAX_GATHERED_TICKS) -> D
     rows = priced(ticks).select("currency", day, "datetime", points("rate").alias("points"))
     busy = rows.groupBy(*_KEY).count().where(F.col("count") > max_gathered).select(*_KEY)
     if busy.isEmpty():
-        days = _clip_gathered(rows.distinct())
+        days = _clip_gathered(rows)
     else:
         busy = materialize(busy)
-        quiet_days = _clip_gathered(rows.join(busy, _KEY, "left_anti").distinct())
-        busy_days = _clip_distributed(rows.join(busy, _KEY, "left_semi").distinct())
+        quiet_days = _clip_gathered(rows.join(busy, _KEY, "left_anti"))
+        busy_days = _clip_distributed(rows.join(busy, _KEY, "left_semi"))
         days = quiet_days.unionByName(busy_days)
     return days.select(
         *_KEY,

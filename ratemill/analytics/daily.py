@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return, motion, points
-from ratemill.functions.times import MICROS_PER_SECOND, hours, micros_between, midnight_of, slot_of
-from ratemill.operators.closes import daily_closes, distinct_ticks
+from ratemill.functions.times import MICROS_PER_SECOND, hours, micros_between, midnight_of
+from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks
+from ratemill.operators.closes import daily_closes
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import with_rate_before
 from ratemill.sources.dataset import Dataset
@@ -19,23 +20,20 @@ _DAY_MICROS = "decimal(11,0)"
 _AREA = "decimal(24,8)"
 
 
-def _over_steps(ticks: DataFrame, **measures: tuple[Callable, Column]) -> DataFrame:
+def _over_steps(blocked: DataFrame, **measures: tuple[Callable, Column]) -> DataFrame:
     """Per currency and ``rate_day``, combine a value of each step from one tick to the next.
 
     A measure is ``F.sum`` or ``F.max`` with an expression over ``prev_time``, ``prev_rate``,
-    ``datetime`` and ``rate``. Steps within an hour are combined first, which leaves one step per
-    hour to bridge. The day's ``first_time``, ``last_time`` and ``last_rate`` are given too.
+    ``datetime`` and ``rate``. Steps within a block are combined first, which leaves one step per
+    block to bridge. The day's ``first_time``, ``last_time`` and ``last_rate`` are given too.
     """
 
-    def after(time: str, rate: str, *period: str) -> dict[str, Column]:
-        window = Window.partitionBy(*period, "currency").orderBy("datetime")
+    def after(time: str, rate: str, window: WindowSpec) -> dict[str, Column]:
         return {"prev_time": F.lag(time).over(window), "prev_rate": F.lag(rate).over(window)}
 
-    hourly = (
-        distinct_ticks(ticks)
-        .withColumn("date_hour", slot_of("datetime"))
-        .withColumns(after("datetime", "rate", "date_hour"))
-        .groupBy("date_hour", "currency")
+    blocks = (
+        blocked.withColumns(after("datetime", "rate", along_block()))
+        .groupBy(*BLOCK)
         .agg(
             F.expr("min(datetime) AS datetime"),
             F.expr("min_by(rate, datetime) AS rate"),
@@ -44,10 +42,11 @@ def _over_steps(ticks: DataFrame, **measures: tuple[Callable, Column]) -> DataFr
             *[combine(value).alias(name) for name, (combine, value) in measures.items()],
         )
     )
+    along_day = Window.partitionBy("rate_day", "currency").orderBy("datetime")
     bridge = F.struct(*[value.alias(name) for name, (_, value) in measures.items()])
     return (
-        hourly.withColumn("rate_day", F.to_date("date_hour"))
-        .withColumns(after("last_time", "last_rate", "rate_day"))
+        blocks.withColumn("rate_day", F.to_date("block"))
+        .withColumns(after("last_time", "last_rate", along_day))
         .withColumn("part", F.explode(F.array(F.struct(*measures), bridge)))
         .groupBy("currency", "rate_day")
         .agg(
@@ -59,10 +58,10 @@ def _over_steps(ticks: DataFrame, **measures: tuple[Callable, Column]) -> DataFr
     )
 
 
-def time_weighted_rates(ticks: DataFrame) -> DataFrame:
+def time_weighted_rates(ticks: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Each day's mean rate, weighting a tick by the time until the next one or midnight."""
     days = _over_steps(
-        ticks,
+        distinct_ticks(ticks, max_block_rows),
         n_steps=(F.sum, F.isnotnull("prev_time").cast("long")),
         area=(F.sum, F.col("prev_rate") * micros_between("prev_time", "datetime")),
     )
@@ -79,11 +78,11 @@ def time_weighted_rates(ticks: DataFrame) -> DataFrame:
     )
 
 
-def realised_volatility(ticks: DataFrame) -> DataFrame:
+def realised_volatility(ticks: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """The root of each day's summed squared log moves from tick to tick."""
     move = log_return("rate", "prev_rate")
     days = _over_steps(
-        ticks,
+        distinct_ticks(ticks, max_block_rows),
         n_moves=(F.sum, F.isnotnull("prev_rate").cast("long")),
         n_up=(F.sum, (move > 0).cast("long")),
         n_down=(F.sum, (move < 0).cast("long")),

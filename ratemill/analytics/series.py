@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 
 from ratemill.defaults import STORED_CLOCK
 from ratemill.functions.rates import POINTS_PER_UNIT, points
-from ratemill.functions.times import (
-    hour_of,
-    hours,
-    period_of,
-    seconds_between,
-    start_of_hour,
-    timestamp,
-)
-from ratemill.operators.closes import bars, condense, hourly_closes, priced
+from ratemill.functions.times import hours, period_of, seconds_between, start_of_hour, timestamp
+from ratemill.operators.closes import bar, close_series, condense, priced
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
@@ -29,8 +22,8 @@ _VANISHED_WEIGHT = 1e-100
 
 def candles(ticks: DataFrame) -> DataFrame:
     """Open, high, low and close per currency and hour, day, week and month, from one scan."""
-    starts = {"hour": hour_of("datetime")} | {
-        grain: period_of("datetime", grain).cast("timestamp_ntz")
+    starts = {"hour": F.col("date_hour")} | {
+        grain: period_of("date_hour", grain).cast("timestamp_ntz")
         for grain in ("day", "week", "month")
     }
     periods = [
@@ -38,7 +31,8 @@ def candles(ticks: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     in_periods = condense(priced(ticks)).select("*", F.inline(F.array(*periods)))
-    return bars(in_periods, "period_start", "grain").selectExpr(
+    bars = in_periods.groupBy("period_start", "grain", "currency").agg(*bar())
+    return bars.selectExpr(
         "currency",
         "grain",
         "period_start",
@@ -56,7 +50,7 @@ def known_rates(ticks: DataFrame, currencies: DataFrame, clock: datetime) -> Dat
     instant = F.expr("INTERVAL 1 MICROSECOND")
     known = only_traded(priced(ticks), currencies).where(F.col("datetime") <= last_hour)
     # Moved back by an instant, a tick on the full hour closes the hour that ends with it.
-    closes = hourly_closes(known.withColumn("datetime", F.col("datetime") - instant))
+    closes = close_series(known.withColumn("datetime", F.col("datetime") - instant))
     spans = closes.select(
         "currency",
         "rate",
@@ -76,7 +70,7 @@ def known_rates(ticks: DataFrame, currencies: DataFrame, clock: datetime) -> Dat
 def moving_bands(ticks: DataFrame, window_hours: int = BAND_HOURS) -> DataFrame:
     """Mean, standard deviation and range of the closes in the clock hours up to each close."""
     trailing = timeline(time="seconds").rangeBetween(-3600 * (window_hours - 1), 0)
-    closes = hourly_closes(priced(ticks)).withColumns(
+    closes = close_series(priced(ticks)).withColumns(
         {"seconds": F.unix_timestamp("date_hour"), "points": points("rate")}
     )
     return closes.select(
@@ -108,7 +102,7 @@ def smoothed_levels(ticks: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     share = F.when(index == 0, 1.0).otherwise(alpha) * F.col("rate").cast("double")
     inherited = F.first("level_before").over(in_stretch) * decay * fade
     return (
-        hourly_closes(priced(ticks))
+        close_series(priced(ticks))
         .withColumn("index", F.row_number().over(timeline()) - 1)
         .withColumn("stretch", F.floor(index / stretch_length))
         .withColumn("own_level", F.sum(share / fade).over(in_stretch) * fade)

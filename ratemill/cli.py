@@ -18,6 +18,7 @@ from ratemill.functions.times import month_before, utc_now
 from ratemill.maintenance.compact import compact
 from ratemill.maintenance.export import export_marts
 from ratemill.maintenance.load import load_dataset
+from ratemill.maintenance.restate import edit_currency_list
 from ratemill.maintenance.retire import retire
 from ratemill.marts.views import publish_marts
 from ratemill.plans.cycle import forecast_store, run_cycle
@@ -29,8 +30,10 @@ from ratemill.sources.dataset import Dataset
 from ratemill.sources.landing import read_saved_history, stream_saved_responses
 from ratemill.sources.queues import FolderQueue, KafkaQueue, Queue, Start
 from ratemill.sources.store import DatabaseStore, Store
+from ratemill.sources.web import WebFeed
 from ratemill.streaming import aggregates, sessions
 from ratemill.streaming.ingest import start_ingest
+from ratemill.streaming.monitor import pulse_table, start_feed_pulse
 from ratemill.streaming.runner import Run
 
 
@@ -61,6 +64,7 @@ _ARGUMENTS = {
     "source": {"help": "a dataset's folder, or the root of a store"},
     "figures": {"choices": list(_LIVE_TABLES), "help": "which table to keep current"},
     "query": {"help": "SQL over the views hourly_rates_mart and deals_mart"},
+    "list": {"help": "CSV file with the header id,currency,is_basic,scale"},
     "table": {"help": "name of a stored table, such as rates_daily"},
     "--store": {"required": True, "help": "root folder of the stored tables"},
     "--database": {"action": "store_true", "help": "the four tables are in the database"},
@@ -68,9 +72,13 @@ _ARGUMENTS = {
     "--set": {**_SETTINGS, "help": "a parameter of the job, such as clock=2024-03-31T12:30"},
     "--queue": {"required": True, "help": "the queue's folder, or its topic if --kafka is given"},
     "--kafka": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
-    "--polls": {"required": True, "help": "folder to which poll results are added"},
-    "--history": {"required": True, "help": "the responses fetched for past days"},
-    "--raw": {"action": "store_true", "help": "the input is saved JSON responses, not Parquet"},
+    "--polls": {"required": True, "help": "folder or address from which the latest rates come"},
+    "--history": {"required": True, "help": "folder or address, with {date}, of past days' rates"},
+    "--format": {
+        "choices": ["parquet", "json", "web"],
+        "default": "parquet",
+        "help": "a folder of tables (default), a folder of saved responses, or the web API",
+    },
     "--days": {"required": True, "type": int, "help": "how many days to go back from --end"},
     "--end": {"type": date.fromisoformat, "help": "last day to backfill (default: today)"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day (default: all)"},
@@ -78,6 +86,7 @@ _ARGUMENTS = {
     "--cadence": {"default": CADENCE, "help": "how often to look for input (%(default)s)"},
     "--once": {"action": "store_true", "help": "work off what is there, then stop"},
     "--start": {"choices": list(Start), "default": Start.EARLIEST, "help": "on the first run"},
+    "--restate": {"action": "store_true", "help": "bring the stored rates to edited scales"},
     "--quarantine": {"action": "store_true", "help": "keep rejected messages in the store"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
@@ -96,13 +105,17 @@ def _queue(spark: SparkSession, args: Namespace) -> Queue:
 
 
 def _polled_messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.raw:
+    if args.format == "web":
+        return WebFeed.of_session(spark).poll(args.polls)
+    if args.format == "json":
         return stream_saved_responses(spark, args.polls)
     return messages_from_polls(spark.readStream.schema(schemas.POLLS).parquet(args.polls))
 
 
-def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.raw:
+def _history(spark: SparkSession, args: Namespace, end: date) -> DataFrame:
+    if args.format == "web":
+        return WebFeed.of_session(spark).history(args.history, end, args.days)
+    if args.format == "json":
         return read_saved_history(spark, args.history)
     return spark.read.schema(schemas.HISTORY).parquet(args.history)
 
@@ -128,8 +141,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_dataset(_store(spark, args), Dataset(spark, args.dataset))
 
 
+def _currencies(spark: SparkSession, args: Namespace) -> None:
+    """Replace the store's currency list by an edited one."""
+    store, reader = Store(spark, args.store), spark.read.schema(schemas.CURRENCIES)
+    edited = reader.csv(args.list, header=True, enforceSchema=False, mode="FAILFAST")
+    if args.restate:
+        edit_currency_list(store, edited)
+    else:
+        store.currencies.overwrite(edited)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish poll results to the queue as they arrive."""
+    """Poll the feed, or watch a folder of poll results, and publish to the queue."""
     run = _streaming_run(Store(spark, args.store), "publish", args)
     start_publisher(_polled_messages(spark, args), _queue(spark, args), run).awaitTermination()
 
@@ -152,10 +175,18 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     _LIVE_TABLES[args.figures](ticks, store, run).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the feed's health in five-minute windows current from the queue."""
+    store = Store(spark, args.store)
+    run = _streaming_run(store, "monitor", args)
+    messages = _queue(spark, args).stream(run.checkpoint, args.start)
+    start_feed_pulse(messages, pulse_table(store), run).awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the daily rates of the last days from fetched responses."""
     store, end = _store(spark, args), args.end or utc_now().date()
-    backfill(store.daily, _history(spark, args), store.currencies.read(), end, args.days)
+    backfill(store.daily, _history(spark, args, end), store.currencies.read(), end, args.days)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
@@ -167,7 +198,8 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Ingest, backfill and forecast once, and give the deals."""
     store, end = _store(spark, args), args.end or args.clock.date()
     messages = _queue(spark, args).stream(store.checkpoint("ingest"))
-    _deliver(run_cycle(store, messages, _history(spark, args), args.clock, end, args.days), args)
+    history = _history(spark, args, end)
+    _deliver(run_cycle(store, messages, history, args.clock, end, args.days), args)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -212,17 +244,19 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 _TABLES = "--store --database --rename"
 _QUEUE = "--queue --kafka"
-_HISTORY = "--history --raw --days --end"
+_HISTORY = "--history --format --days --end"
 _COMMANDS = {
     "run": (_run, "job source --set --output"),
     "load": (_load, f"{_TABLES} dataset"),
-    "publish": (_publish, f"--store --polls --raw {_QUEUE} --cadence --once"),
+    "currencies": (_currencies, "--store list --restate"),
+    "publish": (_publish, f"--store --polls --format {_QUEUE} --cadence --once"),
     "ingest": (_ingest, f"{_TABLES} {_QUEUE} --start --cadence --once --quarantine"),
     "live": (_live, f"figures {_TABLES} {_QUEUE} --start --cadence --once"),
+    "monitor": (_monitor, f"--store {_QUEUE} --start --cadence --once"),
     "backfill": (_backfill, f"{_TABLES} {_HISTORY}"),
     "forecast": (_forecast, f"{_TABLES} --clock"),
     "cycle": (_cycle, f"{_TABLES} {_QUEUE} {_HISTORY} --clock --output"),
-    "serve": (_serve, f"{_TABLES} --polls --raw {_QUEUE} --cadence"),
+    "serve": (_serve, f"{_TABLES} --polls --format {_QUEUE} --cadence"),
     "sql": (_sql, f"{_TABLES} query --clock --output"),
     "export": (_export, f"{_TABLES} --clock"),
     "sync": (_sync, "--store --clock"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratemill.defaults import HOLDOUT_START
 from ratemill.functions.rates import direction, log_return
 from ratemill.functions.times import hours, timestamp
-from ratemill.operators.closes import hourly_closes, priced
+from ratemill.operators.closes import close_series, priced
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
@@ -54,7 +54,7 @@ def _lagged_examples(ticks: DataFrame, currencies: DataFrame) -> DataFrame:
         for back in range(LAGS + 1)
     ]
     return (
-        only_traded(hourly_closes(priced(ticks)), currencies)
+        only_traded(close_series(priced(ticks)), currencies)
         .withColumns({"is_unbroken": span == hours(LAGS + 1), **closes})
         .where("is_unbroken")
         .select("currency", "date_hour", "rate", F.col("close_0").alias("next_rate"), *moves)
@@ -79,7 +79,10 @@ def lag_forecasts(ticks: DataFrame, currencies: DataFrame, holdout_start: dateti
 
 
 def _deal_examples(ledger: DataFrame) -> DataFrame:
-    """The buys and sells with what was known as they opened, signed in the deal's favour."""
+    """The buys and sells with what was known as they opened, signed in the deal's favour.
+
+    A stored forecast may be zero or negative, so the move it expects is not a logarithm.
+    """
     favour = direction("forecast_rate", "open_rate")
     within_hour = log_return("open_rate", "first_rate")
     follows_close = F.col("prev_hour") + hours(1) == F.col("deal_hour")
@@ -89,7 +92,7 @@ def _deal_examples(ledger: DataFrame) -> DataFrame:
         "deal_hour",
         "side",
         F.expr("profit_fact > 0 AS won"),
-        (favour * log_return("forecast_rate", "open_rate")).alias("expected_move"),
+        F.expr("abs(double(forecast_rate) / double(open_rate) - 1) AS expected_move"),
         (favour * last_move).alias("last_move"),
         (favour * within_hour).alias("move_in_hour"),
     )

@@ -58,9 +58,14 @@ def direction(forecast: str, rate: str) -> Column:
     return F.expr(f"if({forecast} > {rate}, 1, if({forecast} < {rate}, -1, 0))")
 
 
+def money(amount: str) -> Column:
+    """A SQL expression's value, rounded to cents."""
+    return F.expr(f"CAST({amount} AS {MONEY})")
+
+
 def expected_profit(forecast: str, rate: str, units: int = DEAL_UNITS) -> Column:
     """What a deal opened at ``rate`` earns if the forecast comes true, on either side."""
-    return F.expr(f"CAST(abs({forecast} - {rate}) * {units} AS {MONEY})")
+    return money(f"abs({forecast} - {rate}) * {units}")
 
 
 def deal_profit(forecast: str, opened: str, closed: str, units: int = DEAL_UNITS) -> Column:

@@ -38,12 +38,12 @@ def hour_of(time: Column | str) -> Column:
     return midnight_of(time) + F.hour(time) * hours(1)
 
 
-def slot_of(time: str, length_minutes: int = 60) -> Column:
-    """``time`` cut to a multiple of ``length_minutes``, several times faster than ``hour_of``.
+def slot_of(time: str, length: str = "1 hour") -> Column:
+    """``time`` cut to a multiple of ``length``, several times faster than ``hour_of``.
 
     Spark drops the rows whose time is null, and allows one such column per projection.
     """
-    return F.window(time, f"{length_minutes} minutes")["start"]
+    return F.window(time, length)["start"]
 
 
 def period_of(time: Column | str, grain: str) -> Column:
@@ -58,6 +58,11 @@ def on_days(time: str, days: Collection[date | None]) -> Column:
     return F.expr(f"coalesce(to_date({time}) IN ({listed}), {time} IS NULL AND {None in days})")
 
 
+def is_among(time: str, moments: Collection[datetime]) -> Column:
+    listed = ", ".join(f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in sorted(moments))
+    return F.expr(f"{time} IN ({listed or 'NULL'})")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", F.try_subtract(end, start), F.expr("INTERVAL 1 MICROSECOND"))
 

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.schemas import MAX_CODE_LENGTH
+from ratemill.schemas import MAX_CODE_LENGTH, check_columns
 from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import TABLE_NAMES, Store
-from ratemill.sources.table import Step, check_columns
+from ratemill.sources.table import Step
 
 
 def load_tables(store: Store, inputs: Mapping[str, DataFrame], step: Step | None = None) -> None:

@@ -11,6 +11,7 @@ from ratemill.feed.screen import accepted, ticks_from_messages
 from ratemill.functions.times import midnight_of
 from ratemill.operators.closes import latest
 from ratemill.schemas import RATE
+from ratemill.session import run_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
@@ -46,7 +47,7 @@ def upsert_rates(table: Table, changes: DataFrame) -> DataFrame:
     Returns the whole table with each key's ``old_rate`` and its ``outcome``: 'inserted',
     'updated' or 'kept'. The same changes applied again keep everything.
     """
-    changes = materialize(changes.withColumnRenamed("rate", "new_rate"))
+    changes = changes.withColumnRenamed("rate", "new_rate")
     stale = table.folders(table.periods_of(changes))
     untouched = set(table.folders()).difference(stale)
 
@@ -65,32 +66,33 @@ def upsert_rates(table: Table, changes: DataFrame) -> DataFrame:
     return audited.read(fresh).unionByName(kept)
 
 
-def merge_messages(table: Table, messages: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Upsert the messages' ticks into a keyed tick table. The last message on a key counts."""
-    ticks = ticks_from_messages(messages, currencies)
-    changes = ticks.groupBy("datetime", "currency").agg(latest("msg_offset").alias("rate"))
-    return upsert_rates(table, changes)
+def changes_in_messages(messages: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The messages' ticks as changes to a keyed tick table. The last message on a key counts."""
+    keys = ticks_from_messages(messages, currencies).groupBy("datetime", "currency")
+    return materialize(keys.agg(latest("msg_offset").alias("rate")))
 
 
-def merge_history(
-    table: Table, history: DataFrame, currencies: DataFrame, end: date, days_back: int
+def changes_in_history(
+    history: DataFrame, currencies: DataFrame, end: date, days_back: int
 ) -> DataFrame:
-    """Upsert a backfill into a keyed daily table. The latest fetch of a day counts."""
+    """A backfill as changes to a keyed daily table. The latest fetch of a day counts."""
     last_fetched = F.max(F.struct("fetched_at", "fetch_id", "rate"))["rate"]
-    changes = (
+    return materialize(
         accepted(screen_history(history, currencies, end, days_back))
         .groupBy(midnight_of("date").alias("date"), "currency")
         .agg(last_fetched.alias("rate"))
     )
-    return upsert_rates(table, changes)
 
 
 def merge_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key a copy of the tick table, merge the queue into it, and show what became of each key."""
     data, table = Dataset(spark, data_dir), Store.scratch(spark).ticks
-    start_keyed_ticks(table, data.ticks)
-    merged = merge_messages(table, data.messages, data.currencies)
-    return merged.select("currency", "datetime", "rate", "outcome")
+    changes, _ = run_concurrently(
+        spark,
+        lambda: changes_in_messages(data.messages, data.currencies),
+        lambda: start_keyed_ticks(table, data.ticks),
+    )
+    return upsert_rates(table, changes).select("currency", "datetime", "rate", "outcome")
 
 
 def upsert_daily_rates(
@@ -98,6 +100,10 @@ def upsert_daily_rates(
 ) -> DataFrame:
     """Key a copy of the daily table, merge a backfill into it, and show what became of each day."""
     data, table = Dataset(spark, data_dir), Store.scratch(spark).daily
-    start_keyed_daily(table, data.daily)
-    merged = merge_history(table, data.history, data.currencies, end, days_back)
+    changes, _ = run_concurrently(
+        spark,
+        lambda: changes_in_history(data.history, data.currencies, end, days_back),
+        lambda: start_keyed_daily(table, data.daily),
+    )
+    merged = upsert_rates(table, changes)
     return merged.selectExpr("currency", "to_date(date) AS rate_day", "rate", "old_rate", "outcome")

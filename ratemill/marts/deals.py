@@ -4,16 +4,15 @@ A deal buys if the forecast made in the hour lies above the hour's close and sel
 below. Its result is booked on the row that closes it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.defaults import DEAL_UNITS
-from ratemill.functions.rates import direction, expected_profit, motion
+from ratemill.functions.rates import direction, expected_profit, money, motion
 from ratemill.marts.forecasts import forecasts_in_force
 from ratemill.operators.closes import hourly_closes
 from ratemill.operators.currencies import traded
 from ratemill.operators.ordered import with_neighbours
-from ratemill.schemas import MONEY
 from ratemill.sources.dataset import Dataset
 
 DEALS_VIEW = "deals_mart"
@@ -32,6 +31,8 @@ DEAL_COLUMNS = (
     "profit_future",
     "currency",
 )
+# What a row needs to know of the one before it.
+_CARRIED = ("date_hour", "rate_fact", "rate_future")
 
 
 def with_names(closes: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -47,39 +48,49 @@ def with_names(closes: DataFrame, currencies: DataFrame) -> DataFrame:
     return closes.withColumnRenamed("currency", "tick_code").join(names, "tick_code", "left")
 
 
-def _deal_hours(
-    ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame, strict_gap: bool
-) -> DataFrame:
-    """Each hour's close and forecasts, and those of the deal that it settles, if any."""
+def _deal_hours(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Each hour's close, once for every forecast made in it and every name of its code."""
     closes = hourly_closes(ticks).selectExpr(
         "currency", "date_hour", "datetime AS close_time", "rate AS rate_fact"
     )
     made = forecasts_in_force(forecasts).selectExpr(
         "currency", "made_hour AS date_hour", "target_hour", "rate AS rate_future"
     )
-    rows = with_names(closes.join(made, ["date_hour", "currency"], "left"), currencies)
-    # All unlisted codes share the null name, so a name's rows are not bounded by the calendar.
-    rows = with_neighbours(
-        rows,
-        keys=["currency_name"],
-        block=F.to_date("date_hour"),
-        order=[
-            "date_hour",
-            F.isnull("tick_code"),
-            "tick_code",
-            F.isnull("target_hour"),
-            "target_hour",
-        ],
-        previous=["date_hour", "rate_fact", "rate_future"],
-    )
-    gap = F.expr("(date_hour - prev_date_hour) div INTERVAL 1 HOUR")
-    settles = F.col("settles")
-    return rows.withColumn("settles", (gap if strict_gap else gap % 24) == 1).withColumns(
-        {
-            "prev_rate_fact": F.when(settles, F.col("prev_rate_fact")),
-            "rate_predicted": F.when(settles, F.col("prev_rate_future")),
-        }
-    )
+    return with_names(closes.join(made, ["currency", "date_hour"], "left"), currencies)
+
+
+def _order_within_name() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("date_hour", "tick_code", "target_hour")]
+
+
+def _settle(rows: DataFrame, units: int, strict_gap: bool) -> DataFrame:
+    """Add cash legs, motions and profits to rows that have their predecessor's ``_CARRIED``."""
+    gap = "(date_hour - prev_date_hour) div INTERVAL 1 HOUR"
+    settles = F.expr(f"{gap} = 1" if strict_gap else f"{gap} % 24 = 1")
+    inherited = {
+        "prev_rate_fact": F.when(settles, F.col("prev_rate_fact")),
+        "rate_predicted": F.when(settles, F.col("prev_rate_future")),
+    }
+    size = F.lit(units).cast("long")
+    positions = {
+        "next_amount_cur": direction("rate_future", "rate_fact") * size,
+        "prev_input_cur": F.when(settles, direction("rate_predicted", "prev_rate_fact") * size),
+    }
+    legs = {
+        "next_amount_rub": money("-next_amount_cur * zeroifnull(rate_fact)"),
+        "prev_input_rub": money("-prev_input_cur * zeroifnull(prev_rate_fact)"),
+        "prev_output_rub": money("prev_input_cur * rate_fact"),
+        "prev_output_cur": F.expr("-prev_input_cur"),
+    }
+    results = {
+        "motion_predicted": motion("rate_predicted", "prev_rate_fact"),
+        "motion_fact": motion("rate_fact", "prev_rate_fact"),
+        "motion_future": motion("rate_future", "rate_fact"),
+        "profit_predicted": expected_profit("rate_predicted", "prev_rate_fact", units),
+        "profit_fact": money("prev_input_rub + prev_output_rub"),
+        "profit_future": expected_profit("rate_future", "rate_fact", units),
+    }
+    return rows.withColumns(inherited).withColumns(positions).withColumns(legs).withColumns(results)
 
 
 def deal_book(
@@ -95,28 +106,15 @@ def deal_book(
     with ``strict_gap``, only if it lies exactly one hour back. An hour without a forecast opens
     an empty deal, which settles at 0.
     """
-    rate, opened_at = F.col("rate_fact"), F.col("prev_rate_fact")
-    opening = direction("rate_future", "rate_fact").cast("long") * units
-    opened_before = direction("rate_predicted", "prev_rate_fact").cast("long") * units
-    held = F.when(F.col("settles"), opened_before)
-    legs = {
-        "next_amount_rub": (-opening * F.zeroifnull(rate)).cast(MONEY),
-        "next_amount_cur": opening,
-        "prev_input_rub": (-held * F.zeroifnull(opened_at)).cast(MONEY),
-        "prev_input_cur": held,
-        "prev_output_rub": (held * rate).cast(MONEY),
-        "prev_output_cur": -held,
-    }
-    results = {
-        "motion_predicted": motion("rate_predicted", "prev_rate_fact"),
-        "motion_fact": motion("rate_fact", "prev_rate_fact"),
-        "motion_future": motion("rate_future", "rate_fact"),
-        "profit_predicted": expected_profit("rate_predicted", "prev_rate_fact", units),
-        "profit_fact": F.expr("prev_input_rub + prev_output_rub").cast(MONEY),
-        "profit_future": expected_profit("rate_future", "rate_fact", units),
-    }
-    rows = _deal_hours(ticks, forecasts, currencies, strict_gap)
-    return rows.withColumns(legs).withColumns(results)
+    # All unlisted codes share the null name, so a name's rows are not bounded by the calendar.
+    rows = with_neighbours(
+        _deal_hours(ticks, forecasts, currencies),
+        keys=["currency_name"],
+        block=F.to_date("date_hour"),
+        order=_order_within_name(),
+        previous=_CARRIED,
+    )
+    return _settle(rows, units, strict_gap)
 
 
 def deals(
@@ -130,13 +128,30 @@ def deals(
     return deal_book(ticks, forecasts, currencies, units, strict_gap).select(*DEAL_COLUMNS)
 
 
-def deals_of_dataset(data: Dataset, units: int = DEAL_UNITS) -> DataFrame:
-    return deals(data.ticks, data.forecasts, data.currencies, units)
+def named_deals(
+    ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame, units: int = DEAL_UNITS
+) -> DataFrame:
+    """The rows of :func:`deals` that have a name, for reports on the traded currencies.
+
+    Their series need no cutting into blocks, and a report by name shuffles them no further.
+    """
+    history = Window.partitionBy("currency_name").orderBy(*_order_within_name())
+    rows = (
+        _deal_hours(ticks, forecasts, currencies)
+        .where("currency_name IS NOT NULL")
+        .withColumns({f"prev_{name}": F.lag(name).over(history) for name in _CARRIED})
+    )
+    return _settle(rows, units, strict_gap=False).select(*DEAL_COLUMNS)
+
+
+def named_deals_of_dataset(data: Dataset) -> DataFrame:
+    return named_deals(data.ticks, data.forecasts, data.currencies)
 
 
 def deals_mart(spark: SparkSession, data_dir: str, units: int = DEAL_UNITS) -> DataFrame:
     """Publish the deals mart as a view for SQL readers, and return it."""
-    deals_of_dataset(Dataset(spark, data_dir), units).createOrReplaceTempView(DEALS_VIEW)
+    data = Dataset(spark, data_dir)
+    deals(data.ticks, data.forecasts, data.currencies, units).createOrReplaceTempView(DEALS_VIEW)
     return spark.table(DEALS_VIEW)
 
 

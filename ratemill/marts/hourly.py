@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.defaults import STORED_CLOCK
@@ -15,7 +15,8 @@ from ratemill.functions.times import (
     timestamp,
 )
 from ratemill.marts.forecasts import forecasts_in_force
-from ratemill.operators.closes import hourly_closes
+from ratemill.operators.closes import close_series, hourly_closes
+from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
 
@@ -28,21 +29,21 @@ def hours_from_ticks(ticks: DataFrame) -> DataFrame:
     A ticked hour has its close ('tick'), which lasts until the day's next one ('forward'). The
     hours before the day's first close borrow it ('backward'), and so look ahead.
     """
-    closes = hourly_closes(ticks.where("datetime IS NOT NULL")).select(
-        "currency", "rate", F.expr("date_hour AS ticked"), midnight_of("date_hour").alias("day")
-    )
-    same_day = Window.partitionBy("day", "currency").orderBy("ticked")
-    opens_day = F.lag("ticked").over(same_day).isNull()
-    until = F.coalesce(F.lead("ticked").over(same_day), F.col("day") + hours(24))
-    spans = closes.withColumns(
-        {
-            "first": F.when(opens_day, F.col("day")).otherwise(F.col("ticked")),
-            "last": until - hours(1),
-        }
+    history = timeline()
+    closes = close_series(ticks.where("datetime IS NOT NULL")).select(
+        "currency",
+        "rate",
+        F.expr("date_hour AS ticked"),
+        midnight_of("date_hour").alias("day"),
+        F.lag("date_hour").over(history).alias("ticked_before"),
+        F.lead("date_hour").over(history).alias("ticked_after"),
     )
+    first = "if(ticked_before >= day, ticked, day)"
+    last = "least(ticked_after - INTERVAL 1 HOUR, day + INTERVAL 23 HOURS)"
+    covered = F.expr(f"explode(sequence({first}, {last}, INTERVAL 1 HOUR))")
     source = """CASE WHEN date_hour = ticked THEN 'tick'
                      WHEN date_hour > ticked THEN 'forward' ELSE 'backward' END AS source"""
-    filled = spans.withColumn("date_hour", F.explode(F.sequence("first", "last", hours(1))))
+    filled = closes.withColumn("date_hour", covered)
     return filled.selectExpr("date_hour", "currency", "rate", source)
 
 

@@ -14,6 +14,7 @@ from ratemill.marts.hourly import hourly_mart, hourly_mart_of_dataset, mart_days
 from ratemill.operators.difference import row_difference
 from ratemill.operators.ordered import timeline
 from ratemill.schemas import DEALS_MART, HOURLY_MART
+from ratemill.session import run_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
@@ -77,7 +78,7 @@ def store_deals(
     table: Table, ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame
 ) -> None:
     """Make ``table`` hold the whole deals mart."""
-    table.replace(table.folders(), table.fit(deal_book(ticks, forecasts, currencies)))
+    table.overwrite(table.fit(deal_book(ticks, forecasts, currencies)))
 
 
 def _deal_days(stored: DataFrame, new_ticks: DataFrame, redone_days: Days) -> tuple[Days, Days]:
@@ -152,8 +153,11 @@ def refresh_hourly_mart(
 ) -> DataFrame:
     """Store the hourly mart, refresh it with the queued ticks and a later clock, and return it."""
     data, table = Dataset(spark, data_dir), hourly_mart_table(Store.scratch(spark))
-    store_hourly(table, hourly_mart_of_dataset(data, old_clock), old_clock)
-    new_ticks = _queued_ticks(data)
+    new_ticks, _ = run_concurrently(
+        spark,
+        lambda: _queued_ticks(data),
+        lambda: store_hourly(table, hourly_mart_of_dataset(data, old_clock), old_clock),
+    )
     ticks = data.ticks.select(*_TICK_COLUMNS).unionByName(new_ticks)
     refresh_hourly(
         table,
@@ -170,5 +174,9 @@ def refresh_hourly_mart(
 def refresh_deals_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deals mart, correct it with the queued ticks, and return what changed."""
     data, table = Dataset(spark, data_dir), deals_mart_table(Store.scratch(spark))
-    store_deals(table, data.ticks, data.forecasts, data.currencies)
-    return refresh_deals(table, _queued_ticks(data), data.forecasts, data.currencies)
+    new_ticks, _ = run_concurrently(
+        spark,
+        lambda: _queued_ticks(data),
+        lambda: store_deals(table, data.ticks, data.forecasts, data.currencies),
+    )
+    return refresh_deals(table, new_ticks, data.forecasts, data.currencies)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import points
-from ratemill.functions.times import MICROS_PER_HOUR, hour_of
+from ratemill.functions.times import MICROS_PER_HOUR
 
+# Counted from here, every time is a whole number of microseconds that is not negative.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 # The microsecond within an hour takes 32 bits, which leaves 31 bits of a long for the rate.
 _BAND = 1 << 31
 _BELOW_ANY_RATE = -(10**15)
@@ -16,13 +18,8 @@ def priced(rates: DataFrame, time: str = "datetime") -> DataFrame:
     return rates.where(f"{time} IS NOT NULL AND currency IS NOT NULL AND rate > 0")
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One priced tick per currency and time, with the highest rate."""
-    return priced(ticks).groupBy("currency", "datetime").agg(F.max("rate").alias("rate"))
-
-
 def condense(ticks: DataFrame, *keys: str) -> DataFrame:
-    """Shrink each hour of a currency's ticks to about one row, before anything is shuffled.
+    """Shrink each ``date_hour`` of a currency's ticks to about one row, ahead of the shuffle.
 
     A row summarises the hour's ticks within one band of rates, about 21 units wide: the last
     (``datetime``, ``rate``), the ``first``, the earliest ``low`` and ``high`` (each as ``_time``
@@ -31,9 +28,9 @@ def condense(ticks: DataFrame, *keys: str) -> DataFrame:
     Ranking by a (time, rate) struct would make Spark sort all ticks. Within a band both fit one
     long, so this is a plain hash aggregate, and only its few rows are left to sort.
     """
-    micros = "(datetime - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL 1 MICROSECOND"
+    micros = F.expr(f"(datetime - {_ORIGIN}) div INTERVAL 1 MICROSECOND")
     numbered = ticks.withColumns(
-        {"micros": F.expr(micros), "points": F.coalesce(points("rate"), F.lit(_BELOW_ANY_RATE))}
+        {"micros": micros, "points": F.coalesce(points("rate"), F.lit(_BELOW_ANY_RATE))}
     )
     moment, level = f"micros % {MICROS_PER_HOUR}", f"pmod(points, {_BAND})"
     return (
@@ -54,44 +51,58 @@ def condense(ticks: DataFrame, *keys: str) -> DataFrame:
             F.expr("max(rate) AS high_rate"),
             F.expr("count(*) AS n_ticks"),
         )
-        .drop("hour_number", "band")
+        .selectExpr(
+            f"{_ORIGIN} + hour_number * INTERVAL 1 HOUR AS date_hour",
+            "* EXCEPT (hour_number, band)",
+        )
     )
 
 
 def latest(time: str = "datetime", rate: str = "rate") -> Column:
     """Aggregate: the rate of the latest row, the highest among equally late ones."""
-    return F.max(F.struct(time, rate))[rate]
+    return F.expr(f"max(struct({time}, {rate})).{rate}")
 
 
-def bars(condensed: DataFrame, *keys: Column | str) -> DataFrame:
-    """Combine rows of :func:`condense` into one of the same shape per ``keys`` and currency."""
-    earliest = "struct(first_time, isnull(first_rate), -first_rate)"
-    return condensed.groupBy(*keys, "currency").agg(
+def bar() -> list[Column]:
+    """Aggregates that combine rows of :func:`condense` into one with the same summaries."""
+    return [
         F.expr("max(datetime) AS datetime"),
         latest().alias("rate"),
         F.expr("min(first_time) AS first_time"),
-        F.expr(f"min_by(first_rate, {earliest}) AS first_rate"),
+        F.expr(f"max(struct({_ORIGIN} - first_time, first_rate)).first_rate AS first_rate"),
         F.expr("min_by(low_time, low_rate) AS low_time"),
         F.expr("min(low_rate) AS low_rate"),
         F.expr("max_by(high_time, high_rate) AS high_time"),
         F.expr("max(high_rate) AS high_rate"),
         F.expr("sum(n_ticks) AS n_ticks"),
-    )
+    ]
 
 
-def hourly_bars(ticks: DataFrame) -> DataFrame:
-    """One bar per currency and ``date_hour``. Null codes and times group like any other."""
-    return bars(condense(ticks), hour_of("datetime").alias("date_hour"))
+def last_ticks(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per ``keys``, the last tick and the number of ticks among closes or condensed rows."""
+    return parts.groupBy(*keys).agg(
+        F.expr("max(datetime) AS datetime"),
+        latest().alias("rate"),
+        F.expr("sum(n_ticks) AS n_ticks"),
+    )
 
 
 def hourly_closes(ticks: DataFrame) -> DataFrame:
-    """The last tick and the number of ticks per currency and ``date_hour``."""
-    return hourly_bars(ticks).select("currency", "date_hour", "datetime", "rate", "n_ticks")
+    """The last tick per currency and ``date_hour``, partitioned for a join on the two.
+
+    Null codes and times group like any other.
+    """
+    return last_ticks(condense(ticks), "currency", "date_hour")
+
+
+def close_series(ticks: DataFrame) -> DataFrame:
+    """:func:`hourly_closes`, arranged so that a window along a currency shuffles nothing."""
+    return last_ticks(condense(ticks).repartition("currency"), "currency", "date_hour")
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """The last priced tick's rate per currency and ``rate_day``."""
-    days = bars(condense(priced(ticks)), F.to_date("datetime").alias("rate_day"))
+    days = last_ticks(condense(priced(ticks)), F.to_date("date_hour").alias("rate_day"), "currency")
     return days.select("currency", "rate_day", "rate")
 
 

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+# One task reads responses about as fast as this many tasks can parse them.
+_PARSERS_PER_READER = 16
+
 
 def spread(source: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores; leave any other alone.
+    """Share out a scan that would leave most cores idle; leave any other alone.
 
     A queue with one partition, or one well-compressed file, would have all its JSON handled by a
-    single task. The number of new partitions follows the size of the rows.
+    single task.
     """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.hint("rebalance") if source.rdd.getNumPartitions() < cores else source
+    splits = source.rdd.getNumPartitions()
+    if not 0 < 2 * splits <= cores:
+        return source
+    return source.repartition(min(cores, splits * _PARSERS_PER_READER))

@@ -16,8 +16,11 @@ from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import HOURLY_VIEW, hourly_mart_of_store
 from ratemill.marts.views import publish_marts
+from ratemill.session import run_concurrently
+from ratemill.sources.beats import beats
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue, Queue
+from ratemill.sources.scratch import scratch_folder
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step
 from ratemill.streaming.ingest import start_ingest
@@ -67,19 +70,19 @@ class Service:
         self.queries: list[StreamingQuery] = []
         self._refreshing = RLock()
         self._is_running = False
+        self._published = None
 
     def __enter__(self) -> "Service":
         store, started = self.store, self.queries.append
-        publishing, ingesting, refreshing = (
-            Run(store.checkpoint(job), self.cadence) for job in ("publish", "ingest", "refresh")
-        )
+        publishing = Run(store.checkpoint("publish"), self.cadence)
+        ingesting = Run(store.checkpoint("ingest"), self.cadence)
+        refreshing = Run(store.checkpoint("refresh"))
         messages = self.queue.stream(ingesting.checkpoint)
-        beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         self._is_running = True
         try:
             started(start_publisher(self.polled, self.queue, publishing))
             started(start_ingest(messages, store.currencies.read, store.ticks, ingesting))
-            started(refreshing.start(beats, self._on_beat))
+            started(refreshing.start(beats(store.spark), self._on_beat))
         except Exception:
             self.stop()
             raise
@@ -96,11 +99,10 @@ class Service:
             self.queries.pop().stop()
 
     def catch_up(self) -> None:
-        """Wait until every poll that has arrived is published, ingested and in the marts."""
+        """Wait until every poll that has arrived is published and ingested."""
         publisher, ingest, _ = self.queries
         drain(publisher)
         drain(ingest)
-        self.refresh()
 
     def refresh(self) -> None:
         """Make this hour's forecast if it is still due, and publish the marts as of now."""
@@ -110,7 +112,9 @@ class Service:
             if not store.forecasts.has_done(step):
                 mart = hourly_mart_of_store(store, now)
                 store.forecasts.append(next_hour_forecast(mart, store.currencies.read(), now), step)
-            publish_marts(store, now)
+            if (state := (step, store.revision())) != self._published:
+                publish_marts(store, now)
+                self._published = state
 
     def _on_beat(self, beat: DataFrame, step: Step) -> None:
         with self._refreshing:
@@ -126,17 +130,20 @@ def service_status(spark: SparkSession) -> DataFrame:
 def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 second") -> DataFrame:
     """Run the service on copies until it has worked off the queue and all polls.
 
-    Its clock follows the replay: it stands at the stored tables' time while the backlog is worked
-    off, then moves to the last poll. Returns what a reader of both marts then sees.
+    Its clock follows the replay: it stands at the stored tables' time for the first forecast and
+    the backlog, then moves to the last poll. Returns what a reader of both marts then sees.
     """
-    data = Dataset(spark, data_dir)
-    store = working_copy(data)
-    queue = FolderQueue(spark, f"{store.root}/queue")
-    queue.publish(data.read("rate_messages"))
-    last_poll = data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK
-    polled = messages_from_polls(data.replay("rate_polls"))
-
-    with Service(store, polled, queue, lambda: STORED_CLOCK, cadence) as service:
+    data, queue = Dataset(spark, data_dir), FolderQueue(spark, scratch_folder(spark, "queue"))
+    store, polled, last_poll, _ = run_concurrently(
+        spark,
+        lambda: working_copy(data),
+        lambda: messages_from_polls(data.replay("rate_polls")),
+        lambda: data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK,
+        lambda: queue.publish(data.read("rate_messages")),
+    )
+    service = Service(store, polled, queue, lambda: STORED_CLOCK, cadence)
+    service.refresh()
+    with service:
         service.catch_up()
         service.clock = lambda: last_poll
         service.refresh()

@@ -14,7 +14,7 @@ LATE_SECONDS = 60
 OUTAGE_SECONDS = 60
 
 
-def _with_quote_time(messages: DataFrame) -> DataFrame:
+def with_quote_time(messages: DataFrame) -> DataFrame:
     """Add ``quote_time``: the date of a usable response, null for any other."""
     quote_time = "if(problem IS NULL, datetime, NULL) AS quote_time"
     return decode_responses(messages).selectExpr(*messages.columns, quote_time)
@@ -27,7 +27,7 @@ def hourly_health(messages: DataFrame, late_seconds: int = LATE_SECONDS) -> Data
     digest. Out of order means that an earlier offset had a later date.
     """
     facts = materialize(
-        _with_quote_time(messages).select(
+        with_quote_time(messages).select(
             "msg_offset",
             hour_of("msg_time").alias("msg_hour"),
             "quote_time",
@@ -67,7 +67,7 @@ def hourly_health(messages: DataFrame, late_seconds: int = LATE_SECONDS) -> Data
 def outages(messages: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """The long gaps between usable messages, with the number of unusable ones inside each."""
     moments = materialize(
-        _with_quote_time(messages)
+        with_quote_time(messages)
         .groupBy("msg_time")
         .agg(F.expr("count(quote_time) > 0 AS usable"), F.expr("count(*) AS n_messages"))
         .select(
@@ -93,7 +93,7 @@ def outages(messages: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> D
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Per day, how many milliseconds old the usable responses were when they were queued."""
     delays = (
-        _with_quote_time(messages)
+        with_quote_time(messages)
         .where("quote_time IS NOT NULL")
         .withColumn("micros", micros_between("quote_time", "msg_time"))
         .selectExpr("to_date(msg_time) AS msg_day", "(micros - pmod(micros, 1000)) div 1000 AS ms")

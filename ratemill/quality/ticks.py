@@ -5,8 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between, slot_of
-from ratemill.operators.closes import distinct_ticks
+from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between
+from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks, in_blocks
 from ratemill.operators.ordered import timeline, with_neighbours
 from ratemill.sources.dataset import Dataset
 
@@ -14,43 +14,40 @@ SPIKE_SIZE = Decimal("0.05")
 STALE_HOURS = 2
 
 
-def _hourly_coverage(ticks: DataFrame) -> DataFrame:
-    in_hour = Window.partitionBy("date_hour", "currency").orderBy("datetime", "rate")
-    # Null rates sort first, so this is true once per conflict: at a moment's second rate.
-    is_conflict = F.expr("rated_1_back = datetime AND NOT rated_2_back <=> datetime")
-    return (
-        ticks.where("currency IS NOT NULL AND datetime IS NOT NULL")
-        .groupBy("currency", "datetime", "rate")
+def _block_coverage(ticks: DataFrame, max_block_rows: int) -> DataFrame:
+    moments = (
+        in_blocks(ticks.where("currency IS NOT NULL"), max_block_rows)
+        .groupBy(*BLOCK, "datetime", "rate")
         .agg(F.expr("count(*) AS copies"))
-        .withColumns(
-            {"date_hour": slot_of("datetime"), "rated": F.expr("if(rate IS NULL, NULL, datetime)")}
-        )
-        .withColumns(
-            {
-                "time_before": F.lag("datetime").over(in_hour),
-                "rated_1_back": F.lag("rated", 1).over(in_hour),
-                "rated_2_back": F.lag("rated", 2).over(in_hour),
-            }
-        )
-        .groupBy("date_hour", "currency")
+        .groupBy(*BLOCK, "datetime")
         .agg(
             F.expr("sum(copies) AS n_ticks"),
             F.expr("sum(copies - 1) AS n_repeats"),
-            F.count_if(is_conflict).alias("n_conflicts"),
+            F.expr("count(rate) > 1 AS is_conflict"),
             F.expr("sum(if(rate > 0, 0, copies)) AS n_bad_rates"),
+        )
+    )
+    return (
+        moments.withColumn("time_before", F.lag("datetime").over(along_block()))
+        .groupBy(*BLOCK)
+        .agg(
+            F.expr("sum(n_ticks) AS n_ticks"),
+            F.expr("sum(n_repeats) AS n_repeats"),
+            F.expr("count_if(is_conflict) AS n_conflicts"),
+            F.expr("sum(n_bad_rates) AS n_bad_rates"),
             F.max(seconds_between("time_before", "datetime")).alias("inner_gap"),
-            F.min("datetime").alias("first_time"),
-            F.max("datetime").alias("last_time"),
+            F.expr("min(datetime) AS first_time"),
+            F.expr("max(datetime) AS last_time"),
         )
     )
 
 
-def daily_coverage(ticks: DataFrame) -> DataFrame:
+def daily_coverage(ticks: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Per currency and day: ticks, repeats, conflicts, bad rates, hours and the longest silence.
 
     The silence counts from the midnight before the first tick to the one after the last.
     """
-    in_day = Window.partitionBy("currency", "tick_day").orderBy("date_hour")
+    in_day = Window.partitionBy("currency", "tick_day").orderBy("block")
     midnight = midnight_of("tick_day")
     longest_gap = F.greatest(
         F.max("inner_gap"),
@@ -59,26 +56,28 @@ def daily_coverage(ticks: DataFrame) -> DataFrame:
     )
     counts = ("n_ticks", "n_repeats", "n_conflicts", "n_bad_rates")
     return (
-        _hourly_coverage(ticks)
-        .withColumn("tick_day", F.to_date("date_hour"))
+        _block_coverage(ticks, max_block_rows)
+        .withColumn("tick_day", F.to_date("block"))
         .withColumn("silent_since", F.coalesce(F.lag("last_time").over(in_day), midnight))
         .groupBy("currency", "tick_day")
         .agg(
             *[F.sum(name).alias(name) for name in counts],
-            F.expr("int(count(*)) AS hours_observed"),
+            F.expr("bit_count(bit_or(shiftleft(1, hour(block)))) AS hours_observed"),
             longest_gap.alias("longest_gap_seconds"),
         )
     )
 
 
-def spikes(ticks: DataFrame, size: Decimal = SPIKE_SIZE) -> DataFrame:
+def spikes(
+    ticks: DataFrame, size: Decimal = SPIKE_SIZE, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """The ticks that lie more than ``size`` above both neighbours, or that far below both."""
     above = f"rate > {1 + size} * prev_rate AND rate > {1 + size} * next_rate"
     below = f"rate < {1 - size} * prev_rate AND rate < {1 - size} * next_rate"
     rows = with_neighbours(
-        distinct_ticks(ticks),
+        distinct_ticks(ticks, max_block_rows),
         keys=["currency"],
-        block=slot_of("datetime"),
+        block=F.col("block"),
         order=["datetime"],
         previous=["rate"],
         following=["rate", "datetime"],
@@ -94,31 +93,31 @@ def spikes(ticks: DataFrame, size: Decimal = SPIKE_SIZE) -> DataFrame:
     )
 
 
-def _runs_at_hour_edges(ticks: DataFrame) -> DataFrame:
-    """Each hour's first and last run of equal rates, the only ones that can go on beyond it."""
-    in_hour = Window.partitionBy("date_hour", "currency").orderBy("datetime")
+def _runs_at_block_edges(blocked: DataFrame) -> DataFrame:
+    """Each block's first and last run of equal rates, the only ones that can go on beyond it."""
+    in_block = along_block()
     return (
-        distinct_ticks(ticks)
-        .withColumn("date_hour", slot_of("datetime"))
-        .withColumns(
+        blocked.withColumns(
             {
-                "changed": F.lag("rate").over(in_hour) != F.col("rate"),
-                "ends_hour": F.lead("rate").over(in_hour).isNull(),
+                "changed": F.lag("rate").over(in_block) != F.col("rate"),
+                "ends_block": F.lead("rate").over(in_block).isNull(),
             }
         )
-        .withColumn("changes_before", F.count_if("changed").over(in_hour))
-        .groupBy("date_hour", "currency", "changes_before", "rate")
+        .withColumn("changes_before", F.count_if("changed").over(in_block))
+        .groupBy(*BLOCK, "changes_before", "rate")
         .agg(
-            F.min("datetime").alias("run_start"),
-            F.max("datetime").alias("run_end"),
+            F.expr("min(datetime) AS run_start"),
+            F.expr("max(datetime) AS run_end"),
             F.expr("count(*) AS n_ticks"),
-            F.max("ends_hour").alias("ends_hour"),
+            F.expr("max(ends_block) AS ends_block"),
         )
-        .where("changes_before = 0 OR ends_hour")
+        .where("changes_before = 0 OR ends_block")
     )
 
 
-def stale_runs(ticks: DataFrame, min_hours: int = STALE_HOURS) -> DataFrame:
+def stale_runs(
+    ticks: DataFrame, min_hours: int = STALE_HOURS, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """The runs of ticks at one unchanged rate that last ``min_hours`` or more.
 
     ``is_open`` marks a run that holds the currency's last tick.
@@ -129,16 +128,16 @@ def stale_runs(ticks: DataFrame, min_hours: int = STALE_HOURS) -> DataFrame:
     same_rate = F.lag("rate").over(history).eqNullSafe(F.col("rate"))
     continues = (F.col("changes_before") == 0) & same_rate
     return (
-        _runs_at_hour_edges(ticks)
+        _runs_at_block_edges(distinct_ticks(ticks, max_block_rows))
         .withColumns({"starts_run": ~continues, "is_open": F.lead("rate").over(history).isNull()})
         .withColumn("run", F.count_if("starts_run").over(history))
         .groupBy("currency", "run")
         .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max("rate").alias("rate"),
-            F.sum("n_ticks").alias("n_ticks"),
-            F.max("is_open").alias("is_open"),
+            F.expr("min(run_start) AS run_start"),
+            F.expr("max(run_end) AS run_end"),
+            F.expr("max(rate) AS rate"),
+            F.expr("sum(n_ticks) AS n_ticks"),
+            F.expr("max(is_open) AS is_open"),
         )
         .where(F.col("run_end") >= F.col("run_start") + hours(min_hours))
         .drop("run")

@@ -1,5 +1,10 @@
 """Columns and types of the tables. Every timestamp is zoneless and means UTC."""
 
+from functools import cache
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 RATE = "decimal(13,8)"
 MONEY = "decimal(20,2)"
 MONEY_TOTAL = "decimal(30,2)"
@@ -39,3 +44,27 @@ BY_TABLE = {
     "history_responses": HISTORY,
     "rate_polls": POLLS,
 }
+
+
+@cache
+def column_types(schema: str) -> tuple[tuple[str, str], ...]:
+    """The name and type of each column, spelled as in ``DataFrame.dtypes``."""
+    return tuple((each.name, each.dataType.simpleString()) for each in StructType.fromDDL(schema))
+
+
+def fit_to_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of ``schema``, with nulls for those that ``rows`` lack."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *[
+            name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in column_types(schema)
+        ]
+    )
+
+
+def check_columns(rows: DataFrame, schema: str) -> None:
+    """Refuse rows whose columns or types differ from ``schema``."""
+    declared = list(column_types(schema))
+    if sorted(rows.dtypes) != sorted(declared):
+        raise ValueError(f"expected the columns {declared}, not {rows.dtypes}")

@@ -10,11 +10,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratemill.schemas import MAX_CODE_LENGTH
+from ratemill.schemas import MAX_CODE_LENGTH, column_types, fit_to_schema
+from ratemill.session import settings_under
 from ratemill.sources.scratch import is_local, materialized
-from ratemill.sources.table import Step, fit_to_schema
+from ratemill.sources.table import Step
 
 SETTINGS_PREFIX = "spark.ratemill.database."
 _STEPS_TABLE = "ratemill_steps"
@@ -35,11 +35,7 @@ class Database:
 
         Without them, a local session gets a new in-memory database inside its own process.
         """
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        options = settings_under(spark, SETTINGS_PREFIX)
         if not options and not is_local(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         return cls(spark, options or {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
@@ -173,11 +169,10 @@ class DatabaseTable:
         # Derby counts UTF-16 units, of which a character can take two.
         code_length = MAX_CODE_LENGTH * (2 if self.database.is_derby else 1)
         types = {}
-        for column in StructType.fromDDL(self.schema):
-            kind = column.dataType.simpleString()
-            length = code_length if column.name == "currency" else _MAX_LABEL_LENGTH
+        for name, kind in column_types(self.schema):
+            length = code_length if name == "currency" else _MAX_LABEL_LENGTH
             renamed = {"string": f"VARCHAR({length})", "timestamp_ntz": "TIMESTAMP"}
-            types[column.name] = renamed.get(kind, kind)
+            types[name] = renamed.get(kind, kind)
         return types
 
     def _key_of(self, step: Step) -> str:

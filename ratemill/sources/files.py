@@ -11,7 +11,7 @@ class Folder:
     """A folder seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

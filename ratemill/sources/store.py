@@ -46,6 +46,10 @@ class Store:
         """Where a streaming job on this store keeps its progress."""
         return f"{self.root}/checkpoints/{job}"
 
+    def revision(self) -> object:
+        """A value that differs from every earlier one once any of the four tables has changed."""
+        return [self[name].version().number for name in TABLE_NAMES]
+
     def __getitem__(self, name: str) -> Table:
         return self.table(name, schemas.BY_TABLE[name], *_LAYOUT[name])
 
@@ -77,6 +81,10 @@ class DatabaseStore(Store):
     database: Database
     names: Mapping[str, str] = field(default_factory=dict)
 
+    def revision(self) -> object:
+        """Always a new one, because others may change a database's tables unnoticed."""
+        return object()
+
     def __getitem__(self, name: str) -> DatabaseTable:
         time_column, _ = _LAYOUT[name]
         name_there = self.names.get(name, name)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemill.functions.times import period_of
+from ratemill.schemas import check_columns, fit_to_schema
 from ratemill.sources.files import Folder
 
 # A stream at the default cadence appends this many folders to a period in twenty minutes.
@@ -62,24 +63,6 @@ def folder_period(folder: str) -> date | None:
     return None if value == _NULL_PERIOD else date.fromisoformat(value)
 
 
-def fit_to_schema(rows: DataFrame, schema: str) -> DataFrame:
-    """Just the columns of ``schema``, with nulls for those that ``rows`` lack."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f.name if f.name in present else f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}"
-            for f in StructType.fromDDL(schema)
-        ]
-    )
-
-
-def check_columns(rows: DataFrame, schema: str) -> None:
-    """Refuse rows whose columns or types differ from ``schema``."""
-    declared = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
-    if sorted(rows.dtypes) != sorted(declared):
-        raise ValueError(f"expected the columns {declared}, not {rows.dtypes}")
-
-
 @dataclass(frozen=True)
 class Table:
     """Rows of ``schema`` at ``path``, arranged by the ``grain`` of their ``time_column``.
@@ -168,6 +151,10 @@ class Table:
         with suppress(ConcurrentChange):
             self.pack()
 
+    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Make these the table's only rows. Readers see either all old or all new ones."""
+        self.replace(self.folders(), rows, step)
+
     def pack(self, max_appended: int = MAX_APPENDED_FOLDERS) -> None:
         """Merge a period's appended folders once there are too many. No row is packed twice."""
         appended = [folder for folder in self.folders() if folder.startswith(_APPENDED)]
@@ -211,7 +198,7 @@ class Table:
         """Rebalancing splits a busy period over many tasks and gives a quiet one a single file."""
         check_columns(rows, self.schema)
         target = f"{prefix}{uuid4().hex}"
-        dated = rows.select(*StructType.fromDDL(self.schema).names, self._period())
+        dated = rows.select("*", self._period())
         balanced = dated if arranged else dated.hint("rebalance", "period")
         balanced.write.partitionBy("period").parquet(f"{self.path}/{target}")
         return [f"{target}/{name}" for name in Folder(self.spark, f"{self.path}/{target}").names()]

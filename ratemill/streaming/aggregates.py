@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.times import slot_of
-from ratemill.operators.closes import daily_rates, hourly_closes, latest, priced
+from ratemill.operators.closes import condense, daily_rates, last_ticks, priced
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
@@ -15,8 +15,8 @@ from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, fold_stream
 
-WINDOW_MINUTES = 60
-SLIDE_MINUTES = 15
+WINDOW = "1 hour"
+SLIDE = "15 minutes"
 ALERT_MOVE = Decimal("0.02")
 
 _RATE_SUM = "decimal(28,8)"
@@ -34,14 +34,10 @@ def start_hourly_closes(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     """Keep the last tick and the number of ticks of every currency and hour."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return hourly_closes(batch.where("datetime IS NOT NULL AND currency IS NOT NULL"))
+        return table.fit(condense(batch.where("datetime IS NOT NULL AND currency IS NOT NULL")))
 
     def combine(closes: DataFrame) -> DataFrame:
-        return closes.groupBy("date_hour", "currency").agg(
-            F.max("datetime").alias("datetime"),
-            latest().alias("rate"),
-            F.sum("n_ticks").alias("n_ticks"),
-        )
+        return last_ticks(closes, "currency", "date_hour")
 
     return fold_stream(ticks, table, summarise, combine, run)
 
@@ -61,7 +57,7 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
-        slide = slot_of("datetime", SLIDE_MINUTES).alias("slide")
+        slide = slot_of("datetime", SLIDE).alias("slide")
         slides = priced(batch).groupBy("currency", slide)
         sums = slides.agg(
             F.expr("count(*) AS n_ticks"),
@@ -69,8 +65,7 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
             F.expr("max(rate) AS high_rate"),
             F.expr("sum(rate) AS rate_sum"),
         )
-        window = F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-        return sums.withColumn("window", window).selectExpr(
+        return sums.withColumn("window", F.window("slide", WINDOW, SLIDE)).selectExpr(
             *sums.columns, "window.start AS window_start", "window.end AS window_end"
         )
 
@@ -133,16 +128,16 @@ def start_rate_alerts(
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks into the live table of hourly closes and return it."""
-    store = Store.scratch(spark)
-    ticks, table = Dataset(spark, data_dir).replay("rates_current"), close_table(store, REPLAY_GRAIN)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    ticks, table = data.replay("rates_current"), close_table(store, REPLAY_GRAIN)
     start_hourly_closes(ticks, table, Run.once(store, "closes")).awaitTermination()
     return table.read()
 
 
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks into one-hour statistics that advance every 15 minutes."""
-    store = Store.scratch(spark)
-    ticks, table = Dataset(spark, data_dir).replay("rates_current"), window_table(store, REPLAY_GRAIN)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    ticks, table = data.replay("rates_current"), window_table(store, REPLAY_GRAIN)
     start_sliding_rates(ticks, table, Run.once(store, "windows")).awaitTermination()
     return table.read().drop("rate_sum")
 

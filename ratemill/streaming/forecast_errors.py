@@ -4,14 +4,16 @@ A batch adds two things to the scores: its ticks against all forecasts, and the
 earlier batches against its new forecasts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points
 from ratemill.functions.times import hour_of, hours, slot_of
+from ratemill.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks
 from ratemill.operators.closes import priced
 from ratemill.schemas import RATE
+from ratemill.session import map_concurrently, run_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
@@ -21,6 +23,8 @@ from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, tagged_unio
 _FORECAST = ["currency", "made_at", "target_time", "forecast_rate"]
 # The forecasts that have the same ticks yet to meet: new ones all of their hour, others the new.
 _COHORT = ["target_time", "currency", "is_new"]
+# A band spans 2 ** 16 points, and so holds no more than that many different rates.
+_BAND_BITS = 16
 
 
 def score_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
@@ -38,50 +42,78 @@ def seen_ticks_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     return store.table("seen_ticks", columns, "date_hour", grain)
 
 
-def _cohort_hours(scores: DataFrame) -> DataFrame:
-    """Each cohort with the one or two clock hours that the hour from its target overlaps."""
-    last_instant = F.col("target_time") + hours(1) - F.expr("INTERVAL 1 MICROSECOND")
-    overlapped = F.array_distinct(F.array(hour_of("target_time"), hour_of(last_instant)))
-    return scores.select(_COHORT).distinct().withColumn("date_hour", F.explode(overlapped))
+def _overlapped_hours(forecasts: DataFrame) -> DataFrame:
+    """A row for each of the one or two clock hours that the hour from ``target_time`` overlaps."""
+    start = hour_of("target_time")
+    overlapped = F.when(F.col("target_time") == start, F.array(start)).otherwise(
+        F.array(start, start + hours(1))
+    )
+    return forecasts.withColumn("date_hour", F.explode(overlapped))
+
 
+def _unmet_rates(scores: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The ticks that each cohort has yet to meet, as one heap for every rate.
 
-def _unmet_rates(cohort_hours: DataFrame, new_ticks: DataFrame, seen: Table) -> DataFrame:
-    """How many ticks ``n`` of each rate every cohort has yet to meet."""
-    new_cohorts = cohort_hours.where("is_new")
-    old_ticks = seen.read_periods(seen.periods_of(new_cohorts))
-    hour = ["date_hour", "currency"]
+    A heap is ``n`` ticks whose points come to ``total``, with ``rate`` as their outermost.
+    """
     return (
-        new_ticks.join(cohort_hours, hour)
-        .unionByName(old_ticks.join(new_cohorts, hour))
+        ticks.join(_overlapped_hours(scores.select(_COHORT).distinct()), ["date_hour", "currency"])
+        .where("is_new OR is_in_batch")
         .where("datetime >= target_time AND datetime < target_time + INTERVAL 1 HOUR")
         .groupBy(*_COHORT, "rate")
         .agg(F.expr("count(*) AS n"))
+        .withColumn("total", F.expr("double(n)") * points("rate"))
+    )
+
+
+def _in_rate_bands(rows: DataFrame) -> DataFrame:
+    """Cut cohorts into narrow bands of rates, each with a heap of all ticks below and above it."""
+    banded = rows.withColumn("band", F.shiftright(points("rate"), _BAND_BITS))
+    bands = banded.groupBy(*_COHORT, "band").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(total) AS total"),
+        F.expr("min(if(n > 0, rate, NULL)) AS low"),
+        F.expr("max(if(n > 0, rate, NULL)) AS high"),
     )
 
+    def heap_beyond(order: Column, outermost: Column) -> Column:
+        beyond = Window.partitionBy(_COHORT).orderBy(order)
+        beyond = beyond.rowsBetween(Window.unboundedPreceding, -1)
+        figures = {"rate": outermost, "n": F.sum("n"), "total": F.sum("total")}
+        return F.struct(*[figure.over(beyond).alias(name) for name, figure in figures.items()])
+
+    below = heap_beyond(F.asc("band"), F.min("low"))
+    above = heap_beyond(F.desc("band"), F.max("high"))
+    sides = bands.withColumn("heaps", F.array(below, above))
+    heaps = sides.select(*_COHORT, "band", F.inline("heaps")).where("n > 0")
+    return banded.unionByName(heaps, allowMissingColumns=True)
+
 
-def _add_errors(scores: DataFrame, unmet_rates: DataFrame) -> DataFrame:
+def _add_errors(scores: DataFrame, unmet_rates: DataFrame, is_crowded: bool) -> DataFrame:
     """Add each forecast's errors against its cohort's rates, without pairing the two.
 
     The forecasts are sorted in among the rates, and running sums then give each one's distance to
-    all ticks below and above it.
+    all ticks below and above it. Crowded cohorts are sorted band by band, in many tasks.
     """
-    by_rate = Window.partitionBy(_COHORT).orderBy("rate")
+    rows = scores.selectExpr("*", "forecast_rate AS rate", "0L AS n", "0D AS total")
+    rows = rows.unionByName(unmet_rates, allowMissingColumns=True)
+    rows, keys = (_in_rate_bands(rows), [*_COHORT, "band"]) if is_crowded else (rows, _COHORT)
+
+    by_rate = Window.partitionBy(keys).orderBy("rate")
     below = by_rate.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {
+        "points": points("rate").cast("double"),
         "n_all": F.sum("n").over(whole),
         "n_below": F.sum("n").over(below),
-        "sum_all": F.expr("sum(n * points)").over(whole),
-        "sum_below": F.expr("sum(n * points)").over(below),
+        "sum_all": F.sum("total").over(whole),
+        "sum_below": F.sum("total").over(below),
         "low": F.expr("min(if(n > 0, rate, NULL))").over(whole),
         "high": F.expr("max(if(n > 0, rate, NULL))").over(whole),
     }
     distance = "points * (2 * n_below - n_all) + (sum_all - 2 * sum_below)"
     return (
-        scores.selectExpr("*", "forecast_rate AS rate", "0L AS n")
-        .unionByName(unmet_rates, allowMissingColumns=True)
-        .withColumn("points", points("rate").cast("double"))
-        .withColumns(sums)
+        rows.withColumns(sums)
         .where("made_at IS NOT NULL")
         .selectExpr(
             *_FORECAST,
@@ -92,22 +124,30 @@ def _add_errors(scores: DataFrame, unmet_rates: DataFrame) -> DataFrame:
     )
 
 
-def _with_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored scores and a blank one, marked ``is_new``, for each forecast not among them."""
-    return (
-        arrived.unionByName(stored, allowMissingColumns=True)
-        .groupBy(_FORECAST)
-        .agg(
-            F.expr("count(n_ticks) = 0 AS is_new"),
-            F.expr("coalesce(max(n_ticks), 0) AS n_ticks"),
-            F.expr("coalesce(max(error_points), 0) AS error_points"),
-            F.expr("max(max_abs_error) AS max_abs_error"),
-        )
+def _one_score_each(forecasts: DataFrame) -> DataFrame:
+    """Each forecast's stored score, or a blank one marked ``is_new`` if it has only arrived."""
+    return forecasts.groupBy(_FORECAST).agg(
+        F.expr("count(n_ticks) = 0 AS is_new"),
+        F.expr("coalesce(max(n_ticks), 0) AS n_ticks"),
+        F.expr("coalesce(max(error_points), 0) AS error_points"),
+        F.expr("max(max_abs_error) AS max_abs_error"),
+    )
+
+
+def _has_crowded_hour(ticks: DataFrame, forecasts: DataFrame, max_rows: int) -> bool:
+    rows = ticks.selectExpr("currency", "date_hour AS block").unionByName(
+        forecasts.select("currency", slot_of("target_time").alias("block"))
     )
+    return not crowded_blocks(rows, max_rows).isEmpty()
 
 
 def start_scoring(
-    ticks: DataFrame, forecasts: DataFrame, scores: Table, seen: Table, run: Run
+    ticks: DataFrame,
+    forecasts: DataFrame,
+    scores: Table,
+    seen: Table,
+    run: Run,
+    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> StreamingQuery:
     """Keep the summed and the largest absolute error of every different forecast."""
     renamed = {"datetime": "made_at", "datetime_hour": "target_time", "rate": "forecast_rate"}
@@ -117,13 +157,20 @@ def start_scoring(
     def fold(batch: DataFrame, step: Step) -> None:
         hourly = priced(batch.where("is_tick")).withColumn("date_hour", slot_of("datetime"))
         new_ticks = seen.fit(hourly)
-        arrived = batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed)
-        stale = scores.folders(scores.periods_of(batch.selectExpr(concerned_targets)))
-        known = _with_arrivals(scores.read(stale), arrived)
+        arrived = scores.fit(batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed))
+        stale, old_ticks = run_concurrently(
+            batch.sparkSession,
+            lambda: scores.folders(scores.periods_of(batch.selectExpr(concerned_targets))),
+            lambda: seen.read_periods(seen.periods_of(_overlapped_hours(arrived))),
+        )
+        all_ticks = new_ticks.selectExpr("*", "true AS is_in_batch").unionByName(
+            old_ticks.selectExpr("*", "false AS is_in_batch")
+        )
+        all_forecasts = arrived.unionByName(scores.read(stale))
+        is_crowded = _has_crowded_hour(all_ticks, all_forecasts, max_block_rows)
+        known = _one_score_each(all_forecasts)
         # The scores go first: they must be worked out while the seen ticks lack this batch.
-        with cached(_cohort_hours(known)) as cohort_hours:
-            unmet_rates = _unmet_rates(cohort_hours, new_ticks, seen)
-            scores.replace(stale, _add_errors(known, unmet_rates), step)
+        scores.replace(stale, _add_errors(known, _unmet_rates(known, all_ticks), is_crowded), step)
         seen.append(new_ticks, step)
 
     return run.start(tagged_union(ticks, forecasts), fold)
@@ -139,7 +186,7 @@ def read_scores(scores: Table) -> DataFrame:
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and forecasts as two streams and return the forecasts' scores."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    ticks, forecasts = data.replay("rates_current"), data.replay("rates_predicted")
+    ticks, forecasts = map_concurrently(spark, data.replay, ["rates_current", "rates_predicted"])
     scores, seen = score_table(store, REPLAY_GRAIN), seen_ticks_table(store, REPLAY_GRAIN)
     start_scoring(ticks, forecasts, scores, seen, Run.once(store, "scoring")).awaitTermination()
     return read_scores(scores)

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.feed.screen import Tally, accepted, rejected_messages, screen, tally
 from ratemill.operators.spread import spread
+from ratemill.schemas import fit_to_schema
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
-from ratemill.sources.table import Step, Table, fit_to_schema
+from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import Run, append_unseen
 
 log = logging.getLogger(__name__)

@@ -1,8 +1,8 @@
 """What all streaming jobs share: running micro-batches, and folding them into a stored table.
 
-Rows may arrive weeks late and must still count, so no watermark could ever release Spark's own
-state. The jobs keep their state in the stored table instead, where a batch costs only the periods
-it touches and executors hold nothing between batches.
+Ticks may arrive weeks late and must still count, so no watermark could ever release Spark's own
+state. The jobs on ticks keep their state in the stored table instead, where a batch costs only the
+periods it touches and executors hold nothing between batches.
 """
 
 from collections.abc import Callable
@@ -35,7 +35,12 @@ class Run:
     def once(cls, store: Store, job: str) -> "Run":
         return cls(store.checkpoint(job), cadence=None)
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, Step], None]) -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, Step], None],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
         """Call ``handle`` for each batch. One that is delivered again comes with the same step.
 
         The step names the checkpoint's query id, so the batches of a job that starts over with a
@@ -47,8 +52,8 @@ class Run:
             handle(batch, Step(f"stream {query_id or self.checkpoint}", number))
 
         trigger = {"processingTime": self.cadence} if self.cadence else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
 def drain(query: StreamingQuery) -> None:

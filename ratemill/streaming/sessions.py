@@ -29,7 +29,7 @@ def _pieces(ticks: DataFrame) -> DataFrame:
     """One piece of a session per currency and slot that is too short to hold a pause."""
     return (
         ticks.where("datetime IS NOT NULL AND currency IS NOT NULL")
-        .groupBy("currency", slot_of("datetime", MAX_PAUSE_MINUTES).alias("slot"))
+        .groupBy("currency", slot_of("datetime", f"{MAX_PAUSE_MINUTES} minutes").alias("slot"))
         .agg(
             F.expr("min(datetime) AS session_start"),
             F.expr("max(datetime) AS session_end"),

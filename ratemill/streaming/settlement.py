@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import money_total, side
-from ratemill.operators.closes import hourly_closes, latest, priced
+from ratemill.operators.closes import condense, latest, priced
 from ratemill.operators.currencies import only_traded
 from ratemill.schemas import MONEY, RATE
+from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
@@ -37,10 +38,9 @@ def _rates_in_batch(batch: DataFrame) -> DataFrame:
         date_hour, datetime, rate, NULL, NULL,
         date_hour - INTERVAL 1 HOUR, NULL, NULL, datetime, rate
     ) AS (deal_hour, open_time, open_rate, close_time, close_rate)"""
-    closes = hourly_closes(priced(batch.where("is_tick"))).selectExpr("currency", both_roles)
-    calls = next_hour_forecasts(batch.where("NOT is_tick")).selectExpr(
-        "currency", "date_hour AS deal_hour", "datetime AS forecast_time", "rate AS forecast_rate"
-    )
+    ticks, forecasts = batch.where("is_tick"), batch.where("NOT is_tick")
+    closes = condense(priced(ticks)).selectExpr("currency", both_roles)
+    calls = next_hour_forecasts(forecasts).withColumnRenamed("date_hour", "deal_hour")
     return closes.unionByName(calls, allowMissingColumns=True)
 
 
@@ -83,7 +83,7 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
 def stream_deal_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and forecasts into the live ledger and return its daily totals."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    ticks, forecasts = data.replay("rates_current"), data.replay("rates_predicted")
+    ticks, forecasts = map_concurrently(spark, data.replay, ["rates_current", "rates_predicted"])
     table, run = ledger_table(store, REPLAY_GRAIN), Run.once(store, "settlement")
     start_settlement(ticks, forecasts, data.currencies, table, run).awaitTermination()
     return daily_totals(read_ledger(table))

@@ -8,17 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import deal_profit, expected_profit, side
-from ratemill.functions.times import hour_of, hours
-from ratemill.operators.closes import hourly_bars, hourly_closes, priced
+from ratemill.functions.times import slot_of
+from ratemill.operators.closes import bar, condense, latest, priced
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
 
 
 def next_hour_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Per currency and ``date_hour``, the last forecast made in it for the next full hour."""
-    is_for_next_hour = F.col("datetime_hour") == hour_of("datetime") + hours(1)
-    return hourly_closes(forecasts.where(is_for_next_hour & F.isnotnull("rate")))
+    """The forecasts for the next full hour, condensed by the ``date_hour`` they were made in."""
+    calls = forecasts.where("rate IS NOT NULL").withColumn("made_hour", slot_of("datetime"))
+    return condense(calls.where("datetime_hour = made_hour + INTERVAL 1 HOUR")).selectExpr(
+        "currency", "date_hour", "datetime AS forecast_time", "rate AS forecast_rate"
+    )
+
+
+def _ticked_hours(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each hour's bar and last forecast. One shuffle unites them and lines up the currencies."""
+    return (
+        condense(priced(ticks))
+        .unionByName(next_hour_forecasts(forecasts), allowMissingColumns=True)
+        .repartition("currency")
+        .groupBy("currency", "date_hour")
+        .agg(*bar(), latest("forecast_time", "forecast_rate").alias("forecast_rate"))
+        .where("rate IS NOT NULL")
+    )
 
 
 def opened_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -28,10 +42,12 @@ def opened_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame)
     ``prev_`` columns its previous one.
     """
     history = timeline()
-    bars = only_traded(hourly_bars(priced(ticks)), currencies).select(
+    deals = only_traded(_ticked_hours(ticks, forecasts), currencies).select(
         "currency",
-        F.col("date_hour").alias("deal_hour"),
-        F.col("rate").alias("open_rate"),
+        F.expr("date_hour AS deal_hour"),
+        side("forecast_rate", "rate").alias("side"),
+        F.expr("rate AS open_rate"),
+        "forecast_rate",
         "first_rate",
         F.lag("date_hour").over(history).alias("prev_hour"),
         F.lag("rate").over(history).alias("prev_rate"),
@@ -41,11 +57,7 @@ def opened_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame)
             for name in ("rate", "n_ticks", "low_rate", "low_time", "high_rate", "high_time")
         ],
     )
-    calls = next_hour_forecasts(forecasts).selectExpr(
-        "currency", "date_hour AS deal_hour", "rate AS forecast_rate"
-    )
-    deals = bars.join(calls, ["deal_hour", "currency"])
-    return deals.withColumn("side", side("forecast_rate", "open_rate"))
+    return deals.where("forecast_rate IS NOT NULL")
 
 
 def with_profits(deals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.rates import money_total
 from ratemill.functions.times import period_of
-from ratemill.marts.deals import deals_of_dataset
+from ratemill.marts.deals import named_deals_of_dataset
 from ratemill.operators.ordered import timeline, with_running
 from ratemill.schemas import MONEY_TOTAL
 from ratemill.sources.dataset import Dataset
@@ -125,19 +125,19 @@ def confusion(mart: DataFrame) -> DataFrame:
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual profit at five levels, for the results dashboard."""
-    return rollup(deals_of_dataset(Dataset(spark, data_dir)))
+    return rollup(named_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's running profit and drawdown."""
-    return curve(deals_of_dataset(Dataset(spark, data_dir)))
+    return curve(named_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def currency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies ranked by what trading them earned, to decide which to keep."""
-    return scorecard(deals_of_dataset(Dataset(spark, data_dir)))
+    return scorecard(named_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def motion_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-table of predicted against actual direction for each currency."""
-    return confusion(deals_of_dataset(Dataset(spark, data_dir)))
+    return confusion(named_deals_of_dataset(Dataset(spark, data_dir)))

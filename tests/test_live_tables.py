@@ -37,9 +37,9 @@ def _sessions(store, data, ticks, forecasts, run):
     return table.read()
 
 
-def _scores(store, data, ticks, forecasts, run):
+def _scores(store, data, ticks, forecasts, run, **options):
     scores, seen = forecast_errors.score_table(store), forecast_errors.seen_ticks_table(store)
-    forecast_errors.start_scoring(ticks, forecasts, scores, seen, run).awaitTermination()
+    forecast_errors.start_scoring(ticks, forecasts, scores, seen, run, **options).awaitTermination()
     return forecast_errors.read_scores(scores)
 
 
@@ -83,6 +83,13 @@ def test_shuffled_arrivals_and_a_batch_delivered_twice(spark, store, tmp_path, o
     assert_same_table(deliver_and_run(1).toArrow(), run_sql(spec_sql(name), odd_dir))
 
 
+def test_crowded_hours_get_the_same_scores_band_by_band(spark, store, odd_dir):
+    data, run = Dataset(spark, odd_dir), Run.once(store, "scoring")
+    streams = [data.replay(table, batches=2) for table in ("rates_current", "rates_predicted")]
+    scores = _scores(store, data, *streams, run, max_block_rows=1)
+    assert_same_table(scores.toArrow(), run_sql(spec_sql("stream_forecast_errors"), odd_dir))
+
+
 def test_a_late_tick_joins_two_sessions_across_a_month_end(spark, store, tmp_path):
     ticks = _arrivals(spark, tmp_path, "rates_current")
     for number, times in enumerate([["02-29 23:30", "03-01 00:30"], ["03-01 00:00"]]):

@@ -7,10 +7,11 @@ import pytest
 from ratemill.maintenance.compact import compact
 from ratemill.maintenance.load import load_dataset, load_tables, working_copy
 from ratemill.maintenance.merge import (
-    merge_history,
-    merge_messages,
+    changes_in_history,
+    changes_in_messages,
     start_keyed_daily,
     start_keyed_ticks,
+    upsert_rates,
 )
 from ratemill.maintenance.retire import retire
 from ratemill.sources.dataset import Dataset
@@ -51,7 +52,7 @@ def test_merged_messages_correct_rates_and_leave_other_days_alone(make, store):
     )
 
     def merge():
-        merged = merge_messages(store.ticks, messages, make.traded("AAA"))
+        merged = upsert_rates(store.ticks, changes_in_messages(messages, make.traded("AAA")))
         return values(merged, "rate", "outcome")
 
     with stopping_at_change(1):
@@ -66,7 +67,8 @@ def test_merged_history_leaves_one_rate_per_day_from_the_last_fetch(make, store)
     start_keyed_daily(store.daily, make.daily(("03-01", "AAA", 9), ("03-01 15:00", "AAA", 7)))
     history = make.history(*[("03-01", response("2024-03-01", AAA=q)) for q in (0.25, 0.5)])
     for old_rate, outcome in [(7, "updated"), (2, "kept")]:
-        merged = merge_history(store.daily, history, make.traded("AAA"), date(2024, 3, 1), 0)
+        changes = changes_in_history(history, make.traded("AAA"), date(2024, 3, 1), 0)
+        merged = upsert_rates(store.daily, changes)
         assert values(merged, "rate", "old_rate", "outcome") == [(2, old_rate, outcome)]
 
 

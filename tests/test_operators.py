@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratemill.operators.closes import hourly_bars
+from ratemill.operators.closes import bar, condense
 from ratemill.operators.components import component_roots
 from ratemill.operators.difference import row_difference
 from ratemill.operators.ordered import with_neighbours, with_running
@@ -62,9 +62,9 @@ def test_running_value_equals_one_window_over_everything(series, combine, block_
 def test_bars_break_ties_by_rate_across_far_apart_rates(make):
     rates = {"10:00": [5, 900, None], "10:30": [2, 4000], "10:45": [2], "10:59": [None, 7, 70]}
     ticks = make.ticks(*[(time, "AAA", rate) for time in rates for rate in rates[time]])
-    bar = hourly_bars(ticks).first()
-    assert (bar.first_rate, bar.rate, bar.n_ticks) == (900, 70, 9)
-    assert (bar.high_rate, bar.high_time) == (4000, at("10:30"))
+    hour = condense(ticks).agg(*bar()).first()
+    assert (hour.first_rate, hour.rate, hour.n_ticks) == (900, 70, 9)
+    assert (hour.high_rate, hour.high_time) == (4000, at("10:30"))
 
 
 def test_components_follow_a_long_chain(make):

@@ -1,13 +1,17 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+from itertools import dropwhile, takewhile
+
 import pytest
 
 from ratemill.marts.deals import deals_mart
 from ratemill.marts.hourly import hourly_close, hourly_mart_of_store, hourly_rates_mart
 from ratemill.operators.closes import condense
-from ratemill.quality.ticks import rate_spikes
+from ratemill.quality.ticks import rate_spikes, spikes
+from ratemill.sources.dataset import Dataset
 from ratemill.specs import spec_sql
 from ratemill.trading.ledger import settled_deals
+from ratemill.trading.risk import value_at_risk
 from tests.support import assert_same_table, at, run_sql
 
 
@@ -21,14 +25,30 @@ def plan_of(capsys):
     return plan_of
 
 
-@pytest.mark.parametrize("job", [hourly_close, rate_spikes])
+def _spikes_in_crowded_hours(spark, folder):
+    return spikes(Dataset(spark, folder).ticks, max_block_rows=4)
+
+
+@pytest.mark.parametrize("job", [hourly_close, _spikes_in_crowded_hours])
 def test_ticks_are_hash_aggregated_before_anything_is_sorted_or_shuffled(
     spark, odd_dir, plan_of, job
 ):
     plan = plan_of(job(spark, odd_dir))
-    first = next(line for line in plan if "Agg" in line or "Sort" in line or "Exchange" in line)
+    first = next(line for line in plan if "Agg" in line or "Sort" in line or " Exchange" in line)
     assert "HashAggregate" in first
-    assert sum("FileScan" in line for line in plan) == 1
+    assert sum("FileScan" in line and "rate#" in line for line in plan) == 1
+
+
+def test_ticks_in_hours_of_checked_size_are_shuffled_only_once(spark, odd_dir, plan_of):
+    plan = plan_of(rate_spikes(spark, odd_dir))
+    up_to_the_walk = takewhile(lambda line: "Window" not in line, plan)
+    assert sum(" Exchange" in line for line in up_to_the_walk) == 1
+
+
+@pytest.mark.parametrize("job", [settled_deals, value_at_risk])
+def test_reports_along_the_ledger_shuffle_its_hours_once(spark, odd_dir, plan_of, job):
+    after_condensing = dropwhile(lambda line: "Union" not in line, plan_of(job(spark, odd_dir)))
+    assert sum(" Exchange" in line for line in after_condensing) == 1
 
 
 def test_a_hot_currency_and_its_copies_shrink_to_one_row_an_hour(spark):

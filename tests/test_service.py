@@ -18,6 +18,7 @@ from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue
 from ratemill.specs import spec_sql
 from ratemill.streaming.aggregates import close_table
+from ratemill.streaming.monitor import pulse_table
 from tests.support import (
     arrow_table,
     assert_same_table,
@@ -109,10 +110,10 @@ def test_the_command_line_leads_from_saved_responses_to_deals(spark, store, tmp_
     stored, queued = f"--store {store.root}", f"--queue {tmp_path}/queue --once"
     for command in [
         f"load {stored} {dataset}",
-        f"publish {stored} {queued} --polls {polls} --raw",
+        f"publish {stored} {queued} --polls {polls} --format json",
         f"ingest {stored} {queued}",
         f"live closes {stored} {queued}",
-        f"backfill {stored} --history {history.parent} --raw --days 1 --end 2024-03-01",
+        f"backfill {stored} --history {history.parent} --format json --days 1 --end 2024-03-01",
         f"forecast {stored} --clock 2024-03-01T10:30",
         f"compact {stored}",
         f"run deals_mart {store.root} --set units=10 --output {tmp_path}/deals",
@@ -127,6 +128,28 @@ def test_the_command_line_leads_from_saved_responses_to_deals(spark, store, tmp_
     assert "|36 |" in capsys.readouterr().out
 
 
+def test_the_command_line_asks_the_feed_itself_and_takes_an_edited_list(store, tmp_path):
+    (tmp_path / "latest").write_text(response("2024-03-01T10:10:00Z", AAA=0.5))
+    (tmp_path / "2024-02-29").write_text(response("2024-02-29", AAA=1))
+    for scale in (1, 10):
+        (tmp_path / f"{scale}.csv").write_text(f"id,currency,is_basic,scale\n1,AAA,false,{scale}")
+
+    stored, queued = f"--store {store.root}", f"--queue {tmp_path}/queue --once"
+    feed = tmp_path.as_uri()
+    for command in [
+        f"currencies {stored} {tmp_path}/1.csv",
+        f"publish {stored} {queued} --polls {feed}/latest --format web",
+        f"ingest {stored} {queued}",
+        f"monitor {stored} {queued}",
+        f"backfill {stored} --history {feed}/{{date}} --format web --days 0 --end 2024-02-29",
+        f"currencies {stored} {tmp_path}/10.csv --restate",
+    ]:
+        main(command.split())
+    assert values(store.ticks.read(), "rate") == [20]
+    assert values(store.daily.read(), "rate") == [10]
+    assert values(pulse_table(store).read(), "n_messages", "n_late") == [(1, 1)]
+
+
 @pytest.mark.parametrize("command", ["run nothing here", "run deals_mart here --set size=1"])
 def test_the_command_line_refuses_unknown_jobs_and_parameters(command):
     with pytest.raises(SystemExit):
