@@ -7,10 +7,12 @@ from bisect import bisect_left, bisect_right
 from functools import reduce
 from math import isqrt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points, rate_from_points
+from ratemill.functions.times import epoch_micros
 from ratemill.operators.closes import priced
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
@@ -46,12 +48,15 @@ def _clip(values: list[int]) -> tuple:
         start, end, passes = first, last, passes + 1
 
 
+def _clip_each(day_points: pd.Series, day_times: pd.Series) -> pd.DataFrame:
+    days = (set(zip(rates.tolist(), times.tolist())) for rates, times in zip(day_points, day_times))
+    return pd.DataFrame([_clip(sorted(rate for rate, _ in ticks)) for ticks in days])
+
+
 def _clip_gathered(ticks: DataFrame) -> DataFrame:
     """Finish each day, of checked size, within one task."""
-    clip = F.udf(_clip, _OUTCOME, useArrow=True)
-    different = ticks.repartition(*_KEY).distinct()
-    days = different.groupBy(*_KEY).agg(F.sort_array(F.collect_list("points")).alias("values"))
-    return days.select(*_KEY, clip("values").alias("outcome")).select(*_KEY, "outcome.*")
+    outcome = F.pandas_udf(_clip_each, _OUTCOME)(F.collect_list("points"), F.collect_list("micros"))
+    return ticks.groupBy(*_KEY).agg(outcome.alias("outcome")).select(*_KEY, "outcome.*")
 
 
 def _clip_distributed(ticks: DataFrame) -> DataFrame:
@@ -90,8 +95,12 @@ def clipped_means(ticks: DataFrame, max_gathered: int = MAX_GATHERED_TICKS) -> D
     Each pass removes all ticks more than three deviations from the mean of those still kept,
     until one removes nothing. Repeated ticks count once.
     """
-    day = F.to_date("datetime").alias("rate_day")
-    rows = priced(ticks).select("currency", day, "datetime", points("rate").alias("points"))
+    rows = priced(ticks).select(
+        "currency",
+        F.to_date("datetime").alias("rate_day"),
+        epoch_micros("datetime").alias("micros"),
+        points("rate").alias("points"),
+    )
     busy = rows.groupBy(*_KEY).count().where(F.col("count") > max_gathered).select(*_KEY)
     if busy.isEmpty():
         days = _clip_gathered(rows)

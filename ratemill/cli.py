@@ -28,7 +28,7 @@ from ratemill.session import start_session
 from ratemill.sources.database import Database
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.landing import read_saved_history, stream_saved_responses
-from ratemill.sources.queues import FolderQueue, KafkaQueue, Queue, Start
+from ratemill.sources.queues import FolderQueue, KafkaQueue, Queue, Start, stream_files
 from ratemill.sources.store import DatabaseStore, Store
 from ratemill.sources.web import WebFeed
 from ratemill.streaming import aggregates, sessions
@@ -109,7 +109,7 @@ def _polled_messages(spark: SparkSession, args: Namespace) -> DataFrame:
         return WebFeed.of_session(spark).poll(args.polls)
     if args.format == "json":
         return stream_saved_responses(spark, args.polls)
-    return messages_from_polls(spark.readStream.schema(schemas.POLLS).parquet(args.polls))
+    return messages_from_polls(stream_files(spark, args.polls, schemas.POLLS))
 
 
 def _history(spark: SparkSession, args: Namespace, end: date) -> DataFrame:

@@ -70,7 +70,7 @@ def backfill(
 def backfill_daily_rates(
     spark: SparkSession, data_dir: str, end: date = BACKFILL_END, days_back: int = BACKFILL_DAYS
 ) -> DataFrame:
-    """Backfill an empty daily table and return its rows."""
+    """Load past days' responses into a new daily table, which stands in where no ticks exist."""
     data = Dataset(spark, data_dir)
     daily = Store.scratch(spark).daily
     backfill(daily, data.history, data.currencies, end, days_back)

@@ -6,6 +6,8 @@ A response looks like this, where a quote is the units of a currency for one bas
      "response": {"date": "2024-03-31T02:05:09.356Z", "base": "RUB", "rates": {"XKT": 0.0307}}}
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,14 @@ def _parse_json(text: Column, schema: str) -> Column:
     return F.from_json(envelope, f"body {schema}, complete boolean, misfit string", _STRICT_JSON)
 
 
-def decode_responses(rows: DataFrame, column: str = "msg_value") -> DataFrame:
-    """Add ``status_code``, ``datetime``, ``base`` and ``rates`` from a text or binary column.
+@cache
+def _decoding_steps(column: str) -> tuple[Column, Column]:
+    """What gives ``parsed``, and from it ``datetime`` and ``flaw``. Every batch reuses them.
 
-    ``problem`` is null for a usable response, else the first that applies of 'not_json',
-    'no_rates', 'text_quote' and 'no_date'. Only after 'no_date' are the rates still given.
+    Both are generators, which run once per row; a projection would be copied into each filter.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
-    # Behind a generator the text is parsed once; a projection would be copied into each filter.
-    parsed = rows.withColumn("parsed", F.explode(F.array(_parse_json(text, PAYLOAD))))
+    parsed = F.explode(F.array(_parse_json(text, PAYLOAD))).alias("parsed")
     rates = F.col("parsed.body.response.rates")
     time = parse_iso_time(F.col("parsed.body.response.date"))
 
@@ -68,24 +69,32 @@ def decode_responses(rows: DataFrame, column: str = "msg_value") -> DataFrame:
         .when(~(n_quotes > 0).eqNullSafe(True), "no_rates")
         .when(rates.isNull(), "text_quote")
     )
-    verdict = F.inline(F.array(F.struct(time.alias("datetime"), flaw.alias("flaw"))))
-    return parsed.select("*", verdict).select(
-        *rows.columns,
-        F.col("parsed.body.meta.code").alias("status_code"),
-        "datetime",
+    return parsed, F.inline(F.array(F.struct(time.alias("datetime"), flaw.alias("flaw"))))
+
+
+def decode_responses(rows: DataFrame, column: str = "msg_value") -> DataFrame:
+    """Add ``status_code``, ``datetime``, ``base`` and ``rates`` from a text or binary column.
+
+    ``problem`` is null for a usable response, else the first that applies of 'not_json',
+    'no_rates', 'text_quote' and 'no_date'. Only after 'no_date' are the rates still given.
+    """
+    parsed, verdict = _decoding_steps(column)
+    judged = rows.select("*", parsed).select("*", verdict)
+    return judged.selectExpr(
+        "* EXCEPT (parsed, flaw)",
+        "parsed.body.meta.code AS status_code",
         "parsed.body.response.base",
-        F.when(F.isnull("flaw"), rates).alias("rates"),
-        F.coalesce("flaw", F.when(F.isnull("datetime"), "no_date")).alias("problem"),
+        "if(flaw IS NULL, parsed.body.response.rates, NULL) AS rates",
+        "coalesce(flaw, if(datetime IS NULL, 'no_date', NULL)) AS problem",
     )
 
 
 def explode_quotes(responses: DataFrame) -> DataFrame:
     """One row per ``currency`` in ``rates`` with its last ``quote``; nulls if there is none."""
-    codes = F.map_keys("rates")
-    has_repeats = F.size(F.array_distinct(codes)) < F.size(codes)
+    has_repeats = "size(array_distinct(map_keys(rates))) < size(rates)"
     return (
-        responses.withColumn("backwards", F.when(has_repeats, F.reverse(codes)))
-        .select("*", F.posexplode_outer("rates").alias("entry", "currency", "quote"))
+        responses.selectExpr("*", f"if({has_repeats}, reverse(map_keys(rates)), NULL) AS backwards")
+        .selectExpr("*", "posexplode_outer(rates) AS (entry, currency, quote)")
         .where("backwards IS NULL OR array_position(backwards, currency) + entry = size(backwards)")
         .drop("rates", "backwards", "entry")
     )

@@ -94,7 +94,7 @@ def append_forecast(
 def forecast_next_hour(
     spark: SparkSession, data_dir: str, clock: datetime = STORED_CLOCK
 ) -> DataFrame:
-    """Run the forecast job into an empty forecast table and return what it appended."""
+    """Train one tree on the last month, and store each traded currency's next-hour forecast."""
     data, table = Dataset(spark, data_dir), Store.scratch(spark).forecasts
     append_forecast(table, hourly_mart_of_dataset(data, clock), data.currencies, clock)
     return table.read()

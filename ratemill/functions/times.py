@@ -67,6 +67,10 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", F.try_subtract(end, start), F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def epoch_micros(time: str) -> Column:
+    return F.expr(f"({time} - TIMESTAMP_NTZ '{EPOCH}') div INTERVAL 1 MICROSECOND")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to a time ``end`` that is not earlier."""
     return F.call_function("div", F.try_subtract(end, start), F.expr("INTERVAL 1 SECOND"))

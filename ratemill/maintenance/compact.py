@@ -42,7 +42,7 @@ def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def compact_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dataset's ticks compacted by day, and report on each day."""
+    """Store the ticks by day without the copies that retries left, and report on each day."""
     ticks, table = Dataset(spark, data_dir).ticks, Store.scratch(spark).ticks
     write_compacted(table, ticks)
     return compaction_report(ticks, table.read())

@@ -35,28 +35,27 @@ DEAL_COLUMNS = (
 _CARRIED = ("date_hour", "rate_fact", "rate_future")
 
 
-def with_names(closes: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Add the ``currency`` and ``currency_name``, like 'XKT (100)', of each traded list row.
+def currency_names(currencies: DataFrame) -> DataFrame:
+    """Per traded list row the ``currency_name``, like 'XKT (100)', to be joined on ``tick_code``.
 
-    A name shows three digits of the scale at most. The input's code becomes ``tick_code``.
+    A name shows three digits of the scale at most.
     """
-    names = traded(currencies).selectExpr(
+    return traded(currencies).selectExpr(
         "currency AS tick_code",
         "currency",
         "concat(currency, ' (', coalesce(left(string(scale), 3), ''), ')') AS currency_name",
     )
-    return closes.withColumnRenamed("currency", "tick_code").join(names, "tick_code", "left")
 
 
-def _deal_hours(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Each hour's close, once for every forecast made in it and every name of its code."""
+def _deal_hours(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The close of each ``tick_code`` and hour, once for every forecast made in that hour."""
     closes = hourly_closes(ticks).selectExpr(
-        "currency", "date_hour", "datetime AS close_time", "rate AS rate_fact"
+        "currency AS tick_code", "date_hour", "datetime AS close_time", "rate AS rate_fact"
     )
     made = forecasts_in_force(forecasts).selectExpr(
-        "currency", "made_hour AS date_hour", "target_hour", "rate AS rate_future"
+        "currency AS tick_code", "made_hour AS date_hour", "target_hour", "rate AS rate_future"
     )
-    return with_names(closes.join(made, ["currency", "date_hour"], "left"), currencies)
+    return closes.join(made, ["tick_code", "date_hour"], "left")
 
 
 def _order_within_name() -> list[Column]:
@@ -108,7 +107,7 @@ def deal_book(
     """
     # All unlisted codes share the null name, so a name's rows are not bounded by the calendar.
     rows = with_neighbours(
-        _deal_hours(ticks, forecasts, currencies),
+        _deal_hours(ticks, forecasts).join(currency_names(currencies), "tick_code", "left"),
         keys=["currency_name"],
         block=F.to_date("date_hour"),
         order=_order_within_name(),
@@ -128,28 +127,34 @@ def deals(
     return deal_book(ticks, forecasts, currencies, units, strict_gap).select(*DEAL_COLUMNS)
 
 
-def named_deals(
+def booked(mart: DataFrame) -> DataFrame:
+    """The mart's named rows with a result. There is at most one per name and hour."""
+    return mart.where("currency_name IS NOT NULL AND profit_fact IS NOT NULL")
+
+
+def booked_deals(
     ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame, units: int = DEAL_UNITS
 ) -> DataFrame:
-    """The rows of :func:`deals` that have a name, for reports on the traded currencies.
+    """The :func:`booked` rows of :func:`deal_book`, without building the others.
 
-    Their series need no cutting into blocks, and a report by name shuffles them no further.
+    Repeats in the list only add rows without a result, so each name counts once. Its series then
+    needs no cutting into blocks, and a report by name shuffles it no further.
     """
     history = Window.partitionBy("currency_name").orderBy(*_order_within_name())
     rows = (
-        _deal_hours(ticks, forecasts, currencies)
-        .where("currency_name IS NOT NULL")
+        _deal_hours(ticks, forecasts)
+        .join(currency_names(currencies).distinct(), "tick_code")
         .withColumns({f"prev_{name}": F.lag(name).over(history) for name in _CARRIED})
     )
-    return _settle(rows, units, strict_gap=False).select(*DEAL_COLUMNS)
+    return booked(_settle(rows, units, strict_gap=False))
 
 
-def named_deals_of_dataset(data: Dataset) -> DataFrame:
-    return named_deals(data.ticks, data.forecasts, data.currencies)
+def booked_deals_of_dataset(data: Dataset) -> DataFrame:
+    return booked_deals(data.ticks, data.forecasts, data.currencies)
 
 
 def deals_mart(spark: SparkSession, data_dir: str, units: int = DEAL_UNITS) -> DataFrame:
-    """Publish the deals mart as a view for SQL readers, and return it."""
+    """Each hour's deal with its predicted and actual profit, also published as a SQL view."""
     data = Dataset(spark, data_dir)
     deals(data.ticks, data.forecasts, data.currencies, units).createOrReplaceTempView(DEALS_VIEW)
     return spark.table(DEALS_VIEW)

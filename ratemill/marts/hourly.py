@@ -140,7 +140,7 @@ def hourly_mart_of_dataset(data: Dataset, clock: datetime) -> DataFrame:
 def hourly_rates_mart(
     spark: SparkSession, data_dir: str, clock: datetime = STORED_CLOCK
 ) -> DataFrame:
-    """Publish the hourly mart as a view for SQL readers, and return it."""
+    """The last month's gapless hourly rates with their forecasts, also published as a SQL view."""
     hourly_mart_of_dataset(Dataset(spark, data_dir), clock).createOrReplaceTempView(HOURLY_VIEW)
     return spark.table(HOURLY_VIEW)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.defaults import QUEUE_CLOCK, STORED_CLOCK
 from ratemill.feed.screen import ticks_from_messages
 from ratemill.functions.times import month_before, on_days
-from ratemill.marts.deals import DEAL_COLUMNS, deal_book, with_names
+from ratemill.marts.deals import DEAL_COLUMNS, currency_names, deal_book
 from ratemill.marts.hourly import hourly_mart, hourly_mart_of_dataset, mart_days
 from ratemill.operators.difference import row_difference
 from ratemill.operators.ordered import timeline
@@ -125,7 +125,9 @@ def refresh_deals(
     ticks that are given a second time change nothing. Days on which ticks were replaced or
     forecasts changed are ``redone_days``: of those, ``new_ticks`` must hold every tick.
     """
-    affected, needed = _deal_days(table.read(), with_names(new_ticks, currencies), redone_days)
+    coded = new_ticks.withColumnRenamed("currency", "tick_code")
+    named = coded.join(currency_names(currencies), "tick_code", "left")
+    affected, needed = _deal_days(table.read(), named, redone_days)
     closes = table.read_periods(set(needed).difference(redone_days)).selectExpr(
         "close_time AS datetime", "tick_code AS currency", "rate_fact AS rate"
     )

@@ -56,5 +56,5 @@ def trading_cycle(
 ) -> DataFrame:
     """Run the service once on copies of the stored tables, and return the deals mart."""
     data = Dataset(spark, data_dir)
-    store, messages = working_copy(data), data.replay("rate_messages")
+    store, messages = working_copy(data), data.stream("rate_messages")
     return run_cycle(store, messages, data.history, clock, backfill_end, days_back)

@@ -137,7 +137,7 @@ def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 secon
     store, polled, last_poll, _ = run_concurrently(
         spark,
         lambda: working_copy(data),
-        lambda: messages_from_polls(data.replay("rate_polls")),
+        lambda: messages_from_polls(data.stream("rate_polls")),
         lambda: data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK,
         lambda: queue.publish(data.read("rate_messages")),
     )

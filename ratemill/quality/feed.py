@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.feed.decode import decode_responses
-from ratemill.functions.times import EPOCH, hour_of, micros_between, seconds_between, timestamp
+from ratemill.functions.times import epoch_micros, hour_of, micros_between, seconds_between
 from ratemill.operators.ordered import with_running
 from ratemill.operators.quantiles import approximate_quantiles
 from ratemill.sources.dataset import Dataset
@@ -71,7 +71,7 @@ def outages(messages: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> D
         .groupBy("msg_time")
         .agg(F.expr("count(quote_time) > 0 AS usable"), F.expr("count(*) AS n_messages"))
         .select(
-            micros_between(timestamp(EPOCH), "msg_time").alias("micros"),
+            epoch_micros("msg_time").alias("micros"),
             F.expr("if(usable, msg_time, NULL) AS usable_time"),
             F.expr("if(usable, 0, n_messages) AS n_unusable"),
         )

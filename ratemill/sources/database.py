@@ -176,7 +176,7 @@ class DatabaseTable:
         return types
 
     def _key_of(self, step: Step) -> str:
-        return hashlib.sha256(f"{self.name} {step.job} {step.number}".encode()).hexdigest()
+        return hashlib.sha256(f"{self.name} {step.label}".encode()).hexdigest()
 
 
 def _definitions(types: Mapping[str, str]) -> str:

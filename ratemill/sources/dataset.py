@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill import schemas
 from ratemill.operators.spread import spread
 from ratemill.sources.files import Folder
+from ratemill.sources.queues import stream_files
 from ratemill.sources.scratch import scratch_folder
 from ratemill.sources.store import TABLE_NAMES, Store
 
@@ -33,24 +34,36 @@ class Dataset:
             return store[table].read()
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
+    def stream(self, table: str) -> DataFrame:
+        """The whole table as a stream, read where it lies."""
+        # Spark streams from a single file only if it is named by a pattern.
+        pattern = f"{self.folder}/{{{table}}}.parquet"
+        return stream_files(self.spark, pattern, schemas.BY_TABLE[table])
+
     def replay(self, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The whole table as a stream that arrives in about ``batches`` micro-batches.
+        """The whole table arriving bit by bit, in ``batches`` micro-batches or a few more.
 
         A table of enough files is streamed where it lies; only a smaller one is copied in pieces.
         """
         path = self.path(table)
-        files = Folder(self.spark, path).names()
-        if len(files) < batches:
-            rows = self.read(table)
-            path = f"{scratch_folder(self.spark, 'replay')}/{table}"
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
-            files = Folder(self.spark, path).names()
+        if len(Folder(self.spark, path).names()) < batches:
+            path = self._copy_in_pieces(table, batches)
+        n_files = len(Folder(self.spark, path).names())
+        files_per_batch = min(ceil(n_files / batches), (n_files - 1) // max(batches - 1, 1))
         return (
             self.spark.readStream.schema(schemas.BY_TABLE[table])
-            .option("maxFilesPerTrigger", ceil(len(files) / batches))
+            .option("maxFilesPerTrigger", max(files_per_batch, 1))
             .parquet(path)
         )
 
+    def _copy_in_pieces(self, table: str, pieces: int) -> str:
+        rows, path = self.read(table), f"{scratch_folder(self.spark, 'replay')}/{table}"
+        rows_per_piece = ceil(rows.count() / pieces)
+        if rows.rdd.getNumPartitions() < pieces:
+            rows = rows.coalesce(1)
+        rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(path)
+        return path
+
     @property
     def ticks(self) -> DataFrame:
         return self.read("rates_current")

@@ -1,7 +1,4 @@
-"""Raw responses that a fetcher has saved as files, one response per file.
-
-Calling the feed's web API is left to any HTTP client; the work starts from what it saved.
-"""
+"""Raw responses saved as one file each, for clusters that cannot reach the feed themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

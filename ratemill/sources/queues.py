@@ -16,6 +16,13 @@ from ratemill.functions.times import in_utc
 from ratemill.sources.files import Folder
 
 _START_FILE = "queue-start.json"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files as a stream. A long backlog is worked off in batches that fit the cluster."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 class Start(StrEnum):
@@ -27,7 +34,7 @@ class Start(StrEnum):
 
 @dataclass(frozen=True)
 class FolderQueue:
-    """A folder to which files of messages are added. ``options`` go to Spark's file source."""
+    """A folder to which files of messages are added. ``options`` go to Spark's Parquet writer."""
 
     spark: SparkSession
     path: str
@@ -42,8 +49,8 @@ class FolderQueue:
     def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
         """The messages for the job that keeps its progress in ``checkpoint``."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(schemas.MESSAGES).options(**self.options)
-        return reader.parquet(self.path).where(self._after_start(checkpoint, Start(start)))
+        messages = stream_files(self.spark, self.path, schemas.MESSAGES)
+        return messages.where(self._after_start(checkpoint, Start(start)))
 
     def _after_start(self, checkpoint: str, start: Start) -> Column:
         """Note where the queue began for this job, and select the files added since.

@@ -39,6 +39,10 @@ class Step(NamedTuple):
     job: str
     number: int = 0
 
+    @property
+    def label(self) -> str:
+        return f"{self.job} {self.number}"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job replaced the same folders first. Running the job again is safe."""

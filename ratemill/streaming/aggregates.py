@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratemill.functions.rates import POINTS_PER_UNIT, points
 from ratemill.functions.times import slot_of
 from ratemill.operators.closes import condense, daily_rates, last_ticks, priced
 from ratemill.schemas import RATE
@@ -19,8 +20,6 @@ WINDOW = "1 hour"
 SLIDE = "15 minutes"
 ALERT_MOVE = Decimal("0.02")
 
-_RATE_SUM = "decimal(28,8)"
-
 
 def close_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     columns = (
@@ -45,7 +44,7 @@ def start_hourly_closes(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
 def window_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
     columns = (
         "currency string, window_start timestamp_ntz, window_end timestamp_ntz, n_ticks bigint, "
-        f"low_rate {RATE}, high_rate {RATE}, mean_rate double, rate_sum {_RATE_SUM}"
+        f"low_rate {RATE}, high_rate {RATE}, mean_rate double, total_points double"
     )
     return store.table("sliding_rates", columns, "window_start", grain)
 
@@ -63,7 +62,7 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
             F.expr("count(*) AS n_ticks"),
             F.expr("min(rate) AS low_rate"),
             F.expr("max(rate) AS high_rate"),
-            F.expr("sum(rate) AS rate_sum"),
+            F.sum(points("rate").cast("double")).alias("total_points"),
         )
         return sums.withColumn("window", F.window("slide", WINDOW, SLIDE)).selectExpr(
             *sums.columns, "window.start AS window_start", "window.end AS window_end"
@@ -74,8 +73,8 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
             F.expr("sum(n_ticks) AS n_ticks"),
             F.expr("min(low_rate) AS low_rate"),
             F.expr("max(high_rate) AS high_rate"),
-            F.expr("double(sum(rate_sum)) / sum(n_ticks) AS mean_rate"),
-            F.sum("rate_sum").cast(_RATE_SUM).alias("rate_sum"),
+            F.expr(f"sum(total_points) / sum(n_ticks) / {POINTS_PER_UNIT} AS mean_rate"),
+            F.expr("sum(total_points) AS total_points"),
         )
 
     return fold_stream(ticks, table, summarise, combine, run)
@@ -127,7 +126,7 @@ def start_rate_alerts(
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all ticks into the live table of hourly closes and return it."""
+    """Replay all ticks into a live table of each hour's last tick, which late ticks correct."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, table = data.replay("rates_current"), close_table(store, REPLAY_GRAIN)
     start_hourly_closes(ticks, table, Run.once(store, "closes")).awaitTermination()
@@ -139,7 +138,7 @@ def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, table = data.replay("rates_current"), window_table(store, REPLAY_GRAIN)
     start_sliding_rates(ticks, table, Run.once(store, "windows")).awaitTermination()
-    return table.read().drop("rate_sum")
+    return table.read().drop("total_points")
 
 
 def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

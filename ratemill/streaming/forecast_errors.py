@@ -37,8 +37,11 @@ def score_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
 
 
 def seen_ticks_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
-    """The ticks seen so far, kept for the forecasts that are still to come."""
-    columns = f"currency string, date_hour timestamp_ntz, datetime timestamp_ntz, rate {RATE}"
+    """The ticks seen so far and the ``batch`` they came in, for the forecasts still to come."""
+    columns = (
+        f"currency string, date_hour timestamp_ntz, datetime timestamp_ntz, rate {RATE}, "
+        "batch string"
+    )
     return store.table("seen_ticks", columns, "date_hour", grain)
 
 
@@ -51,21 +54,24 @@ def _overlapped_hours(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("date_hour", F.explode(overlapped))
 
 
-def _unmet_rates(scores: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The ticks that each cohort has yet to meet, as one heap for every rate.
-
-    A heap is ``n`` ticks whose points come to ``total``, with ``rate`` as their outermost.
-    """
+def _unmet_ticks(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The rate of every tick that a cohort has yet to meet."""
+    cohorts = forecasts.withColumn("is_new", F.isnull("n_ticks")).select(_COHORT).distinct()
     return (
-        ticks.join(_overlapped_hours(scores.select(_COHORT).distinct()), ["date_hour", "currency"])
+        ticks.join(_overlapped_hours(cohorts), ["date_hour", "currency"])
         .where("is_new OR is_in_batch")
         .where("datetime >= target_time AND datetime < target_time + INTERVAL 1 HOUR")
-        .groupBy(*_COHORT, "rate")
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("total", F.expr("double(n)") * points("rate"))
+        .select(*_COHORT, "rate")
     )
 
 
+def _among_heaps(scores: DataFrame, heaps: DataFrame) -> DataFrame:
+    """Forecasts and heaps of ticks, placed by ``rate``. ``n`` ticks have ``total`` points."""
+    forecasts = scores.selectExpr("*", "forecast_rate AS rate", "0L AS n")
+    rows = forecasts.unionByName(heaps, allowMissingColumns=True)
+    return rows.withColumn("total", F.expr("double(n)") * points("rate"))
+
+
 def _in_rate_bands(rows: DataFrame) -> DataFrame:
     """Cut cohorts into narrow bands of rates, each with a heap of all ticks below and above it."""
     banded = rows.withColumn("band", F.shiftright(points("rate"), _BAND_BITS))
@@ -89,15 +95,17 @@ def _in_rate_bands(rows: DataFrame) -> DataFrame:
     return banded.unionByName(heaps, allowMissingColumns=True)
 
 
-def _add_errors(scores: DataFrame, unmet_rates: DataFrame, is_crowded: bool) -> DataFrame:
-    """Add each forecast's errors against its cohort's rates, without pairing the two.
+def _add_errors(scores: DataFrame, unmet: DataFrame, is_crowded: bool) -> DataFrame:
+    """Add each forecast's errors against its cohort's ticks, without pairing the two.
 
-    The forecasts are sorted in among the rates, and running sums then give each one's distance to
-    all ticks below and above it. Crowded cohorts are sorted band by band, in many tasks.
+    The forecasts are sorted in among the ticks, and running sums then give each one's distance to
+    all those below and above it. Crowded cohorts are sorted band by band, in many tasks.
     """
-    rows = scores.selectExpr("*", "forecast_rate AS rate", "0L AS n", "0D AS total")
-    rows = rows.unionByName(unmet_rates, allowMissingColumns=True)
-    rows, keys = (_in_rate_bands(rows), [*_COHORT, "band"]) if is_crowded else (rows, _COHORT)
+    if is_crowded:
+        heaps = unmet.groupBy(*_COHORT, "rate").agg(F.expr("count(*) AS n"))
+        rows, keys = _in_rate_bands(_among_heaps(scores, heaps)), [*_COHORT, "band"]
+    else:
+        rows, keys = _among_heaps(scores, unmet.selectExpr("*", "1L AS n")), _COHORT
 
     by_rate = Window.partitionBy(keys).orderBy("rate")
     below = by_rate.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -141,6 +149,30 @@ def _has_crowded_hour(ticks: DataFrame, forecasts: DataFrame, max_rows: int) ->
     return not crowded_blocks(rows, max_rows).isEmpty()
 
 
+def _concerned_folders(scores: Table, new_ticks: DataFrame, arrived: DataFrame) -> list[str]:
+    """The folders with the forecasts that the ticks may meet, and those the new ones go to."""
+    met = new_ticks.selectExpr("explode(array(date_hour - INTERVAL 1 HOUR, date_hour))")
+    return scores.folders(scores.periods_of(arrived.select("target_time").union(met)))
+
+
+def _score_batch(
+    new_ticks: DataFrame, arrived: DataFrame, scores: Table, seen: Table, step: Step, max_rows: int
+) -> None:
+    stale, stored_ticks = run_concurrently(
+        scores.spark,
+        lambda: _concerned_folders(scores, new_ticks, arrived),
+        lambda: seen.read_periods(seen.periods_of(_overlapped_hours(arrived))),
+    )
+    old_ticks = stored_ticks.where(F.col("batch") != step.label)
+    ticks = new_ticks.selectExpr("*", "true AS is_in_batch").unionByName(
+        old_ticks.selectExpr("*", "false AS is_in_batch")
+    )
+    forecasts = arrived.unionByName(scores.read(stale))
+    is_crowded = _has_crowded_hour(ticks, forecasts, max_rows)
+    updated = _add_errors(_one_score_each(forecasts), _unmet_ticks(forecasts, ticks), is_crowded)
+    scores.replace(stale, updated, step)
+
+
 def start_scoring(
     ticks: DataFrame,
     forecasts: DataFrame,
@@ -151,27 +183,17 @@ def start_scoring(
 ) -> StreamingQuery:
     """Keep the summed and the largest absolute error of every different forecast."""
     renamed = {"datetime": "made_at", "datetime_hour": "target_time", "rate": "forecast_rate"}
-    concerned_targets = """explode(if(is_tick, array(datetime - INTERVAL 1 HOUR, datetime),
-                                      array(datetime_hour))) AS target_time"""
 
     def fold(batch: DataFrame, step: Step) -> None:
-        hourly = priced(batch.where("is_tick")).withColumn("date_hour", slot_of("datetime"))
-        new_ticks = seen.fit(hourly)
-        arrived = scores.fit(batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed))
-        stale, old_ticks = run_concurrently(
-            batch.sparkSession,
-            lambda: scores.folders(scores.periods_of(batch.selectExpr(concerned_targets))),
-            lambda: seen.read_periods(seen.periods_of(_overlapped_hours(arrived))),
-        )
-        all_ticks = new_ticks.selectExpr("*", "true AS is_in_batch").unionByName(
-            old_ticks.selectExpr("*", "false AS is_in_batch")
-        )
-        all_forecasts = arrived.unionByName(scores.read(stale))
-        is_crowded = _has_crowded_hour(all_ticks, all_forecasts, max_block_rows)
-        known = _one_score_each(all_forecasts)
-        # The scores go first: they must be worked out while the seen ticks lack this batch.
-        scores.replace(stale, _add_errors(known, _unmet_rates(known, all_ticks), is_crowded), step)
-        seen.append(new_ticks, step)
+        labels = {"date_hour": slot_of("datetime"), "batch": F.lit(step.label)}
+        new_ticks = seen.fit(priced(batch.where("is_tick")).withColumns(labels))
+        complete = batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed)
+        with cached(scores.fit(complete)) as arrived:
+            run_concurrently(
+                scores.spark,
+                lambda: _score_batch(new_ticks, arrived, scores, seen, step, max_block_rows),
+                lambda: seen.append(new_ticks, step),
+            )
 
     return run.start(tagged_union(ticks, forecasts), fold)
 
@@ -184,7 +206,7 @@ def read_scores(scores: Table) -> DataFrame:
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all ticks and forecasts as two streams and return the forecasts' scores."""
+    """Replay ticks and forecasts as two streams, and score each forecast on its hour's ticks."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, forecasts = map_concurrently(spark, data.replay, ["rates_current", "rates_predicted"])
     scores, seen = score_table(store, REPLAY_GRAIN), seen_ticks_table(store, REPLAY_GRAIN)

@@ -71,9 +71,9 @@ def start_distinct_ingest(
 
 
 def ingest_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole queue into an empty tick table and return its ticks."""
+    """Stream the queue's JSON snapshots into a new table of the traded currencies' ticks."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    messages, run = data.replay("rate_messages"), Run.once(store, "ingest")
+    messages, run = data.stream("rate_messages"), Run.once(store, "ingest")
     start_ingest(messages, lambda: data.currencies, store.ticks, run).awaitTermination()
     return store.ticks.read().select(_TICK)
 

@@ -51,6 +51,6 @@ def stream_model_scoring(
     table, model_path = live_forecast_table(store), f"{store.root}/models/shared_tree"
     if model := fit_tree(examples_of_dataset(data, clock)):
         model.save(model_path)
-        messages, run = data.replay("rate_messages"), Run.once(store, "model_scoring")
+        messages, run = data.stream("rate_messages"), Run.once(store, "model_scoring")
         start_model_scoring(messages, data.currencies, model_path, table, run).awaitTermination()
     return table.read()

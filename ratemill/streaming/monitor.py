@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.functions.times import EPOCH, in_utc, micros_between, timestamp
+from ratemill.functions.times import epoch_micros, in_utc
 from ratemill.quality.feed import LATE_SECONDS, with_quote_time
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
@@ -31,7 +31,7 @@ def pulse_table(store: Store) -> Table:
 def feed_pulse(messages: DataFrame, disorder: str = DISORDER) -> DataFrame:
     """Per window, the messages, the unusable and the late ones, and the newest date quoted."""
     # A watermark needs a zoned time.
-    sent = F.timestamp_micros(micros_between(timestamp(EPOCH), "msg_time"))
+    sent = F.timestamp_micros(epoch_micros("msg_time"))
     return (
         with_quote_time(messages)
         .withColumn("sent", sent)

@@ -54,6 +54,6 @@ def board(
 
 
 def rate_board(spark: SparkSession, data_dir: str, clock: datetime = STORED_CLOCK) -> DataFrame:
-    """The current board of all traded currencies."""
+    """The trader's board: each currency's last rate, its day's change and the deal to make."""
     data = Dataset(spark, data_dir)
     return board(data.ticks, data.forecasts, data.currencies, clock)

@@ -4,83 +4,92 @@ The forecasts are first reduced to the moments at which the answer changes. Tick
 then sorted together per currency and hour, so no tick is ever paired with several forecasts.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import motion
-from ratemill.functions.times import hour_of, hours, slot_of
-from ratemill.operators.ordered import with_neighbours
+from ratemill.functions.times import EPOCH, hour_of, hours, slot_of, timestamp
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import materialize
 
-TICKS_PER_LANE = 2_000_000
+TICKS_PER_LANE = 250_000
 MAX_BUSY_HOURS = 100_000
 
 _HOUR = ["date_hour", "currency"]
-_BEST = "max_by(forecast, struct(made_at, made_at - target_time, forecast_rate)) AS forecast"
+_BEST = """max_by(forecast, struct(forecast.made_at, forecast.made_at - forecast.target_time,
+                                   forecast.forecast_rate)) AS forecast"""
 
 
-def _reigns(forecasts: DataFrame) -> DataFrame:
-    """Each forecast that can count, ``until`` it expires or a newer one has the same target."""
-    distinct = (
+def _newly_made(forecasts: DataFrame) -> DataFrame:
+    """Each ``forecast`` that can count, at the ``datetime`` when it was made."""
+    forecast = "struct(datetime AS made_at, datetime_hour AS target_time, rate AS forecast_rate)"
+    return (
         forecasts.where("currency IS NOT NULL AND rate IS NOT NULL AND datetime < datetime_hour")
-        .groupBy("currency", F.expr("datetime AS made_at"), F.expr("datetime_hour AS target_time"))
-        .agg(F.max("rate").alias("forecast_rate"))
+        .withColumn("date_hour", slot_of("datetime"))
+        .selectExpr(*_HOUR, "datetime", f"{forecast} AS forecast")
     )
-    rows = with_neighbours(
-        distinct,
-        keys=["currency", "target_time"],
-        block=slot_of("made_at"),
-        order=["made_at"],
-        following=["made_at"],
+
+
+def _carried_over(made: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
+    """At the start of each of these hours, the last forecast for every target still ahead."""
+    same_target = Window.partitionBy("currency", "target_time").orderBy("date_hour")
+    renewed_in = F.lead("date_hour").over(same_target)
+    expires_in = hour_of(F.expr("target_time - INTERVAL 1 MICROSECOND"))
+    span = {
+        "first": F.greatest(F.col("date_hour") + hours(1), timestamp(first_hour)),
+        "last": F.least(renewed_in, expires_in, timestamp(last_hour)),
+    }
+    return (
+        made.where("forecast.target_time > date_hour + INTERVAL 1 HOUR")
+        .groupBy(*_HOUR, "forecast.target_time")
+        .agg(F.expr(_BEST))
+        .withColumns(span)
+        .where("first <= last")
+        .withColumn("date_hour", F.explode(F.sequence("first", "last", hours(1))))
+        .selectExpr(*_HOUR, "date_hour AS datetime", "forecast")
     )
-    return rows.selectExpr(*distinct.columns, "coalesce(next_made_at, target_time) AS until")
 
 
-def _changes(forecasts: DataFrame, tick_hours: DataFrame) -> DataFrame:
-    """The ``forecast`` that holds from each ``datetime`` on, null if none does.
+def _changes(forecasts: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
+    """The ``forecast`` that holds from each ``datetime`` on within its hour, null if none does.
 
-    A new forecast takes over at once. Only where one expires, and at the start of each hour, must
-    the best of those still standing be looked up.
+    A new forecast takes over at once. Only where one expires in the middle of an hour must the
+    best of those still standing be looked up.
     """
-    reigns = materialize(_reigns(forecasts)).withColumn(
-        "forecast", F.struct("made_at", "target_time", "forecast_rate")
-    )
-    ticked = tick_hours.groupBy("currency").agg(
-        F.min("date_hour").alias("first_hour"), F.max("date_hour").alias("last_hour")
-    )
-    first = F.greatest(hour_of("made_at"), "first_hour")
-    last = F.least(hour_of(F.expr("until - INTERVAL 1 MICROSECOND")), "last_hour")
-    standing = (
-        reigns.join(ticked, "currency")
-        .where(first <= last)
-        .withColumn("date_hour", F.explode(F.sequence(first, last, hours(1))))
-    )
+    made = _newly_made(forecasts)
+    standing = made.unionByName(_carried_over(made, first_hour, last_hour))
     expiries = (
-        reigns.select("currency", F.col("target_time").alias("datetime"))
-        .withColumn("date_hour", hour_of("datetime"))
+        made.selectExpr("currency", "forecast.target_time AS datetime")
+        .withColumn("date_hour", slot_of("datetime"))
         .where("datetime > date_hour")
         .distinct()
     )
-    at_start = standing.withColumn("datetime", F.greatest("made_at", "date_hour"))
-    at_expiry = standing.join(expiries, _HOUR).where("made_at <= datetime AND datetime < until")
+    at_expiry = (
+        standing.drop("datetime")
+        .join(expiries, _HOUR)
+        .where("forecast.made_at <= datetime AND datetime < forecast.target_time")
+    )
     return (
-        at_start.unionByName(at_expiry)
+        standing.unionByName(at_expiry)
         .unionByName(expiries, allowMissingColumns=True)
         .groupBy("datetime", *_HOUR)
         .agg(F.expr(_BEST))
     )
 
 
-def _busy_hours(tick_hours: DataFrame, ticks_per_lane: int) -> DataFrame:
-    """The hours whose ticks need several ``lanes``.
-
-    A lane widens with the table, so fewer than ``MAX_BUSY_HOURS`` hours can overflow one.
-    """
-    total = tick_hours.select(F.sum("n_ticks")).scalar()
-    lane_size = F.greatest(total / MAX_BUSY_HOURS, F.lit(ticks_per_lane))
-    sized = tick_hours.select(*_HOUR, F.ceil(F.col("n_ticks") / lane_size).alias("lanes"))
-    return F.broadcast(sized.where("lanes > 1"))
+def _in_lanes(rows: DataFrame, tick_hours: DataFrame, lane_size: int) -> DataFrame:
+    """Deal out the ticks of busy hours over several lanes, and copy the changes to each lane."""
+    busy = tick_hours.where(f"count > {lane_size}").selectExpr(
+        *_HOUR, f"ceil(count / {lane_size}) AS lanes"
+    )
+    lanes = "if(is_tick, array(pmod(xxhash64(serial), lanes)), sequence(0L, lanes - 1))"
+    return (
+        rows.withColumn("serial", F.monotonically_increasing_id())
+        .join(F.broadcast(busy), _HOUR, "left")
+        .fillna(1, "lanes")
+        .withColumn("lane", F.explode(F.expr(lanes)))
+    )
 
 
 def with_known_forecast(
@@ -88,32 +97,31 @@ def with_known_forecast(
 ) -> DataFrame:
     """Each tick with the last forecast made by then for a later time, and the move it implied.
 
-    Among forecasts made together, the nearest target and then the highest rate counts. The ticks
-    of a very busy hour are dealt out over lanes, each with its own copy of the hour's changes.
+    Among forecasts made together, the nearest target and then the highest rate counts.
     """
     ticks = ticks.where("currency IS NOT NULL AND datetime IS NOT NULL").select(
         "currency", "datetime", "rate", slot_of("datetime").alias("date_hour")
     )
-    tick_hours = materialize(ticks.groupBy(*_HOUR).agg(F.expr("count(*) AS n_ticks")))
-    busy = _busy_hours(tick_hours, ticks_per_lane)
+    tick_hours = ticks.groupBy(*_HOUR).count()
+    first_hour, last_hour, n_ticks, most_in_an_hour = tick_hours.selectExpr(
+        "min(date_hour)", "max(date_hour)", "zeroifnull(sum(count))", "zeroifnull(max(count))"
+    ).first()
+    changes = _changes(forecasts, first_hour or EPOCH, last_hour or EPOCH)
+    rows = ticks.withColumn("is_tick", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+
+    # A lane widens with the table, so fewer than MAX_BUSY_HOURS hours are ever broadcast.
+    lane_size, keys = max(ticks_per_lane, n_ticks // MAX_BUSY_HOURS), _HOUR
+    if most_in_an_hour > lane_size:
+        rows, keys = _in_lanes(rows, tick_hours, lane_size), [*_HOUR, "lane"]
 
-    dealt = ticks.withColumn("serial", F.monotonically_increasing_id()).join(busy, _HOUR, "left")
-    dealt = dealt.selectExpr(
-        *ticks.columns, "true AS is_tick", "pmod(xxhash64(serial), coalesce(lanes, 1)) AS lane"
-    )
-    changes = _changes(forecasts, tick_hours)
-    copied = changes.join(busy, _HOUR, "left").selectExpr(
-        *changes.columns, "false AS is_tick", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
-    )
     so_far = (
-        Window.partitionBy(*_HOUR, "lane")
-        .orderBy("datetime", "is_tick")
+        Window.partitionBy(keys)
+        .orderBy("datetime", F.asc_nulls_first("is_tick"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     last_change = F.last(F.expr("if(is_tick, NULL, struct(forecast))"), ignorenulls=True)
     return (
-        dealt.unionByName(copied, allowMissingColumns=True)
-        .withColumn("change", last_change.over(so_far))
+        rows.withColumn("change", last_change.over(so_far))
         .where("is_tick")
         .select("currency", "datetime", "rate", "change.forecast.*")
         .withColumn("motion", motion("forecast_rate", "rate"))

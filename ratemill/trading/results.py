@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.rates import money_total
 from ratemill.functions.times import period_of
-from ratemill.marts.deals import named_deals_of_dataset
+from ratemill.marts.deals import booked, booked_deals_of_dataset
 from ratemill.operators.ordered import timeline, with_running
 from ratemill.schemas import MONEY_TOTAL
 from ratemill.sources.dataset import Dataset
@@ -21,11 +21,6 @@ _ROLLUP_GRAINS = {
 }
 
 
-def booked(mart: DataFrame) -> DataFrame:
-    """The named rows with a result. There is at most one per name and hour."""
-    return mart.where("currency_name IS NOT NULL AND profit_fact IS NOT NULL")
-
-
 def rollup(mart: DataFrame) -> DataFrame:
     """Hours, wins, losses and profits by name, month and day, with subtotals and a total."""
     days = booked(mart).select(
@@ -125,19 +120,19 @@ def confusion(mart: DataFrame) -> DataFrame:
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual profit at five levels, for the results dashboard."""
-    return rollup(named_deals_of_dataset(Dataset(spark, data_dir)))
+    return rollup(booked_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency's running profit and drawdown."""
-    return curve(named_deals_of_dataset(Dataset(spark, data_dir)))
+    return curve(booked_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def currency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies ranked by what trading them earned, to decide which to keep."""
-    return scorecard(named_deals_of_dataset(Dataset(spark, data_dir)))
+    return scorecard(booked_deals_of_dataset(Dataset(spark, data_dir)))
 
 
 def motion_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-table of predicted against actual direction for each currency."""
-    return confusion(named_deals_of_dataset(Dataset(spark, data_dir)))
+    return confusion(booked_deals_of_dataset(Dataset(spark, data_dir)))

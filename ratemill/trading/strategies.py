@@ -1,11 +1,13 @@
-"""Would the ledger have done better with another rule, or with fewer deals?"""
+"""Would the ledger have done better with another rule, another model or fewer deals?"""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.defaults import DEAL_UNITS
+from ratemill.defaults import DEAL_UNITS, HOLDOUT_START
+from ratemill.forecasting.momentum import lag_forecasts
 from ratemill.functions.rates import direction, money_total
 from ratemill.functions.times import period_of
 from ratemill.sources.dataset import Dataset
@@ -27,6 +29,12 @@ def _result_of(strategy: str, position: Column) -> Column:
     )
 
 
+def _results_by_currency(hours: DataFrame, positions: dict[str, Column]) -> DataFrame:
+    results = F.array(*[_result_of(name, position) for name, position in positions.items()])
+    by_currency = hours.groupBy("currency").agg(results.alias("results"))
+    return by_currency.select("currency", F.inline("results"))
+
+
 def strategy_results(ledger: DataFrame) -> DataFrame:
     """Per currency, the results of four rules over the same hours.
 
@@ -40,9 +48,20 @@ def strategy_results(ledger: DataFrame) -> DataFrame:
         "always_buy": F.lit(1),
         "hindsight": direction("close_rate", "open_rate"),
     }
-    results = F.array(*[_result_of(name, position) for name, position in positions.items()])
-    by_currency = ledger.groupBy("currency").agg(results.alias("results"))
-    return by_currency.select("currency", F.inline("results"))
+    return _results_by_currency(ledger, positions)
+
+
+def challenger_results(ledger: DataFrame, challenger: DataFrame) -> DataFrame:
+    """Per currency, the results of two models over the settled hours that both forecast.
+
+    ``challenger`` has one ``forecast_rate`` per currency and ``date_hour``. 'stored' follows the
+    ledger's forecasts, 'challenger' the others, and 'agreed' deals only where the two agree.
+    """
+    calls = challenger.selectExpr("currency", "date_hour AS deal_hour", "forecast_rate AS new_rate")
+    stored, new = direction("forecast_rate", "open_rate"), direction("new_rate", "open_rate")
+    agreed = F.when(stored == new, stored).otherwise(0)
+    positions = {"stored": stored, "challenger": new, "agreed": agreed}
+    return _results_by_currency(ledger.join(calls, ["currency", "deal_hour"]), positions)
 
 
 def threshold_results(ledger: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
@@ -72,6 +91,15 @@ def strategy_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_results(settled(opened_deals_of_dataset(Dataset(spark, data_dir))))
 
 
+def challenger_backtest(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
+    """What the model on recent moves would have earned last week, to decide on switching to it."""
+    data = Dataset(spark, data_dir)
+    challenger = lag_forecasts(data.ticks, data.currencies, holdout_start)
+    return challenger_results(settled(opened_deals_of_dataset(data)), challenger)
+
+
 def deal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large an expected move must be for its deals to survive a given dealing cost."""
     return threshold_results(settled(opened_deals_of_dataset(Dataset(spark, data_dir))))

@@ -22,7 +22,7 @@ def _closes(store, data, ticks, forecasts, run):
 def _windows(store, data, ticks, forecasts, run):
     table = aggregates.window_table(store)
     aggregates.start_sliding_rates(ticks, table, run).awaitTermination()
-    return table.read().drop("rate_sum")
+    return table.read().drop("total_points")
 
 
 def _alerts(store, data, ticks, forecasts, run):

@@ -1,6 +1,7 @@
 """The service as a whole. All polls and responses are made up for the tests."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,6 +151,13 @@ def test_the_command_line_asks_the_feed_itself_and_takes_an_edited_list(store, t
     assert values(pulse_table(store).read(), "n_messages", "n_late") == [(1, 1)]
 
 
+def test_the_readme_gives_every_job_the_purpose_that_the_command_line_does(capsys):
+    main(["jobs"])
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    assert listed and not [name for name, why in listed if f"| `{name}` | {why} |" not in readme]
+
+
 @pytest.mark.parametrize("command", ["run nothing here", "run deals_mart here --set size=1"])
 def test_the_command_line_refuses_unknown_jobs_and_parameters(command):
     with pytest.raises(SystemExit):

@@ -9,6 +9,7 @@ from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize, materialized, shared_folder
 from ratemill.sources.table import ConcurrentChange, Step
+from ratemill.streaming.runner import Run
 from tests.support import values
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -94,6 +95,17 @@ def test_reports_read_a_store_like_a_dataset(spark, store, ticks):
     assert values(Dataset(spark, store.root).ticks, "rate") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_a_replay_delivers_every_row_in_three_batches_or_more(spark, make, tmp_path, n_files):
+    data, batches = Dataset(spark, str(tmp_path)), []
+    rows = make.ticks(*[("10:00", "A", rate) for rate in range(8)]).coalesce(1)
+    rows.write.option("maxRecordsPerFile", 8 // n_files).parquet(data.path("rates_current"))
+    run = Run(str(tmp_path / "checkpoint"), cadence=None)
+    replayed = data.replay("rates_current")
+    run.start(replayed, lambda batch, _: batches.append(values(batch, "rate"))).awaitTermination()
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(8))
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert Path(shared_folder(spark)).name in file
