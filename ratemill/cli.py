@@ -32,7 +32,7 @@ from ratemill.sources.queues import FolderQueue, KafkaQueue, Queue, Start, strea
 from ratemill.sources.store import DatabaseStore, Store
 from ratemill.sources.web import WebFeed
 from ratemill.streaming import aggregates, sessions
-from ratemill.streaming.ingest import start_ingest
+from ratemill.streaming.ingest import start_distinct_ingest, start_ingest
 from ratemill.streaming.monitor import pulse_table, start_feed_pulse
 from ratemill.streaming.runner import Run
 
@@ -87,6 +87,7 @@ _ARGUMENTS = {
     "--once": {"action": "store_true", "help": "work off what is there, then stop"},
     "--start": {"choices": list(Start), "default": Start.EARLIEST, "help": "on the first run"},
     "--restate": {"action": "store_true", "help": "bring the stored rates to edited scales"},
+    "--distinct": {"action": "store_true", "help": "store a tick once however often it is sent"},
     "--quarantine": {"action": "store_true", "help": "keep rejected messages in the store"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
@@ -163,7 +164,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     run = _streaming_run(store, "ingest", args)
     messages = _queue(spark, args).stream(run.checkpoint, args.start)
     quarantine = quarantine_table(store) if args.quarantine else None
-    start_ingest(messages, store.currencies.read, store.ticks, run, quarantine).awaitTermination()
+    start = start_distinct_ingest if args.distinct else start_ingest
+    start(messages, store.currencies.read, store.ticks, run, quarantine).awaitTermination()
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -250,7 +252,7 @@ _COMMANDS = {
     "load": (_load, f"{_TABLES} dataset"),
     "currencies": (_currencies, "--store list --restate"),
     "publish": (_publish, f"--store --polls --format {_QUEUE} --cadence --once"),
-    "ingest": (_ingest, f"{_TABLES} {_QUEUE} --start --cadence --once --quarantine"),
+    "ingest": (_ingest, f"{_TABLES} {_QUEUE} --start --cadence --once --distinct --quarantine"),
     "live": (_live, f"figures {_TABLES} {_QUEUE} --start --cadence --once"),
     "monitor": (_monitor, f"--store {_QUEUE} --start --cadence --once"),
     "backfill": (_backfill, f"{_TABLES} {_HISTORY}"),
@@ -302,6 +304,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.parameters = _job_parameters(args.job, args.set)
         except ValueError as problem:
             parser.error(str(problem))
+    if args.command == "ingest" and args.distinct and args.database:
+        parser.error("--distinct works on a store's own tables, not on a database")
     args.clock = getattr(args, "clock", None) or utc_now()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratemill").setLevel(logging.INFO)

@@ -63,6 +63,12 @@ def is_among(time: str, moments: Collection[datetime]) -> Column:
     return F.expr(f"{time} IN ({listed or 'NULL'})")
 
 
+def is_within(time: str, spans: Collection[tuple[datetime, datetime]]) -> Column:
+    """Whether ``time`` lies in one of the spans, ends included."""
+    between = f"{time} >= TIMESTAMP_NTZ '{{}}' AND {time} <= TIMESTAMP_NTZ '{{}}'"
+    return F.expr(" OR ".join(between.format(*span) for span in spans) or "false")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", F.try_subtract(end, start), F.expr("INTERVAL 1 MICROSECOND"))
 

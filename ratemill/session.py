@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run the same plans batch after batch, so let them keep and share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot join key even if an aggregate behind the join then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.functions.times import period_of
+from ratemill.functions.times import is_within, period_of
 from ratemill.schemas import check_columns, fit_to_schema
 from ratemill.sources.files import Folder
 
 # A stream at the default cadence appends this many folders to a period in twenty minutes.
 MAX_APPENDED_FOLDERS = 120
 
+# Testing every row against more spans than this would cost more than it saves.
+_MAX_NARROWED_PERIODS = 32
 _APPENDED, _REWRITTEN = "data/appended-", "data/rewritten-"
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = Lock()
@@ -134,6 +136,20 @@ class Table:
         """The rows of some periods, without opening any file of the others."""
         return self.read(self.folders(periods))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share a time with ``rows``, and few others.
+
+        Each period is narrowed to the span that ``rows`` cover in it, so that Parquet's statistics
+        spare a ten-second batch from reading the whole day.
+        """
+        time = self.time_column
+        dated = rows.where(f"{time} IS NOT NULL")
+        spans = dated.groupBy(self._period()).agg(F.min(time), F.max(time)).collect()
+        stored = self.read_periods({period for period, _, _ in spans})
+        if not 0 < len(spans) <= _MAX_NARROWED_PERIODS:
+            return stored
+        return stored.where(is_within(time, [(first, last) for _, first, last in spans]))
+
     def unused_paths(self) -> list[str]:
         """Old versions and their folders, which an operator may delete while no job runs."""
         current = self.version()

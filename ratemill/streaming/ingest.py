@@ -36,6 +36,22 @@ def ingest_batch(
         return tally(rows)
 
 
+def _for_each_batch(
+    store_ticks: Callable[[DataFrame, DataFrame, Step], None],
+    messages: DataFrame,
+    read_currencies: Callable[[], DataFrame],
+    run: Run,
+    quarantine: Table | None,
+) -> StreamingQuery:
+    def handle(batch: DataFrame, step: Step) -> None:
+        batch, currencies = spread(batch), read_currencies()
+        if quarantine:
+            quarantine.append(rejected_messages(batch, currencies), step)
+        store_ticks(batch, currencies, step)
+
+    return run.start(messages, handle)
+
+
 def start_ingest(
     messages: DataFrame,
     read_currencies: Callable[[], DataFrame],
@@ -49,25 +65,26 @@ def start_ingest(
     kept in ``quarantine`` if one is given.
     """
 
-    def ingest(batch: DataFrame, step: Step) -> None:
-        batch, currencies = spread(batch), read_currencies()
-        if quarantine:
-            quarantine.append(rejected_messages(batch, currencies), step)
+    def store_all(batch: DataFrame, currencies: DataFrame, step: Step) -> None:
         log.info("batch %d: %s", step.number, ingest_batch(batch, currencies, ticks, step))
 
-    return run.start(messages, ingest)
+    return _for_each_batch(store_all, messages, read_currencies, run, quarantine)
 
 
 def start_distinct_ingest(
-    messages: DataFrame, read_currencies: Callable[[], DataFrame], ticks: Table, run: Run
+    messages: DataFrame,
+    read_currencies: Callable[[], DataFrame],
+    ticks: Table,
+    run: Run,
+    quarantine: Table | None = None,
 ) -> StreamingQuery:
     """Like :func:`start_ingest`, but never store a tick that the table already holds."""
 
-    def ingest(batch: DataFrame, step: Step) -> None:
-        different = accepted(screen(spread(batch), read_currencies())).select(_TICK).distinct()
+    def store_unseen(batch: DataFrame, currencies: DataFrame, step: Step) -> None:
+        different = accepted(screen(batch, currencies)).select(_TICK).distinct()
         append_unseen(ticks, different, _TICK, step)
 
-    return run.start(messages, ingest)
+    return _for_each_batch(store_unseen, messages, read_currencies, run, quarantine)
 
 
 def ingest_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,10 +97,9 @@ def tagged_union(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
 def append_unseen(table: Table, rows: DataFrame, key: list[str], step: Step) -> None:
     """Append the rows, one per ``key``, whose key the table does not hold yet.
 
-    Only the rows' own periods are read, and of those only their own moments are shuffled.
+    Only the rows' own stretch of time is read, and of that only their own moments are shuffled.
     """
     with cached(rows) as fresh:
-        stored = table.read_periods(table.periods_of(fresh))
         moments = fresh.select(table.time_column).distinct()
-        rivals = stored.join(moments, table.time_column, "left_semi")
+        rivals = table.read_around(fresh).join(moments, table.time_column, "left_semi")
         table.append(table.fit(fresh.join(rivals, key, "left_anti")), step)

@@ -140,7 +140,7 @@ def test_the_command_line_asks_the_feed_itself_and_takes_an_edited_list(store, t
     for command in [
         f"currencies {stored} {tmp_path}/1.csv",
         f"publish {stored} {queued} --polls {feed}/latest --format web",
-        f"ingest {stored} {queued}",
+        f"ingest {stored} {queued} --distinct --quarantine",
         f"monitor {stored} {queued}",
         f"backfill {stored} --history {feed}/{{date}} --format web --days 0 --end 2024-02-29",
         f"currencies {stored} {tmp_path}/10.csv --restate",

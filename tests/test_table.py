@@ -26,6 +26,13 @@ def test_a_day_is_read_without_opening_the_others(ticks):
     assert len(ticks.read_periods({SECOND}).inputFiles()) == 1
 
 
+def test_rows_are_looked_up_only_in_their_own_stretch_of_each_day(make, ticks):
+    ticks.append(make.ticks(("09:59:59.999999", "A", 4), ("10:05", "B", 5), ("10:11", "A", 6)))
+    wanted = make.ticks(("10:00", "A"), ("10:10", "A"), ("03-02 09:00", "A"), (None, "A"))
+    assert values(ticks.read_around(wanted), "rate") == [1, 5]
+    assert ticks.read_around(make.ticks()).isEmpty()
+
+
 def test_a_replaced_day_leaves_the_others_and_earlier_readers_alone(make, ticks):
     earlier, replaced = ticks.read(), ticks.folders({FIRST})
     ticks.replace(replaced, make.ticks(("03-01 11:00", "A", 9)))
