@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,17 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for one ``with`` block. A stream that starts within it keeps the value."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

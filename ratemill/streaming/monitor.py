@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.times import epoch_micros, in_utc
 from ratemill.quality.feed import LATE_SECONDS, with_quote_time
+from ratemill.session import overriding
 from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
@@ -18,6 +19,8 @@ from ratemill.streaming.runner import Run
 WINDOW = "5 minutes"
 # How far a message's time of sending may lie behind that of one delivered before it.
 DISORDER = "1 hour"
+# Only about a dozen windows are open, however many messages there are.
+_STATE_PARTITIONS = 4
 
 
 def pulse_table(store: Store) -> Table:
@@ -64,4 +67,5 @@ def start_feed_pulse(
                 others = table.read(stale).join(updated, "window_start", "left_anti")
                 table.replace(stale, updated.unionByName(others), step)
 
-    return run.start(feed_pulse(messages, disorder), upsert, output_mode="update")
+    with overriding(messages.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return run.start(feed_pulse(messages, disorder), upsert, output_mode="update")

@@ -20,6 +20,9 @@ from ratemill.sources.table import Step, Table
 LIVE_GRAIN = "day"
 REPLAY_GRAIN = "week"
 
+# Set in each stream's own session, so that a small cached batch is not spread over many tasks.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -48,6 +51,7 @@ class Run:
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
+            batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, Step(f"stream {query_id or self.checkpoint}", number))
 

@@ -35,3 +35,16 @@ def test_windows_grow_across_restarts_and_outlive_their_state(store, send):
         (at("03-31 09:00"), 1, 0, 1, at("03-31 02:00")),
     ]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_the_state_stays_small_and_the_callers_settings_stay_as_they_were(spark, make, store):
+    session, run = spark.newSession(), Run.once(store, "monitor")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    queue = FolderQueue(session, f"{store.root}/queue")
+    queue.publish(make.messages(ANSWER))
+    settings = session.conf.getAll
+
+    query = start_feed_pulse(queue.stream(run.checkpoint), pulse_table(store), run)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances < 10
+    assert session.conf.getAll == settings
