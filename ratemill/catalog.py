@@ -1,4 +1,4 @@
-"""The jobs that run on an exported dataset, by name."""
+"""The exchange-rate jobs that run on an exported dataset, by name."""
 
 import inspect
 import pkgutil
@@ -7,14 +7,31 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import ratemill
+JOB_PACKAGES = (
+    "analytics",
+    "feed",
+    "forecasting",
+    "maintenance",
+    "marts",
+    "plans",
+    "quality",
+    "streaming",
+    "trading",
+)
 
 
 def dataset_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of this package that starts with the arguments ``spark, data_dir``."""
-    jobs = {}
-    for found in pkgutil.walk_packages(ratemill.__path__, "ratemill."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+    """Every function of those packages that starts with the arguments ``spark, data_dir``."""
+    packages = [import_module(f"ratemill.{name}") for name in JOB_PACKAGES]
+    modules = [
+        import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    jobs = {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
     return dict(sorted(jobs.items()))
