@@ -52,6 +52,12 @@ def digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
 
 
+def parts_by_text(rows: DataFrame, n_parts: int) -> list[DataFrame]:
+    """All rows, dealt by ``text`` into parts that can be worked off one after the other."""
+    part = F.pmod(F.xxhash64(utf8()), F.lit(n_parts))
+    return [rows.where(part == number) for number in range(n_parts)]
+
+
 def is_held_out() -> Column:
     """True for a fixed quarter of the ids, which no model learns from. False for a null id."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4

@@ -1,18 +1,18 @@
 """Running Python on texts within bounded memory, and saving results within bounded disk."""
 
 import pickle
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from ratemill.session import overriding
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialized
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,6 +42,10 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(DataType.fromDDL(columns))
+
+
 def batched(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` on the values of each row of an Arrow batch."""
     use_small_batches(spark)
@@ -70,3 +74,10 @@ def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them."""
     with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`save` whose folders are removed when the ``with`` block ends."""
+    with freeing_shuffles(spark), ExitStack() as folders:
+        yield lambda rows: folders.enter_context(materialized(rows))
