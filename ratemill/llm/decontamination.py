@@ -154,8 +154,14 @@ def is_contaminated(min_hit_percent: int = MIN_HIT_PERCENT) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows that are not contaminated by the ``text`` of a benchmark, with all their columns."""
+    hits = with_benchmark_hits(documents.select(F.struct("*").alias("row"), "text"), benchmark)
+    return hits.where(~is_contaminated()).select("row.*")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, where it stands and from which items."""
+    """How much of every document is benchmark text, and from which items."""
     corpus = Corpus(spark, data_dir)
     documents = spread(corpus.documents.select("doc_id", "text"))
     return with_benchmark_hits(documents, corpus.benchmark).select(
@@ -165,5 +171,4 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
-        F.to_json("passages").alias("passages"),
     )
