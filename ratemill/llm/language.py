@@ -6,17 +6,16 @@ to the document's set only if it raises the likelihood by more than a penalty.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.llm.blocks import sum_counters
 from ratemill.llm.corpus import Corpus, is_held_out, utf8
-from ratemill.llm.tasks import batched, share, use_small_batches, with_fields
+from ratemill.llm.tasks import batched, share, with_fields
 from ratemill.operators.spread import spread
 
 UNDETERMINED = "und"
@@ -103,23 +102,13 @@ class LanguageModel:
 
 def _count_ngrams(examples: DataFrame, languages: list[str], bits: int) -> np.ndarray:
     """Occurrences by language and bucket. Each task sums its texts before the shuffle."""
-    rows, n_cells = {lang: row for row, lang in enumerate(languages)}, len(languages) << bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(rows), 1 << bits), np.int64)
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                buckets = _ngram_buckets(text.decode(errors="replace"), bits)
-                np.add.at(counts[rows[lang]], buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
-
-    use_small_batches(examples.sparkSession)
-    partial = examples.mapInArrow(count, "cell bigint, n bigint")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_cells)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts.reshape(len(languages), -1)
+    starts = {lang: row << bits for row, lang in enumerate(languages)}
+
+    def count(counters: np.ndarray, lang: str, text: bytes) -> None:
+        buckets = _ngram_buckets(text.decode(errors="replace"), bits)
+        np.add.at(counters[starts[lang] :], buckets, 1)
+
+    return sum_counters(examples, len(languages) << bits, count).reshape(len(languages), -1)
 
 
 def train_language_model(documents: DataFrame) -> LanguageModel:
