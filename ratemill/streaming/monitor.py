@@ -1,26 +1,22 @@
 """The feed's health, window by window, while its messages arrive.
 
-Windows go by the time of sending. Unlike the dates inside the messages that time only moves
-forward, so here Spark keeps the state itself and a watermark releases it.
+A backlog comes in no order of time, so a watermark would discard messages. The figures are sums
+and a maximum instead, which each batch adds to those stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.functions.times import epoch_micros, in_utc
+from ratemill.functions.times import hour_of, minutes
+from ratemill.operators.spread import spread
 from ratemill.quality.feed import LATE_SECONDS, with_quote_time
-from ratemill.session import overriding
-from ratemill.sources.scratch import cached
+from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
-from ratemill.sources.table import Step, Table
-from ratemill.streaming.runner import Run
+from ratemill.sources.table import Table
+from ratemill.streaming.runner import Run, fold_stream
 
-WINDOW = "5 minutes"
-# How far a message's time of sending may lie behind that of one delivered before it.
-DISORDER = "1 hour"
-# Only about a dozen windows are open, however many messages there are.
-_STATE_PARTITIONS = 4
+WINDOW_MINUTES = 5
 
 
 def pulse_table(store: Store) -> Table:
@@ -31,41 +27,39 @@ def pulse_table(store: Store) -> Table:
     return store.table("feed_pulse", columns, "window_start", "month")
 
 
-def feed_pulse(messages: DataFrame, disorder: str = DISORDER) -> DataFrame:
-    """Per window, the messages, the unusable and the late ones, and the newest date quoted."""
-    # A watermark needs a zoned time.
-    sent = F.timestamp_micros(epoch_micros("msg_time"))
+def feed_pulse(messages: DataFrame) -> DataFrame:
+    """Per window of sending, the messages, the unusable and the late ones, and the newest quote.
+
+    Messages without a time of sending share the null window.
+    """
+    windows_into_hour = F.floor(F.minute("msg_time") / WINDOW_MINUTES)
+    window_start = hour_of("msg_time") + windows_into_hour * minutes(WINDOW_MINUTES)
     return (
-        with_quote_time(messages)
-        .withColumn("sent", sent)
-        .withWatermark("sent", disorder)
-        .groupBy(F.window("sent", WINDOW))
+        with_quote_time(spread(messages))
+        .groupBy(window_start.alias("window_start"))
         .agg(
             F.expr("count(*) AS n_messages"),
             F.expr("count_if(quote_time IS NULL) AS n_unusable"),
             F.expr(f"count_if(msg_time - quote_time > INTERVAL {LATE_SECONDS} SECONDS) AS n_late"),
             F.expr("max(quote_time) AS newest_quote"),
         )
-        .withColumn("window_start", in_utc("window.start"))
-        .drop("window")
     )
 
 
-def start_feed_pulse(
-    messages: DataFrame, table: Table, run: Run, disorder: str = DISORDER
-) -> StreamingQuery:
-    """Keep :func:`feed_pulse` in ``table``, the windows that are still open included.
+def start_feed_pulse(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
+    """Keep :func:`feed_pulse` of all messages in ``table``, in whatever order they arrive."""
 
-    A message that is more than ``disorder`` out of turn may go uncounted. Spark reports those
-    in the query's progress as ``numRowsDroppedByWatermark``.
-    """
+    def combine(parts: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("n_messages", "n_unusable", "n_late")]
+        newest = F.max("newest_quote").alias("newest_quote")
+        return parts.groupBy("window_start").agg(*counts, newest)
+
+    return fold_stream(messages, table, feed_pulse, combine, run)
 
-    def upsert(batch: DataFrame, step: Step) -> None:
-        with cached(batch) as updated:
-            if periods := table.periods_of(updated):
-                stale = table.folders(periods)
-                others = table.read(stale).join(updated, "window_start", "left_anti")
-                table.replace(stale, updated.unionByName(others), step)
 
-    with overriding(messages.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-        return run.start(feed_pulse(messages, disorder), upsert, output_mode="update")
+def stream_feed_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the queue into five-minute counts of its unusable and late messages."""
+    store = Store.scratch(spark)
+    messages, table = Dataset(spark, data_dir).replay("rate_messages"), pulse_table(store)
+    start_feed_pulse(messages, table, Run.once(store, "monitor")).awaitTermination()
+    return table.read()

@@ -1,12 +1,17 @@
 """The feed's monitor across restarts. All responses are made up for the tests."""
 
+from random import Random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ratemill import schemas
 from ratemill.sources.queues import FolderQueue
+from ratemill.specs import spec_sql
 from ratemill.streaming.monitor import pulse_table, start_feed_pulse
 from ratemill.streaming.runner import Run
-from tests.support import at, response, stopping_at_change, values
+from tests.support import assert_same_table, at, response, run_sql, stopping_at_change, values
 
 ANSWER = response("2024-03-31T02:00:00Z", AAA=0.5)
 
@@ -18,33 +23,35 @@ def send(spark, make, store, tmp_path):
     def send(*messages):
         rows = [(0, f"03-31 {time}", None, text) for time, text in messages]
         queue.publish(make.frame(schemas.MESSAGES, rows).coalesce(1))
-        query = start_feed_pulse(queue.stream(run.checkpoint), pulse_table(store), run)
-        query.awaitTermination()
-        return query
+        start_feed_pulse(queue.stream(run.checkpoint), pulse_table(store), run).awaitTermination()
 
     return send
 
 
-def test_windows_grow_across_restarts_and_outlive_their_state(store, send):
+def test_windows_grow_across_restarts(store, send):
     with stopping_at_change(1, after_it=True):
         send(("02:01", ANSWER), ("02:05", None))
-    query = send(("02:04:59", ANSWER), ("02:02", "{"), ("09:00", ANSWER))
+    send(("02:04:59", ANSWER), ("02:02", "{"), ("09:00", ANSWER))
     assert values(pulse_table(store).read()) == [
         (at("03-31 02:00"), 3, 1, 1, at("03-31 02:00")),
         (at("03-31 02:05"), 1, 1, 0, None),
         (at("03-31 09:00"), 1, 0, 1, at("03-31 02:00")),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-
 
-def test_the_state_stays_small_and_the_callers_settings_stay_as_they_were(spark, make, store):
-    session, run = spark.newSession(), Run.once(store, "monitor")
-    session.conf.set("spark.sql.shuffle.partitions", "200")
-    queue = FolderQueue(session, f"{store.root}/queue")
-    queue.publish(make.messages(ANSWER))
-    settings = session.conf.getAll
 
-    query = start_feed_pulse(queue.stream(run.checkpoint), pulse_table(store), run)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numStateStoreInstances < 10
-    assert session.conf.getAll == settings
+def test_a_shuffled_backlog_in_many_batches_loses_no_message(spark, store, tmp_path, small_dir):
+    messages = pq.read_table(f"{small_dir}/rate_messages.parquet")
+    shuffled = messages.take(Random(0).sample(range(len(messages)), len(messages)))
+    folder = tmp_path / "backlog"
+    folder.mkdir()
+    for number, part in enumerate(shuffled.to_batches(len(messages) // 4)):
+        pq.write_table(pa.table(part), folder / f"{number}.parquet")
+    reader = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", 1)
+    arguments = reader.parquet(str(folder)), pulse_table(store), Run.once(store, "monitor")
+
+    with stopping_at_change(2, after_it=True):
+        start_feed_pulse(*arguments).awaitTermination()
+    start_feed_pulse(*arguments).awaitTermination()
+    pulse = pulse_table(store).read()
+    assert sum(values(pulse, "n_messages")) == len(messages)
+    assert_same_table(pulse.toArrow(), run_sql(spec_sql("stream_feed_pulse"), small_dir))
