@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ _LIVE_TABLES = {
         ticks, aggregates.window_table(store), run
     ),
     "alerts": lambda ticks, store, run: aggregates.start_rate_alerts(
-        ticks, store.daily.read(), aggregates.alert_table(store), run
+        ticks, store.daily.read, aggregates.alert_table(store), run
     ),
     "sessions": lambda ticks, store, run: sessions.start_sessions(
         ticks, sessions.session_table(store), run
@@ -173,8 +174,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     store = _store(spark, args)
     run = _streaming_run(store, args.figures, args)
     messages = _queue(spark, args).stream(run.checkpoint, args.start)
-    ticks = ticks_from_messages(messages, store.currencies.read())
-    _LIVE_TABLES[args.figures](ticks, store, run).awaitTermination()
+    on_ticks = replace(run, prepare=lambda rows: ticks_from_messages(rows, store.currencies.read()))
+    _LIVE_TABLES[args.figures](messages, store, on_ticks).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:

@@ -1,5 +1,6 @@
 """Live tables of closes, sliding statistics and alerts, which late ticks correct."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from ratemill.functions.times import slot_of
 from ratemill.operators.closes import condense, daily_rates, last_ticks, priced
 from ratemill.schemas import RATE
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, fold_stream
@@ -89,16 +89,17 @@ def alert_table(store: Store, grain: str = LIVE_GRAIN) -> Table:
 
 
 def start_rate_alerts(
-    ticks: DataFrame, daily: DataFrame, table: Table, run: Run, move: Decimal = ALERT_MOVE
+    ticks: DataFrame,
+    read_daily: Callable[[], DataFrame],
+    table: Table,
+    run: Run,
+    move: Decimal = ALERT_MOVE,
 ) -> StreamingQuery:
     """Keep one alert per currency, hour and direction in which ticks broke out.
 
     A tick breaks out if it lies more than ``move`` away from the daily rate of the day before,
-    as ``daily`` had it when the job started.
+    as ``read_daily`` gives it when the tick arrives.
     """
-    references = materialize(
-        daily_rates(daily).selectExpr("currency", "rate_day + 1 AS day", "rate AS reference_rate")
-    )
     breakout = f"""CASE WHEN rate > {1 + move} * reference_rate THEN 'up'
                         WHEN rate < {1 - move} * reference_rate THEN 'down' END"""
 
@@ -111,6 +112,9 @@ def start_rate_alerts(
         )
 
     def summarise(batch: DataFrame) -> DataFrame:
+        references = daily_rates(read_daily()).selectExpr(
+            "currency", "rate_day + 1 AS day", "rate AS reference_rate"
+        )
         breaches = (
             priced(batch)
             .withColumn("day", F.to_date("datetime"))
@@ -145,5 +149,6 @@ def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all ticks and return the alerts on moves of more than 2% from the day before."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     ticks, table = data.replay("rates_current"), alert_table(store, REPLAY_GRAIN)
-    start_rate_alerts(ticks, data.daily, table, Run.once(store, "alerts")).awaitTermination()
+    run = Run.once(store, "alerts")
+    start_rate_alerts(ticks, lambda: data.daily, table, run).awaitTermination()
     return table.read()

@@ -28,22 +28,19 @@ _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 class Run:
     """Where a job keeps its progress and how often it looks for input.
 
-    Without a ``cadence`` it works through what is there and stops.
+    Without a ``cadence`` it works through what is there and stops. ``prepare`` turns each batch
+    into the job's input, which lets it use tables as they are at that moment.
     """
 
     checkpoint: str
     cadence: str | None = CADENCE
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def once(cls, store: Store, job: str) -> "Run":
         return cls(store.checkpoint(job), cadence=None)
 
-    def start(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, Step], None],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, Step], None]) -> StreamingQuery:
         """Call ``handle`` for each batch. One that is delivered again comes with the same step.
 
         The step names the checkpoint's query id, so the batches of a job that starts over with a
@@ -53,10 +50,11 @@ class Run:
         def on_batch(batch: DataFrame, number: int) -> None:
             batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, Step(f"stream {query_id or self.checkpoint}", number))
+            rows = self.prepare(batch) if self.prepare else batch
+            handle(rows, Step(f"stream {query_id or self.checkpoint}", number))
 
         trigger = {"processingTime": self.cadence} if self.cadence else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        writer = stream.writeStream.foreachBatch(on_batch)
         return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 

@@ -27,7 +27,7 @@ def _windows(store, data, ticks, forecasts, run):
 
 def _alerts(store, data, ticks, forecasts, run):
     table = aggregates.alert_table(store)
-    aggregates.start_rate_alerts(ticks, data.daily, table, run).awaitTermination()
+    aggregates.start_rate_alerts(ticks, lambda: data.daily, table, run).awaitTermination()
     return table.read()
 
 
