@@ -3,118 +3,98 @@
 Rates are handled as whole points, so a tick that lies exactly on a limit is judged exactly.
 """
 
-from bisect import bisect_left, bisect_right
 from functools import reduce
-from math import isqrt
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points, rate_from_points
-from ratemill.functions.times import epoch_micros
 from ratemill.operators.closes import priced
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 
 SIGMAS = 3
-# A currency's day with more ticks than this is never gathered in one task.
-MAX_GATHERED_TICKS = 250_000
 
 _KEY = ["currency", "rate_day"]
-_OUTCOME = "n_ticks bigint, n_kept bigint, n_rounds int, mean double, low bigint, high bigint"
-
-
-def _limits(count: int, total: int, squares: int) -> tuple[int, int]:
-    """The lowest and highest whole value within ``SIGMAS`` sample deviations of the mean."""
-    total, squares = int(total), int(squares)
-    reach = isqrt(SIGMAS**2 * count * (count * squares - total**2) // max(count - 1, 1))
-    return -((reach - total) // count), (total + reach) // count
-
-
-def _clip(values: list[int]) -> tuple:
-    """Clip sorted values until none is beyond the limits; gives the fields of ``_OUTCOME``."""
-    start, end, passes = 0, len(values), 0
-    total, squares = sum(values), sum(value * value for value in values)
-    while True:
-        low, high = _limits(end - start, total, squares)
-        first, last = bisect_left(values, low, start, end), bisect_right(values, high, start, end)
-        removed = values[start:first] + values[last:end]
-        if not removed:
-            kept = end - start
-            return len(values), kept, passes, total / kept, values[start], values[end - 1]
-        total -= sum(removed)
-        squares -= sum(value * value for value in removed)
-        start, end, passes = first, last, passes + 1
-
-
-def _clip_each(day_points: pd.Series, day_times: pd.Series) -> pd.DataFrame:
-    days = (set(zip(rates.tolist(), times.tolist())) for rates, times in zip(day_points, day_times))
-    return pd.DataFrame([_clip(sorted(rate for rate, _ in ticks)) for ticks in days])
-
-
-def _clip_gathered(ticks: DataFrame) -> DataFrame:
-    """Finish each day, of checked size, within one task."""
-    outcome = F.pandas_udf(_clip_each, _OUTCOME)(F.collect_list("points"), F.collect_list("micros"))
-    return ticks.groupBy(*_KEY).agg(outcome.alias("outcome")).select(*_KEY, "outcome.*")
-
-
-def _clip_distributed(ticks: DataFrame) -> DataFrame:
-    """Clip days of any size, with one aggregation over their histograms for each pass."""
-    limits = F.udf(_limits, "floor bigint, ceiling bigint", useArrow=True)
-    histogram = materialize(ticks.distinct().groupBy(*_KEY, "points").agg(F.expr("count(*) AS n")))
-    remaining, finished = histogram.withColumn("n_ticks", F.lit(None).cast("long")), []
-    while True:
-        days = materialize(
-            remaining.groupBy(*_KEY)
-            .agg(
-                F.expr("coalesce(max(n_ticks), sum(n)) AS n_ticks"),
-                F.expr("sum(n) AS n_kept"),
-                F.expr("sum(CAST(points AS decimal(13)) * n) AS total"),
-                F.expr("sum(CAST(points AS decimal(13)) * points * n) AS squares"),
-                F.min("points").alias("low"),
-                F.max("points").alias("high"),
-            )
-            .withColumn("limits", limits("n_kept", "total", "squares"))
+_WHOLE = "decimal(38, 0)"
+
+
+def _limit(side: int) -> Column:
+    """The last whole value below (-1) or above (1) the mean that is within ``SIGMAS`` deviations.
+
+    The mean is ``centre + rest / n``, and ``spread`` sums the squared distances from ``centre``.
+    Floating point finds the limit to within one. Each candidate distance ``d`` is then put to
+
+        (n - 1) * (d - rest / n) ** 2 <= SIGMAS ** 2 * (spread - rest ** 2 / n)
+
+    multiplied out in whole numbers, and arranged so that none exceeds 38 digits.
+    """
+    variance = "greatest(double(spread) - pow(rest, 2) / n, 0) / greatest(n - 1, 1)"
+    guess = f"bigint(rint(double(rest) / n + {side * SIGMAS} * sqrt({variance})))"
+    small = f"(2 * rest * d + {SIGMAS**2 + 1} * rest * rest - rest * rest DIV n)"
+    rounded_up = f"{small} DIV n + int({small} % n > 0)"
+    large = f"CAST(n - 1 AS {_WHOLE}) * d * d - 2 * rest * d - {SIGMAS**2} * spread"
+    within = F.expr(f"filter(sequence({guess} - 1, {guess} + 1), d -> {large} + {rounded_up} <= 0)")
+    return F.col("centre") + F.element_at(within, -side)
+
+
+def _statistics(histogram: DataFrame) -> DataFrame:
+    """Per day the count, mean and range of its ticks, and the range that a round would keep."""
+    return (
+        histogram.groupBy(*_KEY)
+        .agg(
+            F.expr("coalesce(max(n_ticks), sum(copies)) AS n_ticks"),
+            F.expr("sum(copies) AS n"),
+            F.expr("sum(CAST(points AS decimal(13)) * copies) AS total"),
+            F.expr("sum(CAST(points AS decimal(13)) * points * copies) AS squares"),
+            F.min("points").alias("low"),
+            F.max("points").alias("high"),
         )
-        is_done = F.expr("low >= limits.floor AND high <= limits.ceiling")
-        passes, mean = f"{len(finished)} AS n_rounds", "double(total) / n_kept AS mean"
-        done = days.where(is_done)
-        finished.append(done.selectExpr(*_KEY, "n_ticks", "n_kept", passes, mean, "low", "high"))
-        unfinished = days.where(~is_done)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        remaining = histogram.join(unfinished, _KEY).where(
-            "points BETWEEN greatest(low, limits.floor) AND least(high, limits.ceiling)"
+        .selectExpr("*", "total DIV n AS centre", f"CAST(total % n AS {_WHOLE}) AS rest")
+        .selectExpr("*", "squares - centre * (total + rest) AS spread")
+        .select(
+            *_KEY,
+            "n_ticks",
+            F.col("n").alias("n_kept"),
+            F.expr(f"double(total) / n / {POINTS_PER_UNIT} AS mean_rate"),
+            "low",
+            "high",
+            _limit(-1).alias("floor"),
+            _limit(1).alias("ceiling"),
         )
+    )
 
 
-def clipped_means(ticks: DataFrame, max_gathered: int = MAX_GATHERED_TICKS) -> DataFrame:
+def clipped_means(ticks: DataFrame) -> DataFrame:
     """Per currency and day, the mean and range of the ticks that survive clipping.
 
-    Each pass removes all ticks more than three deviations from the mean of those still kept,
-    until one removes nothing. Repeated ticks count once.
+    Each round removes all ticks more than three deviations from the mean of those still kept,
+    until one removes nothing. Repeated ticks count once. A round is one aggregation over the
+    histograms of the unfinished days, so no day is ever gathered in a task.
     """
-    rows = priced(ticks).select(
-        "currency",
-        F.to_date("datetime").alias("rate_day"),
-        epoch_micros("datetime").alias("micros"),
-        points("rate").alias("points"),
+    moments = priced(ticks).select("currency", "datetime", points("rate").alias("points"))
+    histogram = (
+        moments.distinct()
+        .groupBy("currency", F.to_date("datetime").alias("rate_day"), "points")
+        .agg(F.expr("count(*) AS copies"), F.expr("bigint(NULL) AS n_ticks"))
     )
-    busy = rows.groupBy(*_KEY).count().where(F.col("count") > max_gathered).select(*_KEY)
-    if busy.isEmpty():
-        days = _clip_gathered(rows)
-    else:
-        busy = materialize(busy)
-        quiet_days = _clip_gathered(rows.join(busy, _KEY, "left_anti"))
-        busy_days = _clip_distributed(rows.join(busy, _KEY, "left_semi"))
-        days = quiet_days.unionByName(busy_days)
-    return days.select(
+    is_done, finished = F.expr("low >= floor AND high <= ceiling"), []
+    for n_rounds in count():
+        histogram = materialize(histogram)
+        days = materialize(_statistics(histogram))
+        finished.append(days.where(is_done).withColumn("n_rounds", F.lit(n_rounds)))
+        if (unfinished := days.where(~is_done)).isEmpty():
+            break
+        remaining = histogram.drop("n_ticks").join(unfinished, _KEY)
+        histogram = remaining.where("points BETWEEN floor AND ceiling").select(histogram.columns)
+
+    return reduce(DataFrame.unionByName, finished).select(
         *_KEY,
         "n_ticks",
         "n_kept",
         "n_rounds",
-        (F.col("mean") / POINTS_PER_UNIT).alias("mean_rate"),
+        "mean_rate",
         rate_from_points("low").alias("low_rate"),
         rate_from_points("high").alias("high_rate"),
     )

@@ -13,8 +13,6 @@ from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 
-# Up to this many days their Gram matrix (32 MB) is summed in one pass; beyond, Spark iterates.
-MAX_GRAM_DAYS = 2048
 # Asking for a few singular values keeps the iteration quick when the largest ones lie close.
 _ITERATED_VALUES = 4
 
@@ -30,17 +28,15 @@ def _as_row_matrix(returns: DataFrame, n_days: int) -> RowMatrix:
         .select(F.expr(f"concat(moves, array_repeat(0D, {n_days} - size(moves))) AS moves"))
         .select(array_to_vector(F.col("moves")).alias("moves"))
     )
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=n_days)
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(materialize(rows)), numCols=n_days)
 
 
-def _leading_direction(matrix: RowMatrix, max_gram_days: int) -> np.ndarray:
+def _leading_direction(matrix: RowMatrix) -> np.ndarray:
     """The unit vector over the days along which the currencies' rows extend most."""
-    if matrix.numCols() <= max_gram_days:
-        return np.linalg.eigh(matrix.computeGramianMatrix().toArray()).eigenvectors[:, -1]
     return matrix.computeSVD(min(_ITERATED_VALUES, matrix.numCols())).V.toArray()[:, 0]
 
 
-def market_factor(daily: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> DataFrame:
+def market_factor(daily: DataFrame) -> DataFrame:
     """Each currency's ``loading`` on the leading singular vector of the uncentred returns.
 
     The loadings have length 1 and a sum that is not negative. ``explained_share`` is the factor's
@@ -56,7 +52,7 @@ def market_factor(daily: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> DataF
     spark, days = daily.sparkSession, pa.array(days, pa.int32())
     columns = pa.table({"day": days, "column": pa.array(range(len(days)), pa.int32())})
     matrix = _as_row_matrix(returns.join(spark.createDataFrame(columns), "day"), len(days))
-    weights = pa.table({"day": days, "weight": _leading_direction(matrix, max_gram_days)})
+    weights = pa.table({"day": days, "weight": _leading_direction(matrix)})
     scores = materialize(
         returns.join(spark.createDataFrame(weights), "day")
         .groupBy("currency")

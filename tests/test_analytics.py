@@ -69,12 +69,12 @@ def test_blocs_equal_the_closure_of_all_correlations(request, spark, data, tile_
     assert values(blocs) == sorted(expected)
 
 
-@pytest.mark.parametrize(("data", "max_gram_days"), [("market_dir", 0), ("medium_dir", 2048)])
-def test_factor_equals_the_leading_singular_vector(request, spark, data, max_gram_days):
+@pytest.mark.parametrize("data", ["market_dir", "medium_dir"])
+def test_factor_equals_the_leading_singular_vector(request, spark, data):
     data_dir = request.getfixturevalue(data)
     returns = _returns(data_dir).dropna(axis="columns", how="all")
     _, singular_values, vectors = np.linalg.svd(returns.fillna(0), full_matrices=False)
-    factor = market_factor(Dataset(spark, data_dir).daily, max_gram_days)
+    factor = market_factor(Dataset(spark, data_dir).daily)
     result = as_pandas(factor.toArrow()).set_index("currency").sort_index()
     assert result.n_returns.to_dict() == returns.count().to_dict()
     np.testing.assert_allclose(result.loading, vectors[0] * np.sign(vectors[0].sum()), atol=1e-8)
@@ -98,23 +98,26 @@ def _brute_force_clip(rates: list[Decimal]) -> tuple:
         kept, passes = within, passes + 1
 
 
-@pytest.mark.parametrize("max_gathered", [1000, 20])
-def test_clipping_equals_exact_arithmetic_on_both_paths(make, max_gathered):
+def test_clipping_equals_exact_arithmetic(make):
     random = Random(8)
     days = {
         "DEEP": [Decimal(random.randrange(990, 1010)) / 100 for _ in range(90)] + [13, 99, 9999],
         "EDGE": [10] * 17 + [7, 13],
         "FLAT": [Decimal("0.00000001")] * 30,
         "ONE": [5],
+        "WIDE": [Decimal("99999.99999999")] * 40 + [Decimal("0.00000001")] * 4,
     }
+    for code in range(300):
+        steps = random.choices([0, 0, 0, 0, 0, 1, 1, 1, 2, 4], k=random.randrange(2, 40))
+        days[f"N{code}"] = [99_999 + Decimal(step) / 10**8 for step in steps]
     rows = [
         (at("00:00") + timedelta(minutes=minute), code, rate)
         for code, rates in days.items()
         for minute, rate in enumerate(rates)
     ]
     ticks = make.ticks(*rows, *rows[:5], ("10:00", "ONE", 0), ("10:00", None, 1), (None, "ONE", 1))
-    result = values(clipped_means(ticks, max_gathered).drop("currency", "rate_day"))
-    expected = sorted(_brute_force_clip(rates) for rates in days.values())
+    result = [row[2:] for row in values(clipped_means(ticks))]
+    expected = [_brute_force_clip(days[code]) for code in sorted(days)]
     assert max(passes for _, _, passes, *_ in expected) >= 3
     np.testing.assert_allclose(result, expected, rtol=1e-12)
 
