@@ -58,11 +58,6 @@ def on_days(time: str, days: Collection[date | None]) -> Column:
     return F.expr(f"coalesce(to_date({time}) IN ({listed}), {time} IS NULL AND {None in days})")
 
 
-def is_among(time: str, moments: Collection[datetime]) -> Column:
-    listed = ", ".join(f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in sorted(moments))
-    return F.expr(f"{time} IN ({listed or 'NULL'})")
-
-
 def is_within(time: str, spans: Collection[tuple[datetime, datetime]]) -> Column:
     """Whether ``time`` lies in one of the spans, ends included."""
     between = f"{time} >= TIMESTAMP_NTZ '{{}}' AND {time} <= TIMESTAMP_NTZ '{{}}'"

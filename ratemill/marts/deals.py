@@ -109,7 +109,7 @@ def deal_book(
     rows = with_neighbours(
         _deal_hours(ticks, forecasts).join(currency_names(currencies), "tick_code", "left"),
         keys=["currency_name"],
-        block=F.to_date("date_hour"),
+        blocks=[F.to_date("date_hour")],
         order=_order_within_name(),
         previous=_CARRIED,
     )

@@ -1,13 +1,13 @@
 """Cutting each currency's ticks into blocks of time that are small enough for one task.
 
 Jobs that go from one tick to the next do so within blocks, and then bridge the blocks using a
-row or two of each.
+row or two of each: first within a day, and then from day to day.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratemill.functions.times import is_among, slot_of
+from ratemill.functions.times import slot_of
 from ratemill.operators.closes import priced
 from ratemill.sources.scratch import materialize
 
@@ -16,34 +16,41 @@ MAX_BLOCK_ROWS = 50_000
 
 
 def crowded_blocks(blocked: DataFrame, max_rows: int) -> DataFrame:
-    """Each ``block`` in which some currency has more than ``max_rows`` rows."""
-    return blocked.groupBy(*BLOCK).count().where(f"count > {max_rows}").select("block").distinct()
+    """Each ``block`` and currency with more than ``max_rows`` rows."""
+    return blocked.groupBy(*BLOCK).count().where(f"count > {max_rows}").select(*BLOCK)
 
 
-def _cut(blocked: DataFrame, is_crowded: Column, length: str) -> DataFrame:
-    shorter = F.when(is_crowded, slot_of("datetime", length))
-    return blocked.withColumn("block", F.coalesce(shorter, "block"))
+def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
+    counts = by_minute.groupBy(*BLOCK, "minute").count()
+    return (
+        counts.withColumn("in_hour", F.sum("count").over(Window.partitionBy(*BLOCK)))
+        .where(f"in_hour > {max_rows}")
+        .selectExpr("currency", "minute", f"count > {max_rows} AS is_crowded")
+    )
 
 
 def in_blocks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """The dated ticks with the start of their ``block``, ready to be grouped by moment.
 
-    A block is a clock hour. One in which some currency has more than ``max_rows`` ticks is cut
-    into minutes, and such a minute into seconds, which hold a million moments at most.
+    A block is a currency's clock hour. One with more than ``max_rows`` ticks is cut into minutes,
+    and such a minute into seconds, which hold a million moments at most.
 
     If no hour is crowded, one shuffle serves both the grouping and the walk along the blocks.
     Otherwise the grouping goes first, so that copies are merged before they travel.
     """
     hourly = ticks.withColumn("block", slot_of("datetime"))
-    hours = [row.block for row in crowded_blocks(hourly, max_rows).collect()]
-    if not hours:
+    if crowded_blocks(hourly, max_rows).isEmpty():
         return hourly.repartition(*BLOCK)
 
-    in_crowded_hour = is_among("block", hours)
-    suspects = _cut(hourly.where(in_crowded_hour), in_crowded_hour, "1 minute")
-    minutes = materialize(crowded_blocks(suspects, max_rows).selectExpr("*", "true AS is_crowded"))
-    by_minute = _cut(hourly, in_crowded_hour, "1 minute").join(minutes, "block", "left")
-    return _cut(by_minute, F.col("is_crowded"), "1 second").drop("is_crowded")
+    by_minute = hourly.withColumn("minute", slot_of("datetime", "1 minute"))
+    cut = materialize(_minutes_of_crowded_hours(by_minute, max_rows))
+    is_crowded, second = F.col("is_crowded"), slot_of("datetime", "1 second")
+    shorter = F.when(is_crowded, second).when(~is_crowded, F.col("minute"))
+    return (
+        by_minute.join(cut, ["currency", "minute"], "left")
+        .withColumn("block", F.coalesce(shorter, "block"))
+        .select(hourly.columns)
+    )
 
 
 def distinct_ticks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:

@@ -29,42 +29,52 @@ def with_rate_before(closes: DataFrame, period: str, length: Column) -> DataFram
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     order: Sequence[Column | str],
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    where: str = "true",
+    where: str | None = None,
 ) -> DataFrame:
-    """``lag`` and ``lead`` per key, for which only each block's two outer rows meet in one task.
+    """``lag`` and ``lead`` per key, for which only the outer rows of blocks meet in one task.
 
     Adds ``prev_x`` for each column ``x`` in ``previous`` and ``next_x`` for each in
-    ``following``. ``block`` must not decrease along the series; a null block comes last.
-    ``where`` filters the result, and spares the rows that fail it the second shuffle.
+    ``following``. ``blocks`` go from fine to coarse, each a union of the ones before. They must
+    not decrease along the series; a null block comes last. The two outer rows of the finer blocks
+    are bridged within the coarser ones, and those of the coarsest over the whole series.
+
+    The inner rows are shuffled only once. A condition ``where`` that few of them meet filters the
+    result, and lets those few go along instead of having their blocks sorted a second time.
     """
     lookups = [(f"prev_{name}", F.lag(name), "_opens") for name in previous]
     lookups += [(f"next_{name}", F.lead(name), "_ends") for name in following]
-    within = Window.partitionBy("_block", *keys).orderBy(*order)
-    inner = {name: lookup.over(within) for name, lookup, _ in lookups} | {
-        "_opens": F.lag(F.lit(False), default=True).over(within),
-        "_ends": F.lead(F.lit(False), default=True).over(within),
-    }
-
-    # Inner rows keep to their block, and the outer rows of all blocks share the null lane.
-    lane = F.expr("if(_opens OR _ends, NULL, struct(_block))")
-    across = Window.partitionBy("_lane", *keys).orderBy(F.asc_nulls_last("_block"), "_ends")
-    stitched = {
-        name: F.when(F.col(at_edge), lookup.over(across)).otherwise(F.col(name))
-        for name, lookup, at_edge in lookups
-    }
-    return (
-        rows.withColumn("_block", block)
-        .withColumns(inner)
-        .where(f"_opens OR _ends OR ({where})")
-        .withColumn("_lane", lane)
-        .withColumns(stitched)
-        .where(where)
-        .drop("_block", "_lane", "_opens", "_ends")
+    edges = {"_opens": F.lag(F.lit(False), 1, True), "_ends": F.lead(F.lit(False), 1, True)}
+    is_outer = F.col("_opens") | F.col("_ends")
+
+    def bridged(part: DataFrame, *within: Column) -> DataFrame:
+        # Inner rows keep to their finest block, and the outer rows share the null lane.
+        lanes = Window.partitionBy(F.when(~is_outer, F.struct("_block")), *within, *keys)
+        across = lanes.orderBy(F.asc_nulls_last("_block"), "_last")
+        found = {
+            name: F.when(F.col(at_edge), lookup.over(across)).otherwise(F.col(name))
+            for name, lookup, at_edge in lookups
+        }
+        still_outer = {name: F.col(name) & edge.over(across) for name, edge in edges.items()}
+        return part.withColumns(found | still_outer)
+
+    finest, *coarser = blocks
+    along = Window.partitionBy("_block", *keys).orderBy(*order)
+    walk = {name: lookup for name, lookup, _ in lookups} | edges
+    walked = (
+        rows.withColumn("_block", finest)
+        .withColumns({name: value.over(along) for name, value in walk.items()})
+        .withColumn("_last", F.col("_ends"))
     )
+    result = walked.where(is_outer | F.expr(where or "false"))
+    for block in coarser:
+        result = bridged(result, block).where(is_outer | F.expr(where or "true"))
+    result = bridged(result)
+    result = result.where(where) if where else result.union(walked.where(~is_outer))
+    return result.drop("_block", "_last", *edges)
 
 
 def with_running(

@@ -2,12 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between
 from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks, in_blocks
-from ratemill.operators.ordered import timeline, with_neighbours
+from ratemill.operators.ordered import with_neighbours
 from ratemill.sources.dataset import Dataset
 
 SPIKE_SIZE = Decimal("0.05")
@@ -77,7 +77,7 @@ def spikes(
     rows = with_neighbours(
         distinct_ticks(ticks, max_block_rows),
         keys=["currency"],
-        block=F.col("block"),
+        blocks=[F.col("block"), F.to_date("block")],
         order=["datetime"],
         previous=["rate"],
         following=["rate", "datetime"],
@@ -93,25 +93,31 @@ def spikes(
     )
 
 
-def _runs_at_block_edges(blocked: DataFrame) -> DataFrame:
-    """Each block's first and last run of equal rates, the only ones that can go on beyond it."""
-    in_block = along_block()
+def _joined_runs(runs: DataFrame, within: list[str], is_long: Column) -> DataFrame:
+    """Join the runs of one rate that meet, for each value of the columns ``within``.
+
+    A run ``opens`` or ``ends`` the stretch that it was found in, so only such runs can meet. The
+    result has those of the longer stretch, and the finished runs that are long enough.
+    """
+    along = Window.partitionBy(within).orderBy("run_start")
+    rate_before = F.lag("rate").over(along)
+    marks = {
+        "starts_run": ~(F.col("opens") & rate_before.eqNullSafe(F.col("rate"))),
+        "opens": rate_before.isNull(),
+        "ends": F.lead("rate").over(along).isNull(),
+    }
     return (
-        blocked.withColumns(
-            {
-                "changed": F.lag("rate").over(in_block) != F.col("rate"),
-                "ends_block": F.lead("rate").over(in_block).isNull(),
-            }
-        )
-        .withColumn("changes_before", F.count_if("changed").over(in_block))
-        .groupBy(*BLOCK, "changes_before", "rate")
+        runs.withColumns(marks)
+        .withColumn("run", F.count_if("starts_run").over(along))
+        .groupBy(*within, "run", "rate")
         .agg(
-            F.expr("min(datetime) AS run_start"),
-            F.expr("max(datetime) AS run_end"),
-            F.expr("count(*) AS n_ticks"),
-            F.expr("max(ends_block) AS ends_block"),
+            F.expr("min(run_start) AS run_start"),
+            F.expr("max(run_end) AS run_end"),
+            F.expr("sum(n_ticks) AS n_ticks"),
+            F.expr("max(opens) AS opens"),
+            F.expr("max(ends) AS ends"),
         )
-        .where("changes_before = 0 OR ends_block")
+        .where(F.col("opens") | F.col("ends") | is_long)
     )
 
 
@@ -120,28 +126,19 @@ def stale_runs(
 ) -> DataFrame:
     """The runs of ticks at one unchanged rate that last ``min_hours`` or more.
 
-    ``is_open`` marks a run that holds the currency's last tick.
+    ``is_open`` marks a run that holds the currency's last tick. Runs are joined within blocks,
+    then within days, and last over the history, of which at most 26 runs a day are then left.
     """
     if min_hours < 1:
         raise ValueError("runs shorter than an hour are not tracked")
-    history = timeline(time="run_start")
-    same_rate = F.lag("rate").over(history).eqNullSafe(F.col("rate"))
-    continues = (F.col("changes_before") == 0) & same_rate
-    return (
-        _runs_at_block_edges(distinct_ticks(ticks, max_block_rows))
-        .withColumns({"starts_run": ~continues, "is_open": F.lead("rate").over(history).isNull()})
-        .withColumn("run", F.count_if("starts_run").over(history))
-        .groupBy("currency", "run")
-        .agg(
-            F.expr("min(run_start) AS run_start"),
-            F.expr("max(run_end) AS run_end"),
-            F.expr("max(rate) AS rate"),
-            F.expr("sum(n_ticks) AS n_ticks"),
-            F.expr("max(is_open) AS is_open"),
-        )
-        .where(F.col("run_end") >= F.col("run_start") + hours(min_hours))
-        .drop("run")
-    )
+    is_long = F.col("run_end") >= F.col("run_start") + hours(min_hours)
+    time, true = F.col("datetime"), F.lit(True)
+    single = {"run_start": time, "run_end": time, "n_ticks": F.lit(1), "opens": true, "ends": true}
+    runs = distinct_ticks(ticks, max_block_rows).withColumns(single)
+    runs = _joined_runs(runs, list(BLOCK), is_long).withColumn("day", F.to_date("block"))
+    runs = _joined_runs(runs, ["day", "currency"], is_long)
+    runs = _joined_runs(runs, ["currency"], is_long).where(is_long)
+    return runs.selectExpr("currency", "run_start", "run_end", "rate", "n_ticks", "ends AS is_open")
 
 
 def tick_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,18 @@ def test_a_mix_of_hours_minutes_and_seconds_changes_no_result(spark, undated_dir
     assert_same_table(result.toArrow(), run_sql(spec_sql(name), undated_dir))
 
 
-def test_only_crowded_hours_and_minutes_are_cut(make):
+def test_only_a_currencys_own_crowded_hours_and_minutes_are_cut(make):
     quiet_hour = ["09:00:01", "09:30:02"]
     quiet_minutes = ["10:00:01", "10:00:02", "10:01:03"]
     crowded_minute = ["10:02:04.1", "10:02:04.2", "10:02:05"]
     ticks = make.ticks(*[(time, "AAA", 1) for time in quiet_hour + quiet_minutes + crowded_minute])
-    assert values(distinct_ticks(ticks, max_rows=2).groupBy("block").count()) == [
-        (at("09:00"), 2),
-        (at("10:00"), 2),
-        (at("10:01"), 1),
-        (at("10:02:04"), 2),
-        (at("10:02:05"), 1),
+    quiet_currency = make.ticks(("10:02:04", "BBB", 1), ("10:40", "BBB", 1))
+    blocked = distinct_ticks(ticks.union(quiet_currency), max_rows=2)
+    assert values(blocked.groupBy("currency", "block").count()) == [
+        ("AAA", at("09:00"), 2),
+        ("AAA", at("10:00"), 2),
+        ("AAA", at("10:01"), 1),
+        ("AAA", at("10:02:04"), 2),
+        ("AAA", at("10:02:05"), 1),
+        ("BBB", at("10:00"), 2),
     ]

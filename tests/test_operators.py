@@ -24,21 +24,21 @@ def series(make):
     return make.frame("key string, position bigint, value bigint", rows)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-@pytest.mark.parametrize("where", ["true", "value > prev_value AND value > next_value"])
-def test_neighbours_equal_lag_and_lead(series, block_size, where):
+@pytest.mark.parametrize("block_sizes", [[1], [7], [1000], [1, 8], [7, 49, 98]])
+@pytest.mark.parametrize("where", [None, "value > prev_value AND value > next_value"])
+def test_neighbours_equal_lag_and_lead(series, block_sizes, where):
     whole = Window.partitionBy("key").orderBy(F.asc_nulls_last("position"))
     expected = series.withColumns(
         {"prev_value": F.lag("value").over(whole), "next_value": F.lead("value").over(whole)}
     )
-    block = F.floor(F.col("position") / block_size)
-    actual = with_neighbours(series, ["key"], block, ["position"], ["value"], ["value"], where)
-    assert_same_rows(actual, expected.where(where))
+    blocks = [F.floor(F.col("position") / size) for size in block_sizes]
+    actual = with_neighbours(series, ["key"], blocks, ["position"], ["value"], ["value"], where)
+    assert_same_rows(actual, expected.where(where or "true"))
 
 
 def test_copies_of_a_row_are_each_others_neighbours(make):
     rows = make.frame("key string, position bigint", [("a", 1)] * 3 + [("a", 2)] * 2)
-    chained = with_neighbours(rows, ["key"], F.col("position"), ["position"], ["position"])
+    chained = with_neighbours(rows, ["key"], [F.col("position")], ["position"], ["position"])
     assert values(chained, "position", "prev_position") == [
         (1, None),
         (1, 1),
