@@ -2,6 +2,10 @@
 
 A batch adds two things to the scores: its ticks against all forecasts, and the ticks kept from
 earlier batches against its new forecasts.
+
+A target may be any moment. So each clock hour is halved again and again into *slices*, and the
+hour from a target is put together from at most 33 of them: one if it starts on the hour, two if
+at half past. A tick counts in one slice of each size in use, however many targets there are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points
-from ratemill.functions.times import hour_of, hours, slot_of
+from ratemill.functions.times import MICROS_PER_HOUR, hour_of, hours, micros_between, slot_of
 from ratemill.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks
 from ratemill.operators.closes import priced
 from ratemill.schemas import RATE
@@ -21,8 +25,10 @@ from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, tagged_union
 
 _FORECAST = ["currency", "made_at", "target_time", "forecast_rate"]
-# The forecasts that have the same ticks yet to meet: new ones all of their hour, others the new.
-_COHORT = ["target_time", "currency", "is_new"]
+# The forecasts that have the same ticks yet to meet: new ones all of a slice, others the new.
+_COHORT = ["date_hour", "currency", "is_new", "level", "slice"]
+# An hour has 2 ** 32 steps, each shorter than a microsecond, and a slice has 2 ** level.
+_HOUR_BITS = 32
 # A band spans 2 ** 16 points, and so holds no more than that many different rates.
 _BAND_BITS = 16
 
@@ -54,14 +60,41 @@ def _overlapped_hours(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("date_hour", F.explode(overlapped))
 
 
-def _unmet_ticks(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
+def _step_in_hour(time: str, hour: str) -> Column:
+    """Both terms of the fraction are divided by 1024 first, so that the product fits a long."""
+    scaled = micros_between(hour, time) * (1 << _HOUR_BITS - 10)
+    return F.call_function("div", scaled, F.lit(MICROS_PER_HOUR >> 10))
+
+
+def _in_slices(forecasts: DataFrame) -> DataFrame:
+    """A row for each slice of the hour from ``target_time``.
+
+    That is the rest of one clock hour and the first ``steps`` of the next, and each of the two
+    parts has a slice for every binary digit 1 of its length.
+    """
+
+    def part(hour: str, length: str, number: str) -> str:
+        levels = f"filter(sequence(0, {_HOUR_BITS}), level -> bit_get({length}, level) = 1)"
+        return f"transform({levels}, level -> struct({hour} date_hour, level, {number} slice))"
+
+    rest = part("hour", f"{1 << _HOUR_BITS} - steps", "shiftright(steps - 1, level) + 1")
+    start = part("hour + INTERVAL 1 HOUR", "steps", "shiftright(steps, level) - 1")
+    whole = f"array(struct(hour date_hour, {_HOUR_BITS} level, 0L slice))"
+    return (
+        forecasts.withColumn("hour", hour_of("target_time"))
+        .withColumn("steps", _step_in_hour("target_time", "hour"))
+        .selectExpr(*forecasts.columns, f"inline(if(steps = 0, {whole}, concat({rest}, {start})))")
+    )
+
+
+def _unmet_ticks(sliced: DataFrame, ticks: DataFrame) -> DataFrame:
     """The rate of every tick that a cohort has yet to meet."""
-    cohorts = forecasts.withColumn("is_new", F.isnull("n_ticks")).select(_COHORT).distinct()
+    levels = sliced.select("date_hour", "currency", "is_new", "level").distinct()
     return (
-        ticks.join(_overlapped_hours(cohorts), ["date_hour", "currency"])
+        ticks.join(levels, ["date_hour", "currency"])
         .where("is_new OR is_in_batch")
-        .where("datetime >= target_time AND datetime < target_time + INTERVAL 1 HOUR")
-        .select(*_COHORT, "rate")
+        .withColumn("step", _step_in_hour("datetime", "date_hour"))
+        .selectExpr(*levels.columns, "shiftright(step, level) AS slice", "rate")
     )
 
 
@@ -96,7 +129,7 @@ def _in_rate_bands(rows: DataFrame) -> DataFrame:
 
 
 def _add_errors(scores: DataFrame, unmet: DataFrame, is_crowded: bool) -> DataFrame:
-    """Add each forecast's errors against its cohort's ticks, without pairing the two.
+    """Add each forecast's errors against the ticks of its slices, without pairing the two.
 
     The forecasts are sorted in among the ticks, and running sums then give each one's distance to
     all those below and above it. Crowded cohorts are sorted band by band, in many tasks.
@@ -123,11 +156,11 @@ def _add_errors(scores: DataFrame, unmet: DataFrame, is_crowded: bool) -> DataFr
     return (
         rows.withColumns(sums)
         .where("made_at IS NOT NULL")
-        .selectExpr(
-            *_FORECAST,
-            "n_ticks + n_all AS n_ticks",
-            f"error_points + ({distance}) AS error_points",
-            "greatest(max_abs_error, rate - low, high - rate) AS max_abs_error",
+        .groupBy(_FORECAST)
+        .agg(
+            F.expr("max(n_ticks) + sum(n_all) AS n_ticks"),
+            F.expr(f"max(error_points) + sum({distance}) AS error_points"),
+            F.expr("max(greatest(max_abs_error, rate - low, high - rate)) AS max_abs_error"),
         )
     )
 
@@ -169,8 +202,8 @@ def _score_batch(
     )
     forecasts = arrived.unionByName(scores.read(stale))
     is_crowded = _has_crowded_hour(ticks, forecasts, max_rows)
-    updated = _add_errors(_one_score_each(forecasts), _unmet_ticks(forecasts, ticks), is_crowded)
-    scores.replace(stale, updated, step)
+    with cached(_in_slices(_one_score_each(forecasts))) as sliced:
+        scores.replace(stale, _add_errors(sliced, _unmet_ticks(sliced, ticks), is_crowded), step)
 
 
 def start_scoring(

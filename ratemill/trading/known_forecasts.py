@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import motion
-from ratemill.functions.times import EPOCH, hour_of, hours, slot_of, timestamp
+from ratemill.functions.times import EPOCH, hour_of, hours, micros_between, slot_of, timestamp
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.scratch import materialize
 
 TICKS_PER_LANE = 250_000
 MAX_BUSY_HOURS = 100_000
 
 _HOUR = ["date_hour", "currency"]
 _BEST = """max_by(forecast, struct(forecast.made_at, forecast.made_at - forecast.target_time,
-                                   forecast.forecast_rate)) AS forecast"""
+                                   forecast.forecast_rate))"""
 
 
 def _newly_made(forecasts: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _carried_over(made: DataFrame, first_hour: datetime, last_hour: datetime) ->
     return (
         made.where("forecast.target_time > date_hour + INTERVAL 1 HOUR")
         .groupBy(*_HOUR, "forecast.target_time")
-        .agg(F.expr(_BEST))
+        .agg(F.expr(_BEST).alias("forecast"))
         .withColumns(span)
         .where("first <= last")
         .withColumn("date_hour", F.explode(F.sequence("first", "last", hours(1))))
@@ -51,6 +52,35 @@ def _carried_over(made: DataFrame, first_hour: datetime, last_hour: datetime) ->
     )
 
 
+def _standing_at(standing: DataFrame, moments: DataFrame) -> DataFrame:
+    """For each moment, a few of the forecasts that stand at it, the best one among them.
+
+    Halving time again and again, one cut is the first to fall within a forecast's life. In the
+    half before that cut it stands from its start, and in the half after it until its end. So a
+    running best towards the cut answers for a whole half. A forecast takes two rows and a moment
+    one for each ``level`` of halving that occurs in its hour, which is never more than 33.
+    """
+    hour_end = F.col("date_hour") + hours(1)
+    lives = standing.withColumns(
+        {
+            "first": micros_between("date_hour", "datetime"),
+            "last": micros_between("date_hour", F.least("forecast.target_time", hour_end)) - 1,
+        }
+    ).withColumn("level", F.expr("length(bin(first ^ last)) - 1"))
+    ends = lives.selectExpr(*_HOUR, "level", "explode(array(first, last)) AS micros", "forecast")
+    probes = moments.join(lives.select(*_HOUR, "level").distinct(), _HOUR).withColumn(
+        "micros", micros_between("date_hour", "datetime")
+    )
+    half = F.expr("shiftright(micros, level)")
+    towards_cut = F.when(half % 2 == 0, F.col("micros")).otherwise(-F.col("micros"))
+    so_far = Window.partitionBy(*_HOUR, "level", half).orderBy(towards_cut)
+    return (
+        ends.unionByName(probes, allowMissingColumns=True)
+        .select(*_HOUR, "datetime", F.expr(_BEST).over(so_far).alias("forecast"))
+        .where("datetime IS NOT NULL")
+    )
+
+
 def _changes(forecasts: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The ``forecast`` that holds from each ``datetime`` on within its hour, null if none does.
 
@@ -58,31 +88,24 @@ def _changes(forecasts: DataFrame, first_hour: datetime, last_hour: datetime) ->
     best of those still standing be looked up.
     """
     made = _newly_made(forecasts)
-    standing = made.unionByName(_carried_over(made, first_hour, last_hour))
+    standing = materialize(made.unionByName(_carried_over(made, first_hour, last_hour)))
     expiries = (
-        made.selectExpr("currency", "forecast.target_time AS datetime")
-        .withColumn("date_hour", slot_of("datetime"))
-        .where("datetime > date_hour")
+        standing.where("forecast.target_time < date_hour + INTERVAL 1 HOUR")
+        .selectExpr(*_HOUR, "forecast.target_time AS datetime")
         .distinct()
     )
-    at_expiry = (
-        standing.drop("datetime")
-        .join(expiries, _HOUR)
-        .where("forecast.made_at <= datetime AND datetime < forecast.target_time")
-    )
-    return (
-        standing.unionByName(at_expiry)
-        .unionByName(expiries, allowMissingColumns=True)
-        .groupBy("datetime", *_HOUR)
-        .agg(F.expr(_BEST))
-    )
+    at_expiry = _standing_at(standing.join(expiries, _HOUR, "semi"), expiries)
+    moments = standing.unionByName(at_expiry).groupBy("datetime", *_HOUR)
+    return moments.agg(F.expr(_BEST).alias("forecast"))
 
 
-def _in_lanes(rows: DataFrame, tick_hours: DataFrame, lane_size: int) -> DataFrame:
-    """Deal out the ticks of busy hours over several lanes, and copy the changes to each lane."""
-    busy = tick_hours.where(f"count > {lane_size}").selectExpr(
-        *_HOUR, f"ceil(count / {lane_size}) AS lanes"
-    )
+def _in_lanes(rows: DataFrame, lane_size: int) -> DataFrame:
+    """Deal out the ticks of busy hours over several lanes, and copy the changes to each lane.
+
+    A lane is made at least as wide as its hour's changes, so the copies grow only with the ticks.
+    """
+    n_lanes = f"ceil(count(is_tick) / greatest({lane_size}, count_if(is_tick IS NULL))) AS lanes"
+    busy = rows.groupBy(*_HOUR).agg(F.expr(n_lanes)).where("lanes > 1")
     lanes = "if(is_tick, array(pmod(xxhash64(serial), lanes)), sequence(0L, lanes - 1))"
     return (
         rows.withColumn("serial", F.monotonically_increasing_id())
@@ -112,7 +135,7 @@ def with_known_forecast(
     # A lane widens with the table, so fewer than MAX_BUSY_HOURS hours are ever broadcast.
     lane_size, keys = max(ticks_per_lane, n_ticks // MAX_BUSY_HOURS), _HOUR
     if most_in_an_hour > lane_size:
-        rows, keys = _in_lanes(rows, tick_hours, lane_size), [*_HOUR, "lane"]
+        rows, keys = _in_lanes(rows, lane_size), [*_HOUR, "lane"]
 
     so_far = (
         Window.partitionBy(keys)
