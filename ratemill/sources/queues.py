@@ -16,6 +16,7 @@ from ratemill.functions.times import in_utc
 from ratemill.sources.files import Folder
 
 _START_FILE = "queue-start.json"
+_NUMBER_HEADER = "msg_offset"
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
@@ -78,28 +79,35 @@ class KafkaQueue:
     options: Mapping[str, str] = field(repr=False)
 
     def publish(self, messages: DataFrame) -> None:
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        records = messages_to_kafka(messages)
         records.write.format("kafka").options(**self.options, topic=self.topic).save()
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.options, subscribe=self.topic)
-        return messages_from_kafka(reader.load())
+        return messages_from_kafka(reader.load(includeHeaders=True))
 
     def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
         """The messages for a job. The connector itself notes the start in the checkpoint."""
         reader = self.spark.readStream.format("kafka").options(
             **self.options, subscribe=self.topic, startingOffsets=Start(start).value
         )
-        return messages_from_kafka(reader.load())
+        return messages_from_kafka(reader.load(includeHeaders=True))
 
 
 Queue = FolderQueue | KafkaQueue
 
 
+def messages_to_kafka(messages: DataFrame) -> DataFrame:
+    """Rows for the Kafka sink. The publisher's number of a message travels in a header."""
+    header = f"struct('{_NUMBER_HEADER}' AS key, binary(string(msg_offset)) AS value)"
+    return messages.selectExpr("msg_key AS key", "msg_value AS value", f"array({header}) headers")
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages. Offsets count within a partition of the topic."""
+    """Rows of the Kafka source as messages. One without a number has its partition's offset."""
+    header = f"get(filter(headers, header -> header.key = '{_NUMBER_HEADER}'), 0).value"
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        F.expr(f"coalesce(try_cast(string({header}) AS bigint), offset) AS msg_offset"),
         in_utc("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),

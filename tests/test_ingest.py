@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from ratemill.feed.screen import Tally, quarantine_table
-from ratemill.sources.queues import FolderQueue, Start, messages_from_kafka
+from ratemill.sources.queues import FolderQueue, Start, messages_from_kafka, messages_to_kafka
 from ratemill.streaming.ingest import start_distinct_ingest, start_ingest
 from ratemill.streaming.runner import Run, drain
 from tests.support import at, response, stopping_at_change, values
@@ -82,8 +82,12 @@ def test_an_edit_of_the_list_applies_from_the_next_batch(make, store, queue, sen
     assert values(store.ticks.read(), "rate") == [2, 200]
 
 
-def test_kafka_records_become_messages_timed_in_utc(spark):
-    records = spark.sql(
-        "SELECT 5L AS offset, TIMESTAMP '2024-03-31 02:30:00Z' AS timestamp, X'01' key, X'02' value"
+def test_kafka_records_keep_a_messages_number_and_are_timed_in_utc(spark):
+    sent = spark.sql("VALUES (77L, X'01', X'02'), (NULL, NULL, NULL)")
+    records = messages_to_kafka(sent.toDF("msg_offset", "msg_key", "msg_value")).selectExpr(
+        "*", "5L AS offset", "TIMESTAMP '2024-03-31 02:30:00Z' AS timestamp"
     )
-    assert values(messages_from_kafka(records)) == [(5, at("03-31 02:30"), b"\x01", b"\x02")]
+    assert values(messages_from_kafka(records)) == [
+        (5, at("03-31 02:30"), None, None),
+        (77, at("03-31 02:30"), b"\x01", b"\x02"),
+    ]
