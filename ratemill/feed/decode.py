@@ -6,7 +6,8 @@ A response looks like this, where a quote is the units of a currency for one bas
      "response": {"date": "2024-03-31T02:05:09.356Z", "base": "RUB", "rates": {"XKT": 0.0307}}}
 """
 
-from functools import cache
+from functools import cache, reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from ratemill.functions.times import in_utc
 from ratemill.sources.dataset import Dataset
 
 # The date is read as text because Spark's own timestamp parsing accepts far more than ISO 8601.
-PAYLOAD = (
-    "struct<meta: struct<code: int>,"
-    " response: struct<date: string, base: string, rates: map<string, float>>>"
+_FIELDS = (
+    "meta: struct<code: int>,"
+    " response: struct<date: string, base: string, rates: map<string, float>>"
 )
-_ANY_QUOTES = "struct<response: struct<rates: map<string, string>>>"
+PAYLOAD = f"struct<{_FIELDS}>"
+_ANY_QUOTES = "response: struct<rates: map<string, string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,23 +31,48 @@ _ISO_DAY = r"^\d{4}-\d\d-\d\d"
 _ISO_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
 _IN_UTC = rf"{_ISO_DAY}({_ISO_TIME}Z?)?\z"
 _WITH_OFFSET = rf"{_ISO_DAY}{_ISO_TIME}[+-]\d\d(:?\d\d)?\z"
+# What spells out ISO 8601's shorter forms: no separators, a lone hour, and a decimal comma.
+_LONG_FORM = (
+    (r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
+    (r"T(\d\d)(\d\d)(\d\d)", "T$1:$2:$3"),
+    (r"T(\d\d)(\d\d)", "T$1:$2"),
+    (r"(T\d\d)(?![\d:])", "$1:00"),
+    (",", "."),
+)
+# A name that no response can know, and therefore cannot use to close its own envelope.
+_SEAL = f"seal_{uuid4().hex[:12]}"
 
 
-def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 day or time in UTC, which a missing zone also means. Anything else is null."""
+def _parse_long_form(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
     shifted = F.when(text.rlike(_WITH_OFFSET), in_utc(with_seconds.try_cast("timestamp")))
     return F.when(text.rlike(_IN_UTC), with_seconds.try_cast("timestamp_ntz")).otherwise(shifted)
 
 
-def _parse_json(text: Column, schema: str) -> Column:
-    """Parse into ``body``, with ``misfit`` set if some value has another type than declared.
+def parse_iso_time(text: Column) -> Column:
+    """An ISO 8601 calendar day or time in UTC, which a missing zone also means; else null."""
+    spelled_out = reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), _LONG_FORM, text)
+    rare = F.transform(F.array(spelled_out), _parse_long_form)[0]
+    return F.coalesce(_parse_long_form(text), rare)
+
+
+def _parse_json(text: Column, fields: str) -> Column:
+    """Parse into an envelope, with ``misfit`` set if some value has another type than declared.
 
-    Spark stops reading after the first JSON value. The text is therefore put in an envelope
-    whose last field, ``complete``, is only reached if nothing is missing or left over.
+    Spark stops reading after the first JSON value. The text is therefore put first in an array,
+    whose second element is the seal only if nothing is missing from the text or left over.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"body {schema}, complete boolean, misfit string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, misfit string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
+
+
+def _body(envelope: Column) -> Column:
+    return F.get(envelope[_SEAL], 0)
+
+
+def _is_sealed(envelope: Column) -> Column:
+    return F.get(envelope[_SEAL], 1)[_SEAL]
 
 
 @cache
@@ -55,15 +82,15 @@ def _decoding_steps(column: str) -> tuple[Column, Column]:
     Both are generators, which run once per row; a projection would be copied into each filter.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
-    parsed = F.explode(F.array(_parse_json(text, PAYLOAD))).alias("parsed")
-    rates = F.col("parsed.body.response.rates")
-    time = parse_iso_time(F.col("parsed.body.response.date"))
+    parsed = F.explode(F.array(_parse_json(text, _FIELDS))).alias("parsed")
+    response = _body(F.col("parsed"))["response"]
+    rates, time = response["rates"], parse_iso_time(response["date"])
 
     # Only responses that do not fit the declared types are parsed again, to tell why.
     fits = F.col("parsed.misfit").isNull()
     untyped = _parse_json(text, _ANY_QUOTES)
-    complete = F.when(fits, F.col("parsed.complete")).otherwise(untyped["complete"])
-    n_quotes = F.when(fits, F.size(rates)).otherwise(F.size(untyped["body"]["response"]["rates"]))
+    complete = F.when(fits, _is_sealed(F.col("parsed"))).otherwise(_is_sealed(untyped))
+    n_quotes = F.when(fits, F.size(rates)).otherwise(F.size(_body(untyped)["response"]["rates"]))
     flaw = (
         F.when(~(complete & text.rlike(r"^\s*\{")).eqNullSafe(True), "not_json")
         .when(~(n_quotes > 0).eqNullSafe(True), "no_rates")
@@ -80,11 +107,11 @@ def decode_responses(rows: DataFrame, column: str = "msg_value") -> DataFrame:
     """
     parsed, verdict = _decoding_steps(column)
     judged = rows.select("*", parsed).select("*", verdict)
-    return judged.selectExpr(
+    return judged.withColumn("parsed", _body(F.col("parsed"))).selectExpr(
         "* EXCEPT (parsed, flaw)",
-        "parsed.body.meta.code AS status_code",
-        "parsed.body.response.base",
-        "if(flaw IS NULL, parsed.body.response.rates, NULL) AS rates",
+        "parsed.meta.code AS status_code",
+        "parsed.response.base",
+        "if(flaw IS NULL, parsed.response.rates, NULL) AS rates",
         "coalesce(flaw, if(datetime IS NULL, 'no_date', NULL)) AS problem",
     )
 
