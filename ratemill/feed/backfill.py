@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.defaults import BACKFILL_DAYS, BACKFILL_END
-from ratemill.feed.screen import Tally, accepted, screen, tally
+from ratemill.feed.decode import decode_responses
+from ratemill.feed.screen import Tally, screen, write_accepted
 from ratemill.operators.difference import row_difference
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table
 
@@ -30,12 +30,14 @@ def screen_history(
     return screen(requested, currencies, "body").withColumnRenamed("datetime", "date")
 
 
-def _replace_requested(daily: Table, rates: DataFrame, requested: Column) -> None:
-    """A response may be dated another day than was asked for, so rows keep ``snapshot_date``."""
-    daily = daily.with_columns("snapshot_date date")
-    stale = daily.folders(daily.periods_of(daily.read().where(requested)))
-    others = daily.read(stale).where(~requested.eqNullSafe(True))
-    daily.replace(stale, others.unionByName(rates))
+def _replace_fetched(daily: Table, rates: DataFrame, history: DataFrame, requested: Column) -> None:
+    """A response may be dated another day than was asked for, so rows go by ``snapshot_date``."""
+    stale = daily.folders() and daily.folders(daily.periods_of(daily.read().where(requested)))
+    if stale:
+        usable = decode_responses(history.where(requested), "body").where("problem IS NULL")
+        answered = usable.select("snapshot_date").distinct()
+        rates = rates.unionByName(daily.read(stale).join(answered, "snapshot_date", "anti"))
+    daily.replace(stale, rates)
 
 
 def _add_missing(daily: DatabaseTable, rates: DataFrame) -> None:
@@ -53,16 +55,20 @@ def backfill(
 ) -> Tally:
     """Store the rates of the requested days, in place of what earlier backfills stored for them.
 
-    Rows of other days, and rows that no backfill wrote, are left alone. A database table only
-    gains the rows that it lacks. Either way, running again changes nothing.
+    A day without any usable response counts as not fetched, so an outage of the feed removes
+    nothing. Rows of other days, and rows that no backfill wrote, are left alone. A database table
+    only gains the rows that it lacks. Either way, running again changes nothing.
     """
-    screened = screen_history(history, currencies, end, days_back)
-    with cached(screened.select("date", "currency", "rate", "snapshot_date", "reason")) as fetched:
+
+    def store(rates: DataFrame) -> None:
         if isinstance(daily, DatabaseTable):
-            _add_missing(daily, accepted(fetched))
+            _add_missing(daily, rates)
         else:
-            _replace_requested(daily, accepted(fetched), is_requested(end, days_back))
-        counts = tally(fetched)
+            _replace_fetched(daily, rates, history, is_requested(end, days_back))
+
+    screened = screen_history(history, currencies, end, days_back)
+    fetched = screened.select("date", "currency", "rate", "snapshot_date", "reason")
+    counts = write_accepted(fetched, store)
     log.info("%d days back from %s: %s", days_back, end, counts)
     return counts
 
@@ -74,4 +80,4 @@ def backfill_daily_rates(
     data = Dataset(spark, data_dir)
     daily = Store.scratch(spark).daily
     backfill(daily, data.history, data.currencies, end, days_back)
-    return daily.read()
+    return daily.read().drop("snapshot_date")

@@ -1,8 +1,10 @@
 """Turning quotes into rates of the traded currencies, and saying why some cannot be."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill import schemas
@@ -57,13 +59,20 @@ def ticks_from_messages(messages: DataFrame, currencies: DataFrame) -> DataFrame
     return ticks.select("msg_offset", "datetime", "currency", "rate")
 
 
-def tally(screened: DataFrame) -> Tally:
-    counts = screened.selectExpr(
-        "count_if(reason IS NULL)",
-        "count_if(reason IS NOT NULL AND currency IS NULL)",
-        "count_if(reason IS NOT NULL AND currency IS NOT NULL)",
+def write_accepted(screened: DataFrame, write: Callable[[DataFrame], object]) -> Tally:
+    """Hand the accepted rows to ``write``, and count them and the rejects on their way there."""
+    counts = (
+        F.expr("count_if(reason IS NULL) AS accepted"),
+        F.expr("count_if(reason IS NOT NULL AND currency IS NULL) AS rejected_responses"),
+        F.expr("count_if(reason IS NOT NULL AND currency IS NOT NULL) AS rejected_quotes"),
     )
-    return Tally(*counts.first())
+    observation = Observation()
+    write(accepted(screened.observe(observation, *counts)))
+    try:
+        return Tally(**observation.get)
+    except Py4JJavaError:
+        # If no row is accepted, Spark prunes the stage from its plan and the observation with it.
+        return Tally(*screened.agg(*counts).first())
 
 
 def quarantine_table(store: Store) -> Table:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.schemas import MAX_CODE_LENGTH, check_columns
+from ratemill.schemas import BY_TABLE, MAX_CODE_LENGTH, check_columns, fit_to_schema
 from ratemill.session import map_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import TABLE_NAMES, Store
@@ -58,8 +58,9 @@ def create_rate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the four stored tables, and profile what they then hold."""
     store = Store.scratch(spark)
     load_dataset(store, Dataset(spark, data_dir))
-    profiles = [
-        column_profile(store[name].read()).select(F.lit(name).alias("table_name"), "*")
-        for name in TABLE_NAMES
-    ]
-    return reduce(DataFrame.unionByName, profiles)
+
+    def profile(name: str) -> DataFrame:
+        rows = fit_to_schema(store[name].read(), BY_TABLE[name])
+        return column_profile(rows).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, TABLE_NAMES))

@@ -19,7 +19,7 @@ from ratemill.sources.table import Step, Table
 
 
 def _start_keyed(table: Table, rows: DataFrame, key_time: Column, rate: Column) -> None:
-    """Fill ``table`` once, with one ``rate`` per currency and ``key_time``."""
+    """Refill ``table`` once, with one ``rate`` per currency and ``key_time`` of any ``rows``."""
     has_key = F.isnotnull(table.time_column) & F.isnotnull("currency")
     keyed = (
         rows.where(has_key)
@@ -28,7 +28,7 @@ def _start_keyed(table: Table, rows: DataFrame, key_time: Column, rate: Column)
     )
     step = Step("start keyed")
     table.sibling("set_aside").append(rows.where(~has_key), step)
-    table.append(table.fit(keyed), step)
+    table.overwrite(table.fit(keyed), step)
 
 
 def start_keyed_ticks(table: Table, ticks: DataFrame) -> None:
@@ -45,20 +45,23 @@ def upsert_rates(table: Table, changes: DataFrame) -> DataFrame:
     """Update and insert ``changes``, one non-null rate per key, rewriting only their periods.
 
     Returns the whole table with each key's ``old_rate`` and its ``outcome``: 'inserted',
-    'updated' or 'kept'. The same changes applied again keep everything.
+    'updated' or 'kept'. Columns that the changes lack keep their stored values, and the same
+    changes applied again keep everything.
     """
-    changes = changes.withColumnRenamed("rate", "new_rate")
+    key = [table.time_column, "currency"]
+    values = changes.drop(*key).columns
+    changes = changes.withColumnsRenamed({name: f"new_{name}" for name in values})
     stale = table.folders(table.periods_of(changes))
     untouched = set(table.folders()).difference(stale)
 
-    stored = table.read(stale).withColumnRenamed("rate", "old_rate")
+    stored = table.read(stale).selectExpr("*", "rate AS old_rate", "true AS was_stored")
     outcome = """CASE WHEN was_stored IS NULL THEN 'inserted'
                       WHEN new_rate IS NULL OR new_rate = old_rate THEN 'kept'
                       ELSE 'updated' END"""
     merged = (
-        stored.withColumn("was_stored", F.lit(True))
-        .join(changes, [table.time_column, "currency"], "full")
-        .withColumns({"rate": F.coalesce("new_rate", "old_rate"), "outcome": F.expr(outcome)})
+        stored.join(changes, key, "full")
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in values})
+        .withColumn("outcome", F.expr(outcome))
     )
     audited = table.with_columns(f"old_rate {RATE}, outcome string")
     fresh = audited.replace(stale, audited.fit(merged))
@@ -76,11 +79,11 @@ def changes_in_history(
     history: DataFrame, currencies: DataFrame, end: date, days_back: int
 ) -> DataFrame:
     """A backfill as changes to a keyed daily table. The latest fetch of a day counts."""
-    last_fetched = F.max(F.struct("fetched_at", "fetch_id", "rate"))["rate"]
+    last_fetched = F.max(F.struct("fetched_at", "fetch_id", "rate", "snapshot_date"))
     return materialize(
         accepted(screen_history(history, currencies, end, days_back))
         .groupBy(midnight_of("date").alias("date"), "currency")
-        .agg(last_fetched.alias("rate"))
+        .agg(*[last_fetched[name].alias(name) for name in ("rate", "snapshot_date")])
     )
 
 

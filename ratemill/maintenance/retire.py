@@ -51,4 +51,5 @@ def retire_old_ticks(
     daily, stored = store.daily, store.daily.folders()
     retire(store.ticks, store.ticks.sibling("archive"), daily, month_before(clock).date())
     added = daily.read(set(daily.folders()).difference(stored)).withColumn("source", F.lit("ticks"))
-    return daily.read(stored).withColumn("source", F.lit("stored")).unionByName(added)
+    kept = daily.read(stored).withColumn("source", F.lit("stored"))
+    return kept.unionByName(added).drop("snapshot_date")

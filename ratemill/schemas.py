@@ -45,6 +45,15 @@ BY_TABLE = {
     "rate_polls": POLLS,
 }
 
+# What a store notes beside a table's own columns. Rows that are written without it have nulls.
+BOOKKEEPING = {
+    # The day that a backfill asked for, which a response's date need not be.
+    "rates_daily": "snapshot_date date",
+    # A deal's size is multiplied by the first factor whose ``until`` lies after the deal's hour.
+    "dim_currency": "past_sizes array<struct<until: timestamp_ntz, factor: double>>",
+}
+STORED = BY_TABLE | {name: f"{BY_TABLE[name]}, {more}" for name, more in BOOKKEEPING.items()}
+
 
 @cache
 def column_types(schema: str) -> tuple[tuple[str, str], ...]:
@@ -64,7 +73,8 @@ def fit_to_schema(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, schema: str) -> None:
-    """Refuse rows whose columns or types differ from ``schema``."""
-    declared = list(column_types(schema))
+    """Refuse rows whose columns or types differ from ``schema``, other than by ``BOOKKEEPING``."""
+    left_out = set(column_types(", ".join(BOOKKEEPING.values()))).difference(rows.dtypes)
+    declared = [column for column in column_types(schema) if column not in left_out]
     if sorted(rows.dtypes) != sorted(declared):
         raise ValueError(f"expected the columns {declared}, not {rows.dtypes}")

@@ -40,7 +40,10 @@ class Store:
 
     def set_aside(self, name: str) -> Table:
         """Where the rows go that one of the four tables cannot take."""
-        return self.table(f"{name}_set_aside", schemas.BY_TABLE[name], *_LAYOUT[name])
+        return self.table(f"{name}_set_aside", schemas.STORED[name], *_LAYOUT[name])
+
+    def exists(self) -> bool:
+        return any(self[name].exists() for name in TABLE_NAMES)
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job on this store keeps its progress."""
@@ -51,7 +54,7 @@ class Store:
         return [self[name].version().number for name in TABLE_NAMES]
 
     def __getitem__(self, name: str) -> Table:
-        return self.table(name, schemas.BY_TABLE[name], *_LAYOUT[name])
+        return self.table(name, schemas.STORED[name], *_LAYOUT[name])
 
     @property
     def ticks(self) -> Table:

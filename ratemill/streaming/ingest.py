@@ -6,12 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.feed.screen import Tally, accepted, rejected_messages, screen, tally
+from ratemill.feed.screen import Tally, accepted, rejected_messages, screen, write_accepted
 from ratemill.operators.spread import spread
 from ratemill.schemas import fit_to_schema
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import Run, append_unseen
@@ -31,9 +30,7 @@ def ingest_batch(
     if ticks.has_done(step):
         return Tally()
     screened = fit_to_schema(screen(messages, currencies), f"{ticks.schema}, reason string")
-    with cached(screened) as rows:
-        ticks.append(accepted(rows), step)
-        return tally(rows)
+    return write_accepted(screened, lambda rows: ticks.append(rows, step))
 
 
 def _for_each_batch(

@@ -12,7 +12,15 @@ from ratemill import schemas
 from ratemill.feed.backfill import backfill
 from ratemill.feed.decode import decode_responses, raw_quotes
 from ratemill.feed.publish import messages_from_polls, publish_rate_messages
-from ratemill.feed.screen import Tally, rejected_messages, screen, tally, ticks_from_messages
+from ratemill.feed.screen import (
+    Tally,
+    rejected_messages,
+    screen,
+    ticks_from_messages,
+    write_accepted,
+)
+from ratemill.maintenance.merge import changes_in_history, upsert_rates
+from ratemill.maintenance.restate import edit_currency_list
 from ratemill.sources.landing import read_saved_history
 from tests.support import at, response, values
 
@@ -29,6 +37,11 @@ PROBLEMS = {
     GOOD[:-1]: "not_json",
     GOOD + "}": "not_json",
     GOOD + GOOD: "not_json",
+    GOOD + ',"x":1': "not_json",
+    GOOD + ',"complete":true} junk': "not_json",
+    GOOD + "," + GOOD: "not_json",
+    GOOD + ",{}]} junk": "not_json",
+    GOOD + '],"x":[1': "not_json",
     GOOD.replace('"', "'"): "not_json",
     GOOD.replace("0.5", "NaN"): "not_json",
     "<html>\n502\n</html>": "not_json",
@@ -49,6 +62,14 @@ DATES = {
     "2024-03-31T02:05:09+03:00": "03-30 23:05:09",
     "2024-03-31T02:05-0130": "03-31 03:35",
     "2024-03-31T02:05Z": "03-31 02:05",
+    "20240301T100000Z": "10:00",
+    "2024-03-01T10Z": "10:00",
+    "2024-03-01T10:00:00,5Z": "10:00:00.5",
+    "20240301T1030+0130": "09:00",
+    "2024-03-01T10-02": "12:00",
+    "20240301": "00:00",
+    "202403011": None,
+    "2024-03-01T100Z": None,
     "2024-03-31Z": None,
     "2024-02-30": None,
     "2024-03-31T25:00:00Z": None,
@@ -87,7 +108,7 @@ def test_quotes_of_traded_codes_are_stored_or_rejected_with_a_reason(make):
     quotes = dict(AAA=0.5, NUL=None, NEG=-1, BIG=1e-4, NOS=1, RUB=0, UNK=0, aaa=0)
     messages = make.messages(response("2024-03-01", **quotes), "{")
     assert values(ticks_from_messages(messages, currencies), "rate") == [2, 200]
-    assert tally(screen(messages, currencies)) == Tally(2, 1, 4)
+    assert write_accepted(screen(messages, currencies), values) == Tally(2, 1, 4)
     rejects = rejected_messages(messages, currencies)
     assert values(rejects, "currency", "reason") == [
         (None, "not_json"),
@@ -156,6 +177,37 @@ def test_backfill_replaces_its_own_requested_days_and_nothing_else(make, store):
         ]
 
 
+@pytest.mark.parametrize("rewrite", ["restate", "pack", "upsert"])
+def test_backfill_doubles_nothing_after_another_job_rewrote_its_rows(make, store, rewrite):
+    history = make.history(("03-02", response("2024-03-01", AAA=1, BBB=1, CCC=1)))
+    listed, span = make.traded("AAA", "BBB"), (date(2024, 3, 2), 1)
+    store.currencies.append(listed)
+    backfill(store.daily, history, listed, *span)
+    written, wider = store.daily.folders(), make.traded("AAA", "BBB", "CCC")
+    if rewrite == "restate":
+        edit_currency_list(store, make.currencies((1, "AAA", False, 10)))
+    elif rewrite == "pack":
+        store.daily.pack(max_appended=0)
+    else:
+        upsert_rates(store.daily, changes_in_history(history, wider, *span))
+    assert store.daily.folders() != written
+
+    backfill(store.daily, history, wider, *span)
+    assert values(store.daily.read(), "currency") == ["AAA", "BBB", "CCC"]
+
+
+def test_backfill_keeps_the_days_whose_requests_go_unanswered(make, store):
+    def run(*bodies):
+        history = make.history(*zip(["03-01", "03-02", "03-03"], bodies))
+        return backfill(store.daily, history, make.traded("AAA"), date(2024, 3, 3), 2)
+
+    assert run(None) == Tally(rejected_responses=1)
+    run(*[response(f"2024-03-0{day}", AAA=1) for day in (1, 2, 3)])
+    assert run(None, "<html>503</html>") == Tally(rejected_responses=2)
+    assert run() == Tally()
+    assert values(store.daily.read(), "date") == [at("03-01"), at("03-02"), at("03-03")]
+
+
 def test_saved_responses_are_read_whole_from_their_days_folders(spark, tmp_path):
     folder = tmp_path / "snapshot_date=2024-03-01"
     folder.mkdir()
