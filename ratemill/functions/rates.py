@@ -1,6 +1,6 @@
 """Comparing rates and turning their moves into money."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.defaults import DEAL_UNITS
@@ -63,14 +63,33 @@ def money(amount: str) -> Column:
     return F.expr(f"CAST({amount} AS {MONEY})")
 
 
-def expected_profit(forecast: str, rate: str, units: int = DEAL_UNITS) -> Column:
+def deal_size(deals: DataFrame, hour: str = "deal_hour", units: int = DEAL_UNITS) -> str:
+    """SQL for how many times its rate a deal opened in ``hour`` is worth.
+
+    That is ``units``, unless ``past_sizes`` says that the rate was restated since. The deal then
+    keeps the amount of currency that it had, and so its profit.
+    """
+    if "past_sizes" not in deals.columns:
+        return f"{units}L"
+    factor = f"get(filter(past_sizes, past -> {hour} < past.until), 0).factor"
+    return f"coalesce(bigint(rint({units} * {factor})), {units})"
+
+
+def times_size(amount: Column | str, size: int | str) -> Column:
+    """A rate, or a difference or sum of rates, for a whole deal, without losing a digit."""
+    amount = F.expr(amount) if isinstance(amount, str) else amount
+    return amount.cast("decimal(14,8)") * F.expr(f"bigint({size})")
+
+
+def expected_profit(forecast: str, rate: str, size: int | str = DEAL_UNITS) -> Column:
     """What a deal opened at ``rate`` earns if the forecast comes true, on either side."""
-    return money(f"abs({forecast} - {rate}) * {units}")
+    return times_size(f"abs({forecast} - {rate})", size).cast(MONEY)
 
 
-def deal_profit(forecast: str, opened: str, closed: str, units: int = DEAL_UNITS) -> Column:
+def deal_profit(forecast: str, opened: str, closed: str, size: int | str = DEAL_UNITS) -> Column:
     """What a deal in the forecast's direction earns between two rates."""
-    return (direction(forecast, opened) * F.expr(f"{closed} - {opened}") * units).cast(MONEY)
+    gain = direction(forecast, opened) * F.expr(f"{closed} - {opened}")
+    return times_size(gain, size).cast(MONEY)
 
 
 def money_total(amount: Column | str) -> Column:

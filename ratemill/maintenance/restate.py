@@ -1,13 +1,18 @@
 """Editing the currency list without booking false profits.
 
 A rate is the price of ``scale`` units. Once a scale is edited, new ticks no longer compare with
-the stored ones, and the jump between them would count as a gain or a loss.
+the stored ones, and the jump between them would count as a gain or a loss. So the stored rates are
+restated, and the deals made on them resized by the inverse factor.
 """
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.currencies import traded
+from ratemill.functions.times import timestamp, utc_now
+from ratemill.operators.currencies import traded, with_past_sizes
 from ratemill.schemas import RATE
 from ratemill.session import map_concurrently
 from ratemill.sources.scratch import materialized
@@ -49,21 +54,54 @@ def restate_table(store: Store, name: str, changes: DataFrame, step: Step) -> No
     table.replace(stale, table.fit(restated), step, arranged=True)
 
 
-def edit_currency_list(store: Store, edited: DataFrame) -> None:
+def _resized(listed: DataFrame, changes: DataFrame, clock: datetime) -> DataFrame:
+    """Note in ``past_sizes`` that the deals before ``clock`` were made at the old scales."""
+    until_now = F.struct(timestamp(clock).alias("until"), F.lit(1.0).alias("factor"))
+    periods = F.array_append(F.coalesce("past_sizes", F.array()), until_now)
+    ratio = F.col("old_scale") / F.col("new_scale")
+    scaled = F.transform(periods, lambda past: past.withField("factor", past["factor"] * ratio))
+    past_sizes = F.when(ratio.isNotNull(), scaled).otherwise(F.col("past_sizes"))
+    return listed.join(changes, "currency", "left").withColumn("past_sizes", past_sizes)
+
+
+def replace_currency_list(store: Store, edited: DataFrame) -> None:
+    """Make ``edited`` the store's list, leaving the stored rates and past deals as they are."""
+    store.currencies.overwrite(with_past_sizes(edited.drop("past_sizes"), store.currencies.read()))
+
+
+def edit_currency_list(store: Store, edited: DataFrame, clock: datetime | None = None) -> None:
     """Restate the stored rates in the scales of ``edited``, then make it the store's list.
 
+    The deals of the hours that began before ``clock``, by default now, keep their profits.
+
     Ingest, backfill and forecast must rest meanwhile. The edit is written down first, so one that
     was stopped halfway is completed before the next begins, and no rate is rescaled twice.
     """
     listed, pending = store.currencies, store.currencies.sibling("pending")
-    step = Step("list edit", listed.version().number)
+    step, before = Step("list edit", listed.version().number), listed.read()
     was_stopped = pending.has_done(step)
-    pending.overwrite(edited, step)
-    with materialized(scale_changes(listed.read(), pending.read())) as changes:
+    after = with_past_sizes(edited.drop("past_sizes"), before)
+    resized = _resized(after, scale_changes(before, edited), clock or utc_now())
+    pending.overwrite(pending.fit(resized), step)
+    with materialized(scale_changes(before, pending.read())) as changes:
         if not changes.isEmpty():
             map_concurrently(
                 store.spark, lambda name: restate_table(store, name, changes, step), RATE_TABLES
             )
     listed.overwrite(pending.read())
     if was_stopped:
-        edit_currency_list(store, edited)
+        edit_currency_list(store, edited, clock)
+
+
+def rates_after_edit(store: Store, changes: DataFrame) -> DataFrame:
+    """Every rate of a store with its ``outcome``: 'restated', 'kept' or 'set_aside'."""
+
+    def rates_of(name: str) -> DataFrame:
+        stored = store[name].read().join(changes, "currency", "left")
+        outcome = F.expr("if(old_scale IS NULL, 'kept', 'restated')")
+        aside = store.set_aside(name).read().withColumn("outcome", F.lit("set_aside"))
+        rows = stored.withColumn("outcome", outcome).unionByName(aside, allowMissingColumns=True)
+        time = f"{store[name].time_column} AS time"
+        return rows.selectExpr(f"'{name}' AS table_name", time, "currency", "rate", "outcome")
+
+    return reduce(DataFrame.unionByName, map(rates_of, RATE_TABLES))

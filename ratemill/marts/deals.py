@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.defaults import DEAL_UNITS
-from ratemill.functions.rates import direction, expected_profit, money, motion
+from ratemill.functions.rates import deal_size, direction, expected_profit, money, motion
 from ratemill.marts.forecasts import forecasts_in_force
 from ratemill.operators.closes import hourly_closes
-from ratemill.operators.currencies import traded
+from ratemill.operators.currencies import traded, with_past_sizes
 from ratemill.operators.ordered import with_neighbours
 from ratemill.sources.dataset import Dataset
 
@@ -40,11 +40,12 @@ def currency_names(currencies: DataFrame) -> DataFrame:
 
     A name shows three digits of the scale at most.
     """
-    return traded(currencies).selectExpr(
+    names = traded(currencies).selectExpr(
         "currency AS tick_code",
         "currency",
         "concat(currency, ' (', coalesce(left(string(scale), 3), ''), ')') AS currency_name",
     )
+    return with_past_sizes(names, currencies)
 
 
 def _deal_hours(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -70,10 +71,11 @@ def _settle(rows: DataFrame, units: int, strict_gap: bool) -> DataFrame:
         "prev_rate_fact": F.when(settles, F.col("prev_rate_fact")),
         "rate_predicted": F.when(settles, F.col("prev_rate_future")),
     }
-    size = F.lit(units).cast("long")
+    size, prev_size = deal_size(rows, "date_hour", units), deal_size(rows, "prev_date_hour", units)
+    prev_position = direction("rate_predicted", "prev_rate_fact") * F.expr(prev_size)
     positions = {
-        "next_amount_cur": direction("rate_future", "rate_fact") * size,
-        "prev_input_cur": F.when(settles, direction("rate_predicted", "prev_rate_fact") * size),
+        "next_amount_cur": direction("rate_future", "rate_fact") * F.expr(size),
+        "prev_input_cur": F.when(settles, prev_position),
     }
     legs = {
         "next_amount_rub": money("-next_amount_cur * zeroifnull(rate_fact)"),
@@ -85,9 +87,9 @@ def _settle(rows: DataFrame, units: int, strict_gap: bool) -> DataFrame:
         "motion_predicted": motion("rate_predicted", "prev_rate_fact"),
         "motion_fact": motion("rate_fact", "prev_rate_fact"),
         "motion_future": motion("rate_future", "rate_fact"),
-        "profit_predicted": expected_profit("rate_predicted", "prev_rate_fact", units),
-        "profit_fact": money("prev_input_rub + prev_output_rub"),
-        "profit_future": expected_profit("rate_future", "rate_fact", units),
+        "profit_predicted": expected_profit("rate_predicted", "prev_rate_fact", prev_size),
+        "profit_fact": money("prev_input_cur * (rate_fact - coalesce(prev_rate_fact, rate_fact))"),
+        "profit_future": expected_profit("rate_future", "rate_fact", size),
     }
     return rows.withColumns(inherited).withColumns(positions).withColumns(legs).withColumns(results)
 

@@ -4,7 +4,15 @@ Joins with the list carry no broadcast hint. Spark broadcasts it while its size
 ``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits the hot codes.
 """
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def tidied_code(code: str = "currency") -> Column:
+    """What a mistyped code may stand for: itself without padding, and with a to z as capitals."""
+    return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
 
 
 def traded(currencies: DataFrame) -> DataFrame:
@@ -20,3 +28,11 @@ def only_traded(rows: DataFrame, currencies: DataFrame) -> DataFrame:
 def only_traded_ids(rows: DataFrame, currencies: DataFrame) -> DataFrame:
     """The rows whose ``currency_id`` is traded, once each however often the id is listed."""
     return rows.join(traded(currencies).selectExpr("id AS currency_id"), "currency_id", "left_semi")
+
+
+def with_past_sizes(rows: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Add each code's ``past_sizes``, if the list is a store's and so has them."""
+    if "past_sizes" not in currencies.columns:
+        return rows
+    resized = currencies.where("past_sizes IS NOT NULL").select("currency", "past_sizes")
+    return rows.join(resized.distinct(), "currency", "left")

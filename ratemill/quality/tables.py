@@ -1,6 +1,5 @@
 """Checks across the stored tables: codes, days without a rate, and sources that disagree."""
 
-import string
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import reduce
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.defaults import BACKFILL_END
 from ratemill.operators.closes import daily_closes, daily_rates, priced
-from ratemill.operators.currencies import only_traded
+from ratemill.operators.currencies import only_traded, tidied_code
 from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
 
@@ -53,8 +52,7 @@ def code_audit(
         )
         .select("currency", *groups, F.expr(_CODE_STATUS).alias("status"))
     )
-    tidied = F.translate(F.trim("currency"), string.ascii_lowercase, string.ascii_uppercase)
-    candidate = F.when(F.col("status") == "unlisted", tidied)
+    candidate = F.when(F.col("status") == "unlisted", tidied_code())
     known = currencies.selectExpr("currency AS suggestion").distinct()
     return codes.join(known, candidate == F.col("suggestion"), "left")
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.defaults import DEAL_UNITS
-from ratemill.functions.rates import direction
+from ratemill.functions.rates import deal_size, direction
 from ratemill.functions.times import hour_of
 from ratemill.quality.ticks import spikes
 from ratemill.schemas import MONEY
 from ratemill.sources.dataset import Dataset
-from ratemill.trading.ledger import opened_deals_of_dataset, settled
+from ratemill.sources.scratch import materialize
+from ratemill.trading.ledger import opened_deals, opened_deals_of_dataset, settled
+
+_DEAL = ["currency", "deal_hour"]
 
 
 def netted_orders(opened: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def netted_orders(opened: DataFrame) -> DataFrame:
     ) AS (date_hour, rate, units, position)"""
     return (
         opened.where("side <> 'none'")
-        .withColumn("units", direction("forecast_rate", "open_rate").cast("long") * DEAL_UNITS)
+        .withColumn("units", direction("forecast_rate", "open_rate") * F.expr(deal_size(opened)))
         .selectExpr("currency", both_legs)
         .where("date_hour IS NOT NULL")
         .groupBy("currency", "date_hour", "rate")
@@ -34,34 +36,30 @@ def netted_orders(opened: DataFrame) -> DataFrame:
     )
 
 
-def rebooked_deals(ledger: DataFrame, spike_ticks: DataFrame) -> DataFrame:
-    """The buys and sells that opened or settled on a spike, valued at the tick before it."""
-    both_roles = """stack(2,
-        date_hour, prev_rate, NULL,
-        date_hour - INTERVAL 1 HOUR, NULL, prev_rate
-    ) AS (deal_hour, sound_open, sound_close)"""
-    sound_rates = (
+def rebooked_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The ledger's deals that opened or settled on a spike, beside the ledger without spikes.
+
+    A spike can also decide a deal's side, or be its hour's only tick. ``corrected_side`` and
+    ``corrected_profit`` are null where no settled deal is left without it.
+    """
+    spike_ticks = materialize(spikes(ticks))
+    both_roles = "stack(2, date_hour, 'open', date_hour - INTERVAL 1 HOUR, 'close')"
+    touched = (
         spike_ticks.where("is_hour_close")
         .withColumn("date_hour", hour_of("datetime"))
-        .selectExpr("currency", both_roles)
-        .groupBy("deal_hour", "currency")
-        .agg(F.max("sound_open").alias("sound_open"), F.max("sound_close").alias("sound_close"))
+        .selectExpr("currency", f"{both_roles} AS (deal_hour, role)")
+        .groupBy(*_DEAL)
+        .agg(F.expr("if(count(*) = 1, max(role), 'both') AS spike_at"))
+    )
+    sound_ticks = ticks.join(spike_ticks, ["currency", "datetime", "rate"], "anti")
+    corrected = settled(opened_deals(sound_ticks, forecasts, currencies)).selectExpr(
+        *_DEAL, "side AS corrected_side", "profit_fact AS corrected_profit"
     )
-    spike_at = """CASE WHEN sound_close IS NULL THEN 'open'
-                       WHEN sound_open IS NULL THEN 'close' ELSE 'both' END AS spike_at"""
-    sound_move = F.expr("coalesce(sound_close, close_rate) - coalesce(sound_open, open_rate)")
-    profit = direction("forecast_rate", "open_rate") * sound_move * DEAL_UNITS
     return (
-        ledger.where("side <> 'none'")
-        .join(sound_rates, ["deal_hour", "currency"])
-        .select(
-            "currency",
-            "deal_hour",
-            "side",
-            F.expr(spike_at),
-            "profit_fact",
-            profit.cast(MONEY).alias("corrected_profit"),
-        )
+        settled(opened_deals(ticks, forecasts, currencies))
+        .join(touched, _DEAL)
+        .select(*_DEAL, "side", "spike_at", "profit_fact")
+        .join(corrected, _DEAL, "left")
     )
 
 
@@ -73,4 +71,4 @@ def net_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def deals_on_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals whose result comes from a mistyped tick, and what they earned without it."""
     data = Dataset(spark, data_dir)
-    return rebooked_deals(settled(opened_deals_of_dataset(data)), spikes(data.ticks))
+    return rebooked_deals(data.ticks, data.forecasts, data.currencies)

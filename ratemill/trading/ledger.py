@@ -7,10 +7,10 @@ is not multiplied by repeats in the currency list.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.rates import deal_profit, expected_profit, side
+from ratemill.functions.rates import deal_profit, deal_size, expected_profit, side
 from ratemill.functions.times import slot_of
 from ratemill.operators.closes import bar, condense, latest, priced
-from ratemill.operators.currencies import only_traded
+from ratemill.operators.currencies import only_traded, with_past_sizes
 from ratemill.operators.ordered import timeline
 from ratemill.sources.dataset import Dataset
 
@@ -57,15 +57,16 @@ def opened_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame)
             for name in ("rate", "n_ticks", "low_rate", "low_time", "high_rate", "high_time")
         ],
     )
-    return deals.where("forecast_rate IS NOT NULL")
+    return with_past_sizes(deals.where("forecast_rate IS NOT NULL"), currencies)
 
 
 def with_profits(deals: DataFrame) -> DataFrame:
     """Add the profits expected and made, given the open, forecast and close rates."""
+    size = deal_size(deals)
     return deals.withColumns(
         {
-            "profit_predicted": expected_profit("forecast_rate", "open_rate"),
-            "profit_fact": deal_profit("forecast_rate", "open_rate", "close_rate"),
+            "profit_predicted": expected_profit("forecast_rate", "open_rate", size),
+            "profit_fact": deal_profit("forecast_rate", "open_rate", "close_rate", size),
         }
     )
 
@@ -94,8 +95,8 @@ def excursions(opened: DataFrame) -> DataFrame:
 
     A deal's worth is monotonic in the rate, so the hour's extremes stand in for all its ticks.
     """
-    at_low = deal_profit("forecast_rate", "open_rate", "close_low_rate")
-    at_high = deal_profit("forecast_rate", "open_rate", "close_high_rate")
+    at_low = deal_profit("forecast_rate", "open_rate", "close_low_rate", deal_size(opened))
+    at_high = deal_profit("forecast_rate", "open_rate", "close_high_rate", deal_size(opened))
     return (
         settled(opened)
         .where("side <> 'none'")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.defaults import DEAL_UNITS
-from ratemill.functions.rates import money_total
+from ratemill.functions.rates import deal_size, money_total, times_size
 from ratemill.operators.ordered import timeline
 from ratemill.schemas import MONEY, MONEY_TOTAL
 from ratemill.sources.dataset import Dataset
@@ -19,7 +18,7 @@ def exposure(opened: DataFrame) -> DataFrame:
     """Per hour, the base currency in buys and in sells, and the largest single position."""
     hourly = (
         opened.where("side <> 'none'")
-        .withColumn("amount", (F.col("open_rate") * DEAL_UNITS).cast(MONEY))
+        .withColumn("amount", times_size("open_rate", deal_size(opened)).cast(MONEY))
         .groupBy("deal_hour")
         .agg(
             F.expr("count_if(side = 'buy') AS n_buys"),

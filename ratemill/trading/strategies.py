@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.defaults import DEAL_UNITS, HOLDOUT_START
+from ratemill.defaults import HOLDOUT_START
 from ratemill.forecasting.momentum import lag_forecasts
-from ratemill.functions.rates import direction, money_total
+from ratemill.functions.rates import deal_size, direction, money_total, times_size
 from ratemill.functions.times import period_of
 from ratemill.sources.dataset import Dataset
 from ratemill.trading.ledger import opened_deals_of_dataset, settled
@@ -18,9 +18,9 @@ THRESHOLDS = (0, 1, 2, 5, 10, 20, 50)
 _BASIS_POINTS = 10_000
 
 
-def _result_of(strategy: str, position: Column) -> Column:
+def _result_of(strategy: str, position: Column, size: str) -> Column:
     """Aggregate: what holding ``position`` (1, -1 or 0 deals) in each of the hours earned."""
-    profit = position * F.expr("close_rate - open_rate") * DEAL_UNITS
+    profit = times_size(position * F.expr("close_rate - open_rate"), size)
     return F.struct(
         F.lit(strategy).alias("strategy"),
         F.count_if(position != 0).alias("n_deals"),
@@ -30,7 +30,8 @@ def _result_of(strategy: str, position: Column) -> Column:
 
 
 def _results_by_currency(hours: DataFrame, positions: dict[str, Column]) -> DataFrame:
-    results = F.array(*[_result_of(name, position) for name, position in positions.items()])
+    size = deal_size(hours)
+    results = F.array(*[_result_of(name, position, size) for name, position in positions.items()])
     by_currency = hours.groupBy("currency").agg(results.alias("results"))
     return by_currency.select("currency", F.inline("results"))
 
@@ -69,6 +70,7 @@ def threshold_results(ledger: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
 
     ``break_even_bp`` is the cost, on each leg's amount, that would just use up the profit.
     """
+    turnover = times_size("open_rate + close_rate", deal_size(ledger))
     return (
         ledger.where("side <> 'none'")
         .withColumn("min_move_bp", F.explode(F.lit(list(thresholds))))
@@ -78,7 +80,7 @@ def threshold_results(ledger: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
             F.expr("count(*) AS n_deals"),
             F.expr("count_if(profit_fact > 0) AS n_wins"),
             money_total("profit_fact").alias("profit_fact"),
-            money_total(F.expr("open_rate + close_rate") * DEAL_UNITS).alias("turnover_rub"),
+            money_total(turnover).alias("turnover_rub"),
         )
         .withColumn(
             "break_even_bp", F.expr("double(profit_fact) / double(turnover_rub)") * _BASIS_POINTS

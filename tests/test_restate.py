@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from ratemill.maintenance.restate import edit_currency_list, scale_changes
-from tests.support import stopping_at_change, values
+from ratemill.maintenance.restate import edit_currency_list, replace_currency_list, scale_changes
+from ratemill.marts.deals import deals_mart
+from ratemill.trading.ledger import settled_deals
+from tests.support import at, stopping_at_change, values
 
 
 @pytest.fixture
@@ -49,3 +51,28 @@ def test_a_stopped_edit_is_completed_before_the_next(make, store, listed, change
     tables = (store.ticks, store.daily, store.forecasts, store.set_aside("rates_current"))
     assert [values(table.read(), "rate") for table in tables] == [[200], [300], [400], [20_000]]
     assert values(store.currencies.read(), "scale") == [1, 100]
+
+
+@pytest.mark.parametrize("book", [deals_mart, settled_deals])
+def test_past_deals_keep_their_profit_and_later_ones_get_the_new_size(
+    spark, make, store, listed, book
+):
+    def trade(hour: int, rate: float) -> None:
+        store.ticks.append(make.ticks((f"{hour}:10", "AAA", rate)))
+        store.forecasts.append(make.forecasts((f"{hour}:20", "AAA", 2 * rate, f"{hour + 1}:00")))
+
+    def profits() -> list:
+        booked = book(spark, store.root).where("profit_fact IS NOT NULL")
+        return values(booked, "profit_fact", "profit_predicted")
+
+    store.currencies.append(listed(1))
+    trade(10, 2)
+    trade(11, 3)
+    assert profits() == [(1e6, 2e6)]
+    edit_currency_list(store, listed(100), at("11:30"))
+    trade(12, 500)
+    edit_currency_list(store, listed(10), at("12:30"))
+    trade(13, 80)
+    trade(14, 120)
+    replace_currency_list(store, listed(10))
+    assert profits() == [(1e6, 2e6), (2e6, 3e6), (40e6, 80e6), (300e6, 500e6)]
