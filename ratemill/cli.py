@@ -19,7 +19,9 @@ from ratemill.functions.times import month_before, utc_now
 from ratemill.maintenance.compact import compact
 from ratemill.maintenance.export import export_marts
 from ratemill.maintenance.load import load_dataset
-from ratemill.maintenance.restate import edit_currency_list
+from ratemill.maintenance.onboard import onboard
+from ratemill.maintenance.repair import removed_ticks_table, repair_ticks
+from ratemill.maintenance.restate import edit_currency_list, replace_currency_list
 from ratemill.maintenance.retire import retire
 from ratemill.marts.views import publish_marts
 from ratemill.plans.cycle import forecast_store, run_cycle
@@ -71,6 +73,7 @@ _ARGUMENTS = {
     "--database": {"action": "store_true", "help": "the four tables are in the database"},
     "--rename": {**_SETTINGS, "help": "what the database calls one of the four tables"},
     "--set": {**_SETTINGS, "help": "a parameter of the job, such as clock=2024-03-31T12:30"},
+    "--code": {**_SETTINGS, "required": True, "help": "a code and its scale, such as XKT=100"},
     "--queue": {"required": True, "help": "the queue's folder, or its topic if --kafka is given"},
     "--kafka": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
     "--polls": {"required": True, "help": "folder or address from which the latest rates come"},
@@ -135,7 +138,12 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a job or report on a dataset or a store, which stays unchanged."""
-    _deliver(dataset_jobs()[args.job](spark, args.source, **args.parameters), args)
+    job, parameters = dataset_jobs()[args.job], {}
+    if Store(spark, args.source).exists():
+        present = {"clock": args.clock, "end": args.clock.date(), "through": args.clock.date()}
+        taken = inspect.signature(job).parameters
+        parameters = {name: value for name, value in present.items() if name in taken}
+    _deliver(job(spark, args.source, **(parameters | args.parameters)), args)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -148,9 +156,17 @@ def _currencies(spark: SparkSession, args: Namespace) -> None:
     store, reader = Store(spark, args.store), spark.read.schema(schemas.CURRENCIES)
     edited = reader.csv(args.list, header=True, enforceSchema=False, mode="FAILFAST")
     if args.restate:
-        edit_currency_list(store, edited)
+        edit_currency_list(store, edited, args.clock)
     else:
-        store.currencies.overwrite(edited)
+        replace_currency_list(store, edited)
+
+
+def _onboard(spark: SparkSession, args: Namespace) -> None:
+    """Start trading further codes, and load their past from the queue and the history."""
+    end, codes = args.end or utc_now().date(), [(code, int(scale)) for code, scale in args.code]
+    additions = spark.createDataFrame(codes, "currency string, scale int")
+    messages, history = _queue(spark, args).read(), _history(spark, args, end)
+    onboard(Store(spark, args.store), additions, messages, history, end, args.days)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -233,6 +249,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(Store(spark, args.store).ticks, args.day)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend the stored ticks' codes, and move unusable, repeated and mistyped ticks aside."""
+    store = Store(spark, args.store)
+    repair_ticks(store.ticks, store.currencies.read(), removed_ticks_table(store))
+
+
 def _retire(spark: SparkSession, args: Namespace) -> None:
     """Archive the ticks from before the hourly mart's month."""
     store, first_kept = Store(spark, args.store), month_before(args.clock)
@@ -251,7 +273,8 @@ _HISTORY = "--history --format --days --end"
 _COMMANDS = {
     "run": (_run, "job source --set --output"),
     "load": (_load, f"{_TABLES} dataset"),
-    "currencies": (_currencies, "--store list --restate"),
+    "currencies": (_currencies, "--store list --restate --clock"),
+    "onboard": (_onboard, f"--store --code {_QUEUE} {_HISTORY}"),
     "publish": (_publish, f"--store --polls --format {_QUEUE} --cadence --once"),
     "ingest": (_ingest, f"{_TABLES} {_QUEUE} --start --cadence --once --distinct --quarantine"),
     "live": (_live, f"figures {_TABLES} {_QUEUE} --start --cadence --once"),
@@ -264,6 +287,7 @@ _COMMANDS = {
     "export": (_export, f"{_TABLES} --clock"),
     "sync": (_sync, "--store --clock"),
     "compact": (_compact, "--store --day"),
+    "repair": (_repair, "--store"),
     "retire": (_retire, "--store --clock"),
     "unused": (_unused, "--store table"),
 }

@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 _COPIES_PER_ARRAY = 65_536
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as the SQL expression ``copies`` says, in arrays of bounded size."""
+    return (
+        rows.where(f"{copies} > 0")
+        .withColumn("owed", F.expr(f"explode(sequence({copies}, 1, -{_COPIES_PER_ARRAY}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(owed, {_COPIES_PER_ARRAY})))"))
+        .select(rows.columns)
+    )
+
+
 def row_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows with ``outcome`` 'removed' or 'added', counting copies, with nulls equal.
 
@@ -13,9 +23,5 @@ def row_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     columns = before.columns
     signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    changed = signed.groupBy(*columns).agg(F.sum("sign").alias("gain")).where("gain <> 0")
-    return (
-        changed.withColumn("owed", F.expr(f"explode(sequence(abs(gain), 1, -{_COPIES_PER_ARRAY}))"))
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(owed, {_COPIES_PER_ARRAY})))"))
-        .select(*columns, F.expr("if(gain > 0, 'added', 'removed') AS outcome"))
-    )
+    changed = repeated(signed.groupBy(*columns).agg(F.sum("sign").alias("gain")), "abs(gain)")
+    return changed.select(*columns, F.expr("if(gain > 0, 'added', 'removed') AS outcome"))
