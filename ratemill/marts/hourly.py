@@ -134,7 +134,8 @@ def hourly_mart_of_store(store: Store, clock: datetime) -> DataFrame:
 
 
 def hourly_mart_of_dataset(data: Dataset, clock: datetime) -> DataFrame:
-    return hourly_mart(data.ticks, data.daily, data.forecasts, data.currencies, clock)
+    ticks = data.read("rates_current", periods=mart_days(clock) | {None})
+    return hourly_mart(ticks, data.daily, data.forecasts, data.currencies, clock)
 
 
 def hourly_rates_mart(

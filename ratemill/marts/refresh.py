@@ -18,7 +18,7 @@ from ratemill.session import run_concurrently
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 from ratemill.sources.store import Store
-from ratemill.sources.table import Table
+from ratemill.sources.table import Table, folder_period
 
 Days = Collection[date | None]
 
@@ -79,6 +79,23 @@ def store_deals(
 ) -> None:
     """Make ``table`` hold the whole deals mart."""
     table.overwrite(table.fit(deal_book(ticks, forecasts, currencies)))
+    _named_days(table)
+
+
+def _named_days(mart: Table) -> DataFrame:
+    """Each name and day with a row in the stored deals mart, from a small table beside it.
+
+    That table notes the mart's folders that it describes. It first catches up on just the days
+    whose folders have changed since, so no stopped run can leave it wrong.
+    """
+    index = Table(mart.spark, f"{mart.path}_days", "currency_name string, day date")
+    folders = mart.folders()
+    changed = set(folders).symmetric_difference(index.version().notes.get("describes", []))
+    if days := set(map(folder_period, changed)):
+        found = mart.read_periods(days).selectExpr("currency_name", "to_date(date_hour) AS day")
+        rows = index.read().where(~on_days("day", days)).union(found.distinct())
+        index.replace(index.folders(), rows, notes={"describes": folders})
+    return index.read()
 
 
 def _deal_days(stored: DataFrame, new_ticks: DataFrame, redone_days: Days) -> tuple[Days, Days]:
@@ -87,11 +104,7 @@ def _deal_days(stored: DataFrame, new_ticks: DataFrame, redone_days: Days) -> tu
     A change reaches the next day on which its name has a row, however distant. Rewriting a day
     in turn needs the previous such day of every name on it.
     """
-    stored_days = stored.select(
-        "currency_name",
-        F.to_date("date_hour").alias("day"),
-        on_days("date_hour", redone_days).alias("is_new"),
-    )
+    stored_days = stored.withColumn("is_new", on_days("day", redone_days))
     new_days = new_ticks.selectExpr("currency_name", "to_date(datetime) AS day", "true AS is_new")
     days = stored_days.unionByName(new_days).groupBy("currency_name", "day")
     by_name = timeline("currency_name", F.asc_nulls_last("day"))
@@ -127,7 +140,7 @@ def refresh_deals(
     """
     coded = new_ticks.withColumnRenamed("currency", "tick_code")
     named = coded.join(currency_names(currencies), "tick_code", "left")
-    affected, needed = _deal_days(table.read(), named, redone_days)
+    affected, needed = _deal_days(_named_days(table), named, redone_days)
     closes = table.read_periods(set(needed).difference(redone_days)).selectExpr(
         "close_time AS datetime", "tick_code AS currency", "rate_fact AS rate"
     )

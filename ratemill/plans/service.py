@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.defaults import CADENCE, STORED_CLOCK
 from ratemill.feed.publish import messages_from_polls
 from ratemill.forecasting.tree import next_hour_forecast
-from ratemill.functions.times import EPOCH
+from ratemill.functions.times import EPOCH, utc_now
 from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import HOURLY_VIEW, hourly_mart_of_store
 from ratemill.marts.views import publish_marts
+from ratemill.plans.sync import sync_marts
 from ratemill.session import run_concurrently
 from ratemill.sources.beats import beats
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue, Queue
 from ratemill.sources.scratch import scratch_folder
-from ratemill.sources.store import Store
+from ratemill.sources.store import DatabaseStore, Store
 from ratemill.sources.table import Step
 from ratemill.streaming.ingest import start_ingest
 from ratemill.streaming.runner import Run, drain
 
+_POLL_SECONDS = 0.1
 _STATUS = f"""
 WITH rates AS (
     SELECT currency, count(DISTINCT date_hour) AS n_hours, max(struct(date_hour, rate)) AS last
@@ -49,38 +51,45 @@ def start_publisher(polled: DataFrame, queue: Queue, run: Run) -> StreamingQuery
     return run.start(polled, lambda batch, _: queue.publish(batch))
 
 
+def forecast_step(clock: datetime) -> Step:
+    """What marks the forecast of ``clock``'s hour as made."""
+    return Step("hourly forecast", (clock - EPOCH) // timedelta(hours=1))
+
+
 class Service:
-    """Three streaming queries on one store, running while the ``with`` block lasts.
+    """Streaming queries on one store, running while the ``with`` block lasts.
 
-    The publisher puts the ``polled`` messages on the queue and the ingest stores their ticks. The
-    third query keeps the marts' views current and retrains whenever ``clock`` has entered a new
-    hour, so training never holds up the ingest.
+    The publisher puts the ``polled`` messages, if any, on the queue, and the ingest stores their
+    ticks. A third query retrains whenever ``clock`` has entered a new hour, so training never
+    holds up the ingest. After every change it also updates the marts: as views in this session,
+    and as stored tables for any other. A database's marts are left to ``export_marts``.
     """
 
     def __init__(
         self,
         store: Store,
-        polled: DataFrame,
+        polled: DataFrame | None,
         queue: Queue,
-        clock: Callable[[], datetime],
+        clock: Callable[[], datetime] = utc_now,
         cadence: str = CADENCE,
     ):
         self.store, self.polled, self.queue = store, polled, queue
         self.clock, self.cadence = clock, cadence
         self.queries: list[StreamingQuery] = []
-        self._refreshing = RLock()
+        self._refreshing = Lock()
         self._is_running = False
         self._published = None
 
     def __enter__(self) -> "Service":
         store, started = self.store, self.queries.append
-        publishing = Run(store.checkpoint("publish"), self.cadence)
-        ingesting = Run(store.checkpoint("ingest"), self.cadence)
-        refreshing = Run(store.checkpoint("refresh"))
+        publishing, ingesting, refreshing = (
+            Run(store.checkpoint(job), self.cadence) for job in ("publish", "ingest", "refresh")
+        )
         messages = self.queue.stream(ingesting.checkpoint)
         self._is_running = True
         try:
-            started(start_publisher(self.polled, self.queue, publishing))
+            if self.polled is not None:
+                started(start_publisher(self.polled, self.queue, publishing))
             started(start_ingest(messages, store.currencies.read, store.ticks, ingesting))
             started(refreshing.start(beats(store.spark), self._on_beat))
         except Exception:
@@ -99,27 +108,32 @@ class Service:
             self.queries.pop().stop()
 
     def catch_up(self) -> None:
-        """Wait until every poll that has arrived is published and ingested."""
-        publisher, ingest, _ = self.queries
-        drain(publisher)
-        drain(ingest)
-
-    def refresh(self) -> None:
-        """Make this hour's forecast if it is still due, and publish the marts as of now."""
-        with self._refreshing:
-            store, now = self.store, self.clock()
-            step = Step("hourly forecast", (now - EPOCH) // timedelta(hours=1))
-            if not store.forecasts.has_done(step):
-                mart = hourly_mart_of_store(store, now)
-                store.forecasts.append(next_hour_forecast(mart, store.currencies.read(), now), step)
-            if (state := (step, store.revision())) != self._published:
-                publish_marts(store, now)
-                self._published = state
+        """Wait until every poll that has arrived is published, and every message ingested."""
+        for query in self.queries[:-1]:
+            drain(query)
+
+    def await_marts(self) -> None:
+        """Wait until the service has, by itself, brought the marts up to its clock and tables."""
+        while self._published != (forecast_step(self.clock()), self.store.revision()):
+            if self.queries[-1].awaitTermination(_POLL_SECONDS):
+                raise RuntimeError("the service has stopped")
+
+    def _refresh(self) -> None:
+        store, now = self.store, self.clock()
+        step = forecast_step(now)
+        if not store.forecasts.has_done(step):
+            mart = hourly_mart_of_store(store, now)
+            store.forecasts.append(next_hour_forecast(mart, store.currencies.read(), now), step)
+        if (state := (step, store.revision())) != self._published:
+            publish_marts(store, now)
+            if not isinstance(store, DatabaseStore):
+                sync_marts(store, now)
+            self._published = state
 
     def _on_beat(self, beat: DataFrame, step: Step) -> None:
         with self._refreshing:
             if self._is_running:
-                self.refresh()
+                self._refresh()
 
 
 def service_status(spark: SparkSession) -> DataFrame:
@@ -127,7 +141,7 @@ def service_status(spark: SparkSession) -> DataFrame:
     return spark.sql(_STATUS)
 
 
-def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 second") -> DataFrame:
+def run_live_service(spark: SparkSession, data_dir: str, cadence: str = CADENCE) -> DataFrame:
     """Run the service on copies until it has worked off the queue and all polls.
 
     Its clock follows the replay: it stands at the stored tables' time for the first forecast and
@@ -141,10 +155,8 @@ def run_live_service(spark: SparkSession, data_dir: str, cadence: str = "1 secon
         lambda: data.read("rate_polls").agg(F.max("polled_at")).first()[0] or STORED_CLOCK,
         lambda: queue.publish(data.read("rate_messages")),
     )
-    service = Service(store, polled, queue, lambda: STORED_CLOCK, cadence)
-    service.refresh()
-    with service:
+    with Service(store, polled, queue, lambda: STORED_CLOCK, cadence) as service:
         service.catch_up()
         service.clock = lambda: last_poll
-        service.refresh()
+        service.await_marts()
         return service_status(spark)

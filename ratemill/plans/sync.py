@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.times import hour_of
-from ratemill.marts.hourly import hourly_mart
+from ratemill.functions.times import hour_of, start_of_hour, timestamp
+from ratemill.marts.deals import DEAL_COLUMNS
+from ratemill.marts.hourly import hourly_mart, mart_days
 from ratemill.marts.refresh import (
     deals_mart_table,
     hourly_mart_table,
@@ -15,6 +16,7 @@ from ratemill.marts.refresh import (
     store_deals,
     store_hourly,
 )
+from ratemill.session import run_concurrently
 from ratemill.sources.store import TABLE_NAMES, Store
 from ratemill.sources.table import folder_period
 
@@ -50,11 +52,18 @@ def sync_marts(store: Store, clock: datetime) -> None:
     def changed_rows(name: str) -> DataFrame:
         return store[name].read(set(before[name]) ^ set(now[name]))
 
+    if before == now and hourly.version().notes["clock"] == clock.isoformat():
+        return
     deals.replace([], notes={"inputs": None})
     if not before or before["dim_currency"] != now["dim_currency"]:
         ticks = store.ticks.read(now["rates_current"])
-        store_hourly(hourly, hourly_mart(ticks, daily, forecasts, currencies, clock), clock)
-        store_deals(deals, ticks, forecasts, currencies)
+        recent = store.ticks.read(tick_folders(mart_days(clock) | {None}))
+        mart = hourly_mart(recent, daily, forecasts, currencies, clock)
+        run_concurrently(
+            store.spark,
+            lambda: store_hourly(hourly, mart, clock),
+            lambda: store_deals(deals, ticks, forecasts, currencies),
+        )
     else:
         appended = set(now["rates_current"]).difference(before["rates_current"])
         withdrawn = set(before["rates_current"]).difference(now["rates_current"])
@@ -62,16 +71,48 @@ def sync_marts(store: Store, clock: datetime) -> None:
         redone = _days_in(contested, "datetime", "datetime_hour")
         redone.update(map(folder_period, withdrawn))
         new_ticks = store.ticks.read(appended | tick_folders(redone))
-        refresh_deals(deals, new_ticks, forecasts, currencies, redone)
-
         daily_days = _days_in(changed_rows("rates_daily"), "date", "date + INTERVAL 23 HOURS")
-        refresh_hourly(
-            hourly,
-            changed_days=redone | daily_days | set(map(folder_period, appended)),
-            read_ticks=lambda days: store.ticks.read(tick_folders(days)),
-            daily=daily,
-            forecasts=forecasts,
-            currencies=currencies,
-            clock=clock,
-        )
+
+        def update_deals() -> None:
+            if appended or redone:
+                refresh_deals(deals, new_ticks, forecasts, currencies, redone)
+
+        def update_hourly() -> None:
+            refresh_hourly(
+                hourly,
+                changed_days=redone | daily_days | set(map(folder_period, appended)),
+                read_ticks=lambda days: store.ticks.read(tick_folders(days)),
+                daily=daily,
+                forecasts=forecasts,
+                currencies=currencies,
+                clock=clock,
+            )
+
+        run_concurrently(store.spark, update_deals, update_hourly)
     deals.replace([], notes={"inputs": now})
+
+
+def stored_marts(store: Store) -> DataFrame:
+    """The rows of both stored marts, told apart by ``mart``, with null for the other's columns."""
+    hourly = hourly_mart_table(store).read().withColumn("mart", F.lit("hourly"))
+    deals = deals_mart_table(store).read().withColumn("mart", F.lit("deals"))
+    keys = ["mart", "date_hour", "currency", "currency_id", "currency_name"]
+    figures = ["rate", *(name for name in DEAL_COLUMNS if name not in keys)]
+    return hourly.unionByName(deals, allowMissingColumns=True).select(*keys, *figures)
+
+
+def mart_freshness(store: Store, clock: datetime) -> DataFrame:
+    """Per stored mart and currency: its extent, check figures, and the forecast made this hour."""
+    is_this_hour = F.col("date_hour") == timestamp(start_of_hour(clock))
+    return (
+        stored_marts(store)
+        .groupBy(timestamp(clock).alias("read_at"), "mart", "currency")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(date_hour) AS first_hour"),
+            F.expr("max(date_hour) AS last_hour"),
+            F.expr("CAST(sum(coalesce(rate, rate_fact)) AS decimal(30,8)) AS rate_sum"),
+            F.expr("count(rate_future) AS n_forecast"),
+            F.max(F.when(is_this_hour, F.col("rate_future"))).alias("next_rate"),
+        )
+    )

@@ -3,7 +3,9 @@
 An exported dataset is a folder with one ``<table>.parquet`` file or folder per table.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,11 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, periods: Collection[date | None] | None = None) -> DataFrame:
+        """A table's rows. If only some ``periods`` are needed, a store opens no others."""
         store = Store(self.spark, self.folder)
-        if table in TABLE_NAMES and store[table].exists():
-            return store[table].read()
+        if table in TABLE_NAMES and store.exists():
+            return store[table].read(store[table].folders(periods))
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:

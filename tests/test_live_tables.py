@@ -6,11 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratemill import schemas
+from ratemill.feed.screen import ticks_from_messages
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.queues import FolderQueue
 from ratemill.specs import spec_sql
 from ratemill.streaming import aggregates, forecast_errors, sessions, settlement
-from ratemill.streaming.runner import Run
-from tests.support import arrow_table, assert_same_table, at, run_sql, stopping_at_change, values
+from ratemill.streaming.runner import Run, drain
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    response,
+    run_sql,
+    stopping_at_change,
+    values,
+)
 
 
 def _closes(store, data, ticks, forecasts, run):
@@ -98,3 +108,25 @@ def test_a_late_tick_joins_two_sessions_across_a_month_end(spark, store, tmp_pat
         found = values(_sessions(store, None, ticks, None, Run.once(store, "sessions")))
         assert len(found) == 2 - number
     assert found == [("AAA", at("02-29 23:30"), at("03-01 00:30"), 3)]
+
+
+def test_a_running_alert_job_follows_new_daily_rates_and_currencies(spark, make, store, tmp_path):
+    queue, table = FolderQueue(spark, str(tmp_path / "queue")), aggregates.alert_table(store)
+    run = Run(
+        store.checkpoint("alerts"),
+        "100 milliseconds",
+        prepare=lambda batch: ticks_from_messages(batch, store.currencies.read()),
+    )
+    # A made-up response, which comes to a rate of 2.
+    message = make.messages(response("2024-03-02T10:00Z", AAA=0.5))
+    query = aggregates.start_rate_alerts(queue.stream(run.checkpoint), store.daily.read, table, run)
+    try:
+        queue.publish(message)
+        drain(query)
+        store.currencies.append(make.traded("AAA"))
+        store.daily.append(make.daily(("03-01", "AAA", 1)))
+        queue.publish(message)
+        drain(query)
+    finally:
+        query.stop()
+    assert values(table.read(), "motion", "n_ticks") == [("up", 1)]

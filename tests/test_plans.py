@@ -77,3 +77,4 @@ def test_the_hourly_mart_opens_only_its_months_ticks(make, store):
     store.ticks.append(make.ticks(("01-31 10:00", "AAA", 1), ("03-01 10:00", "AAA", 1)))
     (file,) = hourly_mart_of_store(store, at("03-01 12:30")).inputFiles()
     assert "2024-03-01" in file
+    assert hourly_rates_mart(store.spark, store.root, at("03-01 12:30")).inputFiles() == [file]

@@ -1,6 +1,7 @@
 """Stored marts must equal freshly built ones, while most of their days are never rewritten."""
 
 from datetime import date
+from pathlib import Path
 
 from ratemill.maintenance.compact import compact
 from ratemill.maintenance.load import working_copy
@@ -40,6 +41,18 @@ def test_a_late_tick_corrects_the_next_deal_days_later_and_only_once(make, store
     assert refresh_deals(table, late, forecasts, currencies).isEmpty()
 
 
+def test_a_refresh_does_not_open_the_days_that_it_does_not_need(make, store):
+    table, forecasts, currencies = deals_mart_table(store), make.forecasts(), make.traded("AAA")
+    ticks = make.ticks(*[(f"03-0{day} 10:00", "AAA", 1) for day in (1, 2)])
+    store_deals(table, ticks, forecasts, currencies)
+    (first_day,) = table.folders({date(2024, 3, 1)})
+    for file in Path(table.path, first_day).glob("*.parquet"):
+        file.write_text("spoiled on purpose, so that reading it fails")
+
+    changes = refresh_deals(table, make.ticks(("03-03 11:00", "AAA", 2)), forecasts, currencies)
+    assert values(changes, "prev_rate_fact", "rate_fact") == [(1, 2)]
+
+
 def test_sync_follows_every_kind_of_change(spark, make, odd_dir):
     store = working_copy(Dataset(spark, odd_dir))
     sync_marts(store, at("03-30 12:30"))

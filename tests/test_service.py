@@ -10,13 +10,16 @@ from ratemill import schemas
 from ratemill.cli import main
 from ratemill.defaults import BACKFILL_DAYS, BACKFILL_END, QUEUE_CLOCK
 from ratemill.feed.publish import messages_from_polls
+from ratemill.functions.times import utc_now
 from ratemill.maintenance.load import working_copy
 from ratemill.marts.deals import DEALS_VIEW
 from ratemill.marts.hourly import HOURLY_VIEW
 from ratemill.plans.cycle import run_cycle, trading_cycle
 from ratemill.plans.service import Service, run_live_service
+from ratemill.plans.sync import stored_marts
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.queues import FolderQueue
+from ratemill.sources.store import Store
 from ratemill.specs import spec_sql
 from ratemill.streaming.aggregates import close_table
 from ratemill.streaming.monitor import pulse_table
@@ -78,14 +81,17 @@ def test_the_running_service_forecasts_once_an_hour_from_what_was_polled(
     queue = FolderQueue(spark, str(tmp_path / "queue"))
     with Service(store, polled, queue, lambda: at("09:30"), "1 second") as service:
         poll = (1, "10:05", None, (at("10:05"), "RUB", [("AAA", 0.25)]))
-        service.refresh()
+        service.await_marts()
         pq.write_table(arrow_table(schemas.POLLS, [poll]), tmp_path / "poll.parquet")
         (tmp_path / "poll.parquet").rename(folder / "poll.parquet")
         service.catch_up()
         service.clock = lambda: at("10:30")
-        service.refresh()
+        service.await_marts()
         assert values(spark.table(DEALS_VIEW), "rate_fact", "rate_future") == [(2, 2), (4, 4)]
         assert values(spark.table(HOURLY_VIEW), "rate") == [2] * 10 + [4]
+
+        outside = stored_marts(Store(spark.newSession(), store.root)).where("hour(date_hour) = 10")
+        assert values(outside, "mart", "rate_future") == [("deals", 4), ("hourly", 4)]
     assert values(store.forecasts.read(), "datetime_hour") == [at("10:00"), at("11:00")]
     assert service.queries == []
 
@@ -130,27 +136,37 @@ def test_the_command_line_leads_from_saved_responses_to_deals(spark, store, tmp_
 
 
 def test_the_command_line_asks_the_feed_itself_and_takes_an_edited_list(store, tmp_path):
-    (tmp_path / "latest").write_text(response("2024-03-01T10:10:00Z", AAA=0.5))
-    (tmp_path / "2024-02-29").write_text(response("2024-02-29", AAA=1))
+    (tmp_path / "latest").write_text(response("2024-03-01T10:10:00Z", AAA=0.5, NEW=0.5))
+    (tmp_path / "2024-02-29").write_text(response("2024-02-29", AAA=1, NEW=1))
     for scale in (1, 10):
         (tmp_path / f"{scale}.csv").write_text(f"id,currency,is_basic,scale\n1,AAA,false,{scale}")
 
     stored, queued = f"--store {store.root}", f"--queue {tmp_path}/queue --once"
     feed = tmp_path.as_uri()
+    history = f"--history {feed}/{{date}} --format web --days 0 --end 2024-02-29"
     for command in [
         f"currencies {stored} {tmp_path}/1.csv",
         f"publish {stored} {queued} --polls {feed}/latest --format web",
         f"ingest {stored} {queued} --distinct --quarantine",
         f"monitor {stored} {queued}",
-        f"backfill {stored} --history {feed}/{{date}} --format web --days 0 --end 2024-02-29",
+        f"backfill {stored} {history}",
         f"currencies {stored} {tmp_path}/10.csv --restate",
+        f"onboard {stored} --code NEW=100 --queue {tmp_path}/queue {history}",
+        f"repair {stored}",
     ]:
         main(command.split())
-    assert values(store.ticks.read(), "rate") == [20]
-    assert values(store.daily.read(), "rate") == [10]
+    assert values(store.ticks.read(), "rate") == [20, 200]
+    assert values(store.daily.read(), "rate") == [10, 100]
     assert values(pulse_table(store).read(), "n_messages", "n_late") == [(1, 1)]
 
 
+def test_a_report_on_a_store_ends_at_the_present(make, store, capsys):
+    store.currencies.append(make.traded("AAA"))
+    store.ticks.append(make.ticks((utc_now() - timedelta(days=2), "AAA", 777)))
+    main(["run", "hourly_rates_mart", store.root])
+    assert "777.0" in capsys.readouterr().out
+
+
 def test_the_readme_gives_every_job_the_purpose_that_the_command_line_does(capsys):
     main(["jobs"])
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
