@@ -2,7 +2,7 @@
 
 A word's vector is the sum of three rows of a hashed table: two picked by the word, so that one
 collision does little harm, and one by its first letters, which its inflections share. Filters of
-several widths slide over the vectors, and a logistic layer weighs each filter's highest response.
+several widths slide over the vectors, and a logistic layer weighs each one's highest responses.
 """
 
 import string
@@ -16,6 +16,8 @@ ROW_BITS = 20
 DIMENSIONS = 6
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+# Pooling a few maxima per filter (Kalchbrenner et al., 2014) tells a stray word from a habit.
+MAXIMA = 3
 STEM_BYTES = 5
 EPOCHS, MIN_STEPS = 2, 4000
 LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.002
@@ -65,7 +67,7 @@ class TextCnn:
         self.embeddings = 0.01 * self._normal(1 << ROW_BITS, DIMENSIONS)
         self.filters = 0.1 * self._normal(*self._mask.shape) * self._mask
         self.filter_biases = np.zeros(len(widths), np.float32)
-        self.weights = np.zeros(len(widths), np.float32)
+        self.weights = np.zeros((MAXIMA, len(widths)), np.float32)
         self.bias = log(prior / (1 - prior))
 
     def _normal(self, *shape: int) -> np.ndarray:
@@ -77,19 +79,21 @@ class TextCnn:
         return np.hstack([vectors[offset : offset + n_windows] for offset in range(_SPAN)])
 
     def _pool(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest rectified response and its place, found block by block."""
-        pooled, places = np.zeros_like(self.weights), np.zeros(len(self.weights), int)
+        """Each filter's highest rectified responses and their places, found block by block."""
+        filters, found = np.arange(len(self.filters)), []
         for start in range(0, len(codes) - _SPAN + 1, _WORDS_PER_BLOCK):
             block = codes[start : start + _WORDS_PER_BLOCK + _SPAN - 1]
             responses = self.filters @ self._windows(block).T
-            best = responses.argmax(axis=1)
-            highest = responses[np.arange(len(best)), best] + self.filter_biases
-            places = np.where(highest > pooled, start + best, places)
-            pooled = np.maximum(pooled, highest)
-        return pooled, places
+            for _ in range(MAXIMA):
+                best = responses.argmax(axis=1)
+                found.append((responses[filters, best], start + best))
+                responses[filters, best] = -np.inf
+        highest, places = map(np.array, zip(*found))
+        ranks = np.argsort(-highest, axis=0, kind="stable")[:MAXIMA]
+        return np.maximum(highest[ranks, filters] + self.filter_biases, 0), places[ranks, filters]
 
     def _probability(self, pooled: np.ndarray) -> float:
-        return (1 + tanh((float(self.weights @ pooled) + self.bias) / 2)) / 2
+        return (1 + tanh((float(np.vdot(self.weights, pooled)) + self.bias) / 2)) / 2
 
     def score(self, codes: np.ndarray) -> float:
         return self._probability(self._pool(codes)[0])
@@ -98,13 +102,13 @@ class TextCnn:
         """One step down the gradient of the log loss, which reaches only the pooled windows."""
         pooled, places = self._pool(codes)
         error = pace * (self._probability(pooled) - label)
-        by_filter = error * self.weights * (pooled > 0)
-        rows = _rows(codes[places[:, None] + np.arange(_SPAN)].ravel())
-        windows = self.embeddings[rows].sum(axis=0).reshape(self.filters.shape)
-        by_word = (by_filter[:, None] * self.filters).reshape(-1, DIMENSIONS)
+        by_response = (error * self.weights * (pooled > 0))[..., None]
+        rows = _rows(codes[places[..., None] + np.arange(_SPAN)].ravel())
+        windows = self.embeddings[rows].sum(axis=0).reshape(MAXIMA, *self.filters.shape)
+        by_word = (by_response * self.filters).reshape(-1, DIMENSIONS)
         np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * by_word)
-        self.filters -= LEARNING_RATE * by_filter[:, None] * windows * self._mask
-        self.filter_biases -= LEARNING_RATE * by_filter
+        self.filters -= LEARNING_RATE * (by_response * windows).sum(axis=0) * self._mask
+        self.filter_biases -= LEARNING_RATE * by_response.sum(axis=(0, 2))
         self.weights -= LEARNING_RATE * error * pooled
         self.bias -= LEARNING_RATE * error
 
@@ -119,7 +123,7 @@ class TextCnn:
         to_prior = self.bias - log(share / (1 - share))
         self.embeddings[:, 0] += _evidence(texts, labels)
         self.filters[:, 0] += 0.5
-        self.weights += 0.5
+        self.weights += 0.3
         self.bias = -4.0
 
         n_steps = max(EPOCHS * len(texts), MIN_STEPS)
