@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill import schemas
 from ratemill.operators.spread import spread
 from ratemill.sources.files import Folder
-from ratemill.sources.queues import stream_files
+from ratemill.sources.queues import max_batch_bytes, stream_files
 from ratemill.sources.scratch import scratch_folder
 from ratemill.sources.store import TABLE_NAMES, Store
 
@@ -44,7 +44,7 @@ class Dataset:
         return stream_files(self.spark, pattern, schemas.BY_TABLE[table])
 
     def replay(self, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The whole table arriving bit by bit, in ``batches`` micro-batches or a few more.
+        """The whole table arriving in ``batches`` or more micro-batches of bounded size.
 
         A table of enough files is streamed where it lies; only a smaller one is copied in pieces.
         """
@@ -52,7 +52,11 @@ class Dataset:
         if len(Folder(self.spark, path).names()) < batches:
             path = self._copy_in_pieces(table, batches)
         n_files = len(Folder(self.spark, path).names())
-        files_per_batch = min(ceil(n_files / batches), (n_files - 1) // max(batches - 1, 1))
+        files_per_batch = min(
+            ceil(n_files / batches),
+            (n_files - 1) // max(batches - 1, 1),
+            max_batch_bytes(self.spark) // max(Folder(self.spark, path).largest_file_bytes(), 1),
+        )
         return (
             self.spark.readStream.schema(schemas.BY_TABLE[table])
             .option("maxFilesPerTrigger", max(files_per_batch, 1))

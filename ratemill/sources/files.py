@@ -37,6 +37,9 @@ class Folder:
         entries = {entry.getPath().getName(): entry for entry in self._entries()}
         return {name: entries[name].getModificationTime() for name in entries if _is_data(name)}
 
+    def largest_file_bytes(self) -> int:
+        return max((entry.getLen() for entry in self._entries()), default=0)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

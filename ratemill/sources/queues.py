@@ -20,10 +20,14 @@ _NUMBER_HEADER = "msg_offset"
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files as a stream. A long backlog is worked off in batches that fit the cluster."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes(spark))
+    return reader.parquet(path)
 
 
 class Start(StrEnum):
