@@ -40,7 +40,7 @@ def _limit(side: int) -> Column:
 
 
 def _statistics(histogram: DataFrame) -> DataFrame:
-    """Per day the count, mean and range of its ticks, and the range that a round would keep."""
+    """Per day the count, mean and range of its ticks, and the range that a pass would keep."""
     return (
         histogram.groupBy(*_KEY)
         .agg(
@@ -69,8 +69,8 @@ def _statistics(histogram: DataFrame) -> DataFrame:
 def clipped_means(ticks: DataFrame) -> DataFrame:
     """Per currency and day, the mean and range of the ticks that survive clipping.
 
-    Each round removes all ticks more than three deviations from the mean of those still kept,
-    until one removes nothing. Repeated ticks count once. A round is one aggregation over the
+    Each pass removes all ticks more than three deviations from the mean of those still kept,
+    until one removes nothing. Repeated ticks count once. A pass is one aggregation over the
     histograms of the unfinished days, so no day is ever gathered in a task.
     """
     moments = priced(ticks).select("currency", "datetime", points("rate").alias("points"))
@@ -80,10 +80,10 @@ def clipped_means(ticks: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS copies"), F.expr("bigint(NULL) AS n_ticks"))
     )
     is_done, finished = F.expr("low >= floor AND high <= ceiling"), []
-    for n_rounds in count():
+    for passes in count():
         histogram = materialize(histogram)
         days = materialize(_statistics(histogram))
-        finished.append(days.where(is_done).withColumn("n_rounds", F.lit(n_rounds)))
+        finished.append(days.where(is_done).withColumn("n_rounds", F.lit(passes)))
         if (unfinished := days.where(~is_done)).isEmpty():
             break
         remaining = histogram.drop("n_ticks").join(unfinished, _KEY)

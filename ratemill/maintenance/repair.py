@@ -49,12 +49,12 @@ def _mended(ticks: DataFrame, currencies: DataFrame) -> DataFrame:
 
 def _all_spikes(moments: DataFrame) -> DataFrame:
     """Removing spikes can expose others, so the currencies that had any are searched again."""
-    rounds = [materialize(spikes(moments).select(_MOMENT))]
-    while not rounds[-1].isEmpty():
-        touched = moments.join(rounds[-1].select("currency").distinct(), "currency", "semi")
-        moments = materialize(touched.join(rounds[-1], _MOMENT, "anti"))
-        rounds.append(materialize(spikes(moments).select(_MOMENT)))
-    return reduce(DataFrame.union, rounds)
+    found = [materialize(spikes(moments).select(_MOMENT))]
+    while not found[-1].isEmpty():
+        touched = moments.join(found[-1].select("currency").distinct(), "currency", "semi")
+        moments = materialize(touched.join(found[-1], _MOMENT, "anti"))
+        found.append(materialize(spikes(moments).select(_MOMENT)))
+    return reduce(DataFrame.union, found)
 
 
 def judge_ticks(ticks: DataFrame, currencies: DataFrame) -> DataFrame:
