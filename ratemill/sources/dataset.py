@@ -33,7 +33,8 @@ class Dataset:
     def read(self, table: str, periods: Collection[date | None] | None = None) -> DataFrame:
         """A table's rows. If only some ``periods`` are needed, a store opens no others."""
         store = Store(self.spark, self.folder)
-        if table in TABLE_NAMES and store.exists():
+        is_exported = Folder(self.spark, self.folder).has(f"{table}.parquet")
+        if table in TABLE_NAMES and not is_exported and store.exists():
             return store[table].read(store[table].folders(periods))
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 

@@ -3,7 +3,9 @@ closing_spikes AS (
     SELECT currency, date_trunc('hour', datetime) AS date_hour FROM spikes WHERE is_hour_close
 ),
 corrected AS (
-    WITH rates_current AS (FROM main.rates_current ANTI JOIN spikes USING (currency, datetime, rate))
+    WITH rates_current AS (
+        FROM main.rates_current ANTI JOIN spikes USING (currency, datetime, rate)
+    )
     FROM ${settled_deals}
 )
 SELECT d.currency, d.deal_hour, d.side,
