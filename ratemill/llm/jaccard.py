@@ -9,7 +9,8 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (202
    for the nodes that this bound lets through.
 
 The matrix is sparse, and only its rows for *prefixes* are indexed. A prefix holds so many of a
-set's rarest tokens that similar sets must share several. Families that do not are never compared.
+set's rarest tokens that similar sets must share a number of them. Counting those gives a first
+bound, without which no group is even sent to another.
 """
 
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ from ratemill.llm.token_groups import GROUP, TokenGroup, summarize_links
 from ratemill.operators.components import component_roots
 from ratemill.operators.spread import spread
 
-# Prefixes are long enough that similar sets share so many tokens in them, which chance does not.
-SHARED_PREFIX_TOKENS = 4
+# Prefixes are made so long that similar sets share this many tokens in them, and this portion of
+# the tokens that they may differ by on top. Chance, or one common passage, does not give as many.
+SHARED_PREFIX_TOKENS, SHARED_PREFIX_PORTION = 4, 1 / 3
 GROUP_NODES = 1024
 GROUP_TOKENS = 1 << 19
 
@@ -57,9 +59,9 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(text: bytes) -> tuple:
         tokens = rarity.value.ranked(text)
         least_overlap = -(-len(tokens) * similarity.min_percent // 100)
-        needs = min(SHARED_PREFIX_TOKENS, least_overlap)
-        prefix = tokens[: len(tokens) - least_overlap + needs]
-        return xxh3_128_digest(tokens.tobytes()), len(tokens), needs, prefix
+        may_miss = len(tokens) - least_overlap
+        needs = min(SHARED_PREFIX_TOKENS + int(SHARED_PREFIX_PORTION * may_miss), least_overlap)
+        return xxh3_128_digest(tokens.tobytes()), len(tokens), needs, tokens[: may_miss + needs]
 
     fields = "set_key binary, size bigint, needs int, prefix array<bigint>"
     profiled = documents.select(
@@ -97,7 +99,7 @@ def _families(postings: DataFrame, nodes: DataFrame) -> DataFrame:
     A token in many prefixes thus draws its nodes together instead of pairing many families.
     """
     chosen = postings.groupBy("node", "needs").agg(
-        F.max(F.struct("n_nodes", "token"))["token"].alias("family"), F.count("*").alias("n_shared")
+        F.max(F.struct("n_nodes", "token")).alias("family"), F.count("*").alias("n_shared")
     )
     candidates = chosen.where("n_shared >= needs").select("node", "family")
     return candidates.join(nodes.select("node", "row_key", "size", "copies"), "node")
@@ -122,39 +124,36 @@ def _groups(documents: DataFrame, members: DataFrame, shingle_words: int) -> Dat
     texts = documents.select(_row_key(documents).alias("row_key"), utf8().alias("text"))
     gathered = (
         texts.join(members, "row_key")
-        .select("family", "part", "node", "copies", "text")
-        .distinct()
         .groupBy("family", "part")
-        .agg(F.collect_list(F.struct("node", "copies", "text")).alias("texts"))
+        .agg(F.collect_set(F.struct("node", "copies", "text")).alias("texts"))
     )
     group = batched(documents.sparkSession, build, GROUP)("texts")
     return gathered.select("family", "part", group.alias("group"))
 
 
 def _candidates(postings: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs of groups to compare: within a family, or of two that share enough tokens."""
-    matrix = save(
-        postings.join(members.select("node", "family"), "node")
-        .groupBy("token", "family")
-        .agg(F.min("needs").alias("needs"))
-    )
-    related = (
-        matrix.join(matrix.toDF("token", "other_family", "other_needs"), "token")
+    """The pairs of different groups to compare: within a family, or where a node's bound allows.
+
+    Of two families the lesser one asks, so a large group is not sent to its many small neighbours.
+    """
+    placed = save(postings.join(members.select("node", "family", "part"), "node"))
+    matrix = placed.select("token", F.col("family").alias("other_family")).distinct()
+    qualifying = (
+        placed.join(save(matrix), "token")
         .where("family < other_family")
-        .groupBy("family", "other_family")
-        .agg((F.count("*") >= F.min(F.greatest("needs", "other_needs"))).alias("qualifies"))
-        .where("qualifies")
-        .drop("qualifies")
+        .groupBy("node", "needs", "family", "part", "other_family")
+        .count()
+        .where("count >= needs")
+        .select("family", "part", "other_family")
+        .distinct()
     )
-    parts = groups.groupBy("family").agg(F.collect_list("part").alias("parts"))
+    parts = groups.groupBy(F.col("family").alias("other_family"))
     return (
-        related.union(parts.select("family", "family"))
-        .join(parts, "family")
-        .join(parts.toDF("other_family", "other_parts"), "other_family")
-        .withColumn("part", F.explode("parts"))
+        qualifying.union(groups.where("part > 0").select("family", "part", "family"))
+        .join(parts.agg(F.collect_list("part").alias("other_parts")), "other_family")
         .repartition("family", "part")
         .select("family", "part", "other_family", F.explode("other_parts").alias("other_part"))
-        .where("family < other_family OR part <= other_part")
+        .where("family < other_family OR part > other_part")
     )
 
 
@@ -165,12 +164,12 @@ def _links(candidates: DataFrame, groups: DataFrame, min_percent: int) -> DataFr
         return summarize_links(TokenGroup.load(queries), TokenGroup.load(group), min_percent)
 
     entries = "array<struct<node:bigint,reached:bigint,n_links:bigint>>"
+    summary = batched(groups.sparkSession, compare, entries)
     others = groups.toDF("other_family", "other_part", "other_group")
     paired = candidates.join(groups, ["family", "part"]).join(others, others.columns[:2])
-    summary = batched(groups.sparkSession, compare, entries)("group", "other_group")
-    # Unlike the inner form, the outer one makes Spark evaluate the comparison only once.
-    found = paired.select(F.inline_outer(summary)).where("node IS NOT NULL")
-    return found.groupBy("node", "reached").agg(F.sum("n_links").alias("n_links"))
+    within = groups.select(F.inline(summary("group", "group")))
+    between = paired.select(F.inline(summary("group", "other_group")))
+    return within.union(between).groupBy("node", "reached").agg(F.sum("n_links").alias("n_links"))
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
