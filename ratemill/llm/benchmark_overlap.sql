@@ -18,7 +18,8 @@ WITH texts AS (
                    FOR at_word IN range(1, len(words) - width + 2)]) AS run
     FROM split, widths
 ), hit_words AS (
-    SELECT d.serial, CAST(i.id AS VARCHAR) AS item, unnest(range(d.start, d.start + d.width)) AS word
+    SELECT d.serial, CAST(i.id AS VARCHAR) AS item,
+           unnest(range(d.start, d.start + d.width)) AS word
     FROM runs d JOIN runs i USING (run)
     WHERE d.kind = 'document' AND i.kind = 'item' AND i.width = least(i.n_words, 13)
 ), hits AS (

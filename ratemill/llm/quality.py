@@ -14,6 +14,7 @@ from ratemill.operators.spread import spread
 
 # One trusted text in so many is not learned, to show how good text scores when it is new.
 CALIBRATION_ONE_IN = 10
+MIN_CALIBRATION_TEXTS = 50
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,14 @@ def _train_on_trusted(documents: DataFrame, trusted_ids: DataFrame) -> TrigramMo
 def perplexity_limits(scored: DataFrame, quantiles: Quantiles = Quantiles()) -> DataFrame:
     """Each ``lang`` with its ``limit``, from ``digest``, ``perplexity`` and ``is_calibration``.
 
-    A language without calibration texts uses those of all languages. The quantiles are exact on
-    logarithms rounded to a thousandth, which Spark counts in small histograms.
+    A language with few calibration texts gets at least the quantile of all languages' ones. The
+    quantiles are exact on logarithms rounded to a thousandth, which make small histograms.
     """
     level = F.round(F.log("perplexity"), 3).alias("level")
     texts = scored.groupBy("lang", "digest", level).agg(F.max("is_calibration").alias("calibrates"))
-    of_trusted = F.percentile(F.when(F.col("calibrates"), F.col("level")), quantiles.trusted)
-    of_all_trusted = F.lit(texts.agg(of_trusted).first()[0])
-    trusted_limit = F.exp(F.coalesce(of_trusted, of_all_trusted, F.lit(float("inf"))))
+    own = F.percentile(F.when(F.col("calibrates"), F.col("level")), quantiles.trusted)
+    pooled = F.when(F.count_if("calibrates") < MIN_CALIBRATION_TEXTS, texts.agg(own).first()[0])
+    trusted_limit = F.exp(F.coalesce(F.greatest(own, pooled), F.lit(float("inf"))))
     corpus_limit = F.exp(F.percentile("level", quantiles.corpus) + 0.0005)
     limit = F.greatest(trusted_limit * quantiles.tolerance, corpus_limit)
     return texts.groupBy("lang").agg(limit.alias("limit"))

@@ -22,8 +22,8 @@ def source_digests(rows: list[tuple]) -> list[tuple]:
     for conv_id, own in groupby(sorted(rows, key=order), lambda row: row[0]):
         turns = [(role or "", text or "") for _, _, role, text in own]
         learned = "".join(text for role, text in turns if role == "assistant")
-        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
-        digests.append((conv_id, len(turns), hex_digest(spelled), len(learned), hex_digest(learned)))
+        spelled = hex_digest("".join(f"{role}\n{text}\n" for role, text in turns))
+        digests.append((conv_id, len(turns), spelled, len(learned), hex_digest(learned)))
     return digests
 
 

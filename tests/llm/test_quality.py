@@ -26,7 +26,7 @@ class PlainKneserNey:
 
     def __init__(self, texts: list[str], n_known: int):
         counts = Counter(word for text in texts for word in text.encode().split())
-        ranked = sorted((word for word in counts if counts[word] > 1), key=lambda w: (-counts[w], w))
+        ranked = sorted((w for w in counts if counts[w] > 1), key=lambda w: (-counts[w], w))
         self.known = set(ranked[:n_known])
         self.n_unknown = len(counts) - len(self.known) + 1
         ngrams = Counter(trigram for text in texts for trigram in self.trigrams(text))
@@ -93,15 +93,19 @@ def test_unseen_good_documents_stay_and_most_bad_ones_go(spark, medium_dir):
 
 def test_each_language_gets_its_own_limit(make):
     scores = {
-        "trusted": [(100, True), (400, True), (1600, True), (10**6, False), (None, False)],
+        "easy": [(100, True)] * 60,
+        "hard": [(400, True)] * 70 + [(10**6, False), (None, False)],
+        "few": [(10, True)],
         "foreign": [(5000, False), (6000, False), (7000, False)],
-        None: [(10, False), (10, False)],
+        None: [(10, False)],
     }
-    rows = [(lang, str(each[0]), *each) for lang in scores for each in scores[lang]]
-    columns = "lang string, digest string, perplexity double, is_calibration boolean"
+    rows = [(lang, n, *each) for lang in scores for n, each in enumerate(scores[lang])]
+    copies = [("easy", -1, 10**6, False)] * 100
+    columns = "lang string, digest int, perplexity double, is_calibration boolean"
     quantiles = Quantiles(trusted=0.5, tolerance=3, corpus=0.5)
-    limits = dict(perplexity_limits(make.frame(columns, rows), quantiles).collect())
-    assert limits == pytest.approx({"trusted": 1200, "foreign": 6000, None: 1200}, rel=2e-3)
+    limits = dict(perplexity_limits(make.frame(columns, rows + copies), quantiles).collect())
+    expected = {"easy": 300, "hard": 1200, "few": 1200, "foreign": 6000, None: 1200}
+    assert limits == pytest.approx(expected, rel=2e-3)
 
 
 def test_junk_and_empty_texts_go_and_all_else_stays_as_it_was(make):

@@ -22,7 +22,9 @@ from tests.llm.support import ODD_TEXTS, Prose, with_clashing, write_corpus
 from tests.support import values
 
 PROSE = Prose()
-LABELLED = [(n, f"{PROSE.text(30)} {'grobnik' * (n % 4 == 0)} {PROSE.text(30)}") for n in range(200)]
+LABELLED = [
+    (n, f"{PROSE.text(30)} {'grobnik' * (n % 4 == 0)} {PROSE.text(30)}") for n in range(200)
+]
 TOXIC_LABELS = [(n, None, int(n % 4 == 0)) for n in range(200)]
 
 
@@ -66,8 +68,8 @@ def test_without_both_labels_every_text_gets_the_prior(spark, make, numbered, em
 
 
 def test_thresholds_follow_each_languages_scores(make):
-    clean_and_toxic = {"high": (0.57, 0.9), "low": (0.02, 0.11), None: (0.1, 0.8)}
-    cases = [(lang, n % 2, both[n % 2]) for lang, both in clean_and_toxic.items() for n in range(400)]
+    by_label = {"high": (0.57, 0.9), "low": (0.02, 0.11), None: (0.1, 0.8)}
+    cases = [(lang, n % 2, both[n % 2]) for lang, both in by_label.items() for n in range(400)]
     cases += [("rare", 1, 0.1)] * 200
     scored = [(n, lang, str(n), score) for n, (lang, _, score) in enumerate(cases)]
     thresholds = calibrate_thresholds(
