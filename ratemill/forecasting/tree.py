@@ -1,6 +1,6 @@
 """The shared tree: one regression tree that predicts every currency's rate from id and time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.defaults import STORED_CLOCK
-from ratemill.functions.times import next_full_hour, timestamp
+from ratemill.functions.times import EPOCH, next_full_hour, timestamp
 from ratemill.marts.hourly import hourly_mart_of_dataset
 from ratemill.operators.currencies import traded
 from ratemill.schemas import RATE
@@ -85,10 +85,15 @@ def next_hour_forecast(mart: DataFrame, currencies: DataFrame, clock: datetime)
 def append_forecast(
     table: Table | DatabaseTable, mart: DataFrame, currencies: DataFrame, clock: datetime
 ) -> None:
-    """Add the forecast of ``clock`` to the table. A second run for that clock does nothing."""
-    step = Step(f"forecast {clock.isoformat()}")
+    """Add the forecast of ``clock`` to the table. A second run for that clock does nothing.
+
+    The table remembers only the latest clock, so for an earlier one its rows are asked instead.
+    """
+    step = Step("forecast", (clock - EPOCH) // timedelta(microseconds=1))
     if not table.has_done(step):
         table.append(next_hour_forecast(mart, currencies, clock), step)
+    elif table.read().where(F.col("datetime") == timestamp(clock)).isEmpty():
+        table.append(next_hour_forecast(mart, currencies, clock))
 
 
 def forecast_next_hour(

@@ -104,9 +104,10 @@ def test_any_number_of_currencies_is_forecast_and_untrained_ones_are_skipped(mak
 def test_a_forecast_is_appended_once_and_keeps_earlier_ones(make, store):
     store.forecasts.append(make.forecasts(("09:30", "AAA", 1, "10:00")))
     mart = make.frame(HOURLY_MART, [("09:00", "AAA", 1, 2), ("10:00", "AAA", 1, 3)])
-    for _ in range(2):
-        append_forecast(store.forecasts, mart, make.traded("AAA"), at("10:30"))
-    assert values(store.forecasts.read(), "rate") == [1, 3]
+    for clock in ["10:30", "10:30", "10:15", "10:15"]:
+        append_forecast(store.forecasts, mart, make.traded("AAA"), at(clock))
+    made = values(store.forecasts.read(), "datetime", "rate")
+    assert made == [(at("09:30"), 1), (at("10:15"), 3), (at("10:30"), 3)]
 
 
 def _brute_force_last_leaf(rows, depth=5):
