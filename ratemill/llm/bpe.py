@@ -14,8 +14,14 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
+# What a Python worker remembers. Cutting a word again is cheaper than merging a piece again.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 340_000, 690_000
+
 # A word with the Unicode white space before it. Python alone counts U+001C to U+001F as space.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Most words are a space, Latin-1 letters and perhaps a stop, and can be spelled letter by letter.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"( [{_LATIN}]+)([.,]?)")
 _PROBE = "It's 2024,  so:\n\nOne.\t Two \n"
 _UNSUPPORTED = (
     "dropout",
@@ -35,17 +41,16 @@ def tokenizer_file(name: str) -> Path:
 class Memo(dict):
     """The results of a function for recent short strings. It starts afresh when it is full."""
 
-    MAX_ENTRIES = 340_000
     MAX_KEY_LENGTH = 40
 
-    def __init__(self, function: Callable[[str], object]):
+    def __init__(self, function: Callable[[str], object], max_entries: int):
         super().__init__()
-        self._function = function
+        self._function, self._max_entries = function, max_entries
 
     def __missing__(self, key: str):
         value = self._function(key)
         if len(key) <= self.MAX_KEY_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
+            if len(self) >= self._max_entries:
                 self.clear()
             self[key] = value
         return value
@@ -75,10 +80,12 @@ class BytePairs:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        if not self._pre_tokenizer or self.pieces(_PROBE) != [
-            piece for word in self.words(_PROBE) for piece in self.pieces(word)
-        ]:
-            raise ValueError(f"{path} has pieces that reach from one word into the next")
+        if not self._pre_tokenizer:
+            raise ValueError(f"{path} does not cut texts into pieces")
+        self._spelling = {ord(sign): "".join(self._cut(sign)) for sign in f" {_LATIN}.,"}
+        probe = f"{_PROBE} {_LATIN}. {_LATIN[::-1]},"
+        if self._cut(probe) != [piece for word in self.words(probe) for piece in self.pieces(word)]:
+            raise ValueError(f"{path} does not cut texts at the edges of words")
 
     def words(self, text: str) -> list[str]:
         """The text cut into special tokens and words, which are tokenised independently."""
@@ -88,11 +95,16 @@ class BytePairs:
             words += [special, *_SPACED_WORD.findall(ordinary)]
         return words
 
+    def _cut(self, text: str) -> list[str]:
+        if self._normalizer:
+            text = self._normalizer.normalize_str(text)
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
     def pieces(self, word: str) -> list[str]:
         """The normalised parts of a word that no merge may join, spelled in base symbols."""
-        if self._normalizer:
-            word = self._normalizer.normalize_str(word)
-        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(word)]
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [part.translate(self._spelling) for part in plain.groups() if part]
+        return self._cut(word)
 
     def symbols(self, piece: str) -> list[str]:
         """A piece before any merge. Characters outside the vocabulary are left out."""

@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.bpe import BytePairs, Memo, tokenizer_file
+from ratemill.llm.bpe import REMEMBERED_PIECES, REMEMBERED_WORDS, BytePairs, Memo, tokenizer_file
 from ratemill.llm.corpus import Corpus, utf8
 from ratemill.llm.tasks import batched, share
 from ratemill.operators.spread import spread
@@ -18,7 +18,8 @@ class TokenCounter:
 
     def __init__(self, pairs: BytePairs):
         self._pairs = pairs
-        self._by_word, self._by_piece = Memo(self._count_word), Memo(self._count_piece)
+        self._by_word = Memo(self._count_word, REMEMBERED_WORDS)
+        self._by_piece = Memo(self._count_piece, REMEMBERED_PIECES)
 
     def _count_piece(self, piece: str) -> int:
         symbols = self._pairs.symbols(piece)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.bpe import BytePairs, Memo, tokenizer_file
+from ratemill.llm.bpe import REMEMBERED_PIECES, REMEMBERED_WORDS, BytePairs, Memo, tokenizer_file
 from ratemill.llm.corpus import Corpus, utf8
 from ratemill.llm.tasks import batched, share, use_small_batches, with_fields
 from ratemill.operators.spread import spread
@@ -40,7 +40,8 @@ class Codec:
         self._strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.binary())
         self._pairs = pairs
         # Ids are remembered as packed integers, which are joined without a step per token.
-        self._by_word, self._by_piece = Memo(self._encode_word), Memo(self._encode_piece)
+        self._by_word = Memo(self._encode_word, REMEMBERED_WORDS)
+        self._by_piece = Memo(self._encode_piece, REMEMBERED_PIECES)
 
     def _encode_piece(self, piece: str) -> bytes:
         symbols = self._pairs.symbols(piece)

@@ -91,14 +91,15 @@ def test_no_documents_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).isEmpty()
 
 
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(Memo, "MAX_ENTRIES", 3)
-    memo = Memo(len)
+def test_the_memo_stays_bounded():
+    memo = Memo(len, max_entries=3)
     assert [memo["x" * n] for n in range(100)] == list(range(100))
     assert len(memo) <= 3 and max(map(len, memo)) <= Memo.MAX_KEY_LENGTH
 
 
-@pytest.mark.parametrize("part, option", [("model", "byte_fallback"), ("pre_tokenizer", "use_regex")])
+@pytest.mark.parametrize(
+    "part, option", [("model", "byte_fallback"), ("pre_tokenizer", "use_regex")]
+)
 def test_a_file_that_works_otherwise_is_refused(tmp_path, part, option):
     spec = json.loads(tokenizer_file(BYTE_LEVEL).read_text(encoding="utf-8"))
     spec[part][option] = not spec[part][option]
