@@ -81,15 +81,15 @@ def times_size(amount: Column | str, size: int | str) -> Column:
     return amount.cast("decimal(14,8)") * F.expr(f"bigint({size})")
 
 
-def expected_profit(forecast: str, rate: str, size: int | str = DEAL_UNITS) -> Column:
+def expected_profit(forecast: str, rate: str, units: int | str = DEAL_UNITS) -> Column:
     """What a deal opened at ``rate`` earns if the forecast comes true, on either side."""
-    return times_size(f"abs({forecast} - {rate})", size).cast(MONEY)
+    return times_size(f"abs({forecast} - {rate})", units).cast(MONEY)
 
 
-def deal_profit(forecast: str, opened: str, closed: str, size: int | str = DEAL_UNITS) -> Column:
+def deal_profit(forecast: str, opened: str, closed: str, units: int | str = DEAL_UNITS) -> Column:
     """What a deal in the forecast's direction earns between two rates."""
     gain = direction(forecast, opened) * F.expr(f"{closed} - {opened}")
-    return times_size(gain, size).cast(MONEY)
+    return times_size(gain, units).cast(MONEY)
 
 
 def money_total(amount: Column | str) -> Column:

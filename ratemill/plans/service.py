@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from threading import Lock
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ class Service:
         self.queries: list[StreamingQuery] = []
         self._refreshing = Lock()
         self._is_running = False
-        self._published = None
+        self._published, self._current_as_of = None, float("-inf")
 
     def __enter__(self) -> "Service":
         store, started = self.store, self.queries.append
@@ -114,7 +115,8 @@ class Service:
 
     def await_marts(self) -> None:
         """Wait until the service has, by itself, brought the marts up to its clock and tables."""
-        while self._published != (forecast_step(self.clock()), self.store.revision()):
+        asked_at = monotonic()
+        while self._current_as_of < asked_at:
             if self.queries[-1].awaitTermination(_POLL_SECONDS):
                 raise RuntimeError("the service has stopped")
 
@@ -133,7 +135,9 @@ class Service:
     def _on_beat(self, beat: DataFrame, step: Step) -> None:
         with self._refreshing:
             if self._is_running:
+                began_at = monotonic()
                 self._refresh()
+                self._current_as_of = began_at
 
 
 def service_status(spark: SparkSession) -> DataFrame:
