@@ -9,13 +9,14 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from math import ceil
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import Corpus, utf8
+from ratemill.llm.corpus import Corpus, digest, utf8
 from ratemill.llm.sharding import assign_shards, record_size
 from ratemill.llm.tasks import batched, save, share, with_fields
 from ratemill.operators.spread import spread
@@ -91,17 +92,19 @@ class WindowMatcher:
             seen = last
             yield window, end_word
 
-    def scan(self, text: bytes, items: list[str], passages: list[dict]) -> tuple:
-        """The findings in a text, added to the ``items`` and ``passages`` found in it before."""
-        words, windows = _words(text), set()
-        ranges = [(passage["first_word"], passage["end_word"]) for passage in passages]
+    def scan(self, text: bytes, earlier: list[dict] | None) -> tuple:
+        """The findings in a text, united with any ``earlier`` ones of other matchers."""
+        words, windows, items, ranges = _words(text), set(), set(), []
+        for findings in earlier or ():
+            items.update(findings["items"])
+            ranges += [(each["first_word"], each["end_word"]) for each in findings["passages"]]
         for window, end_word in self._occurrences(words):
             windows.add(window)
             ranges.append((end_word - self._lengths[window], end_word))
         ranges = _united(ranges)
-        found = set(items).union(*(self._owners[window] for window in windows))
+        items.update(*(self._owners[window] for window in windows))
         n_hit = sum(end - first for first, end in ranges)
-        return len(words), n_hit, sorted(found), _located(text, ranges)
+        return len(words), n_hit, sorted(items), _located(text, ranges)
 
 
 def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
@@ -113,11 +116,22 @@ def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [sharded.where(F.col("shard") == part) for part in range(n_parts)]
 
 
-def _scanned(documents: DataFrame, matcher: WindowMatcher) -> DataFrame:
-    shared = share(documents.sparkSession, matcher)
-    scan = batched(documents.sparkSession, lambda *row: shared.value.scan(*row), _FINDINGS)
-    findings = scan(utf8(), "items", "passages")
-    return with_fields(documents, findings, "n_words", "n_hit", "items", "passages")
+def _scan(part: DataFrame, window_words: int, earlier: Column) -> Column:
+    """The findings in ``text`` for one part of the items, added to the ``earlier`` ones."""
+    spark = part.sparkSession
+    matcher = share(spark, WindowMatcher(part.select("item_id", utf8()).collect(), window_words))
+    return batched(spark, lambda *row: matcher.value.scan(*row), _FINDINGS)(utf8(), earlier)
+
+
+def _findings_by_text(documents: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """For each text that any of the scans hits, its ``digest`` and the list of their findings."""
+
+    def hits_of(scan: Column) -> DataFrame:
+        found = documents.select(digest().alias("digest"), F.explode(F.array(scan)).alias("found"))
+        return save(found.where("found.n_hit > 0").distinct())
+
+    hits = reduce(DataFrame.union, map(hits_of, scans))
+    return save(hits.groupBy("digest").agg(F.collect_list("found").alias("findings")))
 
 
 def with_benchmark_hits(
@@ -135,18 +149,22 @@ def with_benchmark_hits(
     replaced, and every row is judged alone. A null text has no words. Benchmark rows with one
     id are one item; a row without an id hits words but is not listed.
 
-    The documents are not shuffled. A benchmark larger than ``automaton_item_bytes`` gives the
-    same result in several scans, each with an automaton of that size.
+    The documents are not shuffled. A benchmark larger than ``automaton_item_bytes`` gives the same
+    result in several scans, each with an automaton of that size, and a join with their hits.
     """
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     )
-    nothing = {"items": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
-    found = documents.withColumns(nothing)
-    for number, part in enumerate(_bounded_parts(items, automaton_item_bytes)):
-        matcher = WindowMatcher(part.select("item_id", utf8()).collect(), window_words)
-        found = _scanned(save(found) if number else found, matcher)
-    return found
+    *others, last = _bounded_parts(items, automaton_item_bytes)
+    rows, earlier = documents, F.lit(None).cast(f"array<struct<{_FINDINGS}>>")
+    if others:
+        scans = (_scan(part, window_words, earlier) for part in others)
+        known = _findings_by_text(documents, scans)
+        rows = documents.join(known, digest(documents["text"]) == known["digest"], "left")
+        rows = rows.withColumn("items", known["findings"]).drop(known["digest"], known["findings"])
+        earlier = F.col("items")
+    findings = _scan(last, window_words, earlier)
+    return with_fields(rows, findings, "n_words", "n_hit", "items", "passages")
 
 
 def is_contaminated(min_hit_percent: int = MIN_HIT_PERCENT) -> Column:

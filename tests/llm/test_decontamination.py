@@ -59,7 +59,8 @@ def test_passages_point_into_the_original_text(make, numbered):
 
 
 def test_a_benchmark_too_large_for_one_automaton_gives_the_same(make, numbered):
-    documents, benchmark = numbered(TEXTS), make.frame(BENCHMARK, ITEMS)
+    documents = with_clashing(numbered(TEXTS * 2), "digest", "findings", "items")
+    benchmark = make.frame(BENCHMARK, ITEMS)
     in_parts = with_benchmark_hits(documents, benchmark, automaton_item_bytes=150)
     assert by_id(in_parts) == by_id(with_benchmark_hits(documents, benchmark))
 
