@@ -30,7 +30,7 @@ from ratemill.operators.spread import spread
 # the tokens that they may differ by on top. Chance, or one common passage, does not give as many.
 SHARED_PREFIX_TOKENS, SHARED_PREFIX_PORTION = 4, 1 / 3
 GROUP_NODES = 1024
-GROUP_TOKENS = 1 << 19
+GROUP_TEXT_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,13 @@ class Similarity:
         if self.shingle_words < 1 or not 1 <= self.min_percent <= 100:
             raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
 
+    def prefix_rule(self, size: int) -> tuple[int, int]:
+        """The length of a set's prefix, and how much of it is in the prefix of any linked set."""
+        least_overlap = -(-size * self.min_percent // 100)
+        may_miss = size - least_overlap
+        needs = min(SHARED_PREFIX_TOKENS + int(SHARED_PREFIX_PORTION * may_miss), least_overlap)
+        return may_miss + needs, needs
+
 
 def _row_key(documents: DataFrame) -> Column:
     """Equal for the rows that have the same id and text."""
@@ -58,18 +65,17 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     def profile(text: bytes) -> tuple:
         tokens = rarity.value.ranked(text)
-        least_overlap = -(-len(tokens) * similarity.min_percent // 100)
-        may_miss = len(tokens) - least_overlap
-        needs = min(SHARED_PREFIX_TOKENS + int(SHARED_PREFIX_PORTION * may_miss), least_overlap)
-        return xxh3_128_digest(tokens.tobytes()), len(tokens), needs, tokens[: may_miss + needs]
+        length, needs = similarity.prefix_rule(len(tokens))
+        return xxh3_128_digest(tokens.tobytes()), len(tokens), needs, tokens[:length]
 
     fields = "set_key binary, size bigint, needs int, prefix array<bigint>"
     profiled = documents.select(
         "doc_id",
         _row_key(documents).alias("row_key"),
+        F.length(utf8()).alias("n_bytes"),
         batched(spark, profile, fields)(utf8()).alias("profile"),
     )
-    return profiled.select("doc_id", "row_key", "profile.*")
+    return profiled.select("doc_id", "row_key", "n_bytes", "profile.*")
 
 
 def _nodes(profiles: DataFrame) -> DataFrame:
@@ -80,6 +86,7 @@ def _nodes(profiles: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.min("row_key").alias("row_key"),
+            F.max("n_bytes").alias("n_bytes"),
             F.first("prefix").alias("prefix"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -102,12 +109,12 @@ def _families(postings: DataFrame, nodes: DataFrame) -> DataFrame:
         F.max(F.struct("n_nodes", "token")).alias("family"), F.count("*").alias("n_shared")
     )
     candidates = chosen.where("n_shared >= needs").select("node", "family")
-    return candidates.join(nodes.select("node", "row_key", "size", "copies"), "node")
+    return candidates.join(nodes.select("node", "row_key", "n_bytes", "copies"), "node")
 
 
 def _group_members(families: DataFrame, group_nodes: int) -> DataFrame:
     """Add the ``part`` of its family that each node is dealt to."""
-    load = F.greatest(F.count("*") / group_nodes, F.sum("size") / GROUP_TOKENS)
+    load = F.greatest(F.count("*") / group_nodes, F.sum("n_bytes") / GROUP_TEXT_BYTES)
     parts = save(families.groupBy("family").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1"))
     part = F.zeroifnull(F.pmod(F.xxhash64("row_key"), F.col("n_parts")))
     return families.join(parts, "family", "left").withColumn("part", part)

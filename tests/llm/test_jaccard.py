@@ -76,6 +76,17 @@ def test_one_row_of_each_component_stays(make):
     assert values(kept, "doc_id", "text") == [(4, near), (5, far), (8, None), (9, None)]
 
 
+def test_linked_sets_share_enough_of_their_prefixes_even_if_their_common_tokens_come_last():
+    sizes = np.arange(1, 500)
+    for percent in range(1, 101):
+        lengths, needs = np.array(list(map(Similarity(3, percent).prefix_rule, sizes))).T
+        overlaps = -(-percent * (sizes[:, None] + sizes) // (100 + percent))
+        can_link = overlaps <= np.minimum(sizes[:, None], sizes)
+        beyond_prefix = sizes - lengths
+        shared = overlaps - np.maximum(beyond_prefix[:, None], beyond_prefix)
+        assert (shared >= needs)[can_link].all(), percent
+
+
 def test_a_group_whose_union_is_too_far_off_is_not_opened():
     def group(*sets: range) -> dict:
         stored = TokenGroup.stored([1] * len(sets), [1] * len(sets), list(map(np.array, sets)))
