@@ -84,6 +84,7 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: row.doc_id)
 
 
-def runs_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(name in plan for name in ("Python", "Pandas", "MapInArrow"))
+def python_steps(rows: DataFrame) -> int:
+    """How many times the plan hands its rows to Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return sum(map(plan.count, ("Python", "Pandas", "InArrow")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.llm.chat import Budget, chat_windows, conversation_digests
 from ratemill.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, unescape
 from ratemill.llm.corpus import CONVERSATIONS, Corpus
-from tests.llm.support import ODD_TEXTS, hex_digest, runs_python, with_clashing
+from tests.llm.support import ODD_TEXTS, hex_digest, python_steps, with_clashing
 from tests.support import values
 
 
@@ -73,7 +73,7 @@ def test_ordinary_conversations_read_back_unchanged_and_fit_the_budget(spark, me
     turns = Corpus(spark, medium_dir).conversations
     windows = chat_windows(turns, Budget(tokens=1024))
     assert read_digests(windows) == source_digests(turns.collect())
-    assert windows.where("over_budget").isEmpty() and not runs_python(windows)
+    assert windows.where("over_budget").isEmpty() and not python_steps(windows)
     assert not windows.where("n_repeated > 1").isEmpty()
 
 

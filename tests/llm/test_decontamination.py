@@ -7,7 +7,15 @@ from ratemill.llm.decontamination import (
     without_contaminated,
 )
 from ratemill.specs import spec_sql
-from tests.llm.support import ODD_TEXTS, Prose, by_id, run_corpus_sql, with_clashing, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    Prose,
+    by_id,
+    python_steps,
+    run_corpus_sql,
+    with_clashing,
+    write_corpus,
+)
 from tests.support import assert_same_rows, assert_same_table, values
 
 PROSE = Prose()
@@ -68,7 +76,7 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(make, numbered):
 def test_only_contaminated_documents_are_dropped(make, numbered):
     documents = with_clashing(numbered(TEXTS), "n_hit", "items")
     kept = without_contaminated(documents, make.frame(BENCHMARK, ITEMS))
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and python_steps(kept) == 1
     assert values(kept, "doc_id") == [0, *range(6, len(TEXTS))]
     untouched = without_contaminated(numbered(TEXTS), make.frame(BENCHMARK, []))
     assert_same_rows(untouched, numbered(TEXTS))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.llm.corpus import DOCUMENTS
 from ratemill.llm.sharding import assign_shards, shard_manifest, write_shards
 from ratemill.specs import spec_sql
-from tests.llm.support import ODD_TEXTS, run_corpus_sql, runs_python, with_clashing, write_corpus
+from tests.llm.support import ODD_TEXTS, python_steps, run_corpus_sql, with_clashing, write_corpus
 from tests.support import assert_same_table, values
 
 
@@ -14,7 +14,7 @@ def test_the_manifest_follows_its_statement_and_is_balanced(spark, medium_dir):
     manifest = shard_manifest(spark, medium_dir)
     expected = run_corpus_sql(spec_sql("shard_slots"), medium_dir)
     assert_same_table(manifest.toArrow().select(expected.column_names), expected)
-    assert not runs_python(manifest)
+    assert not python_steps(manifest)
 
     rows = expected.to_pandas()
     sizes = rows.groupby("shard")["size"].sum()
