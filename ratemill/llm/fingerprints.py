@@ -5,8 +5,9 @@ of a text's paragraphs. Each digest goes into one cell in each of three rows. A
 digests it got, their exclusive or, and that of their checksums. Subtracting two tables cancels
 what they share. A cell left with a single digest gives it away, and peeling that off frees others.
 
-A paragraph is a line that is not blank. Order and repeats of paragraphs do not count, and a null
-text is an empty one. Everything here is a column expression, so it takes no shuffle.
+A paragraph is a line that is not blank. A long line is cut after some of its sentences, so that an
+edit of a text without line breaks does not change all of it. Order and repeats of paragraphs do
+not count, and a null text is an empty one. All this is column expressions, and takes no shuffle.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,8 @@ RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 13)]
 # All lone digests are peeled at once. A table that needs more steps is retried like a stuck one.
 MAX_PEELING_STEPS = 24
 
+# A line up to its end, or to the first end of a sentence after 200 characters.
+_PARAGRAPH = r"[^\r\n]{200,}?[.!?] |[^\r\n]+"
 _CELL_FIELDS = ("place", "count", "digests", "checksums")
 
 
@@ -44,7 +47,8 @@ def _cell(*values: Column) -> Column:
 
 
 def _paragraphs(text: Column | str) -> Column:
-    return F.filter(F.split(or_empty(text), r"[\r\n]"), lambda line: line.rlike(r"\S"))
+    found = F.regexp_extract_all(or_empty(text), F.lit(_PARAGRAPH), 0)
+    return F.filter(found, lambda paragraph: paragraph.rlike(r"\S"))
 
 
 def _digests(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from ratemill.llm.fingerprints import (
     paragraphs_with,
     with_fingerprints,
 )
-from tests.llm.support import ODD_TEXTS, by_id, runs_python, with_clashing
+from tests.llm.support import ODD_TEXTS, by_id, python_steps, with_clashing
 
 
 def lines(start: int, stop: int) -> str:
@@ -40,7 +40,7 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(make):
         paragraphs_with("new", F.col("found.added")).alias("added"),
         "found.likeness",
     )
-    assert not runs_python(recovered)
+    assert not python_steps(recovered)
     for row, texts in zip(by_id(recovered), pairs, strict=True):
         old, new = map(paragraphs, texts)
         assert (set(row.removed), set(row.added)) == (old - new, new - old)
@@ -56,6 +56,14 @@ def test_fingerprints_alone_show_a_small_edit_of_a_long_text_but_no_large_one(ma
     assert large.found is None
 
 
+def test_an_edit_at_the_end_of_one_long_line_leaves_its_earlier_sentences_alike(make):
+    first, second = ("word " * 50 + ending for ending in ("one. ", "two! "))
+    stored = fingerprinted(make, [(f"{first}{second}Short. Old", f"{first}{second}Short. New")])
+    found = compare_fingerprints("old_print", "new_print")
+    (row,) = stored.select(paragraphs_with("new", found["added"]), found["likeness"]).collect()
+    assert tuple(row) == (["Short. New"], 2 / 4)
+
+
 def test_only_texts_with_equal_paragraphs_have_equal_fingerprints(numbered):
     documents = with_clashing(numbered(["a\nb", "a\nb", "a\nc", None, ""]), "fingerprint")
     first, copy, other, null, empty = (r.fingerprint for r in by_id(with_fingerprints(documents)))
