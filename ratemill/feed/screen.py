@@ -80,10 +80,14 @@ def quarantine_table(store: Store) -> Table:
     return store.table("quarantine", columns, "msg_time")
 
 
+def rejected(screened: DataFrame, message_columns: list[str]) -> DataFrame:
+    rejects = screened.where("reason IS NOT NULL")
+    return rejects.select(*message_columns, "currency", "reason").distinct()
+
+
 def rejected_messages(messages: DataFrame, currencies: DataFrame) -> DataFrame:
     """Each message, unchanged, once per rejected ``currency`` and ``reason``."""
-    rejects = screen(messages, currencies).where("reason IS NOT NULL")
-    return rejects.select(*messages.columns, "currency", "reason").distinct()
+    return rejected(screen(messages, currencies), messages.columns)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

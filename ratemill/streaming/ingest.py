@@ -4,13 +4,15 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.feed.screen import Tally, accepted, rejected_messages, screen, write_accepted
+from ratemill.feed.screen import Tally, accepted, rejected, screen, write_accepted
 from ratemill.operators.spread import spread
 from ratemill.schemas import fit_to_schema
 from ratemill.sources.database import DatabaseTable
 from ratemill.sources.dataset import Dataset
+from ratemill.sources.scratch import cached
 from ratemill.sources.store import Store
 from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import Run, append_unseen
@@ -20,31 +22,41 @@ log = logging.getLogger(__name__)
 _TICK = ["datetime", "currency", "rate"]
 
 
+def _append_accepted(screened: DataFrame, ticks: Table | DatabaseTable, step: Step) -> Tally:
+    if ticks.has_done(step):
+        return Tally()
+    fitted = fit_to_schema(screened, f"{ticks.schema}, reason string")
+    return write_accepted(fitted, lambda rows: ticks.append(rows, step))
+
+
 def ingest_batch(
     messages: DataFrame, currencies: DataFrame, ticks: Table | DatabaseTable, step: Step
 ) -> Tally:
     """Append the messages' ticks, unless this step was done before, and count the rejects.
 
-    The table may also declare ``scale`` or any column of the messages, to trace its ticks.
+    The table may also declare ``scale``, ``msg_offset`` or ``msg_time``, to trace its ticks.
     """
-    if ticks.has_done(step):
-        return Tally()
-    screened = fit_to_schema(screen(messages, currencies), f"{ticks.schema}, reason string")
-    return write_accepted(screened, lambda rows: ticks.append(rows, step))
+    return _append_accepted(screen(messages, currencies), ticks, step)
 
 
 def _for_each_batch(
-    store_ticks: Callable[[DataFrame, DataFrame, Step], None],
+    store_ticks: Callable[[DataFrame, Step], None],
     messages: DataFrame,
     read_currencies: Callable[[], DataFrame],
     run: Run,
     quarantine: Table | None,
 ) -> StreamingQuery:
+    """A batch is parsed once. With a quarantine it is cached, less the texts of accepted rows."""
+
     def handle(batch: DataFrame, step: Step) -> None:
-        batch, currencies = spread(batch), read_currencies()
+        screened = screen(spread(batch), read_currencies())
         if quarantine:
-            quarantine.append(rejected_messages(batch, currencies), step)
-        store_ticks(batch, currencies, step)
+            text = F.expr("if(reason IS NULL, NULL, msg_value)")
+            with cached(screened.withColumn("msg_value", text)) as rows:
+                quarantine.append(rejected(rows, batch.columns), step)
+                store_ticks(rows, step)
+        else:
+            store_ticks(screened, step)
 
     return run.start(messages, handle)
 
@@ -62,8 +74,8 @@ def start_ingest(
     kept in ``quarantine`` if one is given.
     """
 
-    def store_all(batch: DataFrame, currencies: DataFrame, step: Step) -> None:
-        log.info("batch %d: %s", step.number, ingest_batch(batch, currencies, ticks, step))
+    def store_all(screened: DataFrame, step: Step) -> None:
+        log.info("batch %d: %s", step.number, _append_accepted(screened, ticks, step))
 
     return _for_each_batch(store_all, messages, read_currencies, run, quarantine)
 
@@ -77,8 +89,8 @@ def start_distinct_ingest(
 ) -> StreamingQuery:
     """Like :func:`start_ingest`, but never store a tick that the table already holds."""
 
-    def store_unseen(batch: DataFrame, currencies: DataFrame, step: Step) -> None:
-        different = accepted(screen(batch, currencies)).select(_TICK).distinct()
+    def store_unseen(screened: DataFrame, step: Step) -> None:
+        different = accepted(screened).select(_TICK).distinct()
         append_unseen(ticks, different, _TICK, step)
 
     return _for_each_batch(store_unseen, messages, read_currencies, run, quarantine)
