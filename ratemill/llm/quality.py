@@ -1,4 +1,7 @@
-"""Telling prose from junk by its perplexity under a model of trusted text."""
+"""Telling prose from junk by its perplexity under a model of trusted text.
+
+This finds what is improbable. A text that merely repeats a frequent word is not, and mostly stays.
+"""
 
 from dataclasses import dataclass
 from functools import reduce
