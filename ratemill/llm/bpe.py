@@ -15,7 +15,7 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 # What a Python worker remembers. Cutting a word again is cheaper than merging a piece again.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 340_000, 690_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 170_000, 340_000
 
 # A word with the Unicode white space before it. Python alone counts U+001C to U+001F as space.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -39,7 +39,10 @@ def tokenizer_file(name: str) -> Path:
 
 
 class Memo(dict):
-    """The results of a function for recent short strings. It starts afresh when it is full."""
+    """The results of a function for short strings.
+
+    When full it forgets the newest quarter, because frequent words are among the first to be met.
+    """
 
     MAX_KEY_LENGTH = 40
 
@@ -51,7 +54,8 @@ class Memo(dict):
         value = self._function(key)
         if len(key) <= self.MAX_KEY_LENGTH:
             if len(self) >= self._max_entries:
-                self.clear()
+                for _ in range(1 + len(self) // 4):
+                    self.popitem()
             self[key] = value
         return value
 

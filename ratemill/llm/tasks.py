@@ -1,8 +1,10 @@
 """Running Python on texts within bounded memory, and saving results within bounded disk."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -18,28 +20,38 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class _ByValue:
-    """Pickles as the object that it wraps, together with the code of that object's class."""
+class _Call:
+    """Pickles as a call, which is made when it is unpickled."""
 
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+    def __init__(self, function: Callable, *arguments):
+        self._call = function, arguments
 
     def __reduce__(self):
-        return pickle.loads, (self._pickled,)
+        return self._call
+
+
+def free_memory() -> None:
+    """Give back what this process still holds of models and Arrow batches that are done with."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size. Each Python worker loads it once for all its tasks."""
-    return spark.sparkContext.broadcast(_ByValue(model))
+    """Broadcast a model of bounded size, together with the code of its class.
+
+    Each Python worker frees what earlier jobs left, and then loads it once for all its tasks.
+    """
+    after_freeing = _Call(itemgetter(1), (_Call(free_memory), model))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(after_freeing)))
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python a few megabytes at a time, unless the session has chosen a size itself.
+    """Hand Python a megabyte at a time, unless the session has chosen a size itself.
 
     A text takes many times its size once it is split into words. No result depends on this.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 def arrow_schema(columns: str) -> pa.Schema:

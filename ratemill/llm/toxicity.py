@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import Corpus, digest, is_held_out, utf8
-from ratemill.llm.tasks import batched, save, share
+from ratemill.llm.tasks import batched, free_memory, save, share
 from ratemill.llm.text_cnn import TextCnn, word_codes
 from ratemill.operators.spread import spread
 
@@ -47,6 +49,14 @@ def _draw(candidates: DataFrame, sample: Sample, portion: float) -> DataFrame:
     return filled.where(F.col("filled") <= max_bytes).select("digest", "toxic")
 
 
+def _examples(drawn: DataFrame) -> tuple[list[np.ndarray], list[int]]:
+    """The encoded texts and their labels, in an order that no partitioning changes."""
+    table = drawn.toArrow()
+    order = pc.sort_indices(table["digest"])
+    codes = [word_codes(table["text"][row].as_py()) for row in order.to_pylist()]
+    return codes, table["toxic"].take(order).to_pylist()
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, sample: Sample = Sample()
 ) -> TextCnn:
@@ -66,10 +76,10 @@ def train_toxicity_model(
     toxic = _draw(candidates.where("toxic = 1"), sample, sample.toxic_share)
     clean = _draw(candidates.where("toxic = 0"), sample, 1 - sample.toxic_share)
     drawn = texts.drop("doc_id").join(F.broadcast(toxic.union(clean)), "digest").distinct()
-    examples = drawn.toArrow().sort_by("digest")
-    targets = examples["toxic"].to_pylist()
+    codes, targets = _examples(drawn)
+    free_memory()
     if len(set(targets)) == 2:
-        model.fit([word_codes(text.as_py()) for text in examples["text"]], targets)
+        model.fit(codes, targets)
     return model
 
 
