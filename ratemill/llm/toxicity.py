@@ -87,7 +87,8 @@ def toxicity_of(spark: SparkSession, model: TextCnn, text: Column | str = "text"
     """The chance that a whole text is toxic, from 0 to 1. A null text is scored as an empty one."""
     shared = share(spark, model)
     score = batched(spark, lambda value: round(shared.value.score(word_codes(value)), 6), "double")
-    return score(utf8(text))
+    # Unless it knows that no score is null, Spark scores each text again to test just that.
+    return F.zeroifnull(score(utf8(text)))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ratemill.llm.toxicity import (
     train_toxicity_model,
     without_toxic,
 )
-from tests.llm.support import ODD_TEXTS, Prose, with_clashing, write_corpus
+from tests.llm.support import ODD_TEXTS, Prose, python_steps, with_clashing, write_corpus
 from tests.support import values
 
 PROSE = Prose()
@@ -47,7 +47,7 @@ def test_toxic_rows_go_and_all_else_stays_as_it_was(make):
     labels = make.frame(LABELS, [*TOXIC_LABELS, (0, None, 0), (1, None, None), (None, None, 1)])
     kept = without_toxic(documents, labels)
     expected = [row for row in LABELLED if row[0] % 4] + clean
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and python_steps(kept) == 1
     assert sorted(values(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
 
