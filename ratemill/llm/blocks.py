@@ -5,6 +5,7 @@ for. So records that go to the same place travel together, as one *block* of a f
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from ratemill.llm.tasks import arrow_schema, use_small_batches
 
 BLOCK = "array<binary>"
 _COUNTERS_PER_BLOCK = 1 << 16
-_ROWS_PER_BATCH = 64
+_BYTES_PER_BATCH = 1 << 20
 
 
 def pack(records: np.ndarray) -> list[bytes]:
@@ -53,9 +54,11 @@ def map_rows(
     row_type = pa.struct(arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(rows_of(batches))
-        while some := [row for _, row in zip(range(_ROWS_PER_BATCH), results)]:
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+        results, n_rows = convert(rows_of(batches)), 1
+        while some := list(islice(results, n_rows)):
+            batch = pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+            n_rows = max(min(2 * n_rows, len(some) * _BYTES_PER_BATCH // batch.nbytes), 1)
+            yield batch
 
     return rows.mapInArrow(run, schema)
 

@@ -31,10 +31,11 @@ from ratemill.sources.scratch import materialized
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 MAX_IDS = 1 << 16
-# The number of shards grows with the training text, so that each fits a task.
+# There is a shard for every shuffle partition, and more once these would no longer fit a task.
 WORDS_PER_SHARD = 1 << 20
 # A task sorts and deals out about so many words at a time.
 WORDS_PER_CHUNK = 1 << 20
+_WORDS_PER_COUNTER = 1 << 17
 
 COUNTED = np.dtype([("key", "<u8"), ("n", "<i8")])
 WEIGHTED = np.dtype([("key", "<u8"), ("weight", "<f4")])
@@ -138,11 +139,13 @@ def _count_words(texts: DataFrame, max_ids: int) -> Vocabulary:
     """Words seen once stay unknown, which teaches the model how often to expect a new one."""
 
     def count(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in in_chunks((text.split(),) for (text,) in partition):
-            counts = Counter()
-            for (words,) in chunk:
-                counts.update(words)
-            yield list(counts), list(counts.values())
+        counts = Counter()
+        for (text,) in partition:
+            counts.update(text.split())
+            if len(counts) >= _WORDS_PER_COUNTER:
+                yield list(counts), list(counts.values())
+                counts.clear()
+        yield list(counts), list(counts.values())
 
     partial = map_rows(texts, count, "word array<binary>, n array<bigint>")
     words = partial.select(F.inline(F.arrays_zip("word", "n")))
@@ -259,7 +262,8 @@ def train_trigram_model(
     texts = documents.select(utf8().alias("text"))
     with freeing_shuffles(documents.sparkSession):
         vocabulary = _count_words(texts, max_ids)
-        n_shards = max(ceil(vocabulary.n_words / words_per_shard), 1)
+        n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = max(ceil(vocabulary.n_words / words_per_shard), n_partitions)
         with materialized(_count_trigrams(texts, vocabulary, n_shards)) as counts:
             shards = save(_weigh_trigrams(counts, n_shards))
     lower_orders = _estimate_lower_orders(shards, FIRST_WORD + len(vocabulary.ids))

@@ -22,7 +22,7 @@ from ratemill.llm.tasks import save, share
 
 # The corpus is scored in so many passes, each freeing its shuffle files before the next.
 PASSES = 3
-# A shard that is asked more often is copied into several lanes, which share its questions.
+# A shard that gets more questions, or twice its share, is copied into lanes that divide them.
 QUESTIONS_PER_LANE = 1 << 22
 _LOAD_SAMPLE = 1 / 50
 # Log-probabilities are summed as integers, so that no partitioning changes a result.
@@ -81,7 +81,8 @@ def _plan_lanes(texts: DataFrame, vocabulary: Broadcast, n_shards: int, per_lane
         np.add.at(loads, kn.shards_of(_questions([vocabulary.value.encode(text)]), n_shards), 1)
 
     loads = sum_counters(texts.sample(_LOAD_SAMPLE, seed=0).select(utf8()), n_shards, count)
-    return (1 + loads // (_LOAD_SAMPLE * per_lane)).astype(int).tolist()
+    lane_load = min(_LOAD_SAMPLE * per_lane, 2 * loads.mean() + 1)
+    return (1 + loads // lane_load).astype(int).tolist()
 
 
 def _ask(texts: DataFrame, vocabulary: Broadcast, lanes: list[int]) -> DataFrame:
