@@ -3,10 +3,10 @@
 Rates are handled as whole points, so a tick that lies exactly on a limit is judged exactly.
 """
 
+from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points, rate_from_points
@@ -15,86 +15,173 @@ from ratemill.sources.dataset import Dataset
 from ratemill.sources.scratch import materialize
 
 SIGMAS = 3
+# So many of a day's lowest and of its highest values are held in one row, to make passes on them.
+TAIL_VALUES = 256
 
 _KEY = ["currency", "rate_day"]
 _WHOLE = "decimal(38, 0)"
 
 
-def _limit(side: int) -> Column:
-    """The last whole value below (-1) or above (1) the mean that is within ``SIGMAS`` deviations.
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _terms(value: Column, copies: Column) -> dict[str, Column]:
+    """What a value adds to the count, the total and the sum of squares of its day."""
+    total = value.cast("decimal(13, 0)") * copies
+    return {"n": copies, "total": total, "squares": total * value}
+
+
+def _limits(sums: Column) -> Column:
+    """The last whole values, ``floor`` and ``ceiling``, within ``SIGMAS`` deviations of the mean.
 
     The mean is ``centre + rest / n``, and ``spread`` sums the squared distances from ``centre``.
-    Floating point finds the limit to within one. Each candidate distance ``d`` is then put to
+    Floating point finds a limit to within one. Each candidate distance ``d`` is then put to
 
         (n - 1) * (d - rest / n) ** 2 <= SIGMAS ** 2 * (spread - rest ** 2 / n)
 
     multiplied out in whole numbers, and arranged so that none exceeds 38 digits.
     """
-    variance = "greatest(double(spread) - pow(rest, 2) / n, 0) / greatest(n - 1, 1)"
-    guess = f"bigint(rint(double(rest) / n + {side * SIGMAS} * sqrt({variance})))"
-    small = f"(2 * rest * d + {SIGMAS**2 + 1} * rest * rest - rest * rest DIV n)"
-    rounded_up = f"{small} DIV n + int({small} % n > 0)"
-    large = f"CAST(n - 1 AS {_WHOLE}) * d * d - 2 * rest * d - {SIGMAS**2} * spread"
-    within = F.expr(f"filter(sequence({guess} - 1, {guess} + 1), d -> {large} + {rounded_up} <= 0)")
-    return F.col("centre") + F.element_at(within, -side)
+    n, total = sums["n"], sums["total"]
+    centre, rest = _div(total, n), (total % n).cast(_WHOLE)
+    spread = sums["squares"] - centre * (total + rest)
+    squares = F.greatest(spread.cast("double") - rest**2 / n, F.lit(0))
+    reach = SIGMAS * F.sqrt(squares / F.greatest(n - 1, F.lit(1)))
+
+    def is_within(d: Column) -> Column:
+        small = 2 * rest * d + (SIGMAS**2 + 1) * rest * rest - _div(rest * rest, n)
+        rounded_up = _div(small, n) + (small % n > 0).cast("int")
+        large = (n - 1).cast(_WHOLE) * d * d - 2 * rest * d - SIGMAS**2 * spread
+        return large + rounded_up <= 0
+
+    def limit(side: int) -> Column:
+        guess = F.rint(rest.cast("double") / n + side * reach).cast("long")
+        return centre + F.element_at(F.filter(F.sequence(guess - 1, guess + 1), is_within), -side)
+
+    return _record(floor=limit(-1), ceiling=limit(1))
+
+
+def _is_kept(value: Column, limits: Column) -> Column:
+    return value.between(limits["floor"], limits["ceiling"])
 
 
 def _statistics(histogram: DataFrame) -> DataFrame:
-    """Per day the count, mean and range of its ticks, and the range that a pass would keep."""
+    """Per day the ``sums`` and range of its ticks, and the ``limits`` of its next pass."""
+    terms = _terms(F.col("points"), F.col("copies"))
+    days = histogram.groupBy(*_KEY).agg(
+        F.expr("coalesce(max(n_ticks), sum(copies)) AS n_ticks"),
+        F.max("n_rounds").alias("n_rounds"),
+        _record(**{name: F.sum(term) for name, term in terms.items()}).alias("sums"),
+        F.min("points").alias("low"),
+        F.max("points").alias("high"),
+    )
+    return days.withColumn("limits", _once(F.col("sums"), _limits))
+
+
+def _tails(histogram: DataFrame, tail_values: int) -> DataFrame:
+    """Per day its ``tails``: all values up to ``low_tail_end`` and from ``high_tail_end`` on.
+
+    Spark applies a limit on the rank within each task, so the other values are not shuffled.
+    """
+    side, value = F.col("side"), F.col("points")
+    inwards = Window.partitionBy(*_KEY, side).orderBy((side * value).desc())
     return (
-        histogram.groupBy(*_KEY)
+        histogram.withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("rank", F.row_number().over(inwards))
+        .where(F.col("rank") <= tail_values)
+        .groupBy(*_KEY)
         .agg(
-            F.expr("coalesce(max(n_ticks), sum(copies)) AS n_ticks"),
-            F.expr("sum(copies) AS n"),
-            F.expr("sum(CAST(points AS decimal(13)) * copies) AS total"),
-            F.expr("sum(CAST(points AS decimal(13)) * points * copies) AS squares"),
-            F.min("points").alias("low"),
-            F.max("points").alias("high"),
-        )
-        .selectExpr("*", "total DIV n AS centre", f"CAST(total % n AS {_WHOLE}) AS rest")
-        .selectExpr("*", "squares - centre * (total + rest) AS spread")
-        .select(
-            *_KEY,
-            "n_ticks",
-            F.col("n").alias("n_kept"),
-            F.expr(f"double(total) / n / {POINTS_PER_UNIT} AS mean_rate"),
-            "low",
-            "high",
-            _limit(-1).alias("floor"),
-            _limit(1).alias("ceiling"),
+            F.collect_set(F.struct("points", "copies")).alias("tails"),
+            F.max(F.when(side < 0, value)).alias("low_tail_end"),
+            F.min(F.when(side > 0, value)).alias("high_tail_end"),
         )
     )
 
 
-def clipped_means(ticks: DataFrame) -> DataFrame:
+def _passes_on_tails() -> Column:
+    """A day's ``floor`` and ``ceiling`` after as many ``passes`` as its tails can tell.
+
+    While all clipped values are in the tails, taking them off the day's sums gives the next limits.
+    """
+
+    def take_off(sums: Column, entry: Column) -> Column:
+        terms = _terms(entry["points"], entry["copies"])
+        return _record(**{name: sums[name] - term for name, term in terms.items()})
+
+    def next_pass(now: Column, number: Column) -> Column:
+        def narrowed(limits: Column) -> Column:
+            def goes(value: Column) -> Column:
+                return _is_kept(value, now) & ~_is_kept(value, limits)
+
+            following = _record(
+                floor=F.greatest(now["floor"], limits["floor"]),
+                ceiling=F.least(now["ceiling"], limits["ceiling"]),
+                passes=number + 1,
+            )
+            return F.when(F.exists("tails.points", goes), following).otherwise(now)
+
+        clipped = F.filter("tails", lambda entry: ~_is_kept(entry["points"], now))
+        after = _once(F.aggregate(clipped, "sums", take_off, _limits), narrowed)
+        is_known = (now["floor"] <= F.col("low_tail_end")) & (
+            now["ceiling"] >= F.col("high_tail_end")
+        )
+        return F.when((now["passes"] == number) & is_known, after).otherwise(now)
+
+    first = F.col("limits").withField("passes", F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1), F.size("tails")), first, next_pass)
+
+
+def _clipped(histogram: DataFrame, days: DataFrame, tail_values: int) -> DataFrame:
+    """The histograms of these unfinished days after at least one more pass."""
+    values = histogram.select(*_KEY, "points", "copies")
+    tails = _tails(values.join(days, _KEY, "semi"), tail_values)
+    passed = days.join(tails, _KEY).withColumn("limits", _passes_on_tails())
+    limits = passed.selectExpr(*_KEY, "limits", "n_ticks", "n_rounds + limits.passes AS n_rounds")
+    kept = values.join(materialize(limits), _KEY).where(_is_kept(F.col("points"), F.col("limits")))
+    return kept.select(histogram.columns)
+
+
+def clipped_means(ticks: DataFrame, tail_values: int = TAIL_VALUES) -> DataFrame:
     """Per currency and day, the mean and range of the ticks that survive clipping.
 
     Each pass removes all ticks more than three deviations from the mean of those still kept,
-    until one removes nothing. Repeated ticks count once. A pass is one aggregation over the
-    histograms of the unfinished days, so no day is ever gathered in a task.
+    until one removes nothing. Repeated ticks count once. One scan of the unfinished days'
+    histograms serves for all passes that stay within ``tail_values`` of either end. That number
+    changes no result, and no day is ever gathered in a task.
     """
+    if tail_values < 1:
+        raise ValueError("tail_values must be positive")
     moments = priced(ticks).select("currency", "datetime", points("rate").alias("points"))
     histogram = (
         moments.distinct()
         .groupBy("currency", F.to_date("datetime").alias("rate_day"), "points")
-        .agg(F.expr("count(*) AS copies"), F.expr("bigint(NULL) AS n_ticks"))
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", "bigint(NULL) AS n_ticks", "0 AS n_rounds")
     )
-    is_done, finished = F.expr("low >= floor AND high <= ceiling"), []
-    for passes in count():
+    is_done, finished = F.expr("low >= limits.floor AND high <= limits.ceiling"), []
+    while True:
         histogram = materialize(histogram)
         days = materialize(_statistics(histogram))
-        finished.append(days.where(is_done).withColumn("n_rounds", F.lit(passes)))
+        finished.append(days.where(is_done))
         if (unfinished := days.where(~is_done)).isEmpty():
             break
-        remaining = histogram.drop("n_ticks").join(unfinished, _KEY)
-        histogram = remaining.where("points BETWEEN floor AND ceiling").select(histogram.columns)
+        histogram = _clipped(histogram, unfinished, tail_values)
 
     return reduce(DataFrame.unionByName, finished).select(
         *_KEY,
         "n_ticks",
-        "n_kept",
+        F.col("sums.n").alias("n_kept"),
         "n_rounds",
-        "mean_rate",
+        F.expr(f"double(sums.total) / sums.n / {POINTS_PER_UNIT} AS mean_rate"),
         rate_from_points("low").alias("low_rate"),
         rate_from_points("high").alias("high_rate"),
     )

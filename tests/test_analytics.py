@@ -98,12 +98,14 @@ def _brute_force_clip(rates: list[Decimal]) -> tuple:
         kept, passes = within, passes + 1
 
 
-def test_clipping_equals_exact_arithmetic(make):
+@pytest.mark.parametrize("tail_values", [1, 3, 256])
+def test_clipping_equals_exact_arithmetic(make, tail_values):
     random = Random(8)
     days = {
         "DEEP": [Decimal(random.randrange(990, 1010)) / 100 for _ in range(90)] + [13, 99, 9999],
         "EDGE": [10] * 17 + [7, 13],
         "FLAT": [Decimal("0.00000001")] * 30,
+        "LONG": [5000] * 60 + [5000 + (-3) ** power for power in range(8)] + [4999, 5009],
         "ONE": [5],
         "WIDE": [Decimal("99999.99999999")] * 40 + [Decimal("0.00000001")] * 4,
     }
@@ -116,7 +118,7 @@ def test_clipping_equals_exact_arithmetic(make):
         for minute, rate in enumerate(rates)
     ]
     ticks = make.ticks(*rows, *rows[:5], ("10:00", "ONE", 0), ("10:00", None, 1), (None, "ONE", 1))
-    result = [row[2:] for row in values(clipped_means(ticks))]
+    result = [row[2:] for row in values(clipped_means(ticks, tail_values))]
     expected = [_brute_force_clip(days[code]) for code in sorted(days)]
     assert max(passes for _, _, passes, *_ in expected) >= 3
     np.testing.assert_allclose(result, expected, rtol=1e-12)
