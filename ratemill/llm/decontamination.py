@@ -25,6 +25,8 @@ WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 # An automaton has at most one node of 50 bytes per item byte and window that covers it.
 AUTOMATON_ITEM_BYTES = 1 << 19
+# A long item is cut into stretches of so many windows, so that it can go to several automata.
+STRETCH_WINDOWS = 512
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _SEPARATORS = bytes(code for code in range(128) if not _WORD.match(chr(code)))
@@ -107,8 +109,24 @@ class WindowMatcher:
         return len(words), n_hit, sorted(items), _located(text, ranges)
 
 
+def _stretches(items: DataFrame, window_words: int) -> DataFrame:
+    """Each item's ``text`` as overlapping runs of words, so that every window is in just one."""
+    one_character_per_byte = F.decode(utf8(), "ISO-8859-1")
+    words = F.regexp_extract_all(one_character_per_byte, F.lit(r"[0-9A-Za-z\x80-\xff]+"), 0)
+
+    def stretch(first: Column) -> Column:
+        own = F.slice("words", first, STRETCH_WINDOWS + window_words - 1)
+        return F.encode(F.array_join(own, " "), "ISO-8859-1").cast("string")
+
+    n_windows = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    firsts = F.sequence(F.lit(1), n_windows, F.lit(STRETCH_WINDOWS))
+    return items.withColumn("words", words).select(
+        "item_id", F.explode(F.transform(firsts, stretch)).alias("text")
+    )
+
+
 def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The items in parts that exceed ``max_bytes`` by less than one item."""
+    """The items in parts that exceed ``max_bytes`` by less than one row."""
     n_parts = ceil((items.agg(F.sum(record_size())).first()[0] or 0) / max_bytes)
     if n_parts <= 1:
         return [items]
@@ -150,12 +168,13 @@ def with_benchmark_hits(
     id are one item; a row without an id hits words but is not listed.
 
     The documents are not shuffled. A benchmark larger than ``automaton_item_bytes`` gives the same
-    result in several scans, each with an automaton of that size, and a join with their hits.
+    result in several scans, each with an automaton of that size, and a join with their hits. So
+    does a single item that is larger, such as a whole book.
     """
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     )
-    *others, last = _bounded_parts(items, automaton_item_bytes)
+    *others, last = _bounded_parts(_stretches(items, window_words), automaton_item_bytes)
     rows, earlier = documents, F.lit(None).cast(f"array<struct<{_FINDINGS}>>")
     if others:
         scans = (_scan(part, window_words, earlier) for part in others)

@@ -1,7 +1,9 @@
 import pytest
 
+from ratemill.llm import decontamination
 from ratemill.llm.corpus import BENCHMARK
 from ratemill.llm.decontamination import (
+    WindowMatcher,
     benchmark_overlap,
     with_benchmark_hits,
     without_contaminated,
@@ -73,6 +75,22 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(make, numbered):
     assert by_id(in_parts) == by_id(with_benchmark_hits(documents, benchmark))
 
 
+def test_an_item_too_large_for_one_automaton_keeps_all_its_windows(make, numbered, monkeypatch):
+    item_bytes = []
+
+    def measured(items, window_words):
+        item_bytes.append(sum(len(text) for _, text in items))
+        return WindowMatcher(items, window_words)
+
+    monkeypatch.setattr(decontamination, "WindowMatcher", measured)
+    book = [f"é{number:04}" for number in range(2000)]
+    windows, shorter = ([" ".join(book[n : n + size]) for n in range(1988)] for size in (13, 12))
+    benchmark = make.frame(BENCHMARK, [(1, ", ".join(book))])
+    found = with_benchmark_hits(numbered(windows + shorter), benchmark, automaton_item_bytes=4000)
+    assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [13] * 1988 + [0] * 1988
+    assert max(item_bytes) < 4000
+
+
 def test_only_contaminated_documents_are_dropped(make, numbered):
     documents = with_clashing(numbered(TEXTS), "n_hit", "items")
     kept = without_contaminated(documents, make.frame(BENCHMARK, ITEMS))
