@@ -55,7 +55,9 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n_turns"))
     sizes = save(sizes.where(F.col("n_turns") > budget.segment_turns))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    whole = turns.join(sizes, is_long, "anti").selectExpr("*", "0L AS segment", "false AS is_lent")
+    whole = turns.join(sizes, is_long, "anti").selectExpr(
+        "*", "bigint(NULL) AS segment", "false AS is_lent"
+    )
 
     places = prefix_sums(turns.join(sizes, is_long, "semi"), ["conv_id", *_TURN_ORDER], F.lit(1))
     places = places.select("row.*", "rows_before")
@@ -141,7 +143,9 @@ def chat_windows(
     target. Its first ``n_repeated`` turns were shown in an earlier window and carry no loss.
     ``first_turn`` counts the turns before its new ones, and so orders a conversation's windows.
     ``n_tokens`` sums ``count_tokens`` over the marked-up turns, plus one for the begin mark.
-    Nothing is cut off: a turn that cannot fit gets a window that is ``over_budget``.
+    Nothing is cut off: a turn that cannot fit gets a window that is ``over_budget``. A
+    conversation of more than ``segment_turns`` turns is shared out over the tasks by ``segment``,
+    which is null for all others.
 
     The system turn is the first turn, if its role is ``system``. Turns go by ``turn``, nulls last,
     and ties by role and text. A repeated row is a turn of its own. A null role or text is empty,
@@ -170,11 +174,13 @@ def chat_windows(
         .select("*", F.inline_outer(_spans(sums, n_system, F.greatest(n_system, n_lent), budget)))
     )
 
-    is_opening = (F.col("segment") == 0) & (start == n_system)
-    turns_before = F.col("segment") * budget.segment_turns + start - n_lent
+    segment = F.zeroifnull("segment")
+    is_opening = (segment == 0) & (start == n_system)
+    turns_before = segment * budget.segment_turns + start - n_lent
     shown = F.concat(F.slice("turns", 1, n_system), F.slice("turns", history + 1, end - history))
     windows = spans.select(
         "conv_id",
+        "segment",
         F.when(is_opening, 0).otherwise(turns_before).alias("first_turn"),
         F.when(is_opening, 0).otherwise(n_system + start - history).alias("n_repeated"),
         (1 + sums[n_system] + sums[end] - sums[history]).alias("n_tokens"),
@@ -188,6 +194,7 @@ def chat_windows(
         "n_repeated",
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "segment",
     )
 
 
@@ -208,21 +215,28 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     Compared with digests of the source, they prove that nothing was lost, doubled or left
     escaped. SHA-256 is sequential, so unlike the formatting this holds a conversation in one row.
+
+    Only conversations of several segments are shuffled again. The others are gathered by the keys
+    that their windows are already partitioned by.
     """
 
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    part = F.struct("first_turn", "new_turns", "targets")
-    gathered = (
-        read_back(windows)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.count("*").alias("n_windows"),
+    def gather(chosen: str, *keys: str) -> DataFrame:
+        part = F.struct("first_turn", "new_turns", "targets")
+        return (
+            read_back(windows.where(chosen))
+            .groupBy(*keys)
+            .agg(
+                F.sort_array(F.collect_list(part)).alias("parts"),
+                F.sum(F.length("text")).alias("formatted_chars"),
+                F.count("*").alias("n_windows"),
+            )
         )
-    )
+
+    in_place = gather("segment IS NULL", "conv_id", "segment").drop("segment")
+    gathered = in_place.union(gather("segment IS NOT NULL", "conv_id"))
     turns = F.flatten("parts.new_turns")
     learned = F.array_join(F.flatten("parts.targets"), "")
     return gathered.select(

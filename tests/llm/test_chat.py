@@ -93,5 +93,13 @@ def test_odd_and_very_long_conversations_read_back_unchanged(make, segment_turns
     windows.unpersist()
 
 
+def test_conversations_of_one_segment_are_shuffled_once(make):
+    turns = make.frame(CONVERSATIONS, [(n % 5, n, "assistant", "ok") for n in range(20)])
+    digests = conversation_digests(chat_windows(turns))
+    branches = digests._jdf.queryExecution().executedPlan().initialPlan().children()
+    assert branches.head().toString().count("Exchange hashpartitioning") == 1
+    assert values(digests, "conv_id", "n_turns") == [(n, 4) for n in range(5)]
+
+
 def test_no_turns_give_no_windows(make):
     assert conversation_digests(chat_windows(make.frame(CONVERSATIONS, []))).isEmpty()
