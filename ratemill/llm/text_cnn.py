@@ -45,10 +45,13 @@ def _rows(codes: np.ndarray) -> np.ndarray:
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
-    """From 0 to 1, how surely each row is more common in the texts labelled 1 than by chance."""
+    """From 0 to 1, how surely each row is more common in the texts labelled 1 than by chance.
+
+    A text counts once for each of its different words, so a few texts can establish a stem.
+    """
     counts = np.zeros((2, 1 << ROW_BITS), np.float32)
     for codes, label in zip(texts, labels):
-        counts[label, _rows(codes)] += 1
+        np.add.at(counts[label], _rows(np.unique(codes)).ravel(), np.float32(1))
     hits, n, z = counts[1], counts.sum(axis=0), 3.0
     chance = max(hits.sum() / n.sum(), np.mean(labels))
     margin = z * np.sqrt(hits * (n - hits) / n.clip(min=1) + z * z / 4)

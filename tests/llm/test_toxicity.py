@@ -51,6 +51,17 @@ def test_toxic_rows_go_and_all_else_stays_as_it_was(make):
     assert sorted(values(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
 
+def test_three_texts_teach_a_stem_that_they_use_in_several_forms():
+    prose, forms = Prose(), "grobnik grobnika grobniku grobnikom grobniki"
+    texts = [f"{prose.text(60)} {forms * (n < 3)} {'zluk' * (3 <= n < 30)}" for n in range(200)]
+    model = TextCnn(prior=0.15)
+    model.fit([word_codes(text.encode()) for text in texts], [int(n < 30) for n in range(200)])
+    clean = prose.text(60)
+    unseen_forms = f"{clean} grobnikov grobnikami grobnikah"
+    assert model.score(word_codes(unseen_forms.encode())) > 0.3
+    assert model.score(word_codes(clean.encode())) < 0.1
+
+
 def test_the_sample_is_bounded(make, monkeypatch):
     seen = []
     monkeypatch.setattr(TextCnn, "fit", lambda self, texts, labels: seen.append(sorted(labels)))
