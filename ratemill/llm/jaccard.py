@@ -11,8 +11,13 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (202
 The matrix is sparse, and only its rows for *prefixes* are indexed. A prefix holds so many of a
 set's rarest tokens that similar sets must share a number of them. Counting those gives a first
 bound, without which no group is even sent to another.
+
+Counting links takes every pair of groups within a family. Components alone do not: each group of a
+large family is first compared with one other, along a tree. What that connects becomes a *settled*
+family, whose groups are still opened for all outsiders, but no longer for each other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +36,8 @@ from ratemill.operators.spread import spread
 SHARED_PREFIX_TOKENS, SHARED_PREFIX_PORTION = 4, 1 / 3
 GROUP_NODES = 1024
 GROUP_TEXT_BYTES = 3 << 20
+# A settled family has this in place of its token's number of nodes, and so ranks above all others.
+_SETTLED = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -112,12 +119,17 @@ def _families(postings: DataFrame, nodes: DataFrame) -> DataFrame:
     return candidates.join(nodes.select("node", "row_key", "n_bytes", "copies"), "node")
 
 
+def _with_n_parts(nodes: DataFrame, key: str, group_nodes: int) -> DataFrame:
+    """Add ``n_parts``: how many groups the nodes with this ``key`` fill, or null if just one."""
+    load = F.greatest(F.count("*") / group_nodes, F.sum("n_bytes") / GROUP_TEXT_BYTES)
+    parts = nodes.groupBy(key).agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
+    return nodes.join(save(parts), key, "left")
+
+
 def _group_members(families: DataFrame, group_nodes: int) -> DataFrame:
     """Add the ``part`` of its family that each node is dealt to."""
-    load = F.greatest(F.count("*") / group_nodes, F.sum("n_bytes") / GROUP_TEXT_BYTES)
-    parts = save(families.groupBy("family").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1"))
     part = F.zeroifnull(F.pmod(F.xxhash64("row_key"), F.col("n_parts")))
-    return families.join(parts, "family", "left").withColumn("part", part)
+    return _with_n_parts(families, "family", group_nodes).withColumn("part", part)
 
 
 def _groups(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
@@ -138,8 +150,8 @@ def _groups(documents: DataFrame, members: DataFrame, shingle_words: int) -> Dat
     return gathered.select("family", "part", group.alias("group"))
 
 
-def _candidates(postings: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs of different groups to compare: within a family, or where a node's bound allows.
+def _askers(postings: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group with the families to search: its own, and those where a node's bound allows.
 
     Of two families the lesser one asks, so a large group is not sent to its many small neighbours.
     """
@@ -154,10 +166,23 @@ def _candidates(postings: DataFrame, members: DataFrame, groups: DataFrame) -> D
         .select("family", "part", "other_family")
         .distinct()
     )
+    unsettled = groups.where(f"part > 0 AND family.n_nodes < {_SETTLED}")
+    return qualifying.union(unsettled.select("family", "part", "family"))
+
+
+def _with_one_part(askers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each asker with a single group of the family. Within a family these pairs form a tree."""
+    sizes = groups.groupBy(F.col("family").alias("other_family")).count()
+    return askers.join(sizes, "other_family").selectExpr(
+        "family", "part", "other_family", "(part DIV 2) % count AS other_part"
+    )
+
+
+def _with_every_part(askers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each asker with all groups of the family, every pair of different groups once."""
     parts = groups.groupBy(F.col("family").alias("other_family"))
     return (
-        qualifying.union(groups.where("part > 0").select("family", "part", "family"))
-        .join(parts.agg(F.collect_list("part").alias("other_parts")), "other_family")
+        askers.join(parts.agg(F.collect_list("part").alias("other_parts")), "other_family")
         .repartition("family", "part")
         .select("family", "part", "other_family", F.explode("other_parts").alias("other_part"))
         .where("family < other_family OR part > other_part")
@@ -179,6 +204,16 @@ def _links(candidates: DataFrame, groups: DataFrame, min_percent: int) -> DataFr
     return within.union(between).groupBy("node", "reached").agg(F.sum("n_links").alias("n_links"))
 
 
+def _settled(families: DataFrame, links: DataFrame, group_nodes: int) -> DataFrame:
+    """Make a settled family of each component of these links that fills several groups."""
+    roots = component_roots(links.select("node", "reached"))
+    rooted = families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    own = F.struct(F.lit(_SETTLED).alias("n_nodes"), F.col("root").alias("token"))
+    family = F.when(F.col("n_parts").isNotNull(), own).otherwise(F.col("family"))
+    sized = _with_n_parts(rooted, "root", group_nodes)
+    return sized.withColumn("family", family).select(families.columns)
+
+
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per set, the ``root`` node of its component and the ``n_links`` of each of its copies."""
     roots = component_roots(links.select("node", "reached"))
@@ -191,14 +226,27 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _joined(documents: DataFrame, similarity: Similarity, group_nodes: int) -> DataFrame:
+def _joined(
+    documents: DataFrame, similarity: Similarity, group_nodes: int, count_links: bool
+) -> DataFrame:
+    def links_among(members: DataFrame, paired: Callable[..., DataFrame]) -> DataFrame:
+        with workspace(documents.sparkSession) as hold_briefly:
+            groups = hold_briefly(_groups(documents, members, similarity.shingle_words))
+            candidates = paired(_askers(postings, members, groups), groups)
+            return hold(_links(candidates, groups, similarity.min_percent))
+
     with workspace(documents.sparkSession) as hold:
         profiles = hold(_profiles(documents, similarity))
         nodes = hold(_nodes(profiles))
         postings = hold(_shared_postings(nodes))
-        members = _group_members(hold(_families(postings, nodes)), group_nodes)
-        groups = hold(_groups(documents, members, similarity.shingle_words))
-        links = hold(_links(_candidates(postings, members, groups), groups, similarity.min_percent))
+        families = hold(_families(postings, nodes))
+        members = _group_members(families, group_nodes)
+        if count_links:
+            links = links_among(members, _with_every_part)
+        else:
+            spanning = links_among(hold(members.where("n_parts > 1")), _with_one_part)
+            members = _group_members(hold(_settled(families, spanning, group_nodes)), group_nodes)
+            links = spanning.union(links_among(members, _with_every_part))
         rows = save(profiles.drop("prefix").join(_classes(nodes, links), "set_key", "left"))
 
     lowest_first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
@@ -213,7 +261,10 @@ def _joined(documents: DataFrame, similarity: Similarity, group_nodes: int) -> D
 
 
 def jaccard_components(
-    documents: DataFrame, similarity: Similarity = Similarity(), group_nodes: int = GROUP_NODES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    group_nodes: int = GROUP_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -221,8 +272,12 @@ def jaccard_components(
     of other rows that it links to. A text that is null or has no words links to nothing. A repeated
     row is a copy like any other, and sharing an id is no link. Rows without an id take part but
     never name a component. Other columns are ignored, and ``group_nodes`` changes no result.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a crowd of
+    near copies of one text takes time in proportion to its size instead of to its square.
     """
-    return _joined(documents, similarity, group_nodes).drop("first_row_key")
+    rows = _joined(documents, similarity, group_nodes, count_links).drop("first_row_key")
+    return rows if count_links else rows.drop("n_links")
 
 
 def without_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -230,7 +285,8 @@ def without_near_copies(documents: DataFrame, similarity: Similarity = Similarit
 
     All columns are kept. Rows without words stay, once for each different id and text.
     """
-    firsts = save(_joined(documents, similarity, GROUP_NODES).select("first_row_key").distinct())
+    rows = _joined(documents, similarity, GROUP_NODES, count_links=False)
+    firsts = save(rows.select("first_row_key").distinct())
     keyed = documents.select(F.struct("*").alias("row"), _row_key(documents).alias("first_row_key"))
     kept = keyed.join(firsts, "first_row_key", "semi").dropDuplicates(["first_row_key"])
     return kept.select("row.*")

@@ -3,6 +3,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from ratemill.llm import jaccard
 from ratemill.llm.corpus import DOCUMENTS
 from ratemill.llm.jaccard import (
     Similarity,
@@ -58,6 +59,13 @@ def test_components_and_links_equal_brute_force(make, similarity, group_nodes):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_components_through_settled_families_equal_brute_force(make):
+    rows = tangled_rows()
+    found = jaccard_components(make.frame(DOCUMENTS, rows), group_nodes=4, count_links=False)
+    expected = [row[:3] for row in brute_force(rows, Similarity())]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "empty_corpus"])
 def test_the_components_follow_their_statement(request, spark, data):
     data_dir = request.getfixturevalue(data)
@@ -104,3 +112,26 @@ def test_a_passage_that_many_texts_share_ranks_last(numbered):
     texts = [f"{prose.text(100)} {passage}" for _ in range(40)]
     ranked = measure_rarity(numbered(texts), 5).ranked(texts[0].encode())
     assert set(ranked[-46:]) == set(shingle_set(passage.encode(), 5))
+
+
+def test_components_alone_are_the_same_from_far_fewer_pairs_of_groups(numbered, monkeypatch):
+    n_pairs, links = [], jaccard._links
+
+    def counted(candidates, *others):
+        n_pairs.append(candidates.count())
+        return links(candidates, *others)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    words = [f"w{number}" for number in range(200)]
+    crowd = [[*words[: n % 100], f"edit{n}", *words[n % 100 + 1 : 100]] for n in range(1200)]
+    # Each of these links to a single text of the crowd, which no tree of groups is sure to find.
+    hangers_on = [[*crowd[n], *(f"own{n}-{k}" for k in range(24))] for n in range(50, 1200, 300)]
+    strays = [[*words[:100], *(f"far{n}-{k}" for k in range(26))] for n in range(4)]
+    chain = [words[start : start + 100] for start in range(0, 100, 10)]
+    documents = numbered([" ".join(text) for text in crowd + hangers_on + strays + chain] + [None])
+
+    expected = values(jaccard_components(documents, group_nodes=8).drop("n_links"))
+    assert values(jaccard_components(documents, group_nodes=8, count_links=False)) == expected
+    assert len({component for *_, component in expected}) == 1 + len(strays) + 1
+    all_pairs, *needed = n_pairs
+    assert sum(needed) < all_pairs / 5
