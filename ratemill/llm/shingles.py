@@ -71,7 +71,9 @@ def measure_rarity(documents: DataFrame, width: int) -> Rarity:
     counters = sum_counters(documents.select(utf8()), _SHINGLE_COUNTERS + _WORD_COUNTERS, count)
     shingles, words = np.split(counters, [_SHINGLE_COUNTERS])
     # Rare shingles fill all counters about evenly; only a clear excess shows repetition.
-    usual, high = np.percentile(shingles, [50, 90])
+    usual, high = np.percentile(shingles.astype(np.float32), [50, 90], overwrite_input=True)
     steps = usual + 2 * (high - usual + 1) * 2.0 ** np.arange(32)
-    shingle_levels = np.searchsorted(steps.astype(np.int64), shingles).astype(np.uint8)
+    shingle_levels = np.zeros(len(shingles), np.uint8)
+    for step in steps:
+        shingle_levels += shingles > step
     return Rarity(width, shingle_levels, (4 * np.log2(words + 1)).astype(np.uint8))

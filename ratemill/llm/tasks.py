@@ -1,7 +1,9 @@
 """Running Python on texts within bounded memory, and saving results within bounded disk."""
 
+import ctypes
 import gc
 import pickle
+import platform
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from operator import itemgetter
@@ -34,6 +36,9 @@ def free_memory() -> None:
     """Give back what this process still holds of models and Arrow batches that are done with."""
     gc.collect()
     pa.default_memory_pool().release_unused()
+    # This C library keeps the pages of freed arrays until it is asked for them.
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -84,6 +89,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them."""
+    free_memory()
     with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
@@ -92,4 +98,12 @@ def save(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like :func:`save` whose folders are removed when the ``with`` block ends."""
     with freeing_shuffles(spark), ExitStack() as folders:
-        yield lambda rows: folders.enter_context(materialized(rows))
+
+        def hold(rows: DataFrame) -> DataFrame:
+            free_memory()
+            return folders.enter_context(materialized(rows))
+
+        yield hold
+    # Spark drops the broadcast tables of finished jobs only once their plans are collected.
+    free_memory()
+    spark.sparkContext._jvm.System.gc()

@@ -122,6 +122,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
 def _judged(documents: DataFrame, labels: DataFrame, sample: Sample, *carried: Column) -> DataFrame:
     """The calibration texts are scored twice, which is cheaper than to store all documents."""
     model = train_toxicity_model(documents, labels, sample)
+    free_memory()
     score = toxicity_of(documents.sparkSession, model).alias("score")
     scored = documents.select("doc_id", "lang", digest().alias("digest"), score, *carried)
     thresholds = save(calibrate_thresholds(scored, labels)).withColumnRenamed("lang", "its_lang")
