@@ -9,70 +9,83 @@ where the *surplus* is a trigram's discounted count over all that its context fr
 are stored in the shard of their last two words, so one lookup of ``u v w`` finds its surplus, the
 bigram count of ``v w``, and the backoff that the following word owes. Every trigram is kept.
 
-Words are runs of bytes between ASCII white space. The most frequent ones have 16-bit ids; the rest
-are counted as one unknown word and share its probability evenly.
+Every repeated word has its own counts. The words seen once are counted as one unknown word, and
+share its probability evenly with those never seen.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, repeat
-from math import ceil, log
-from operator import itemgetter
+from functools import reduce
+from math import log
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.blocks import BLOCK, dealt, map_rows, pack, sum_counters, unpack
-from ratemill.llm.corpus import utf8
-from ratemill.llm.tasks import freeing_shuffles, save, share
+from ratemill.llm.blocks import BLOCK, dealt, map_rows, pack, unpack
+from ratemill.llm.tasks import save, workspace
+from ratemill.llm.vocabulary import (
+    BEGIN,
+    END,
+    FIRST_WORD,
+    SHARDS,
+    UNKNOWN,
+    WORDS_PER_SHARD,
+    Vocabulary,
+    count_words,
+    encode,
+    in_chunks,
+    map_groups,
+)
 from ratemill.sources.scratch import materialized
 
-UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
-MAX_IDS = 1 << 16
-# There is a shard for every shuffle partition, and more once these would no longer fit a task.
-WORDS_PER_SHARD = 1 << 20
-# A task sorts and deals out about so many words at a time.
-WORDS_PER_CHUNK = 1 << 20
-_WORDS_PER_COUNTER = 1 << 17
+# The shards are shuffled in so many turns, each freeing its shuffle files before the next.
+TURNS = 2
+# Log-probabilities are summed as integers, so that no partitioning changes a result.
+UNITS_PER_NAT = 1 << 20
 
-COUNTED = np.dtype([("key", "<u8"), ("n", "<i8")])
-WEIGHTED = np.dtype([("key", "<u8"), ("weight", "<f4")])
-_SHARDS = f"shard int, block {BLOCK}"
+COUNTED = np.dtype([("pair", "<u8"), ("word", "<u4"), ("n", "<i8")])
+_WEIGHTED = np.dtype([("pair", "<u8"), ("word", "<u4"), ("weight", "<f4")])
+# A pair ``v w`` and the number of different words ``u`` before it; then each ``u`` of each pair.
+PAIR = np.dtype([("pair", "<u8"), ("n", "<u4"), ("log_backoff", "<f4")])
+TRIGRAM = np.dtype([("word", "<u4"), ("surplus", "<f4")])
+# A word's left neighbours, its bigrams of count 1, 2 and 3 or more, and what those have above 3.
+WORD = np.dtype([("id", "<u4"), ("neighbours", "<u4"), ("by_count", "<u4", 3), ("excess", "<i8")])
+WORDS, PAIRS, TRIGRAMS = range(-3, 0)
 
+_SECTIONS = f"shard int, section int, block {BLOCK}"
+_TALLY = "n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 
-def keys_of(first: np.ndarray, second: np.ndarray, third: np.ndarray | int) -> np.ndarray:
-    """Three ids in the top 48 bits of a number. The first two are the *pair* that picks a shard."""
-    return first.astype(np.uint64) << 48 | second.astype(np.uint64) << 32 | np.uint64(third) << 16
 
+def pairs_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two ids in one number. Such a *pair* picks a shard."""
+    return first.astype(np.uint64) << 32 | second
 
-def ids_of(keys: np.ndarray) -> list[np.ndarray]:
-    return [(keys >> shift).astype(np.uint16) for shift in (48, 32, 16)]
 
+def ids_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> 32).astype(np.uint32), pairs.astype(np.uint32)
 
-def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    mixed = (keys >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 32
+
+def shards_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
+    mixed = pairs * np.uint64(0x9E3779B97F4A7C15) >> 32
     return (mixed * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
 
 
+def in_turn(pairs: np.ndarray, n_shards: int, turn: int) -> np.ndarray:
+    """The places of the pairs whose shards have this turn, in the order that sorts those pairs."""
+    places = np.flatnonzero(shards_of(pairs, n_shards) % TURNS == turn)
+    return places[np.argsort(pairs[places])]
+
+
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and its length."""
     starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
     return starts, np.diff(starts, append=len(values))
 
 
-def in_chunks(texts: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Tuples that end in a text's ids, in lists that reach ``WORDS_PER_CHUNK`` or ``MAX_IDS``."""
-    chunk, n_words = [], 0
-    for text in texts:
-        chunk.append(text)
-        n_words += len(text[-1])
-        if n_words >= WORDS_PER_CHUNK or len(chunk) == MAX_IDS:
-            yield chunk
-            chunk, n_words = [], 0
-    if chunk:
-        yield chunk
+def trigram_keys(pair_sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each of some trigrams that are grouped by pair: the pair's place, the word."""
+    return pairs_of(np.repeat(np.arange(len(pair_sizes), dtype=np.uint32), pair_sizes), words)
 
 
 def estimate_discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -90,181 +103,249 @@ def estimate_discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The ids of the frequent words, and the size of the text that they were counted in."""
-
-    ids: dict[bytes, int]
-    n_words: int
-    n_distinct_words: int
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text's words, after two begin marks and before an end mark."""
-        words = map(self.ids.get, text.split(), repeat(UNKNOWN))
-        return np.array([BEGIN, BEGIN, *words, END], np.uint16)
-
-    @property
-    def log_share_of_unknown(self) -> float:
-        return -log(self.n_distinct_words - len(self.ids) + 1)
+class LowerOrders:
+    """The few numbers that turn ``WORD`` records into the terms of bigram probabilities."""
 
+    bigram_discounts: np.ndarray
+    unigram_discounts: np.ndarray
+    n_bigrams: int
+    even_share: float
 
-@dataclass(frozen=True)
-class LowerOrders:
-    """All that bigram probabilities need besides the pair's own count: a few numbers per id."""
+    def totals(self, words: np.ndarray) -> np.ndarray:
+        return (words["by_count"] @ np.arange(1, 4) + words["excess"]).clip(min=1)
 
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
+    def backoffs(self, words: np.ndarray) -> np.ndarray:
+        freed = sum(words["by_count"][:, n] * self.bigram_discounts[n + 1] for n in range(3))
+        return np.where(freed > 0, freed / self.totals(words), 1.0)
 
-    def probabilities(self, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        discounted = counts - self.discounts.take(counts, mode="clip")
-        return discounted / self.totals[v] + self.backoffs[v] * self.unigrams[w]
+    def unigrams(self, words: np.ndarray) -> np.ndarray:
+        taken = self.unigram_discounts.take(words["neighbours"], mode="clip")
+        return (words["neighbours"] - taken) / max(self.n_bigrams, 1) + self.even_share
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``shards`` has a block of ``WEIGHTED`` records per shard, sorted by key.
+    """``shards`` has three sorted blocks per shard, by ``section``: its words, pairs and trigrams.
 
-    The key ``v w u`` holds the surplus of the trigram ``u v w``. The end mark precedes nothing,
-    so the key ``v w END`` is free to hold the logarithm of the backoff of ``v w``.
+    Were none of its pairs known, a text's log-probability would be the sum of ``word_weights``
+    (each word's unigram probability and backoff), ``log_unknown`` per unknown word and
+    ``log_marks``. The shards know how much each known pair and trigram changes that.
     """
 
     vocabulary: Vocabulary
     lower_orders: LowerOrders
-    n_shards: int
     shards: DataFrame
+    word_weights: DataFrame
+    log_unknown: float
+    log_marks: float
+
+    @property
+    def n_shards(self) -> int:
+        return self.vocabulary.n_shards
 
 
-def _count_words(texts: DataFrame, max_ids: int) -> Vocabulary:
-    """Words seen once stay unknown, which teaches the model how often to expect a new one."""
+def _tally(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return np.bincount(counts.clip(max=5), minlength=6)[1:5].tolist()
 
-    def count(partition: Iterator[tuple]) -> Iterator[tuple]:
-        counts = Counter()
-        for (text,) in partition:
-            counts.update(text.split())
-            if len(counts) >= _WORDS_PER_COUNTER:
-                yield list(counts), list(counts.values())
-                counts.clear()
-        yield list(counts), list(counts.values())
 
-    partial = map_rows(texts, count, "word array<binary>, n array<bigint>")
-    words = partial.select(F.inline(F.arrays_zip("word", "n")))
-    with materialized(words.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
-        n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-        eligible = counts.where("n > 1 AND length(word) <= 100")
-        frequent = eligible.orderBy(F.desc("n"), "word").limit(max_ids - FIRST_WORD).collect()
-    ids = {bytes(row.word): word_id for word_id, row in enumerate(frequent, FIRST_WORD)}
-    return Vocabulary(ids, n_words, n_distinct)
+def _sum_tallies(rows: DataFrame, *others: str) -> tuple[int, ...]:
+    return rows.agg(*(F.zeroifnull(F.sum(n)) for n in ("n1", "n2", "n3", "n4", *others))).first()
+
+
+def _sorted(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records by ``pair`` and ``word``, and keys that are equal where both of those are."""
+    by_pair = np.argsort(records["pair"])
+    keys = trigram_keys(runs_of(records["pair"][by_pair])[1], records["word"][by_pair])
+    by_key = np.argsort(keys)
+    return records.take(by_pair[by_key]), keys[by_key]
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    records = np.concatenate(parts)
-    records = records[np.argsort(records["key"], kind="stable")]
-    starts, _ = runs_of(records["key"])
-    sums = np.add.reduceat(records["n"], starts)
-    return np.rec.fromarrays([records["key"][starts], sums], COUNTED)
+    records, keys = _sorted(np.concatenate(parts))
+    starts, _ = runs_of(keys)
+    sums = records.take(starts)
+    sums["n"] = np.add.reduceat(records["n"], starts)
+    return sums
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
-    """Per shard, the counts under the keys ``u v w``, and how many of them are 1, 2, 3 and 4.
+def _count_trigrams(encoded: DataFrame, n_shards: int) -> DataFrame:
+    """Per shard, the counts of ``w`` after the pairs ``u v``, and their tally.
 
     A chunk's counts are summed before the shuffle, so a frequent trigram costs no more than others.
     """
-    shared = share(texts.sparkSession, vocabulary)
 
-    def count(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in in_chunks((shared.value.encode(text),) for (text,) in partition):
-            ids = np.concatenate([ids for (ids,) in chunk])
-            keys = keys_of(ids[:-2], ids[1:-1], ids[2:])[ids[2:] != BEGIN]
-            records = np.rec.fromarrays(np.unique(keys, return_counts=True), COUNTED)
-            yield from dealt(records, shards_of(records["key"], n_shards))
+    def count(chunks: Iterator[tuple]) -> Iterator[tuple]:
+        for (block,) in chunks:
+            ids = unpack(block, np.uint32)
+            at = np.flatnonzero(ids != BEGIN)
+            records = np.ones(len(at), COUNTED)
+            records["pair"], records["word"] = pairs_of(ids[at - 2], ids[at - 1]), ids[at]
+            records = _summed([records])
+            yield from dealt(records, shards_of(records["pair"], n_shards))
+
+    def add_up(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        total = np.empty(0, COUNTED)
+        for chunk in in_chunks((unpack(block, COUNTED),) for (block,) in blocks):
+            total = _summed([total, *(records for (records,) in chunk)])
+        yield shard, pack(total), *_tally(total["n"])
 
-    def add_up(blocks: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, own in groupby(blocks, itemgetter(0)):
-            total = np.empty(0, COUNTED)
-            for chunk in in_chunks((unpack(block, COUNTED),) for _, block in own):
-                total = _summed([total, *(records for (records,) in chunk)])
-            yield shard, pack(total), *np.bincount(total["n"].clip(max=5), minlength=6)[1:5]
+    partial = map_rows(encoded.select("ids"), count, SHARDS)
+    return map_groups(partial, ["shard"], [], add_up, f"{SHARDS}, {_TALLY}")
 
-    partial = map_rows(texts, count, _SHARDS).repartition("shard").sortWithinPartitions("shard")
-    return map_rows(partial, add_up, f"{_SHARDS}, n1 bigint, n2 bigint, n3 bigint, n4 bigint")
 
+def _weigh_trigrams(
+    counts: DataFrame, discounts: np.ndarray, n_shards: int, turn: int
+) -> DataFrame:
+    """Turn each context's counts into surpluses and a backoff, and move those to their shards.
 
-def _weigh_trigrams(counts: DataFrame, n_shards: int) -> DataFrame:
-    """Turn each context's counts into surpluses and a backoff, and move those to their shards."""
-    totals = counts.agg(*(F.zeroifnull(F.sum(f"n{count}")) for count in range(1, 5))).first()
-    discounts = estimate_discounts(totals)
+    The end mark precedes nothing, so the backoff of ``v w`` can travel as the trigram ``END v w``.
+    """
 
     def weigh(shards: Iterator[tuple]) -> Iterator[tuple]:
         for (block,) in shards:
             trigrams = unpack(block, COUNTED)
-            (u, v, w), n = ids_of(trigrams["key"]), trigrams["n"]
-            contexts, sizes = runs_of(trigrams["key"] >> 32)
+            (u, v), w, n = ids_of(trigrams["pair"]), trigrams["word"], trigrams["n"]
+            contexts, sizes = runs_of(trigrams["pair"])
             taken = discounts.take(n, mode="clip")
             freed = np.add.reduceat(taken, contexts)
             surpluses = (n - taken) / np.repeat(freed, sizes)
             log_backoffs = np.log(freed / np.add.reduceat(n, contexts))
-            keys = np.append(keys_of(v, w, u), keys_of(u[contexts], v[contexts], END))
-            records = np.rec.fromarrays([keys, np.append(surpluses, log_backoffs)], WEIGHTED)
-            records = records[np.argsort(keys)]
-            yield from dealt(records, shards_of(records["key"], n_shards))
-
-    def unite(blocks: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, own in groupby(blocks, itemgetter(0)):
-            records = np.concatenate([unpack(block, WEIGHTED) for _, block in own])
-            yield shard, pack(records[np.argsort(records["key"], kind="stable")])
-
-    moved = map_rows(counts.select("block"), weigh, _SHARDS)
-    return map_rows(moved.repartition("shard").sortWithinPartitions("shard"), unite, _SHARDS)
-
-
-def bigram_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs among a shard's sorted keys, and how many different words precede each."""
-    pairs = keys[ids_of(keys)[2] != END] >> 32
-    starts, counts = runs_of(pairs)
-    return pairs[starts], counts
-
-
-def _estimate_lower_orders(shards: DataFrame, n_ids: int) -> LowerOrders:
-    """Sum per word: its bigram counts, its left neighbours, and its bigrams of count 1 to 5+."""
-
-    def count(counters: np.ndarray, block: list[bytes]) -> None:
-        pairs, counts = bigram_counts(unpack(block, WEIGHTED)["key"])
-        v, w, _ = ids_of(pairs << 32)
-        table = counters.reshape(7, n_ids)
-        np.add.at(table[0], v, counts)
-        np.add.at(table[1], w, 1)
-        np.add.at(table[2:], (counts.clip(max=5) - 1, v), 1)
+            pairs = np.append(pairs_of(v, w), trigrams["pair"][contexts])
+            own = in_turn(pairs, n_shards, turn)
+            records = np.empty(len(own), _WEIGHTED)
+            records["pair"] = pairs[own]
+            records["word"] = np.append(u, np.full(len(contexts), END, np.uint32))[own]
+            records["weight"] = np.append(surpluses, log_backoffs)[own]
+            yield from dealt(records, shards_of(records["pair"], n_shards))
+
+    def unite(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        records, _ = _sorted(np.concatenate([unpack(block, _WEIGHTED) for (block,) in blocks]))
+        starts, _ = runs_of(records["pair"])
+        is_trigram = records["word"] != END
+        n = np.add.reduceat(is_trigram, starts, dtype=np.uint32)
+        log_backoffs = np.add.reduceat(np.where(is_trigram, 0, records["weight"]), starts)
+        pairs = np.rec.fromarrays([records["pair"][starts], n, log_backoffs], PAIR)
+        trigrams = np.rec.fromarrays([records[f][is_trigram] for f in ("word", "weight")], TRIGRAM)
+        yield shard, pack(pairs), pack(trigrams), *_tally(n)
+
+    moved = map_rows(counts.select("block"), weigh, SHARDS)
+    columns = f"shard int, pairs {BLOCK}, trigrams {BLOCK}, {_TALLY}"
+    return map_groups(moved, ["shard"], [], unite, columns)
+
+
+def _count_neighbours(ngrams: DataFrame, n_shards: int) -> DataFrame:
+    """What each shard (the ``sender``) adds to its words' records, dealt to the words' shards."""
+
+    def count(shards: Iterator[tuple]) -> Iterator[tuple]:
+        for sender, block in shards:
+            pairs = unpack(block, PAIR)
+            ids, places = np.unique(np.concatenate(ids_of(pairs["pair"])), return_inverse=True)
+            (v, w), n = places.reshape(2, -1), pairs["n"].astype(np.int64)
+            words = np.zeros(len(ids), WORD)
+            words["id"], words["neighbours"] = ids, np.bincount(w[n > 0], minlength=len(ids))
+            by_count = np.bincount(4 * v + n.clip(max=3), minlength=4 * len(ids))
+            words["by_count"] = by_count.reshape(-1, 4)[:, 1:]
+            np.add.at(words["excess"], v[n > 3], n[n > 3] - 3)
+            for shard, part in dealt(words, ids % n_shards):
+                yield shard, part, sender
+
+    return map_rows(ngrams.select("shard", "pairs"), count, f"{SHARDS}, sender int")
+
+
+def _sum_words(partial: DataFrame) -> DataFrame:
+    """Per shard of the vocabulary: its ``WORD`` records, those of any marks, and their tally."""
+
+    def add_up(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        total = np.empty(0, WORD)
+        for chunk in in_chunks((unpack(block, WORD),) for (block,) in blocks):
+            words = np.concatenate([total, *(records for (records,) in chunk)])
+            words = words.take(np.argsort(words["id"]))
+            starts, _ = runs_of(words["id"])
+            total = words.take(starts)
+            for field in WORD.names[1:]:
+                total[field] = np.add.reduceat(words[field], starts)
+        marks, neighbours = total[total["id"] < FIRST_WORD], total["neighbours"]
+        sizes = int(neighbours.sum()), np.count_nonzero(neighbours)
+        yield shard, pack(total), marks.tobytes(), *sizes, *_tally(neighbours)
+
+    columns = f"{SHARDS}, marks binary, n_bigrams bigint, n_preceded bigint, {_TALLY}"
+    return map_groups(partial, ["shard"], [], add_up, columns)
+
+
+def _return_words(partial: DataFrame, words: DataFrame) -> DataFrame:
+    """Per shard of the n-grams, the summed records of the words that its pairs are made of."""
+
+    def reply(_: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        total = unpack(next(blocks)[1], WORD)
+        ids = total["id"].copy()
+        for sender, block in blocks:
+            yield sender, pack(total.take(np.searchsorted(ids, unpack(block, WORD)["id"])))
+
+    def unite(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        own = np.concatenate([unpack(block, WORD) for (block,) in blocks])
+        yield shard, WORDS, pack(own.take(np.argsort(own["id"])))
+
+    together = partial.unionByName(words.select("shard", "block", F.lit(-1).alias("sender")))
+    replies = map_groups(together, ["shard"], ["sender"], reply, SHARDS)
+    return map_groups(replies, ["shard"], [], unite, _SECTIONS)
+
+
+def _estimate_lower_orders(ngrams: DataFrame, words: DataFrame, n_ids: int) -> LowerOrders:
+    *tally, n_bigrams, n_preceded = _sum_tallies(words, "n_bigrams", "n_preceded")
+    discounts = estimate_discounts(tally)
+    freed = discounts[1:] @ [*tally[:2], n_preceded - sum(tally[:2])]
+    even_share = (freed / n_bigrams if n_bigrams else 1) / n_ids
+    return LowerOrders(estimate_discounts(_sum_tallies(ngrams)), discounts, n_bigrams, even_share)
+
+
+def _weigh_words(words: DataFrame, lower_orders: LowerOrders) -> DataFrame:
+    def weigh(shards: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, block in shards:
+            records = unpack(block, WORD)
+            known = records[records["id"] >= FIRST_WORD]
+            nats = np.log(lower_orders.unigrams(known) * lower_orders.backoffs(known))
+            yield shard, pack(np.rint(nats * UNITS_PER_NAT).astype(np.int32))
 
-    table = sum_counters(shards.select("block"), 7 * n_ids, count).reshape(7, n_ids)
-    totals, neighbours, by_count = table[0], table[1], table[2:]
+    return map_rows(words.select("shard", "block"), weigh, SHARDS)
 
-    discounts = estimate_discounts(by_count[:4].sum(axis=1))
-    freed = discounts.take(range(1, 6), mode="clip") @ by_count
-    backoffs = np.where(totals > 0, freed / totals.clip(min=1), 1.0)
 
-    counts_of_counts = np.bincount(neighbours, minlength=5)[1:5]
-    taken = estimate_discounts(counts_of_counts).take(neighbours, mode="clip")
-    kept = (neighbours - taken) / max(neighbours.sum(), 1)
-    return LowerOrders(discounts, totals.clip(min=1), backoffs, kept + (1 - kept.sum()) / n_ids)
+def _weigh_marks(
+    words: DataFrame, lower_orders: LowerOrders, n_seen_once: int
+) -> tuple[float, float]:
+    """The weight of an unknown word, and that of a text's begin and end marks together."""
+    marks = np.zeros(FIRST_WORD, WORD)
+    for (records,) in words.select("marks").where(F.length("marks") > 0).collect():
+        found = np.frombuffer(records, WORD)
+        marks[found["id"]] = found
+    unigrams, backoffs = lower_orders.unigrams(marks), lower_orders.backoffs(marks)
+    unknown = unigrams[UNKNOWN] * backoffs[UNKNOWN] / (n_seen_once + 1)
+    return log(unknown), log(backoffs[BEGIN] * unigrams[END])
 
 
 def train_trigram_model(
-    documents: DataFrame, max_ids: int = MAX_IDS, words_per_shard: int = WORDS_PER_SHARD
+    documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD
 ) -> TrigramModel:
     """Count every trigram of every row's ``text``, null being empty. No rows give a flat model.
 
-    Only tables with one entry per id are collected. A pair has at most one record per id, so no
-    pair, however frequent, can overload its shard.
+    Only a few sums are collected. A pair has at most one record per word, however frequent it is.
     """
-    if not FIRST_WORD <= max_ids <= MAX_IDS:
-        raise ValueError(f"max_ids must be between {FIRST_WORD} and {MAX_IDS}")
-    texts = documents.select(utf8().alias("text"))
-    with freeing_shuffles(documents.sparkSession):
-        vocabulary = _count_words(texts, max_ids)
-        n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_shards = max(ceil(vocabulary.n_words / words_per_shard), n_partitions)
-        with materialized(_count_trigrams(texts, vocabulary, n_shards)) as counts:
-            shards = save(_weigh_trigrams(counts, n_shards))
-    lower_orders = _estimate_lower_orders(shards, FIRST_WORD + len(vocabulary.ids))
-    return TrigramModel(vocabulary, lower_orders, n_shards, shards)
+    spark = documents.sparkSession
+    with workspace(spark) as hold:
+        vocabulary = count_words(documents, words_per_shard)
+        n_shards = vocabulary.n_shards
+        with materialized(encode(documents, vocabulary)) as encoded:
+            counts = hold(_count_trigrams(encoded, n_shards))
+        discounts = estimate_discounts(_sum_tallies(counts))
+        turns = [save(_weigh_trigrams(counts, discounts, n_shards, turn)) for turn in range(TURNS)]
+    ngrams = reduce(DataFrame.union, turns)
+    with workspace(spark) as hold:
+        partial = hold(_count_neighbours(ngrams, n_shards))
+        words = hold(_sum_words(partial))
+        shards = save(_return_words(partial, words))
+        lower_orders = _estimate_lower_orders(ngrams, words, FIRST_WORD + vocabulary.n_known)
+        word_weights = save(_weigh_words(words, lower_orders))
+        log_unknown, log_marks = _weigh_marks(words, lower_orders, vocabulary.n_seen_once)
+    for section, column in ((PAIRS, "pairs"), (TRIGRAMS, "trigrams")):
+        shards = shards.union(ngrams.select("shard", F.lit(section), column))
+    return TrigramModel(vocabulary, lower_orders, shards, word_weights, log_unknown, log_marks)

@@ -1,142 +1,147 @@
 """Scoring texts by joining their trigrams with the shards of a model that no task could hold.
 
-Each chunk of texts asks every shard about the trigrams that belong to it. The shard answers with
-one sum of log-probabilities per text, and the chunk's answers are added up. Texts stay where they
-are, and neither the model nor the questions to a shard are ever gathered in one place.
+Each chunk of texts gets its words' ids and weights from the vocabulary, and then asks every shard
+about the trigrams that belong to it. The shard answers with one sum of logarithms per text, and
+the chunk's answers are added up. Texts travel only as ids, and neither the model nor the questions
+to a shard are ever gathered in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm import kneser_ney as kn
-from ratemill.llm.blocks import BLOCK, dealt, map_rows, pack, sum_counters, unpack
-from ratemill.llm.corpus import digest, parts_by_text, utf8
-from ratemill.llm.tasks import save, share
+from ratemill.llm.blocks import dealt, map_rows, pack, sum_counters, unpack
+from ratemill.llm.corpus import parts_by_text
+from ratemill.llm.tasks import save, workspace
+from ratemill.llm.vocabulary import END, ROUTED, TEXT, encode, map_groups
 
 # The corpus is scored in so many passes, each freeing its shuffle files before the next.
 PASSES = 3
 # A shard that gets more questions, or twice its share, is copied into lanes that divide them.
 QUESTIONS_PER_LANE = 1 << 22
-_LOAD_SAMPLE = 1 / 50
-# Log-probabilities are summed as integers, so that no partitioning changes a result.
-_UNITS_PER_NAT = 1 << 20
 
-_TEXT = np.dtype([("digest", "V16"), ("n_words", "<i8"), ("n_unknown", "<i8")])
-_ANSWER = np.dtype([("text", "<u2"), ("log_probability", "<i8")])
-# The shard of a chunk's list of texts, and the chunk of a shard's own records. Both sort first.
-_ROSTER = _MODEL = -1
-_ROUTED = f"shard int, lane bigint, chunk bigint, block {BLOCK}"
+_QUESTION = np.dtype([("pair", "<u8"), ("word", "<u4"), ("text", "<u2")])
+_ANSWER = np.dtype([("text", "<u2"), ("gain", "<i8")])
+# The shard of a chunk's list of texts, which sorts first.
+_ROSTER = -1
 
 
-def _questions(texts: list[np.ndarray]) -> np.ndarray:
-    """The sorted keys ``v w u`` of all trigrams, each with its text's number in the last 16 bits.
+def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs ``v w`` within a chunk's texts, and the place of each ``v``.
 
-    A text's two begin marks are asked about too, for the backoff that its first word owes.
+    A text's two begin marks are a pair too, for the backoff that its first word owes.
     """
-    w = np.concatenate(texts)
-    v, u = np.roll(w, 1), np.roll(w, 2)
-    numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(ids) for ids in texts])
-    return np.sort((kn.keys_of(v, w, u) | numbers)[v != kn.END])
+    places = np.flatnonzero(ids != END)
+    return kn.pairs_of(ids[places], ids[places + 1]), places
 
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key among sorted ``keys``, or zero."""
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each wanted key, a place among sorted ``keys`` and whether it stands there."""
+    places = np.searchsorted(keys, wanted)
     if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+        return places, np.zeros(len(wanted), bool)
+    return places, keys.take(places, mode="clip") == wanted
 
 
 class _Shard:
-    """One shard of a model, ready for lookups."""
-
-    def __init__(self, records: np.ndarray, lower_orders: kn.LowerOrders):
-        self._keys, self._weights = records["key"].copy(), records["weight"].copy()
-        self._pairs, self._pair_counts = kn.bigram_counts(self._keys)
-        self._lower_orders = lower_orders
+    """One shard of a model, ready to say what known pairs and trigrams gain over unknown ones."""
+
+    def __init__(self, blocks: Iterable[list[bytes]], lower_orders: kn.LowerOrders):
+        words, pairs, trigrams = map(unpack, blocks, (kn.WORD, kn.PAIR, kn.TRIGRAM))
+        self._pairs, n = pairs["pair"].copy(), pairs["n"]
+        self._trigrams = kn.trigram_keys(n, trigrams["word"])
+        self._surpluses = trigrams["surplus"].copy()
+        self._log_backoffs = pairs["log_backoff"].copy()
+        v, w = (np.searchsorted(words["id"], ids) for ids in kn.ids_of(self._pairs))
+        taken = lower_orders.bigram_discounts.take(n, mode="clip")
+        self._kept = (n - taken) / lower_orders.totals(words)[v]
+        self._if_unknown = lower_orders.backoffs(words)[v] * lower_orders.unigrams(words)[w]
 
     def answer(self, questions: np.ndarray) -> np.ndarray:
-        v, w, u = kn.ids_of(questions)
-        pair_counts = _found(self._pairs, self._pair_counts, questions >> 32)
-        bigram = self._lower_orders.probabilities(v, w, pair_counts)
-        surplus = _found(self._keys, self._weights, kn.keys_of(v, w, u))
-        log_backoff = _found(self._keys, self._weights, kn.keys_of(v, w, kn.END))
-        terms = np.log(np.where(w == kn.BEGIN, 1, surplus + bigram)) + log_backoff
-        sums = np.bincount(questions.astype(np.uint16), np.rint(terms * _UNITS_PER_NAT))
+        pairs, is_known = _find(self._pairs, questions["pair"])
+        pairs, u, texts = pairs[is_known], questions["word"][is_known], questions["text"][is_known]
+        trigrams, has_surplus = _find(self._trigrams, kn.pairs_of(pairs, u))
+        extra = self._kept[pairs]
+        extra[has_surplus] += self._surpluses[trigrams[has_surplus]]
+        gains = np.log1p(extra / self._if_unknown[pairs]) + self._log_backoffs[pairs]
+        sums = np.bincount(texts, np.rint(gains * kn.UNITS_PER_NAT))
         texts = np.flatnonzero(sums)
-        return np.rec.fromarrays([texts, sums[texts]], _ANSWER)
+        answers = np.empty(len(texts), _ANSWER)
+        answers["text"], answers["gain"] = texts, sums[texts]
+        return answers
 
 
-def _plan_lanes(texts: DataFrame, vocabulary: Broadcast, n_shards: int, per_lane: int) -> list[int]:
-    """How many lanes each shard needs. The load is estimated, as it affects no result."""
+def _plan_lanes(encoded: DataFrame, n_shards: int, per_lane: int) -> list[int]:
+    """How many lanes each shard needs."""
 
-    def count(loads: np.ndarray, text: bytes) -> None:
-        np.add.at(loads, kn.shards_of(_questions([vocabulary.value.encode(text)]), n_shards), 1)
+    def count(loads: np.ndarray, block: list[bytes]) -> None:
+        pairs, _ = _pairs(unpack(block, np.uint32))
+        loads += np.bincount(kn.shards_of(pairs, n_shards), minlength=n_shards)
 
-    loads = sum_counters(texts.sample(_LOAD_SAMPLE, seed=0).select(utf8()), n_shards, count)
-    lane_load = min(_LOAD_SAMPLE * per_lane, 2 * loads.mean() + 1)
-    return (1 + loads // lane_load).astype(int).tolist()
+    loads = sum_counters(encoded.select("ids"), n_shards, count)
+    return (1 + loads // min(per_lane, 2 * loads.mean() + 1)).astype(int).tolist()
 
 
-def _ask(texts: DataFrame, vocabulary: Broadcast, lanes: list[int]) -> DataFrame:
-    def ask(partition: Iterator[tuple]) -> Iterator[tuple]:
-        task = TaskContext.get().partitionId()
-        distinct = (next(copies) for _, copies in groupby(partition, itemgetter(0)))
-        encoded = ((key, vocabulary.value.encode(text)) for key, text in distinct)
-        for number, members in enumerate(kn.in_chunks(encoded)):
-            chunk = task << 32 | number
-            roster = [(key, len(ids) - 3, (ids == kn.UNKNOWN).sum()) for key, ids in members]
-            yield _ROSTER, chunk, chunk, pack(np.array(roster, _TEXT))
-            questions = _questions([ids for _, ids in members])
-            for shard, block in dealt(questions, kn.shards_of(questions, len(lanes))):
-                yield shard, (task + number) % lanes[shard], chunk, block
+def _ask(encoded: DataFrame, lanes: list[int], turn: int) -> DataFrame:
+    def ask(chunks: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk, block in chunks:
+            ids = unpack(block, np.uint32)
+            pairs, places = _pairs(ids)
+            own = kn.in_turn(pairs, len(lanes), turn)
+            questions = np.empty(len(own), _QUESTION)
+            questions["pair"], questions["word"] = pairs[own], ids[places[own] - 1]
+            # Only end marks start no pair, so the places skipped so far number the text.
+            questions["text"] = places[own] - own
+            task, number = divmod(chunk, 1 << 32)
+            for shard, part in dealt(questions, kn.shards_of(questions["pair"], len(lanes))):
+                yield shard, (task + number) % lanes[shard], chunk, part
 
-    # Sorting lets a task skip copies, and makes a retried task cut the very same chunks.
-    keyed = texts.select(digest().alias("digest"), utf8().alias("text"))
-    return map_rows(keyed.sortWithinPartitions("digest"), ask, _ROUTED)
+    return map_rows(encoded.select("chunk", "ids"), ask, ROUTED)
 
 
-def _answer(questions: DataFrame, shards: DataFrame, lower_orders: Broadcast) -> DataFrame:
+def _answer(encoded: DataFrame, model: kn.TrigramModel, lanes: list[int], turn: int) -> DataFrame:
     """A sort-merge join in which each lane's shard arrives just before the questions to it."""
+    lower_orders = model.lower_orders
+
+    def answer(shard: int, lane: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        sections = dict(islice(rows, 3))
+        if kn.WORDS in sections:
+            loaded = _Shard(sections.values(), lower_orders)
+            for chunk, block in rows:
+                yield shard, lane, chunk, pack(loaded.answer(unpack(block, _QUESTION)))
 
-    def answer(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for _, lane_rows in groupby(partition, itemgetter(0, 1)):
-            loaded = _Shard(np.empty(0, kn.WEIGHTED), lower_orders.value)
-            for shard, lane, chunk, block in lane_rows:
-                if shard == _ROSTER:
-                    yield shard, lane, chunk, block
-                elif chunk == _MODEL:
-                    loaded = _Shard(unpack(block, kn.WEIGHTED), lower_orders.value)
-                else:
-                    yield shard, lane, chunk, pack(loaded.answer(unpack(block, np.uint64)))
-
-    together = questions.unionByName(shards).repartition("shard", "lane")
-    return map_rows(together.sortWithinPartitions("shard", "lane", "chunk"), answer, _ROUTED)
-
-
-def _add_up(answers: DataFrame, log_share_of_unknown: float) -> DataFrame:
-    def add_up(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for _, chunk_rows in groupby(partition, itemgetter(0)):
-            blocks = map(itemgetter(1), chunk_rows)
-            texts = unpack(next(blocks), _TEXT)
-            units = np.zeros(len(texts), np.int64)
-            for block in blocks:
-                sums = unpack(block, _ANSWER)
-                units[sums["text"]] += sums["log_probability"]
-            log_probabilities = units / _UNITS_PER_NAT + texts["n_unknown"] * log_share_of_unknown
-            perplexities = np.exp(-log_probabilities / (texts["n_words"] + 1))
-            yield texts["digest"].tolist(), texts["n_words"].tolist(), perplexities.tolist()
-
-    by_chunk = answers.repartition("chunk").sortWithinPartitions("chunk", "shard")
+    n_lanes = F.from_json(F.lit(str(lanes)), "array<bigint>")[F.col("shard")]
+    lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
+    own = model.shards.where(F.col("shard") % kn.TURNS == turn)
+    shards = own.select("shard", lane, F.col("section").alias("chunk"), "block")
+    together = _ask(encoded, lanes, turn).unionByName(shards)
+    return map_groups(together, ["shard", "lane"], ["chunk"], answer, ROUTED)
+
+
+def _add_up(encoded: DataFrame, answers: list[DataFrame], model: kn.TrigramModel) -> DataFrame:
+    log_unknown, log_marks = model.log_unknown, model.log_marks
+
+    def add_up(_: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        blocks = map(itemgetter(1), rows)
+        texts = unpack(next(blocks), TEXT)
+        units = texts["weight"].copy()
+        for block in blocks:
+            sums = unpack(block, _ANSWER)
+            units[sums["text"]] += sums["gain"]
+        log_probabilities = units / kn.UNITS_PER_NAT + texts["n_unknown"] * log_unknown + log_marks
+        perplexities = np.exp(-log_probabilities / (texts["n_words"] + 1))
+        yield texts["digest"].tolist(), texts["n_words"].tolist(), perplexities.tolist()
+
+    rosters = encoded.select("chunk", F.lit(_ROSTER).alias("shard"), F.col("texts").alias("block"))
+    together = reduce(DataFrame.union, (some.select(rosters.columns) for some in answers), rosters)
     lists = "digest array<binary>, n_words array<bigint>, perplexity array<double>"
-    totals = map_rows(by_chunk.select("chunk", "block"), add_up, lists)
+    totals = map_groups(together, ["chunk"], ["shard"], add_up, lists)
     return totals.select(F.inline(F.arrays_zip(*totals.columns)))
 
 
@@ -151,15 +156,13 @@ def text_perplexities(
     The perplexity is per word, the end of the text counting as one. It does not depend on
     ``passes`` or ``questions_per_lane``.
     """
-    spark, texts = documents.sparkSession, documents.select("text")
-    vocabulary, lower_orders = share(spark, model.vocabulary), share(spark, model.lower_orders)
-    lanes = _plan_lanes(texts, vocabulary, model.n_shards, questions_per_lane)
-    n_lanes = F.from_json(F.lit(str(lanes)), "array<bigint>")[F.col("shard")]
-    lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    shards = model.shards.select("*", lane.alias("lane"), F.lit(_MODEL).alias("chunk"))
 
     def score(part: DataFrame) -> DataFrame:
-        answers = _answer(_ask(part, vocabulary, lanes), shards, lower_orders)
-        return save(_add_up(answers, model.vocabulary.log_share_of_unknown))
-
-    return reduce(DataFrame.union, map(score, parts_by_text(texts, passes))).distinct()
+        with workspace(documents.sparkSession) as hold:
+            encoded = hold(encode(part, model.vocabulary, model.word_weights, skip_copies=True))
+            lanes = _plan_lanes(encoded, model.n_shards, questions_per_lane)
+            answers = [hold(_answer(encoded, model, lanes, turn)) for turn in range(kn.TURNS)]
+            return save(_add_up(encoded, answers, model))
+
+    parts = parts_by_text(documents.select("text"), passes)
+    return reduce(DataFrame.union, map(score, parts)).distinct()

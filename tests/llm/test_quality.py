@@ -24,10 +24,9 @@ from tests.support import values
 class PlainKneserNey:
     """The textbook recursion, over dictionaries."""
 
-    def __init__(self, texts: list[str], n_known: int):
+    def __init__(self, texts: list[str]):
         counts = Counter(word for text in texts for word in text.encode().split())
-        ranked = sorted((w for w in counts if counts[w] > 1), key=lambda w: (-counts[w], w))
-        self.known = set(ranked[:n_known])
+        self.known = {word for word in counts if counts[word] > 1}
         self.n_unknown = len(counts) - len(self.known) + 1
         ngrams = Counter(trigram for text in texts for trigram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
@@ -69,10 +68,10 @@ def test_sharded_perplexities_equal_the_textbook_ones(numbered):
     prose = Prose()
     trusted = [prose.text(length) for length in range(120)]
     texts = [*trusted[::9], *(prose.text(200) for _ in range(150)), *ODD_TEXTS, "ta ne " * 900]
-    model = train_trigram_model(numbered(trusted), max_ids=203, words_per_shard=1000)
+    model = train_trigram_model(numbered(trusted), words_per_shard=1000)
     scores = text_perplexities(numbered(texts * 2), model, passes=2, questions_per_lane=500)
 
-    plain = PlainKneserNey(trusted, n_known=200)
+    plain = PlainKneserNey(trusted)
     outcomes = [*plain.known, "unknown", "begin", "end"]
     assert sum(plain.probability((b"ta", b"ne"), word) for word in outcomes) == pytest.approx(1)
     assert model.n_shards == 8
@@ -82,6 +81,22 @@ def test_sharded_perplexities_equal_the_textbook_ones(numbered):
     assert len(rows) == len(expected)
 
 
+def test_every_repeated_word_keeps_its_own_counts(numbered):
+    # These words and the gibberish are made up for the test.
+    words = [*(f"w{n:05}" for n in range(70_000)), "long" * 50]
+    trusted = [" ".join(words[start : start + 500]) for start in range(0, len(words), 500)] * 2
+    rare, gibberish = " ".join(words[-21:-1]), " ".join(f"x{n}" for n in range(20))
+    texts = [rare, " ".join(words[-2:-22:-1]), gibberish, words[-1], "x" * 200]
+    rows = text_perplexities(numbered(texts), train_trigram_model(numbered(trusted))).collect()
+    by_digest = {bytes(row.digest): row.perplexity for row in rows}
+    scores = {text: by_digest[sha256(text.encode()).digest()[:16]] for text in texts}
+
+    assert 100 * scores[rare] < scores[gibberish]
+    assert scores[words[-1]] < scores["x" * 200]
+    plain = PlainKneserNey(trusted)
+    assert scores == pytest.approx({text: plain.perplexity(text) for text in texts}, rel=1e-5)
+
+
 def test_unseen_good_documents_stay_and_most_bad_ones_go(spark, medium_dir):
     corpus = Corpus(spark, medium_dir)
     verdicts = quality_verdicts(corpus.documents, corpus.labels.where(~is_held_out()))
@@ -127,9 +142,9 @@ def test_without_trusted_text_nothing_is_called_junk(spark, make, numbered, empt
 
 
 def test_blocks_carry_records_to_their_shards_unchanged():
-    records = np.array([(2**64 - 1, -5), (7, 2**40), (0, 0)], COUNTED)
+    records = np.array([(2**64 - 1, 2**32 - 1, -5), (7, 3, 2**40), (0, 0, 0)], COUNTED)
     blocks = dict(dealt(records, np.array([4, 1, 4])))
     assert {shard: unpack(block, COUNTED).tolist() for shard, block in blocks.items()} == {
-        1: [(7, 2**40)],
-        4: [(2**64 - 1, -5), (0, 0)],
+        1: [(7, 3, 2**40)],
+        4: [(2**64 - 1, 2**32 - 1, -5), (0, 0, 0)],
     }
