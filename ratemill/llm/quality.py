@@ -22,12 +22,12 @@ MIN_CALIBRATION_TEXTS = 50
 
 @dataclass(frozen=True)
 class Quantiles:
-    """A language's limit of perplexity is the higher of two of its quantiles."""
+    """The quantiles that set a language's limit of perplexity."""
 
     # Of the calibration texts, times the tolerance: what is worse is unlike any trusted text.
     trusted: float = 0.99
     tolerance: float = 2.0
-    # Of all its distinct texts: so much stays even if the trusted text covers it poorly.
+    # Of all its distinct texts: so much stays of a language that has few calibration texts.
     corpus: float = 0.5
 
 
@@ -50,16 +50,19 @@ def _train_on_trusted(documents: DataFrame, trusted_ids: DataFrame) -> TrigramMo
 def perplexity_limits(scored: DataFrame, quantiles: Quantiles = Quantiles()) -> DataFrame:
     """Each ``lang`` with its ``limit``, from ``digest``, ``perplexity`` and ``is_calibration``.
 
-    A language with few calibration texts gets at least the quantile of all languages' ones. The
-    quantiles are exact on logarithms rounded to a thousandth, which make small histograms.
+    A language with few calibration texts gets at least the quantile of all languages' ones, and
+    at least that of its own corpus. Any other goes by its calibration texts alone, however much of
+    it is junk. The quantiles are exact on logarithms rounded to a thousandth, which make small
+    histograms.
     """
     level = F.round(F.log("perplexity"), 3).alias("level")
     texts = scored.groupBy("lang", "digest", level).agg(F.max("is_calibration").alias("calibrates"))
     own = F.percentile(F.when(F.col("calibrates"), F.col("level")), quantiles.trusted)
-    pooled = F.when(F.count_if("calibrates") < MIN_CALIBRATION_TEXTS, texts.agg(own).first()[0])
+    has_few = F.count_if("calibrates") < MIN_CALIBRATION_TEXTS
+    pooled = F.when(has_few, texts.agg(own).first()[0])
     trusted_limit = F.exp(F.coalesce(F.greatest(own, pooled), F.lit(float("inf"))))
     corpus_limit = F.exp(F.percentile("level", quantiles.corpus) + 0.0005)
-    limit = F.greatest(trusted_limit * quantiles.tolerance, corpus_limit)
+    limit = F.greatest(trusted_limit * quantiles.tolerance, F.when(has_few, corpus_limit))
     return texts.groupBy("lang").agg(limit.alias("limit"))
 
 

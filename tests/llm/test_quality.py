@@ -11,6 +11,7 @@ from ratemill.llm.corpus import DOCUMENTS, LABELS, Corpus, is_held_out
 from ratemill.llm.kneser_ney import COUNTED, estimate_discounts, train_trigram_model
 from ratemill.llm.perplexity import text_perplexities
 from ratemill.llm.quality import (
+    MIN_CALIBRATION_TEXTS,
     Quantiles,
     document_quality,
     perplexity_limits,
@@ -123,6 +124,15 @@ def test_each_language_gets_its_own_limit(make):
     assert limits == pytest.approx(expected, rel=2e-3)
 
 
+def test_a_majority_of_junk_does_not_raise_a_calibrated_limit(make):
+    sizes = {"aa": MIN_CALIBRATION_TEXTS, None: 80, "few": MIN_CALIBRATION_TEXTS - 1}
+    good = [(lang, n, 100, True) for lang, size in sizes.items() for n in range(size)]
+    junk = [(lang, -n, 10**6, False) for lang in sizes for n in range(1, 300)]
+    columns = "lang string, digest int, perplexity double, is_calibration boolean"
+    limits = dict(perplexity_limits(make.frame(columns, good + junk)).collect())
+    assert limits == pytest.approx({"aa": 200, None: 200, "few": 10**6}, rel=2e-3)
+
+
 def test_junk_and_empty_texts_go_and_all_else_stays_as_it_was(make):
     prose = Prose()
     rows = [(n, prose.text(150), "aa") for n in range(120)]
