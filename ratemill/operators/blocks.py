@@ -4,20 +4,23 @@ Jobs that go from one tick to the next do so within blocks, and then bridge the
 row or two of each: first within a day, and then from day to day.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.functions.times import slot_of
 from ratemill.operators.closes import priced
+from ratemill.operators.spread import in_tasks
 from ratemill.sources.scratch import materialize
 
+TICK = ("currency", "datetime", "rate")
 BLOCK = ("block", "currency")
 MAX_BLOCK_ROWS = 50_000
 
 
-def crowded_blocks(blocked: DataFrame, max_rows: int) -> DataFrame:
-    """Each ``block`` and currency with more than ``max_rows`` rows."""
-    return blocked.groupBy(*BLOCK).count().where(f"count > {max_rows}").select(*BLOCK)
+def group_sizes(rows: DataFrame, *keys: Column | str) -> tuple[int, int]:
+    """The number of all rows, and of those in the largest group by ``keys``."""
+    counts = rows.groupBy(*keys).count()
+    return counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
 
 
 def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
@@ -30,32 +33,35 @@ def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
 
 
 def in_blocks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """The dated ticks with the start of their ``block``, ready to be grouped by moment.
+    """The dated ticks with the start of their ``block``, in tasks of whole blocks.
 
     A block is a currency's clock hour. One with more than ``max_rows`` ticks is cut into minutes,
     and such a minute into seconds, which hold a million moments at most.
 
-    If no hour is crowded, one shuffle serves both the grouping and the walk along the blocks.
-    Otherwise the grouping goes first, so that copies are merged before they travel.
+    If no hour is crowded, one shuffle serves both any grouping and the walk along the blocks.
+    Otherwise equal ticks are merged before they travel. A row stands for ``copies`` ticks.
     """
     hourly = ticks.withColumn("block", slot_of("datetime"))
-    if crowded_blocks(hourly, max_rows).isEmpty():
-        return hourly.repartition(*BLOCK)
+    n_rows, fullest = group_sizes(hourly, *BLOCK)
+    if fullest <= max_rows:
+        return in_tasks(hourly, n_rows, *BLOCK).selectExpr("*", "1L AS copies")
 
     by_minute = hourly.withColumn("minute", slot_of("datetime", "1 minute"))
     cut = materialize(_minutes_of_crowded_hours(by_minute, max_rows))
     is_crowded, second = F.col("is_crowded"), slot_of("datetime", "1 second")
     shorter = F.when(is_crowded, second).when(~is_crowded, F.col("minute"))
-    return (
+    merged = (
         by_minute.join(cut, ["currency", "minute"], "left")
         .withColumn("block", F.coalesce(shorter, "block"))
-        .select(hourly.columns)
+        .groupBy(hourly.columns)
+        .agg(F.expr("count(*) AS copies"))
     )
+    return in_tasks(merged, n_rows, *BLOCK)
 
 
 def distinct_ticks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """One priced tick per currency and time, with the highest rate and with its ``block``."""
-    blocked = in_blocks(priced(ticks), max_rows)
+    blocked = in_blocks(priced(ticks).select(*TICK), max_rows)
     return blocked.groupBy(*BLOCK, "datetime").agg(F.expr("max(rate) AS rate"))
 
 

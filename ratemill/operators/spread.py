@@ -1,7 +1,11 @@
-"""Evening out input whose rows are costly to process."""
+"""Sharing out rows that are too costly or too many for the tasks they would get."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+# A task can sort and group this many narrow rows several times over in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 # One task reads responses about as fast as this many tasks can parse them.
 _PARSERS_PER_READER = 16
 
@@ -17,3 +21,23 @@ def spread(source: DataFrame) -> DataFrame:
     if not 0 < 2 * splits <= cores:
         return source
     return source.repartition(min(cores, splits * _PARSERS_PER_READER))
+
+
+def tasks_for(n_rows: int) -> int:
+    """The fewest tasks that can hold so many rows in memory."""
+    return max(ceil(n_rows / ROWS_PER_TASK), 1)
+
+
+def partitions_for(rows: DataFrame, n_rows: int) -> int:
+    """:func:`tasks_for`, rounded up so that every core has as many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return ceil(tasks_for(n_rows) / cores) * cores
+
+
+def in_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
+
+    Spark itself goes by compressed bytes and stops at the session's number of partitions, which
+    leaves a task millions of narrow rows.
+    """
+    return rows.repartition(partitions_for(rows, n_rows), *keys)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.times import hour_of, hours, midnight_of, seconds_between
-from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks, in_blocks
+from ratemill.operators.blocks import (
+    BLOCK,
+    MAX_BLOCK_ROWS,
+    TICK,
+    along_block,
+    distinct_ticks,
+    in_blocks,
+)
 from ratemill.operators.ordered import with_neighbours
 from ratemill.sources.dataset import Dataset
 
@@ -16,9 +23,9 @@ STALE_HOURS = 2
 
 def _block_coverage(ticks: DataFrame, max_block_rows: int) -> DataFrame:
     moments = (
-        in_blocks(ticks.where("currency IS NOT NULL"), max_block_rows)
+        in_blocks(ticks.where("currency IS NOT NULL").select(*TICK), max_block_rows)
         .groupBy(*BLOCK, "datetime", "rate")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.expr("sum(copies) AS copies"))
         .groupBy(*BLOCK, "datetime")
         .agg(
             F.expr("sum(copies) AS n_ticks"),

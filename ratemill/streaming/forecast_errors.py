@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points
 from ratemill.functions.times import MICROS_PER_HOUR, hour_of, hours, micros_between, slot_of
-from ratemill.operators.blocks import MAX_BLOCK_ROWS, crowded_blocks
+from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, group_sizes
 from ratemill.operators.closes import priced
 from ratemill.schemas import RATE
 from ratemill.session import map_concurrently, run_concurrently
@@ -179,7 +179,7 @@ def _has_crowded_hour(ticks: DataFrame, forecasts: DataFrame, max_rows: int) ->
     rows = ticks.selectExpr("currency", "date_hour AS block").unionByName(
         forecasts.select("currency", slot_of("target_time").alias("block"))
     )
-    return not crowded_blocks(rows, max_rows).isEmpty()
+    return group_sizes(rows, *BLOCK)[1] > max_rows
 
 
 def _concerned_folders(scores: Table, new_ticks: DataFrame, arrived: DataFrame) -> list[str]:
