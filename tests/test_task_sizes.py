@@ -7,12 +7,14 @@ import pytest
 from ratemill.operators import spread
 from ratemill.quality.ticks import stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
+from ratemill.trading.back_office import deals_on_spikes
 from tests.support import assert_same_table, at, run_sql, stages_run, write_dataset
 
 N_TICKS, ROWS_PER_TASK = 120, 3
 JOBS = [
     tick_coverage_daily,
     stale_rate_runs,
+    deals_on_spikes,
 ]
 
 
