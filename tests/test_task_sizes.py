@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from ratemill.operators import spread
-from ratemill.quality.ticks import stale_rate_runs, tick_coverage_daily
+from ratemill.quality.ticks import rate_spikes, stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
 from ratemill.trading.back_office import deals_on_spikes
 from tests.support import assert_same_table, at, run_sql, stages_run, write_dataset
@@ -15,6 +15,7 @@ JOBS = [
     tick_coverage_daily,
     stale_rate_runs,
     deals_on_spikes,
+    rate_spikes,
 ]
 
 
