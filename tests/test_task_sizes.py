@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from ratemill.analytics.daily import daily_volatility
 from ratemill.operators import spread
 from ratemill.quality.ticks import rate_spikes, stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
@@ -16,6 +17,7 @@ JOBS = [
     stale_rate_runs,
     deals_on_spikes,
     rate_spikes,
+    daily_volatility,
 ]
 
 
