@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from ratemill.analytics.daily import daily_volatility
+from ratemill.analytics.daily import daily_volatility, time_weighted_daily_rate
 from ratemill.operators import spread
 from ratemill.quality.ticks import rate_spikes, stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
@@ -18,6 +18,7 @@ JOBS = [
     deals_on_spikes,
     rate_spikes,
     daily_volatility,
+    time_weighted_daily_rate,
 ]
 
 
