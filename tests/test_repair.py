@@ -1,12 +1,18 @@
 """Repairing the tick table, against applying its rules one tick at a time."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
-from ratemill.maintenance.repair import removed_ticks_table, repair_stored_ticks, repair_ticks
+from ratemill.maintenance.repair import (
+    judge_ticks,
+    removed_ticks_table,
+    repair_stored_ticks,
+    repair_ticks,
+)
 from ratemill.sources.dataset import Dataset
-from tests.support import stopping_at_change, values
+from tests.support import at, stages_run, stopping_at_change, values
 
 
 def _spikes_among(ticks: list[tuple]) -> set[tuple]:
@@ -69,3 +75,15 @@ def test_a_stopped_repair_quarantines_nothing_twice_and_a_second_changes_nothing
     versions = store.ticks.version(), removed.version()
     repair_ticks(*arguments)
     assert (store.ticks.version(), removed.version()) == versions
+
+
+def test_spikes_exposed_days_apart_are_found_without_moving_all_ticks_again(spark, make):
+    calm = [(at("02-01") + timedelta(seconds=10 * n), "AAA", 10) for n in range(20_000)]
+    rates = [10, 10, 10, 10, 20, 40, 80, 10, 10]
+    sparse = [(at("03-01") + timedelta(days=n), "AAA", rate) for n, rate in enumerate(rates)]
+    with stages_run(spark) as stages:
+        judged = judge_ticks(make.ticks(*calm, *sparse), make.traded("AAA"))
+        removed = values(judged.where("outcome <> 'kept'"), "rate", "outcome")
+    assert removed == [(20, "spike"), (40, "spike"), (80, "spike")]
+    moved = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    assert len(calm) < moved < 3 * len(calm)
