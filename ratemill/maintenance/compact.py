@@ -6,20 +6,45 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.times import hour_of
+from ratemill.operators.blocks import MAX_BLOCK_ROWS, group_sizes
+from ratemill.operators.spread import partitions_for
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import Store
-from ratemill.sources.table import Table
+from ratemill.sources.table import Table, folder_period
 
 
-def write_compacted(table: Table, ticks: DataFrame, replacing: Collection[str] = ()) -> None:
-    """Store one of each set of equal rows. Ticks that differ in their rate alone all stay."""
-    table.replace(replacing, ticks.distinct())
+def write_compacted(table: Table, ticks: DataFrame, replacing: Collection[str] = ()) -> list[str]:
+    """Store one of each set of equal rows. Ticks that differ in their rate alone all stay.
+
+    One shuffle into stretches of time both brings the copies together and arranges the days.
+    Only if a currency's hour is crowded are copies merged before they travel. Returns the folders.
+    """
+    time = table.time_column
+    n_rows, fullest = group_sizes(ticks, hour_of(time), "currency")
+    if fullest > MAX_BLOCK_ROWS:
+        return table.replace(replacing, ticks.distinct())
+    order = [time, *(name for name in ticks.columns if name != time)]
+    stretches = ticks.repartitionByRange(partitions_for(ticks, n_rows), *order)
+    return table.replace(replacing, stretches.distinct(), arranged=True)
 
 
 def compact(table: Table, days: Collection[date | None] | None = None) -> None:
     """Compact some days, by default all, in place. The ingest may go on appending meanwhile."""
     folders = table.folders(days)
-    write_compacted(table, table.read(folders), folders)
+    written = write_compacted(table, table.read(folders), folders)
+    table.replace([], notes={"compacted": [folders, written]})
+
+
+def after_compaction(table: Table, folders: Collection[str]) -> set[str]:
+    """The table's earlier ``folders``, with those exchanged that it has since merely compacted.
+
+    That is so on the days on which the last compaction read these very folders and no others.
+    """
+    read, written = table.version().notes.get("compacted", ([], []))
+    other_days = set(map(folder_period, set(read).symmetric_difference(folders)))
+    exchanged = {folder for folder in written if folder_period(folder) not in other_days}
+    return exchanged | {folder for folder in folders if folder_period(folder) in other_days}
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:

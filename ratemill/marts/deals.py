@@ -100,12 +100,14 @@ def deal_book(
     currencies: DataFrame,
     units: int = DEAL_UNITS,
     strict_gap: bool = False,
+    by_day: bool = False,
 ) -> DataFrame:
     """The mart's rows with all their workings: the closing tick and the cash legs.
 
     A row settles the preceding row of its name if that lies one hour plus any whole days back;
     with ``strict_gap``, only if it lies exactly one hour back. An hour without a forecast opens
-    an empty deal, which settles at 0.
+    an empty deal, which settles at 0. With ``by_day`` the rows come arranged for storing, which
+    is done while they are still narrow.
     """
     # All unlisted codes share the null name, so a name's rows are not bounded by the calendar.
     rows = with_neighbours(
@@ -115,6 +117,8 @@ def deal_book(
         order=_order_within_name(),
         previous=_CARRIED,
     )
+    if by_day:
+        rows = rows.withColumn("day", F.to_date("date_hour")).hint("rebalance", "day").drop("day")
     return _settle(rows, units, strict_gap)
 
 

@@ -78,7 +78,8 @@ def store_deals(
     table: Table, ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame
 ) -> None:
     """Make ``table`` hold the whole deals mart."""
-    table.overwrite(table.fit(deal_book(ticks, forecasts, currencies)))
+    book = deal_book(ticks, forecasts, currencies, by_day=True)
+    table.replace(table.folders(), table.fit(book), arranged=True)
     _named_days(table)
 
 
@@ -147,10 +148,11 @@ def refresh_deals(
     # Forecasts made before the first needed day neither apply to it nor supersede any that do.
     first_day = min(filter(None, needed), default=date.max)
     recent = forecasts.where(f"datetime >= TIMESTAMP_NTZ '{first_day}' OR datetime IS NULL")
-    book = deal_book(closes.unionByName(new_ticks.select(*_TICK_COLUMNS)), recent, currencies)
+    ticks = closes.unionByName(new_ticks.select(*_TICK_COLUMNS))
+    book = deal_book(ticks, recent, currencies, by_day=True).where(on_days("date_hour", affected))
 
     stale = table.folders(affected)
-    fresh = table.replace(stale, table.fit(book.where(on_days("date_hour", affected))))
+    fresh = table.replace(stale, table.fit(book), arranged=True)
     return row_difference(
         table.read(stale).select(*DEAL_COLUMNS), table.read(fresh).select(*DEAL_COLUMNS)
     )

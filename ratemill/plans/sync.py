@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.times import hour_of, start_of_hour, timestamp
+from ratemill.maintenance.compact import after_compaction
 from ratemill.marts.deals import DEAL_COLUMNS
 from ratemill.marts.hourly import hourly_mart, mart_days
 from ratemill.marts.refresh import (
@@ -65,8 +66,9 @@ def sync_marts(store: Store, clock: datetime) -> None:
             lambda: store_deals(deals, ticks, forecasts, currencies),
         )
     else:
-        appended = set(now["rates_current"]).difference(before["rates_current"])
-        withdrawn = set(before["rates_current"]).difference(now["rates_current"])
+        synced = after_compaction(store.ticks, before["rates_current"])
+        appended = set(now["rates_current"]).difference(synced)
+        withdrawn = synced.difference(now["rates_current"])
         contested = _with_rivals(changed_rows("rates_predicted"), forecasts)
         redone = _days_in(contested, "datetime", "datetime_hour")
         redone.update(map(folder_period, withdrawn))

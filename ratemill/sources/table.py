@@ -220,7 +220,7 @@ class Table:
         target = f"{prefix}{uuid4().hex}"
         dated = rows.select("*", self._period())
         balanced = dated if arranged else dated.hint("rebalance", "period")
-        balanced.write.partitionBy("period").parquet(f"{self.path}/{target}")
+        balanced.write.partitionBy("period").parquet(f"{self.path}/{target}", compression="zstd")
         return [f"{target}/{name}" for name in Folder(self.spark, f"{self.path}/{target}").names()]
 
     def _period(self) -> Column:

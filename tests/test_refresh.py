@@ -82,3 +82,19 @@ def test_sync_recovers_from_a_stop_between_the_two_marts(make, store):
         sync_marts(store, clock)
     sync_marts(store, clock)
     _assert_in_sync(store, clock)
+
+
+def test_sync_leaves_the_days_alone_that_were_only_compacted(make, store):
+    clock, marts = at("03-04 12:30"), [hourly_mart_table(store), deals_mart_table(store)]
+    store.currencies.append(make.traded("AAA"))
+    store.ticks.append(make.ticks(*[(f"03-0{day} 10:00", "AAA", day) for day in (1, 1, 2, 3)]))
+    sync_marts(store, clock)
+    before = [mart.folders() for mart in marts]
+
+    store.ticks.append(make.ticks(("03-03 11:00", "AAA", 5)))
+    compact(store.ticks)
+    store.ticks.append(make.ticks(("03-02 10:30", "AAA", 7)))
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
+    for mart, folders in zip(marts, before):
+        assert _rewritten_days(mart, folders) == {date(2024, 3, 2), date(2024, 3, 3)}
