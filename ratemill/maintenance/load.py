@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.operators.spread import in_tasks, tasks_for
 from ratemill.schemas import BY_TABLE, MAX_CODE_LENGTH, check_columns, fit_to_schema
-from ratemill.session import map_concurrently
+from ratemill.session import map_concurrently, overriding
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.store import TABLE_NAMES, Store
 from ratemill.sources.table import Step
 
+# A writing task sorts its rows, which then take several times their shuffled size.
+_BYTES_PER_WRITER = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"
+
 
 def load_tables(store: Store, inputs: Mapping[str, DataFrame], step: Step | None = None) -> None:
     """Create the named tables if absent and append the rows, setting over-long codes aside.
@@ -26,7 +30,8 @@ def load_tables(store: Store, inputs: Mapping[str, DataFrame], step: Step | None
         store[name].create()
         writes.append((store[name], rows.where(~too_long.eqNullSafe(True))))
         writes.append((store.set_aside(name), rows.where(too_long)))
-    map_concurrently(store.spark, lambda write: write[0].append(write[1], step), writes)
+    with overriding(store.spark, *_BYTES_PER_WRITER):
+        map_concurrently(store.spark, lambda write: write[0].append(write[1], step), writes)
 
 
 def load_dataset(store: Store, data: Dataset, names: Iterable[str] = TABLE_NAMES) -> None:
@@ -42,16 +47,35 @@ def working_copy(data: Dataset, names: Iterable[str] = TABLE_NAMES) -> Store:
     return store
 
 
+def _different(values: DataFrame, n_values: int, estimate: int) -> DataFrame:
+    """Each ``value`` once. The ``estimate`` of their number only decides how they travel.
+
+    Where a task could not remember all that it reads, they are shared out before they are merged:
+    first with the task that they come from, so that a frequent value does not pile up in one.
+    """
+    if tasks_for(estimate) > 1:
+        sourced = values.withColumn("source", F.spark_partition_id())
+        thinned = in_tasks(sourced, n_values, "value", "source").distinct()
+        values = in_tasks(thinned.select("value"), n_values, "value")
+    return values.distinct()
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column, with the number of rows, of nulls and of different values."""
-    figures = [
-        F.expr(
-            f"""named_struct('column_name', '{name}', 'n_rows', count(*),
-                'n_null', count(*) - count(`{name}`), 'n_distinct', count(DISTINCT `{name}`))"""
+    """One row per column, with the exact number of rows, of nulls and of different values."""
+    columns = {name: F.col(f"`{name}`") for name in rows.columns}
+    sizes = [F.array(F.count(each), F.approx_count_distinct(each)) for each in columns.values()]
+    n_rows, *found = rows.agg(F.count("*"), *sizes).first()
+
+    def profile(name: str, n_values: int, estimate: int) -> DataFrame:
+        values = rows.select(columns[name].alias("value")).where("value IS NOT NULL")
+        return _different(values, n_values, estimate).select(
+            F.lit(name).alias("column_name"),
+            F.expr(f"{n_rows}L AS n_rows"),
+            F.expr(f"{n_rows - n_values}L AS n_null"),
+            F.expr("count(*) AS n_distinct"),
         )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+    return reduce(DataFrame.union, (profile(name, *size) for name, size in zip(columns, found)))
 
 
 def create_rate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +87,4 @@ def create_rate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = fit_to_schema(store[name].read(), BY_TABLE[name])
         return column_profile(rows).select(F.lit(name).alias("table_name"), "*")
 
-    return reduce(DataFrame.unionByName, map(profile, TABLE_NAMES))
+    return reduce(DataFrame.unionByName, map_concurrently(spark, profile, TABLE_NAMES))

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from ratemill.analytics.daily import daily_volatility, time_weighted_daily_rate
+from ratemill.maintenance.load import create_rate_tables
 from ratemill.operators import spread
 from ratemill.quality.ticks import rate_spikes, stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
@@ -19,6 +20,7 @@ JOBS = [
     rate_spikes,
     daily_volatility,
     time_weighted_daily_rate,
+    create_rate_tables,
 ]
 
 
