@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemill.functions.rates import POINTS_PER_UNIT, points
-from ratemill.functions.times import MICROS_PER_HOUR, hour_of, hours, micros_between, slot_of
+from ratemill.functions.times import (
+    MICROS_PER_HOUR,
+    hour_of,
+    hours,
+    micros_between,
+    period_of,
+    slot_of,
+)
 from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, group_sizes
 from ratemill.operators.closes import priced
+from ratemill.operators.spread import in_tasks, tasks_for
 from ratemill.schemas import RATE
 from ratemill.session import map_concurrently, run_concurrently
 from ratemill.sources.dataset import Dataset
@@ -25,8 +33,9 @@ from ratemill.sources.table import Step, Table
 from ratemill.streaming.runner import LIVE_GRAIN, REPLAY_GRAIN, Run, tagged_union
 
 _FORECAST = ["currency", "made_at", "target_time", "forecast_rate"]
+_HOUR = ["date_hour", "currency"]
 # The forecasts that have the same ticks yet to meet: new ones all of a slice, others the new.
-_COHORT = ["date_hour", "currency", "is_new", "level", "slice"]
+_COHORT = [*_HOUR, "is_new", "level", "slice"]
 # An hour has 2 ** 32 steps, each shorter than a microsecond, and a slice has 2 ** level.
 _HOUR_BITS = 32
 # A band spans 2 ** 16 points, and so holds no more than that many different rates.
@@ -128,17 +137,46 @@ def _in_rate_bands(rows: DataFrame) -> DataFrame:
     return banded.unionByName(heaps, allowMissingColumns=True)
 
 
-def _add_errors(scores: DataFrame, unmet: DataFrame, is_crowded: bool) -> DataFrame:
-    """Add each forecast's errors against the ticks of its slices, without pairing the two.
+def _among_ticks(sliced: DataFrame, ticks: DataFrame, n_rows: int) -> DataFrame:
+    """Like :func:`_among_heaps` with a heap for each unmet tick, where no hour is crowded.
+
+    A tick travels once, to its hour's forecasts, and is only there copied into their cohorts.
+    """
+    score = [name for name in sliced.columns if name not in _COHORT]
+    forecasts = sliced.select(
+        *_HOUR, F.struct("is_new", "level").alias("kind"), F.struct("slice", *score).alias("own")
+    )
+    both = ticks.select(*_HOUR, "is_in_batch", "datetime", "rate").unionByName(
+        forecasts, allowMissingColumns=True
+    )
+    return (
+        in_tasks(both, n_rows, *_HOUR)
+        .withColumn("kinds", F.collect_set("kind").over(Window.partitionBy(_HOUR)))
+        .selectExpr("*", "inline(if(kind IS NULL, kinds, array(kind)))")
+        .where("kind IS NOT NULL OR is_new OR is_in_batch")
+        .withColumn("step", _step_in_hour("datetime", "date_hour"))
+        .withColumn("slice", F.expr("coalesce(own.slice, shiftright(step, level))"))
+        .selectExpr(
+            *_COHORT,
+            *[f"own.{name}" for name in score],
+            "coalesce(own.forecast_rate, rate) AS rate",
+            "bigint(kind IS NULL) AS n",
+        )
+        .withColumn("total", F.expr("double(n)") * points("rate"))
+    )
+
+
+def _slice_errors(sliced: DataFrame, ticks: DataFrame, n_rows: int, is_crowded: bool) -> DataFrame:
+    """Each forecast's errors against the unmet ticks of each slice, without pairing the two.
 
     The forecasts are sorted in among the ticks, and running sums then give each one's distance to
     all those below and above it. Crowded cohorts are sorted band by band, in many tasks.
     """
     if is_crowded:
-        heaps = unmet.groupBy(*_COHORT, "rate").agg(F.expr("count(*) AS n"))
-        rows, keys = _in_rate_bands(_among_heaps(scores, heaps)), [*_COHORT, "band"]
+        heaps = _unmet_ticks(sliced, ticks).groupBy(*_COHORT, "rate").agg(F.expr("count(*) AS n"))
+        rows, keys = _in_rate_bands(_among_heaps(sliced, heaps)), [*_COHORT, "band"]
     else:
-        rows, keys = _among_heaps(scores, unmet.selectExpr("*", "1L AS n")), _COHORT
+        rows, keys = _among_ticks(sliced, ticks, n_rows), _COHORT
 
     by_rate = Window.partitionBy(keys).orderBy("rate")
     below = by_rate.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -152,16 +190,35 @@ def _add_errors(scores: DataFrame, unmet: DataFrame, is_crowded: bool) -> DataFr
         "low": F.expr("min(if(n > 0, rate, NULL))").over(whole),
         "high": F.expr("max(if(n > 0, rate, NULL))").over(whole),
     }
-    distance = "points * (2 * n_below - n_all) + (sum_all - 2 * sum_below)"
     return (
         rows.withColumns(sums)
         .where("made_at IS NOT NULL")
-        .groupBy(_FORECAST)
+        .selectExpr(
+            *_FORECAST,
+            "n_ticks",
+            "error_points",
+            "n_all",
+            "points * (2 * n_below - n_all) + (sum_all - 2 * sum_below) AS distance",
+            "greatest(max_abs_error, rate - low, high - rate) AS max_abs_error",
+        )
+    )
+
+
+def _add_errors(errors: DataFrame, period: Column, n_rows: int, fullest: int) -> DataFrame:
+    """Add its slices' errors to each score, in the shuffle that arranges them by ``period``.
+
+    Periods are cut into as many lanes as the ``fullest`` one needs tasks.
+    """
+    lane = F.pmod(F.xxhash64(*_FORECAST), F.lit(tasks_for(fullest)))
+    return (
+        in_tasks(errors.withColumns({"period": period, "lane": lane}), n_rows, "period", "lane")
+        .groupBy("period", "lane", *_FORECAST)
         .agg(
             F.expr("max(n_ticks) + sum(n_all) AS n_ticks"),
-            F.expr(f"max(error_points) + sum({distance}) AS error_points"),
-            F.expr("max(greatest(max_abs_error, rate - low, high - rate)) AS max_abs_error"),
+            F.expr("max(error_points) + sum(distance) AS error_points"),
+            F.expr("max(max_abs_error) AS max_abs_error"),
         )
+        .drop("period", "lane")
     )
 
 
@@ -175,11 +232,11 @@ def _one_score_each(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _has_crowded_hour(ticks: DataFrame, forecasts: DataFrame, max_rows: int) -> bool:
+def _hour_sizes(ticks: DataFrame, forecasts: DataFrame) -> tuple[int, int]:
     rows = ticks.selectExpr("currency", "date_hour AS block").unionByName(
         forecasts.select("currency", slot_of("target_time").alias("block"))
     )
-    return group_sizes(rows, *BLOCK)[1] > max_rows
+    return group_sizes(rows, *BLOCK)
 
 
 def _concerned_folders(scores: Table, new_ticks: DataFrame, arrived: DataFrame) -> list[str]:
@@ -201,9 +258,13 @@ def _score_batch(
         old_ticks.selectExpr("*", "false AS is_in_batch")
     )
     forecasts = arrived.unionByName(scores.read(stale))
-    is_crowded = _has_crowded_hour(ticks, forecasts, max_rows)
+    period = period_of("target_time", scores.grain)
+    (n_rows, fullest_hour), period_sizes = run_concurrently(
+        scores.spark, lambda: _hour_sizes(ticks, forecasts), lambda: group_sizes(forecasts, period)
+    )
     with cached(_in_slices(_one_score_each(forecasts))) as sliced:
-        scores.replace(stale, _add_errors(sliced, _unmet_ticks(sliced, ticks), is_crowded), step)
+        errors = _slice_errors(sliced, ticks, n_rows, fullest_hour > max_rows)
+        scores.replace(stale, _add_errors(errors, period, *period_sizes), step, arranged=True)
 
 
 def start_scoring(

@@ -10,7 +10,7 @@ from ratemill.sources.dataset import Dataset
 from ratemill.specs import spec_sql
 from ratemill.streaming import forecast_errors
 from ratemill.trading import known_forecasts
-from tests.support import assert_same_table, at, run_sql, write_dataset
+from tests.support import assert_same_table, at, run_sql, stages_run, write_dataset
 
 N_FORECASTS, N_TICKS = 3000, 1500
 
@@ -54,3 +54,15 @@ def test_a_tick_is_scored_in_a_bounded_number_of_slices(spark, crowded_dir):
     sliced = forecast_errors._in_slices(new)
     unmet = forecast_errors._unmet_ticks(sliced, ticks.selectExpr("*", "true AS is_in_batch"))
     assert sliced.count() <= 33 * N_FORECASTS and unmet.count() <= 33 * N_TICKS
+
+
+def test_a_tick_is_shuffled_once_however_many_slices_it_counts_in(spark, crowded_dir):
+    data = Dataset(spark, crowded_dir)
+    arrived = data.forecasts.toDF("made_at", "currency", "forecast_rate", "target_time")
+    blank = ["true AS is_new", "0L AS n_ticks", "0D AS error_points", "NULL AS max_abs_error"]
+    sliced = forecast_errors._in_slices(arrived.selectExpr("*", *blank))
+    ticks = data.ticks.selectExpr("*", "true AS is_in_batch")
+    hourly, n_rows = ticks.withColumn("date_hour", slot_of("datetime")), sliced.count() + N_TICKS
+    with stages_run(spark) as stages:
+        forecast_errors._slice_errors(sliced, hourly, n_rows, is_crowded=False).toArrow()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == n_rows
