@@ -23,7 +23,7 @@ def pack(records: np.ndarray) -> list[bytes]:
     """Compress each byte position of the records alone; sorted or small values then vanish."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
     compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(plane.tobytes()) for plane in planes]
+    return [compressor.compress(np.ascontiguousarray(plane)) for plane in planes]
 
 
 def unpack(block: list[bytes], dtype: np.dtype | type) -> np.ndarray:
@@ -38,7 +38,7 @@ def dealt(records: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, list[b
     sizes = np.bincount(shards)
     present = np.flatnonzero(sizes)
     for shard, part in zip(present.tolist(), np.split(order, np.cumsum(sizes[present])[:-1])):
-        yield shard, pack(records[part])
+        yield shard, pack(records.take(part, axis=0))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

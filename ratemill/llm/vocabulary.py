@@ -5,7 +5,7 @@ A chunk of texts sends each of its different words to that word's shard once, so
 costs no more than a rare one, and the vocabulary is never gathered in one place.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, repeat
@@ -14,6 +14,8 @@ from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ WORDS_PER_CHUNK = 1 << 20
 # The texts of a chunk are numbered in 16 bits.
 TEXTS_PER_CHUNK = 1 << 16
 _WORDS_PER_COUNTER = 1 << 17
+# Texts are split into words so many at a time, or as soon as they have so many bytes.
+_TEXTS_PER_SPLIT = 1 << 8
+_BYTES_PER_SPLIT = 1 << 18
 
 TEXT = np.dtype([("digest", "V16"), ("n_words", "<i8"), ("n_unknown", "<i8"), ("weight", "<i8")])
 _ENTRY = np.dtype([("id", "<u4"), ("weight", "<i4")])
@@ -50,15 +55,17 @@ class Vocabulary:
     n_seen_once: int
 
 
-def in_chunks(texts: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Tuples that end in an array, in lists that reach a chunk's number of words or of texts."""
-    chunk, n_words = [], 0
-    for text in texts:
-        chunk.append(text)
-        n_words += len(text[-1])
-        if n_words >= WORDS_PER_CHUNK or len(chunk) == TEXTS_PER_CHUNK:
+def in_chunks(
+    items: Iterable[tuple], length: int = WORDS_PER_CHUNK, max_items: int = TEXTS_PER_CHUNK
+) -> Iterator[list[tuple]]:
+    """Tuples that end in an array, in lists that reach that total ``length`` or ``max_items``."""
+    chunk, total = [], 0
+    for item in items:
+        chunk.append(item)
+        total += len(item[-1])
+        if total >= length or len(chunk) == max_items:
             yield chunk
-            chunk, n_words = [], 0
+            chunk, total = [], 0
     if chunk:
         yield chunk
 
@@ -114,27 +121,47 @@ def count_words(documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD) ->
     return Vocabulary(shards, n_shards, n_known, n_seen_once)
 
 
+def _split(texts: list[tuple]) -> tuple[np.ndarray, pa.Array]:
+    """The ``TEXT`` records of some ``(digest, text)``, and their words as ``bytes.split`` has them.
+
+    No word becomes a Python object. The system's pool lets numpy reuse the memory afterwards.
+    """
+    stripped = pa.array([text.strip() or None for _, text in texts], pa.binary()).view(pa.string())
+    words = pc.ascii_split_whitespace(stripped, memory_pool=pa.system_memory_pool())
+    roster = np.zeros(len(texts), TEXT)
+    roster["digest"] = np.frombuffer(b"".join(key for key, _ in texts), TEXT["digest"])
+    roster["n_words"] = np.diff(words.offsets.to_numpy())
+    return roster, words.values.view(pa.binary())
+
+
+def _numbered(words: Iterable[pa.Array], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words, and the texts of these ``lengths`` as numbers of those between marks."""
+    pool = pa.system_memory_pool()
+    coded = pc.dictionary_encode(pa.concat_arrays(words, pool), memory_pool=pool)
+    ends = np.cumsum(lengths + 3) - 1
+    numbers = np.full(ends[-1] + 1, FIRST_WORD, np.uint32)
+    numbers[ends - lengths - 2], numbers[ends - lengths - 1], numbers[ends] = BEGIN, BEGIN, END
+    numbers[numbers == FIRST_WORD] = FIRST_WORD + coded.indices.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False), numbers
+
+
 def _ask(documents: DataFrame, n_shards: int, skip_copies: bool) -> DataFrame:
     """Per chunk: its texts, its different words by shard, and each word's place among those."""
 
     def ask(partition: Iterator[tuple]) -> Iterator[tuple]:
         if skip_copies:
             partition = (next(copies) for _, copies in groupby(partition, itemgetter(0)))
-        seen = defaultdict(lambda: FIRST_WORD + len(seen))
-        numbered = (
-            (key, np.array([BEGIN, BEGIN, *map(seen.__getitem__, text.split()), END], np.uint32))
-            for key, text in partition
-        )
-        for chunk, members in enumerate(in_chunks(numbered), TaskContext.get().partitionId() << 32):
-            words = np.array(list(seen), object)
-            seen.clear()
+        pieces = map(_split, in_chunks(partition, _BYTES_PER_SPLIT, _TEXTS_PER_SPLIT))
+        chunks = in_chunks(pieces, max_items=TEXTS_PER_CHUNK // _TEXTS_PER_SPLIT)
+        for chunk, members in enumerate(chunks, TaskContext.get().partitionId() << 32):
+            roster = np.concatenate([texts for texts, _ in members])
+            words, numbers = _numbered([own for _, own in members], roster["n_words"])
             shards = np.fromiter(map(crc32, words), np.uint32) % n_shards
             order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
             places = np.arange(FIRST_WORD + len(words), dtype=np.uint32)
             places[FIRST_WORD + order] = places[FIRST_WORD:].copy()
-            roster = [(key, len(numbers) - 3, 0, 0) for key, numbers in members]
-            yield _ROSTER, chunk, chunk, pack(np.array(roster, TEXT))
-            yield _PLACES, chunk, chunk, pack(places[np.concatenate([n for _, n in members])])
+            yield _ROSTER, chunk, chunk, pack(roster)
+            yield _PLACES, chunk, chunk, pack(places.take(numbers))
             present, starts = np.unique(shards[order], return_index=True)
             for shard, own in zip(present.tolist(), np.split(words[order], starts[1:])):
                 yield shard, 0, chunk, _pack_words(own)
@@ -168,13 +195,13 @@ def encode(
                 ids = (FIRST_WORD + np.arange(len(ranks))) * n_shards + shard
                 if ids[-1] > np.iinfo(np.uint32).max:
                     raise OverflowError("the ids of the vocabulary need more than 32 bits")
-                entries = np.resize(entries, 1 + len(ranks))
+                entries = entries.repeat(1 + len(ranks))
                 entries["id"][1:] = ids
             elif chunk == _WEIGHTS:
                 entries["weight"][1:] = unpack(block, np.int32)
             else:
                 found = np.fromiter(map(ranks.get, _unpack_words(block), repeat(0)), np.intp)
-                yield shard, lane, chunk, pack(entries[found])
+                yield shard, lane, chunk, pack(entries.take(found))
 
     def assemble(chunk: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         blocks = map(itemgetter(1), rows)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratemill.llm import vocabulary
 from ratemill.llm.blocks import dealt, unpack
 from ratemill.llm.corpus import DOCUMENTS, LABELS, Corpus, is_held_out
 from ratemill.llm.kneser_ney import COUNTED, estimate_discounts, train_trigram_model
@@ -158,3 +159,15 @@ def test_blocks_carry_records_to_their_shards_unchanged():
         1: [(7, 3, 2**40)],
         4: [(2**64 - 1, 2**32 - 1, -5), (0, 0, 0)],
     }
+
+
+def test_texts_split_in_bulk_have_the_words_that_each_has_alone():
+    # Made up for the test: every byte between two letters, much of it invalid as UTF-8.
+    texts = [b"", b" \t\n", b" a  b\r\n", *(b"a%cb" % byte for byte in range(256)), b""]
+    roster, words = vocabulary._split([(sha256(text).digest()[:16], text) for text in texts])
+    different, numbers = vocabulary._numbered([words], roster["n_words"])
+    names = ["unknown", "begin", "end", *different]
+    expected = [word for text in texts for word in ("begin", "begin", *text.split(), "end")]
+    assert [names[number] for number in numbers] == expected
+    assert len(set(different)) == len(different)
+    assert roster["digest"].tolist() == [sha256(text).digest()[:16] for text in texts]
