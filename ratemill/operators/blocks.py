@@ -1,7 +1,8 @@
 """Cutting each currency's ticks into blocks of time that are small enough for one task.
 
 Jobs that go from one tick to the next do so within blocks, and then bridge the blocks using a
-row or two of each: first within a day, and then from day to day.
+row or two of each: first within a day, and then from day to day. Where ticks are sparse that leaves
+nearly as many rows as there were ticks, so the bridges need as many tasks as the blocks.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +24,11 @@ def group_sizes(rows: DataFrame, *keys: Column | str) -> tuple[int, int]:
     return counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
 
 
+def hour_sizes(ticks: DataFrame) -> tuple[int, int]:
+    """The number of all ticks, and of those in the fullest hour of any currency."""
+    return group_sizes(ticks, slot_of("datetime"), "currency")
+
+
 def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
     counts = by_minute.groupBy(*BLOCK, "minute").count()
     return (
@@ -32,7 +38,9 @@ def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def in_blocks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def in_blocks(
+    ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """The dated ticks with the start of their ``block``, in tasks of whole blocks.
 
     A block is a currency's clock hour. One with more than ``max_rows`` ticks is cut into minutes,
@@ -40,9 +48,10 @@ def in_blocks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
 
     If no hour is crowded, one shuffle serves both any grouping and the walk along the blocks.
     Otherwise equal ticks are merged before they travel. A row stands for ``copies`` ticks.
+    A caller that has the ticks' :func:`hour_sizes` passes them as ``sizes``, which spares a scan.
     """
     hourly = ticks.withColumn("block", slot_of("datetime"))
-    n_rows, fullest = group_sizes(hourly, *BLOCK)
+    n_rows, fullest = sizes or hour_sizes(ticks)
     if fullest <= max_rows:
         return in_tasks(hourly, n_rows, *BLOCK).selectExpr("*", "1L AS copies")
 
@@ -59,9 +68,11 @@ def in_blocks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     return in_tasks(merged, n_rows, *BLOCK)
 
 
-def distinct_ticks(ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def distinct_ticks(
+    ticks: DataFrame, max_rows: int = MAX_BLOCK_ROWS, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """One priced tick per currency and time, with the highest rate and with its ``block``."""
-    blocked = in_blocks(priced(ticks).select(*TICK), max_rows)
+    blocked = in_blocks(priced(ticks).select(*TICK), max_rows, sizes)
     return blocked.groupBy(*BLOCK, "datetime").agg(F.expr("max(rate) AS rate"))
 
 

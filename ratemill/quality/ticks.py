@@ -12,9 +12,12 @@ from ratemill.operators.blocks import (
     TICK,
     along_block,
     distinct_ticks,
+    hour_sizes,
     in_blocks,
 )
+from ratemill.operators.closes import priced
 from ratemill.operators.ordered import with_neighbours
+from ratemill.operators.spread import in_tasks
 from ratemill.sources.dataset import Dataset
 
 SPIKE_SIZE = Decimal("0.05")
@@ -141,10 +144,12 @@ def stale_runs(
     is_long = F.col("run_end") >= F.col("run_start") + hours(min_hours)
     time, true = F.col("datetime"), F.lit(True)
     single = {"run_start": time, "run_end": time, "n_ticks": F.lit(1), "opens": true, "ends": true}
-    runs = distinct_ticks(ticks, max_block_rows).withColumns(single)
+    n_rows, _ = sizes = hour_sizes(priced(ticks))
+    runs = distinct_ticks(ticks, max_block_rows, sizes).withColumns(single)
     runs = _joined_runs(runs, list(BLOCK), is_long).withColumn("day", F.to_date("block"))
-    runs = _joined_runs(runs, ["day", "currency"], is_long)
-    runs = _joined_runs(runs, ["currency"], is_long).where(is_long)
+    for within in (["day", "currency"], ["currency"]):
+        runs = _joined_runs(in_tasks(runs, n_rows, *within), within, is_long)
+    runs = runs.where(is_long)
     return runs.selectExpr("currency", "run_start", "run_end", "rate", "n_ticks", "ends AS is_open")
 
 

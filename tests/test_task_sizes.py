@@ -22,6 +22,7 @@ JOBS = [
     time_weighted_daily_rate,
     create_rate_tables,
 ]
+BRIDGING_JOBS = [stale_rate_runs]
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +44,15 @@ def test_the_number_of_tasks_follows_the_rows(spark, hourly_dir, monkeypatch, jo
     assert max(stage.numCompleteTasks() for stage in stages) >= N_TICKS / ROWS_PER_TASK
     assert result.num_rows
     assert_same_table(result, run_sql(spec_sql(job.__name__), hourly_dir))
+
+
+@pytest.mark.parametrize("job", BRIDGING_JOBS)
+def test_the_tasks_that_bridge_blocks_follow_the_rows_too(spark, hourly_dir, monkeypatch, job):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", ROWS_PER_TASK)
+    planned = job(spark, hourly_dir)
+    with stages_run(spark) as stages:
+        result = planned.toArrow()
+    assert sum(stage.shuffleReadRecords() >= N_TICKS for stage in stages) == 2
+    for stage in stages:
+        assert stage.shuffleReadRecords() <= ROWS_PER_TASK * stage.numCompleteTasks()
+    assert_same_table(result, run_sql(spec_sql(job.__name__), hourly_dir))
