@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.operators.spread import in_tasks
+
 
 def timeline(key: str = "currency", time: Column | str = "date_hour") -> WindowSpec:
     """The window over a key's history once that is reduced to a row or two per clock hour.
@@ -34,6 +36,7 @@ def with_neighbours(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     where: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """``lag`` and ``lead`` per key, for which only the outer rows of blocks meet in one task.
 
@@ -44,6 +47,7 @@ def with_neighbours(
 
     The inner rows are shuffled only once. A condition ``where`` that few of them meet filters the
     result, and lets those few go along instead of having their blocks sorted a second time.
+    Given ``n_rows``, the number of rows, the bridges get more tasks for more rows, not larger ones.
     """
     lookups = [(f"prev_{name}", F.lag(name), "_opens") for name in previous]
     lookups += [(f"next_{name}", F.lead(name), "_ends") for name in following]
@@ -52,14 +56,17 @@ def with_neighbours(
 
     def bridged(part: DataFrame, *within: Column) -> DataFrame:
         # Inner rows keep to their finest block, and the outer rows share the null lane.
-        lanes = Window.partitionBy(F.when(~is_outer, F.struct("_block")), *within, *keys)
-        across = lanes.orderBy(F.asc_nulls_last("_block"), "_last")
+        lane = dict(zip(("_lane", "_within"), (F.when(~is_outer, F.struct("_block")), *within)))
+        part = part.withColumns(lane)
+        if n_rows is not None:
+            part = in_tasks(part, n_rows, *lane, *keys)
+        across = Window.partitionBy(*lane, *keys).orderBy(F.asc_nulls_last("_block"), "_last")
         found = {
             name: F.when(F.col(at_edge), lookup.over(across)).otherwise(F.col(name))
             for name, lookup, at_edge in lookups
         }
         still_outer = {name: F.col(name) & edge.over(across) for name, edge in edges.items()}
-        return part.withColumns(found | still_outer)
+        return part.withColumns(found | still_outer).drop(*lane)
 
     finest, *coarser = blocks
     along = Window.partitionBy("_block", *keys).orderBy(*order)

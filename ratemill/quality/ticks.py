@@ -84,14 +84,16 @@ def spikes(
     """The ticks that lie more than ``size`` above both neighbours, or that far below both."""
     above = f"rate > {1 + size} * prev_rate AND rate > {1 + size} * next_rate"
     below = f"rate < {1 - size} * prev_rate AND rate < {1 - size} * next_rate"
+    n_rows, _ = sizes = hour_sizes(priced(ticks))
     rows = with_neighbours(
-        distinct_ticks(ticks, max_block_rows),
+        distinct_ticks(ticks, max_block_rows, sizes),
         keys=["currency"],
         blocks=[F.col("block"), F.to_date("block")],
         order=["datetime"],
         previous=["rate"],
         following=["rate", "datetime"],
         where=f"({above}) OR ({below})",
+        n_rows=n_rows,
     )
     return rows.select(
         "currency",
