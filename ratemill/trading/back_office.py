@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import deal_size, direction
-from ratemill.functions.times import hour_of
+from ratemill.functions.times import hour_of, slot_of
+from ratemill.operators.spread import tasks_for
 from ratemill.quality.ticks import spikes
 from ratemill.schemas import MONEY
 from ratemill.sources.dataset import Dataset
@@ -36,6 +37,16 @@ def netted_orders(opened: DataFrame) -> DataFrame:
     )
 
 
+def _behind_deals(rates: DataFrame, deals: DataFrame) -> DataFrame:
+    """The ticks or forecasts of the hours that open and settle these deals; no other sways them."""
+    both_hours = "explode(array(deal_hour, deal_hour + INTERVAL 1 HOUR)) AS deal_hour"
+    hours = deals.selectExpr("currency", both_hours)
+    if tasks_for(hours.count()) == 1:
+        hours = F.broadcast(hours)
+    hourly = rates.withColumn("deal_hour", slot_of("datetime"))
+    return materialize(hourly.join(hours, _DEAL, "semi").select(rates.columns))
+
+
 def rebooked_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame) -> DataFrame:
     """The ledger's deals that opened or settled on a spike, beside the ledger without spikes.
 
@@ -44,13 +55,14 @@ def rebooked_deals(ticks: DataFrame, forecasts: DataFrame, currencies: DataFrame
     """
     spike_ticks = materialize(spikes(ticks))
     both_roles = "stack(2, date_hour, 'open', date_hour - INTERVAL 1 HOUR, 'close')"
-    touched = (
+    touched = materialize(
         spike_ticks.where("is_hour_close")
         .withColumn("date_hour", hour_of("datetime"))
         .selectExpr("currency", f"{both_roles} AS (deal_hour, role)")
         .groupBy(*_DEAL)
         .agg(F.expr("if(count(*) = 1, max(role), 'both') AS spike_at"))
     )
+    ticks, forecasts = _behind_deals(ticks, touched), _behind_deals(forecasts, touched)
     sound_ticks = ticks.join(spike_ticks, ["currency", "datetime", "rate"], "anti")
     corrected = settled(opened_deals(sound_ticks, forecasts, currencies)).selectExpr(
         *_DEAL, "side AS corrected_side", "profit_fact AS corrected_profit"

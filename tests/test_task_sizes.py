@@ -56,3 +56,19 @@ def test_the_tasks_that_bridge_blocks_follow_the_rows_too(spark, hourly_dir, mon
     for stage in stages:
         assert stage.shuffleReadRecords() <= ROWS_PER_TASK * stage.numCompleteTasks()
     assert_same_table(result, run_sql(spec_sql(job.__name__), hourly_dir))
+
+
+def test_calm_hours_do_not_weigh_on_the_tasks_that_rebook_deals(spark, tmp_path):
+    times = [at("00:00") + timedelta(hours=n) for n in range(N_TICKS)]
+    folder = write_dataset(
+        tmp_path,
+        rates_current=[(time, "AAA", 20 if n == 50 else 10) for n, time in enumerate(times)],
+        rates_predicted=[(time, "AAA", 11, time + timedelta(hours=1)) for time in times],
+        dim_currency=[(1, "AAA", False, 1)],
+    )
+    planned = deals_on_spikes(spark, folder)
+    with stages_run(spark) as stages:
+        result = planned.toArrow()
+    assert max(stage.shuffleReadRecords() for stage in stages) < N_TICKS / 10
+    assert result.num_rows == 2
+    assert_same_table(result, run_sql(spec_sql("deals_on_spikes"), folder))
