@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.rates import log_return, motion, points
 from ratemill.functions.times import MICROS_PER_SECOND, hours, micros_between, midnight_of
-from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks
-from ratemill.operators.closes import daily_closes
+from ratemill.operators.blocks import BLOCK, MAX_BLOCK_ROWS, along_block, distinct_ticks, hour_sizes
+from ratemill.operators.closes import daily_closes, priced
 from ratemill.operators.currencies import only_traded
 from ratemill.operators.ordered import with_rate_before
+from ratemill.operators.spread import in_tasks
 from ratemill.sources.dataset import Dataset
 
 TOP_MOVERS = 5
@@ -20,7 +21,9 @@ _DAY_MICROS = "decimal(11,0)"
 _AREA = "decimal(24,8)"
 
 
-def _over_steps(blocked: DataFrame, **measures: tuple[Callable, Column]) -> DataFrame:
+def _over_steps(
+    ticks: DataFrame, max_block_rows: int, **measures: tuple[Callable, Column]
+) -> DataFrame:
     """Per currency and ``rate_day``, combine a value of each step from one tick to the next.
 
     A measure is ``F.sum`` or ``F.max`` with an expression over ``prev_time``, ``prev_rate``,
@@ -31,8 +34,10 @@ def _over_steps(blocked: DataFrame, **measures: tuple[Callable, Column]) -> Data
     def after(time: str, rate: str, window: WindowSpec) -> dict[str, Column]:
         return {"prev_time": F.lag(time).over(window), "prev_rate": F.lag(rate).over(window)}
 
+    n_rows, _ = sizes = hour_sizes(priced(ticks))
     blocks = (
-        blocked.withColumns(after("datetime", "rate", along_block()))
+        distinct_ticks(ticks, max_block_rows, sizes)
+        .withColumns(after("datetime", "rate", along_block()))
         .groupBy(*BLOCK)
         .agg(
             F.expr("min(datetime) AS datetime"),
@@ -45,7 +50,7 @@ def _over_steps(blocked: DataFrame, **measures: tuple[Callable, Column]) -> Data
     along_day = Window.partitionBy("rate_day", "currency").orderBy("datetime")
     bridge = F.struct(*[value.alias(name) for name, (_, value) in measures.items()])
     return (
-        blocks.withColumn("rate_day", F.to_date("block"))
+        in_tasks(blocks.withColumn("rate_day", F.to_date("block")), n_rows, "rate_day", "currency")
         .withColumns(after("last_time", "last_rate", along_day))
         .withColumn("part", F.explode(F.array(F.struct(*measures), bridge)))
         .groupBy("currency", "rate_day")
@@ -61,7 +66,8 @@ def _over_steps(blocked: DataFrame, **measures: tuple[Callable, Column]) -> Data
 def time_weighted_rates(ticks: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Each day's mean rate, weighting a tick by the time until the next one or midnight."""
     days = _over_steps(
-        distinct_ticks(ticks, max_block_rows),
+        ticks,
+        max_block_rows,
         n_steps=(F.sum, F.isnotnull("prev_time").cast("long")),
         area=(F.sum, F.col("prev_rate") * micros_between("prev_time", "datetime")),
     )
@@ -82,7 +88,8 @@ def realised_volatility(ticks: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS)
     """The root of each day's summed squared log moves from tick to tick."""
     move = log_return("rate", "prev_rate")
     days = _over_steps(
-        distinct_ticks(ticks, max_block_rows),
+        ticks,
+        max_block_rows,
         n_moves=(F.sum, F.isnotnull("prev_rate").cast("long")),
         n_up=(F.sum, (move > 0).cast("long")),
         n_down=(F.sum, (move < 0).cast("long")),

@@ -22,7 +22,7 @@ JOBS = [
     time_weighted_daily_rate,
     create_rate_tables,
 ]
-BRIDGING_JOBS = [stale_rate_runs, rate_spikes]
+BRIDGING_JOBS = [stale_rate_runs, rate_spikes, daily_volatility]
 
 
 @pytest.fixture(scope="module")
