@@ -34,7 +34,7 @@ def _over_steps(
     def after(time: str, rate: str, window: WindowSpec) -> dict[str, Column]:
         return {"prev_time": F.lag(time).over(window), "prev_rate": F.lag(rate).over(window)}
 
-    n_rows, _ = sizes = hour_sizes(priced(ticks))
+    n_rows, _ = sizes = hour_sizes(priced(ticks), max_block_rows)
     blocks = (
         distinct_ticks(ticks, max_block_rows, sizes)
         .withColumns(after("datetime", "rate", along_block()))

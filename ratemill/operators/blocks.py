@@ -16,6 +16,7 @@ from ratemill.sources.scratch import materialize
 TICK = ("currency", "datetime", "rate")
 BLOCK = ("block", "currency")
 MAX_BLOCK_ROWS = 50_000
+HOUR_COUNTERS = 1 << 18
 
 
 def group_sizes(rows: DataFrame, *keys: Column | str) -> tuple[int, int]:
@@ -24,9 +25,15 @@ def group_sizes(rows: DataFrame, *keys: Column | str) -> tuple[int, int]:
     return counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
 
 
-def hour_sizes(ticks: DataFrame) -> tuple[int, int]:
-    """The number of all ticks, and of those in the fullest hour of any currency."""
-    return group_sizes(ticks, slot_of("datetime"), "currency")
+def hour_sizes(ticks: DataFrame, max_rows: int) -> tuple[int, int]:
+    """The number of all ticks, and a bound on any currency's hour that is exact above ``max_rows``.
+
+    The hours share a fixed number of counters. Only if one of those passes ``max_rows`` does each
+    hour get its own.
+    """
+    hour = slot_of("datetime"), "currency"
+    n_rows, bound = group_sizes(ticks, F.pmod(F.xxhash64(*hour), F.lit(HOUR_COUNTERS)))
+    return (n_rows, bound) if bound <= max_rows else group_sizes(ticks, *hour)
 
 
 def _minutes_of_crowded_hours(by_minute: DataFrame, max_rows: int) -> DataFrame:
@@ -51,7 +58,7 @@ def in_blocks(
     A caller that has the ticks' :func:`hour_sizes` passes them as ``sizes``, which spares a scan.
     """
     hourly = ticks.withColumn("block", slot_of("datetime"))
-    n_rows, fullest = sizes or hour_sizes(ticks)
+    n_rows, fullest = sizes or hour_sizes(ticks, max_rows)
     if fullest <= max_rows:
         return in_tasks(hourly, n_rows, *BLOCK).selectExpr("*", "1L AS copies")
 

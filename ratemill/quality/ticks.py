@@ -84,7 +84,7 @@ def spikes(
     """The ticks that lie more than ``size`` above both neighbours, or that far below both."""
     above = f"rate > {1 + size} * prev_rate AND rate > {1 + size} * next_rate"
     below = f"rate < {1 - size} * prev_rate AND rate < {1 - size} * next_rate"
-    n_rows, _ = sizes = hour_sizes(priced(ticks))
+    n_rows, _ = sizes = hour_sizes(priced(ticks), max_block_rows)
     rows = with_neighbours(
         distinct_ticks(ticks, max_block_rows, sizes),
         keys=["currency"],
@@ -146,7 +146,7 @@ def stale_runs(
     is_long = F.col("run_end") >= F.col("run_start") + hours(min_hours)
     time, true = F.col("datetime"), F.lit(True)
     single = {"run_start": time, "run_end": time, "n_ticks": F.lit(1), "opens": true, "ends": true}
-    n_rows, _ = sizes = hour_sizes(priced(ticks))
+    n_rows, _ = sizes = hour_sizes(priced(ticks), max_block_rows)
     runs = distinct_ticks(ticks, max_block_rows, sizes).withColumns(single)
     runs = _joined_runs(runs, list(BLOCK), is_long).withColumn("day", F.to_date("block"))
     for within in (["day", "currency"], ["currency"]):

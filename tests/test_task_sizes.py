@@ -6,7 +6,7 @@ import pytest
 
 from ratemill.analytics.daily import daily_volatility, time_weighted_daily_rate
 from ratemill.maintenance.load import create_rate_tables
-from ratemill.operators import spread
+from ratemill.operators import blocks, spread
 from ratemill.quality.ticks import rate_spikes, stale_rate_runs, tick_coverage_daily
 from ratemill.specs import spec_sql
 from ratemill.trading.back_office import deals_on_spikes
@@ -22,7 +22,7 @@ JOBS = [
     time_weighted_daily_rate,
     create_rate_tables,
 ]
-BRIDGING_JOBS = [stale_rate_runs, rate_spikes, daily_volatility]
+BRIDGING_JOBS = [stale_rate_runs, rate_spikes, daily_volatility, time_weighted_daily_rate]
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,16 @@ def test_calm_hours_do_not_weigh_on_the_tasks_that_rebook_deals(spark, tmp_path)
     assert max(stage.shuffleReadRecords() for stage in stages) < N_TICKS / 10
     assert result.num_rows == 2
     assert_same_table(result, run_sql(spec_sql("deals_on_spikes"), folder))
+
+
+def test_the_search_for_crowded_hours_keeps_few_counters(spark, hourly_dir, monkeypatch):
+    monkeypatch.setattr(blocks, "HOUR_COUNTERS", 4, raising=False)
+    with stages_run(spark) as stages:
+        time_weighted_daily_rate(spark, hourly_dir)
+    assert max(stage.shuffleReadRecords() for stage in stages) == 4
+
+
+def test_hours_that_share_a_counter_are_not_taken_for_a_crowded_one(make, monkeypatch):
+    monkeypatch.setattr(blocks, "HOUR_COUNTERS", 1)
+    ticks = make.ticks(("09:00", "AAA", 1), ("09:30", "AAA", 1), ("10:00", "AAA", 1))
+    assert tuple(blocks.hour_sizes(ticks, max_rows=2)) == (3, 2)
