@@ -12,24 +12,39 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from ratemill.llm.tasks import arrow_schema, use_small_batches
+from ratemill.llm.tasks import arrow_schema, freeze_imports, use_small_batches
 
 BLOCK = "array<binary>"
 _COUNTERS_PER_BLOCK = 1 << 16
 _BYTES_PER_BATCH = 1 << 20
+# So many records stay in the processor's cache while their bytes are regrouped.
+_RECORDS_PER_TILE = 1 << 14
+
+
+def _tiles(n_records: int) -> Iterator[slice]:
+    return (slice(at, at + _RECORDS_PER_TILE) for at in range(0, n_records, _RECORDS_PER_TILE))
 
 
 def pack(records: np.ndarray) -> list[bytes]:
     """Compress each byte position of the records alone; sorted or small values then vanish."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
+    rows = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
+    planes = np.empty(rows.shape[::-1], np.uint8)
+    for tile in _tiles(len(rows)):
+        planes[:, tile] = rows[tile].T
+    # Planes of zeros are left empty, but for the first, which tells the number of records.
+    is_kept = [True, *planes[1:].max(axis=1, initial=0).tolist()]
     compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(np.ascontiguousarray(plane)) for plane in planes]
+    return [compressor.compress(plane) if kept else b"" for plane, kept in zip(planes, is_kept)]
 
 
 def unpack(block: list[bytes], dtype: np.dtype | type) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    planes = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in block]
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = {at: np.frombuffer(expand(plane), np.uint8) for at, plane in enumerate(block) if plane}
+    rows = np.zeros((len(planes[0]), len(block)), np.uint8)
+    for tile in _tiles(len(rows)):
+        for at, plane in planes.items():
+            rows[tile, at] = plane[tile]
+    return rows.view(dtype).ravel()
 
 
 def dealt(records: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
@@ -54,6 +69,7 @@ def map_rows(
     row_type = pa.struct(arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         results, n_rows = convert(rows_of(batches)), 1
         while some := list(islice(results, n_rows)):
             batch = pa.RecordBatch.from_struct_array(pa.array(some, row_type))

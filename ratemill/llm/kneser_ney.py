@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.blocks import BLOCK, dealt, map_rows, pack, unpack
+from ratemill.llm.keys import Lookup, order_by
 from ratemill.llm.tasks import save, workspace
 from ratemill.llm.vocabulary import (
     BEGIN,
@@ -59,7 +60,9 @@ _TALLY = "n1 bigint, n2 bigint, n3 bigint, n4 bigint"
 
 def pairs_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Two ids in one number. Such a *pair* picks a shard."""
-    return first.astype(np.uint64) << 32 | second
+    halves = np.empty((len(first), 2), "<u4")
+    halves[:, 1], halves[:, 0] = first, second
+    return halves.view("<u8").ravel()
 
 
 def ids_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,19 +70,24 @@ def ids_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shards_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
-    mixed = pairs * np.uint64(0x9E3779B97F4A7C15) >> 32
-    return (mixed * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+    mixed = pairs * np.uint64(0x9E3779B97F4A7C15)
+    mixed >>= 32
+    mixed *= n_shards
+    mixed >>= 32
+    return mixed.astype(np.min_scalar_type(n_shards))
 
 
 def in_turn(pairs: np.ndarray, n_shards: int, turn: int) -> np.ndarray:
     """The places of the pairs whose shards have this turn, in the order that sorts those pairs."""
     places = np.flatnonzero(shards_of(pairs, n_shards) % TURNS == turn)
-    return places[np.argsort(pairs[places])]
+    return places.take(order_by(*ids_of(pairs.take(places))))
 
 
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and its length."""
-    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    starts = np.flatnonzero(is_first)
     return starts, np.diff(starts, append=len(values))
 
 
@@ -153,19 +161,22 @@ def _sum_tallies(rows: DataFrame, *others: str) -> tuple[int, ...]:
     return rows.agg(*(F.zeroifnull(F.sum(n)) for n in ("n1", "n2", "n3", "n4", *others))).first()
 
 
-def _sorted(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records by ``pair`` and ``word``, and keys that are equal where both of those are."""
-    by_pair = np.argsort(records["pair"])
-    keys = trigram_keys(runs_of(records["pair"][by_pair])[1], records["word"][by_pair])
-    by_key = np.argsort(keys)
-    return records.take(by_pair[by_key]), keys[by_key]
+def _sorted(records: np.ndarray) -> np.ndarray:
+    return records.take(order_by(*ids_of(records["pair"]), records["word"].copy()))
+
+
+def _chained(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate records as plain bytes, which spares a pass for each field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    records, keys = _sorted(np.concatenate(parts))
-    starts, _ = runs_of(keys)
-    sums = records.take(starts)
-    sums["n"] = np.add.reduceat(records["n"], starts)
+    records = _sorted(_chained(parts))
+    pairs, words, is_last = records["pair"], records["word"], np.ones(len(records), bool)
+    is_last[:-1] = (pairs[1:] != pairs[:-1]) | (words[1:] != words[:-1])
+    ends = np.flatnonzero(is_last)
+    sums = records.take(ends)
+    sums["n"] = np.diff(np.cumsum(records["n"]).take(ends), prepend=0)
     return sums
 
 
@@ -220,7 +231,7 @@ def _weigh_trigrams(
             yield from dealt(records, shards_of(records["pair"], n_shards))
 
     def unite(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-        records, _ = _sorted(np.concatenate([unpack(block, _WEIGHTED) for (block,) in blocks]))
+        records = _sorted(_chained([unpack(block, _WEIGHTED) for (block,) in blocks]))
         starts, _ = runs_of(records["pair"])
         is_trigram = records["word"] != END
         n = np.add.reduceat(is_trigram, starts, dtype=np.uint32)
@@ -240,7 +251,10 @@ def _count_neighbours(ngrams: DataFrame, n_shards: int) -> DataFrame:
     def count(shards: Iterator[tuple]) -> Iterator[tuple]:
         for sender, block in shards:
             pairs = unpack(block, PAIR)
-            ids, places = np.unique(np.concatenate(ids_of(pairs["pair"])), return_inverse=True)
+            both = np.concatenate(ids_of(pairs["pair"]))
+            ids = np.sort(both)
+            ids = ids[runs_of(ids)[0]]
+            places, _ = Lookup(ids).find(both)
             (v, w), n = places.reshape(2, -1), pairs["n"].astype(np.int64)
             words = np.zeros(len(ids), WORD)
             words["id"], words["neighbours"] = ids, np.bincount(w[n > 0], minlength=len(ids))
@@ -259,8 +273,8 @@ def _sum_words(partial: DataFrame) -> DataFrame:
     def add_up(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
         total = np.empty(0, WORD)
         for chunk in in_chunks((unpack(block, WORD),) for (block,) in blocks):
-            words = np.concatenate([total, *(records for (records,) in chunk)])
-            words = words.take(np.argsort(words["id"]))
+            words = _chained([total, *(records for (records,) in chunk)])
+            words = words.take(order_by(words["id"]))
             starts, _ = runs_of(words["id"])
             total = words.take(starts)
             for field in WORD.names[1:]:
@@ -283,8 +297,8 @@ def _return_words(partial: DataFrame, words: DataFrame) -> DataFrame:
             yield sender, pack(total.take(np.searchsorted(ids, unpack(block, WORD)["id"])))
 
     def unite(shard: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-        own = np.concatenate([unpack(block, WORD) for (block,) in blocks])
-        yield shard, WORDS, pack(own.take(np.argsort(own["id"])))
+        own = _chained([unpack(block, WORD) for (block,) in blocks])
+        yield shard, WORDS, pack(own.take(order_by(own["id"])))
 
     together = partial.unionByName(words.select("shard", "block", F.lit(-1).alias("sender")))
     replies = map_groups(together, ["shard"], ["sender"], reply, SHARDS)

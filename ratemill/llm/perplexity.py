@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratemill.llm import kneser_ney as kn
 from ratemill.llm.blocks import dealt, map_rows, pack, sum_counters, unpack
 from ratemill.llm.corpus import parts_by_text
+from ratemill.llm.keys import Lookup
 from ratemill.llm.tasks import save, workspace
 from ratemill.llm.vocabulary import END, ROUTED, TEXT, encode, map_groups
 
@@ -38,15 +39,7 @@ def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A text's two begin marks are a pair too, for the backoff that its first word owes.
     """
     places = np.flatnonzero(ids != END)
-    return kn.pairs_of(ids[places], ids[places + 1]), places
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each wanted key, a place among sorted ``keys`` and whether it stands there."""
-    places = np.searchsorted(keys, wanted)
-    if not len(keys):
-        return places, np.zeros(len(wanted), bool)
-    return places, keys.take(places, mode="clip") == wanted
+    return kn.pairs_of(ids[:-1], ids[1:]).take(places), places
 
 
 class _Shard:
@@ -54,21 +47,22 @@ class _Shard:
 
     def __init__(self, blocks: Iterable[list[bytes]], lower_orders: kn.LowerOrders):
         words, pairs, trigrams = map(unpack, blocks, (kn.WORD, kn.PAIR, kn.TRIGRAM))
-        self._pairs, n = pairs["pair"].copy(), pairs["n"]
-        self._trigrams = kn.trigram_keys(n, trigrams["word"])
+        self._pairs, n = Lookup(pairs["pair"]), pairs["n"]
+        self._trigrams = Lookup(kn.trigram_keys(n, trigrams["word"]))
         self._surpluses = trigrams["surplus"].copy()
         self._log_backoffs = pairs["log_backoff"].copy()
-        v, w = (np.searchsorted(words["id"], ids) for ids in kn.ids_of(self._pairs))
+        (v, _), (w, _) = map(Lookup(words["id"]).find, kn.ids_of(pairs["pair"]))
         taken = lower_orders.bigram_discounts.take(n, mode="clip")
         self._kept = (n - taken) / lower_orders.totals(words)[v]
         self._if_unknown = lower_orders.backoffs(words)[v] * lower_orders.unigrams(words)[w]
 
     def answer(self, questions: np.ndarray) -> np.ndarray:
-        pairs, is_known = _find(self._pairs, questions["pair"])
-        pairs, u, texts = pairs[is_known], questions["word"][is_known], questions["text"][is_known]
-        trigrams, has_surplus = _find(self._trigrams, kn.pairs_of(pairs, u))
-        extra = self._kept[pairs]
-        extra[has_surplus] += self._surpluses[trigrams[has_surplus]]
+        pairs, is_known = self._pairs.find(questions["pair"].copy())
+        known = np.flatnonzero(is_known)
+        pairs, u, texts = pairs[known], questions["word"].take(known), questions["text"].take(known)
+        trigrams, has_surplus = self._trigrams.find(kn.pairs_of(pairs, u))
+        extra, seen = self._kept[pairs], np.flatnonzero(has_surplus)
+        extra[seen] += self._surpluses[trigrams[seen]]
         gains = np.log1p(extra / self._if_unknown[pairs]) + self._log_backoffs[pairs]
         sums = np.bincount(texts, np.rint(gains * kn.UNITS_PER_NAT))
         texts = np.flatnonzero(sums)
@@ -94,10 +88,10 @@ def _ask(encoded: DataFrame, lanes: list[int], turn: int) -> DataFrame:
             ids = unpack(block, np.uint32)
             pairs, places = _pairs(ids)
             own = kn.in_turn(pairs, len(lanes), turn)
-            questions = np.empty(len(own), _QUESTION)
-            questions["pair"], questions["word"] = pairs[own], ids[places[own] - 1]
+            questions, places = np.empty(len(own), _QUESTION), places[own]
+            questions["pair"], questions["word"] = pairs[own], ids[places - 1]
             # Only end marks start no pair, so the places skipped so far number the text.
-            questions["text"] = places[own] - own
+            questions["text"] = places - own
             task, number = divmod(chunk, 1 << 32)
             for shard, part in dealt(questions, kn.shards_of(questions["pair"], len(lanes))):
                 yield shard, (task + number) % lanes[shard], chunk, part

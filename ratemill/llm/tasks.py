@@ -20,6 +20,7 @@ from ratemill.sources.scratch import materialize, materialized
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MANY_OBJECTS = 20_000
 
 
 class _Call:
@@ -41,6 +42,16 @@ def free_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def freeze_imports() -> None:
+    """Keep the objects of loaded modules out of the garbage collection that follows every task.
+
+    Going through them takes longer than a small task. Call this before the task's data is loaded.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, together with the code of its class.
 

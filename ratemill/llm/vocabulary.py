@@ -5,10 +5,9 @@ A chunk of texts sends each of its different words to that word's shard once, so
 costs no more than a rare one, and the vocabulary is never gathered in one place.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby, repeat
+from itertools import groupby
 from math import ceil
 from operator import itemgetter
 from zlib import crc32
@@ -32,7 +31,6 @@ WORDS_PER_SHARD = 1 << 20
 WORDS_PER_CHUNK = 1 << 20
 # The texts of a chunk are numbered in 16 bits.
 TEXTS_PER_CHUNK = 1 << 16
-_WORDS_PER_COUNTER = 1 << 17
 # Texts are split into words so many at a time, or as soon as they have so many bytes.
 _TEXTS_PER_SPLIT = 1 << 8
 _BYTES_PER_SPLIT = 1 << 18
@@ -87,21 +85,49 @@ def _pack_words(words: Iterable[bytes]) -> list[bytes]:
     return pack(np.frombuffer(b" ".join(words), np.uint8))
 
 
-def _unpack_words(block: list[bytes]) -> list[bytes]:
-    return unpack(block, np.uint8).tobytes().split()
+def _words_of(texts: Iterable[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Each text's number of words, and all those as ``bytes.split`` has them.
+
+    No word becomes a Python object. The system's pool lets numpy reuse the memory afterwards.
+    """
+    stripped = pa.array([text.strip() or None for text in texts], pa.binary()).view(pa.string())
+    words = pc.ascii_split_whitespace(stripped, memory_pool=pa.system_memory_pool())
+    return np.diff(words.offsets.to_numpy()), words.values.view(pa.binary())
+
+
+def _unpack_words(block: list[bytes]) -> pa.Array:
+    return _words_of([unpack(block, np.uint8).tobytes()])[1]
+
+
+def _deal_words(words: pa.Array, shards: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Each shard with the block of its words, which are given in the order of their shards."""
+    sizes = np.bincount(shards)
+    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), words)
+    for shard, joined in enumerate(pc.binary_join(lists, b" ").to_pylist()):
+        if joined:
+            yield shard, _pack_words([joined])
+
+
+def _ranks(asked: Iterable[tuple], known: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """For each ``(chunk, block)``, its words' places among the known ones from 1, or else 0."""
+    pool = pa.system_memory_pool()
+    for some in in_chunks((chunk, _unpack_words(block)) for chunk, block in asked):
+        chunks, words = zip(*some)
+        places = pc.index_in(pa.chunked_array(words), known, memory_pool=pool)
+        ranks = places.fill_null(-1).to_numpy() + 1
+        yield from zip(chunks, np.split(ranks, np.cumsum(list(map(len, words)))))
 
 
 def count_words(documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> Vocabulary:
     """Words seen once stay unknown, which teaches a model how often to expect a new one."""
 
     def count_some(partition: Iterator[tuple]) -> Iterator[tuple]:
-        counts = Counter()
-        for (text,) in partition:
-            counts.update(text.split())
-            if len(counts) >= _WORDS_PER_COUNTER:
-                yield list(counts), list(counts.values())
-                counts.clear()
-        yield list(counts), list(counts.values())
+        pool = pa.system_memory_pool()
+        pieces = in_chunks(partition, _BYTES_PER_SPLIT, _TEXTS_PER_SPLIT)
+        for chunk in in_chunks(_words_of(map(itemgetter(0), texts)) for texts in pieces):
+            counts = pc.value_counts(pa.chunked_array([own for _, own in chunk]), memory_pool=pool)
+            words, n = (field.to_numpy(zero_copy_only=False) for field in counts.flatten())
+            yield words.tolist(), n
 
     def gather(partition: Iterator[tuple]) -> Iterator[tuple]:
         for shard, own in groupby(partition, itemgetter(0)):
@@ -122,16 +148,11 @@ def count_words(documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD) ->
 
 
 def _split(texts: list[tuple]) -> tuple[np.ndarray, pa.Array]:
-    """The ``TEXT`` records of some ``(digest, text)``, and their words as ``bytes.split`` has them.
-
-    No word becomes a Python object. The system's pool lets numpy reuse the memory afterwards.
-    """
-    stripped = pa.array([text.strip() or None for _, text in texts], pa.binary()).view(pa.string())
-    words = pc.ascii_split_whitespace(stripped, memory_pool=pa.system_memory_pool())
+    """The ``TEXT`` records of some ``(digest, text)``, and their words."""
     roster = np.zeros(len(texts), TEXT)
     roster["digest"] = np.frombuffer(b"".join(key for key, _ in texts), TEXT["digest"])
-    roster["n_words"] = np.diff(words.offsets.to_numpy())
-    return roster, words.values.view(pa.binary())
+    roster["n_words"], words = _words_of(map(itemgetter(1), texts))
+    return roster, words
 
 
 def _numbered(words: Iterable[pa.Array], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +183,9 @@ def _ask(documents: DataFrame, n_shards: int, skip_copies: bool) -> DataFrame:
             places[FIRST_WORD + order] = places[FIRST_WORD:].copy()
             yield _ROSTER, chunk, chunk, pack(roster)
             yield _PLACES, chunk, chunk, pack(places.take(numbers))
-            present, starts = np.unique(shards[order], return_index=True)
-            for shard, own in zip(present.tolist(), np.split(words[order], starts[1:])):
-                yield shard, 0, chunk, _pack_words(own)
+            by_shard = pa.array(words, pa.binary()).take(order)
+            for shard, block in _deal_words(by_shard, shards[order]):
+                yield shard, 0, chunk, block
 
     # Sorting lets a task skip copies, and makes a retried task cut the very same chunks.
     keyed = documents.select(digest().alias("digest"), utf8().alias("text"))
@@ -186,22 +207,22 @@ def encode(
     n_shards = vocabulary.n_shards
 
     def answer(shard: int, lane: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-        ranks, entries = {}, np.array([(UNKNOWN, 0)], _ENTRY)
-        for chunk, block in blocks:
+        known, entries = pa.array([], pa.binary()), np.array([(UNKNOWN, 0)], _ENTRY)
+        for section, rows in groupby(blocks, lambda row: min(row[0], 0)):
             if shard in (_ROSTER, _PLACES):
-                yield shard, lane, chunk, block
-            elif chunk == _WORDS:
-                ranks = dict(zip(_unpack_words(block), count(1)))
-                ids = (FIRST_WORD + np.arange(len(ranks))) * n_shards + shard
+                yield from ((shard, lane, *row) for row in rows)
+            elif section == _WORDS:
+                known = _unpack_words(next(rows)[1])
+                ids = (FIRST_WORD + np.arange(len(known))) * n_shards + shard
                 if ids[-1] > np.iinfo(np.uint32).max:
                     raise OverflowError("the ids of the vocabulary need more than 32 bits")
-                entries = entries.repeat(1 + len(ranks))
+                entries = entries.repeat(1 + len(known))
                 entries["id"][1:] = ids
-            elif chunk == _WEIGHTS:
-                entries["weight"][1:] = unpack(block, np.int32)
+            elif section == _WEIGHTS:
+                entries["weight"][1:] = unpack(next(rows)[1], np.int32)
             else:
-                found = np.fromiter(map(ranks.get, _unpack_words(block), repeat(0)), np.intp)
-                yield shard, lane, chunk, pack(entries.take(found))
+                for chunk, ranks in _ranks(rows, known):
+                    yield shard, lane, chunk, pack(entries.take(ranks))
 
     def assemble(chunk: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         blocks = map(itemgetter(1), rows)
