sync_stored_marts: work from stored closes instead of rereading ticks

Symptom: A sync scanned the same ticks up to four times, even when only daily rates or forecasts had changed.
Evidence: On 5.5 million ticks the four syncs read 32.2 million tick rows, 13.3 million of them after new forecasts alone, as every day with a rival forecast was rebuilt from its ticks.
Fix: New ticks are read once, the hourly mart and forecast changes use the closes in the stored deals mart, and only the best unchanged rival of a forecast marks its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2276 -> 2029 s, shuffle 6.88 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 11196 -> 8837 s, shuffle 54.28 -> 48.33 GB, spill 6.13 -> 6.13 GB, read 26.39 -> 16.35 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2234 -> 2038 s, shuffle 6.81 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,12 +11,13 @@ from ratemill.feed.screen import ticks_from_messages
 from ratemill.functions.times import month_before, on_days
 from ratemill.marts.deals import DEAL_COLUMNS, currency_names, deal_book
 from ratemill.marts.hourly import hourly_mart, hourly_mart_of_dataset, mart_days
+from ratemill.operators.closes import condense
 from ratemill.operators.difference import row_difference
 from ratemill.operators.ordered import timeline
 from ratemill.schemas import DEALS_MART, HOURLY_MART
 from ratemill.session import run_concurrently
 from ratemill.sources.dataset import Dataset
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialized
 from ratemill.sources.store import Store
 from ratemill.sources.table import Table, folder_period
 
@@ -55,7 +56,7 @@ def refresh_hourly(
 
     Rates never carry across midnight, so a tick changes its own day only, unless it has no time
     (the day None) and thereby rules out all daily rows. ``read_ticks`` gives all ticks of some
-    days. Returns the days that were rewritten or dropped.
+    days, or just their closes. Returns the days that were rewritten or dropped.
     """
     month = mart_days(clock)
     old_clock = datetime.fromisoformat(table.version().notes["clock"])
@@ -83,6 +84,16 @@ def store_deals(
     _named_days(table)
 
 
+def stored_closes(table: Table, days: Days) -> DataFrame:
+    """The closing ticks of some days, as the stored deals mart keeps them; some come repeatedly.
+
+    Every code and hour has one, the null ones too, so either mart is the same as from all ticks.
+    """
+    return table.read_periods(days).selectExpr(
+        "close_time AS datetime", "tick_code AS currency", "rate_fact AS rate"
+    )
+
+
 def _named_days(mart: Table) -> DataFrame:
     """Each name and day with a row in the stored deals mart, from a small table beside it.
 
@@ -99,14 +110,14 @@ def _named_days(mart: Table) -> DataFrame:
     return index.read()
 
 
-def _deal_days(stored: DataFrame, new_ticks: DataFrame, redone_days: Days) -> tuple[Days, Days]:
+def _deal_days(stored: DataFrame, ticked: DataFrame, changed_days: Days) -> tuple[Days, Days]:
     """The days to rewrite, and the days needed to do so.
 
     A change reaches the next day on which its name has a row, however distant. Rewriting a day
     in turn needs the previous such day of every name on it.
     """
-    stored_days = stored.withColumn("is_new", on_days("day", redone_days))
-    new_days = new_ticks.selectExpr("currency_name", "to_date(datetime) AS day", "true AS is_new")
+    stored_days = stored.withColumn("is_new", on_days("day", changed_days))
+    new_days = ticked.selectExpr("currency_name", "to_date(datetime) AS day", "true AS is_new")
     days = stored_days.unionByName(new_days).groupBy("currency_name", "day")
     by_name = timeline("currency_name", F.asc_nulls_last("day"))
     calendar = (
@@ -132,27 +143,28 @@ def refresh_deals(
     forecasts: DataFrame,
     currencies: DataFrame,
     redone_days: Days = (),
+    forecast_days: Days = (),
 ) -> DataFrame:
     """Work ``new_ticks`` into the stored deals mart and return the rows withdrawn and added.
 
     The stored closes stand in for all earlier ticks, so the tick table is not read at all, and
-    ticks that are given a second time change nothing. Days on which ticks were replaced or
-    forecasts changed are ``redone_days``: of those, ``new_ticks`` must hold every tick.
+    ticks that are given a second time change nothing. Days on which ticks were replaced are
+    ``redone_days``: of those, ``new_ticks`` must hold every tick. Days on which forecasts changed
+    are ``forecast_days``, which need none.
     """
-    coded = new_ticks.withColumnRenamed("currency", "tick_code")
-    named = coded.join(currency_names(currencies), "tick_code", "left")
-    affected, needed = _deal_days(_named_days(table), named, redone_days)
-    closes = table.read_periods(set(needed).difference(redone_days)).selectExpr(
-        "close_time AS datetime", "tick_code AS currency", "rate_fact AS rate"
-    )
-    # Forecasts made before the first needed day neither apply to it nor supersede any that do.
-    first_day = min(filter(None, needed), default=date.max)
-    recent = forecasts.where(f"datetime >= TIMESTAMP_NTZ '{first_day}' OR datetime IS NULL")
-    ticks = closes.unionByName(new_ticks.select(*_TICK_COLUMNS))
-    book = deal_book(ticks, recent, currencies, by_day=True).where(on_days("date_hour", affected))
-
-    stale = table.folders(affected)
-    fresh = table.replace(stale, table.fit(book), arranged=True)
+    with materialized(condense(new_ticks).select(*_TICK_COLUMNS)) as new_closes:
+        coded = new_closes.withColumnRenamed("currency", "tick_code")
+        named = coded.join(currency_names(currencies), "tick_code", "left")
+        affected, needed = _deal_days(_named_days(table), named, {*redone_days, *forecast_days})
+        closes = stored_closes(table, set(needed).difference(redone_days)).unionByName(new_closes)
+        # Forecasts made before the first needed day neither apply to it nor supersede any that do.
+        first_day = min(filter(None, needed), default=date.max)
+        recent = forecasts.where(f"datetime >= TIMESTAMP_NTZ '{first_day}' OR datetime IS NULL")
+        book = deal_book(closes, recent, currencies, by_day=True)
+        rewritten = book.where(on_days("date_hour", affected))
+
+        stale = table.folders(affected)
+        fresh = table.replace(stale, table.fit(rewritten), arranged=True)
     return row_difference(
         table.read(stale).select(*DEAL_COLUMNS), table.read(fresh).select(*DEAL_COLUMNS)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.times import hour_of, start_of_hour, timestamp
 from ratemill.maintenance.compact import after_compaction
 from ratemill.marts.deals import DEAL_COLUMNS
+from ratemill.marts.forecasts import forecasts_in_force
 from ratemill.marts.hourly import hourly_mart, mart_days
 from ratemill.marts.refresh import (
     deals_mart_table,
@@ -16,6 +17,7 @@ from ratemill.marts.refresh import (
     refresh_hourly,
     store_deals,
     store_hourly,
+    stored_closes,
 )
 from ratemill.session import run_concurrently
 from ratemill.sources.store import TABLE_NAMES, Store
@@ -27,11 +29,15 @@ def _days_in(rows: DataFrame, *times: str) -> set[date]:
     return {row[0] for row in days.dropna().distinct().collect()}
 
 
-def _with_rivals(changed: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The changed forecasts and all for the same hours, any of which may now count or not."""
+def _with_rivals(changed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The times of the changed forecasts, and of the best ``kept`` one for each of their hours.
+
+    The other kept ones lose to that one both before and after the change, so no mart shows them.
+    """
     target = F.struct("currency", hour_of("datetime_hour").alias("hour")).alias("target")
-    rivals = forecasts.select("*", target).join(changed.select(target).distinct(), "target", "semi")
-    return changed.unionByName(rivals.drop("target"))
+    rivals = kept.select("*", target).join(changed.select(target).distinct(), "target", "semi")
+    best = forecasts_in_force(rivals).select("made_hour", "target_time")
+    return changed.select("datetime", "datetime_hour").union(best)
 
 
 def sync_marts(store: Store, clock: datetime) -> None:
@@ -39,6 +45,7 @@ def sync_marts(store: Store, clock: datetime) -> None:
 
     What changed is read off the tables' folders, compared with those noted by the last complete
     run. The first run, one after a stopped run and one after an edit of the list rebuild all.
+    Only the deals read ticks. They go first, and the hourly mart follows from their stored closes.
     """
     hourly, deals = hourly_mart_table(store), deals_mart_table(store)
     before = deals.version().notes.get("inputs")
@@ -57,40 +64,33 @@ def sync_marts(store: Store, clock: datetime) -> None:
         return
     deals.replace([], notes={"inputs": None})
     if not before or before["dim_currency"] != now["dim_currency"]:
-        ticks = store.ticks.read(now["rates_current"])
-        recent = store.ticks.read(tick_folders(mart_days(clock) | {None}))
-        mart = hourly_mart(recent, daily, forecasts, currencies, clock)
-        run_concurrently(
-            store.spark,
-            lambda: store_hourly(hourly, mart, clock),
-            lambda: store_deals(deals, ticks, forecasts, currencies),
-        )
+        store_deals(deals, store.ticks.read(now["rates_current"]), forecasts, currencies)
+        recent = stored_closes(deals, mart_days(clock) | {None})
+        store_hourly(hourly, hourly_mart(recent, daily, forecasts, currencies, clock), clock)
     else:
         synced = after_compaction(store.ticks, before["rates_current"])
         appended = set(now["rates_current"]).difference(synced)
-        withdrawn = synced.difference(now["rates_current"])
-        contested = _with_rivals(changed_rows("rates_predicted"), forecasts)
-        redone = _days_in(contested, "datetime", "datetime_hour")
-        redone.update(map(folder_period, withdrawn))
-        new_ticks = store.ticks.read(appended | tick_folders(redone))
-        daily_days = _days_in(changed_rows("rates_daily"), "date", "date + INTERVAL 23 HOURS")
-
-        def update_deals() -> None:
-            if appended or redone:
-                refresh_deals(deals, new_ticks, forecasts, currencies, redone)
-
-        def update_hourly() -> None:
-            refresh_hourly(
-                hourly,
-                changed_days=redone | daily_days | set(map(folder_period, appended)),
-                read_ticks=lambda days: store.ticks.read(tick_folders(days)),
-                daily=daily,
-                forecasts=forecasts,
-                currencies=currencies,
-                clock=clock,
-            )
-
-        run_concurrently(store.spark, update_deals, update_hourly)
+        redone = set(map(folder_period, synced.difference(now["rates_current"])))
+        old, new = set(before["rates_predicted"]), set(now["rates_predicted"])
+        kept = forecasts if old == new else store.forecasts.read(old & new)
+        contested = _with_rivals(changed_rows("rates_predicted"), kept)
+        forecast_days, daily_days = run_concurrently(
+            store.spark,
+            lambda: _days_in(contested, "datetime", "datetime_hour"),
+            lambda: _days_in(changed_rows("rates_daily"), "date", "date + INTERVAL 23 HOURS"),
+        )
+        if appended or redone or forecast_days:
+            new_ticks = store.ticks.read(appended | tick_folders(redone))
+            refresh_deals(deals, new_ticks, forecasts, currencies, redone, forecast_days)
+        refresh_hourly(
+            hourly,
+            changed_days=redone | forecast_days | daily_days | set(map(folder_period, appended)),
+            read_ticks=lambda days: stored_closes(deals, days),
+            daily=daily,
+            forecasts=forecasts,
+            currencies=currencies,
+            clock=clock,
+        )
     deals.replace([], notes={"inputs": now})
 
 

@@ -1,6 +1,6 @@
 """Stored marts must equal freshly built ones, while most of their days are never rewritten."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from ratemill.maintenance.compact import compact
@@ -11,7 +11,7 @@ from ratemill.marts.refresh import deals_mart_table, hourly_mart_table, refresh_
 from ratemill.plans.sync import sync_marts
 from ratemill.sources.dataset import Dataset
 from ratemill.sources.table import folder_period
-from tests.support import assert_same_rows, at, stopping_at_change, values
+from tests.support import assert_same_rows, at, stages_run, stopping_at_change, values
 
 
 def _assert_in_sync(store, clock):
@@ -53,6 +53,15 @@ def test_a_refresh_does_not_open_the_days_that_it_does_not_need(make, store):
     assert values(changes, "prev_rate_fact", "rate_fact") == [(1, 2)]
 
 
+def test_a_refresh_reads_the_stored_closes_once(spark, make, store):
+    table, forecasts, currencies = deals_mart_table(store), make.forecasts(), make.traded("A0")
+    ticks = [(f"{hour:02}:00", f"A{code}", 1) for hour in range(24) for code in range(10)]
+    store_deals(table, make.ticks(*ticks), forecasts, currencies)
+    with stages_run(spark) as stages:
+        refresh_deals(table, make.ticks(("10:30", "A0", 2)), forecasts, currencies)
+    assert sum(stage.inputRecords() for stage in stages) // len(ticks) == 1
+
+
 def test_sync_follows_every_kind_of_change(spark, make, odd_dir):
     store = working_copy(Dataset(spark, odd_dir))
     sync_marts(store, at("03-30 12:30"))
@@ -98,3 +107,61 @@ def test_sync_leaves_the_days_alone_that_were_only_compacted(make, store):
     _assert_in_sync(store, clock)
     for mart, folders in zip(marts, before):
         assert _rewritten_days(mart, folders) == {date(2024, 3, 2), date(2024, 3, 3)}
+
+
+def test_sync_reads_each_tick_once_and_never_again(spark, make, store):
+    clock, n_ticks = at("03-04 12:30"), 2000
+
+    def passes_over_the_ticks():
+        with stages_run(spark) as stages:
+            sync_marts(store, clock)
+        return sum(stage.inputRecords() for stage in stages) // n_ticks
+
+    store.currencies.append(make.traded("AAA"))
+    for start in ("03-01 10:00", "03-02 11:00"):
+        times = [at(start) + timedelta(seconds=n) for n in range(n_ticks)]
+        store.ticks.append(make.ticks(*[(time, "AAA", time.day) for time in times]))
+        assert passes_over_the_ticks() == 1
+
+    store.daily.append(make.daily(("03-02 15:00", "AAA", 4)))
+    store.forecasts.append(make.forecasts(("03-01 10:30", "AAA", 3, "03-01 11:00")))
+    assert passes_over_the_ticks() == 0
+    _assert_in_sync(store, clock)
+
+
+def test_sync_leaves_the_days_of_long_superseded_forecasts_alone(make, store):
+    clock, marts = at("03-06 12:30"), [hourly_mart_table(store), deals_mart_table(store)]
+    *earlier, last = [(f"03-0{day} 10:30", "AAA", 10 + day, "03-05 11:00") for day in (1, 3, 5)]
+    store.currencies.append(make.traded("AAA"))
+    store.ticks.append(make.ticks(*[(f"03-0{day} 10:00", "AAA", day) for day in range(1, 6)]))
+    store.forecasts.append(make.forecasts(*earlier))
+    sync_marts(store, clock)
+    before = [mart.folders() for mart in marts]
+
+    added = store.forecasts.replace([], make.forecasts(last))
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
+    store.forecasts.replace(added)
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
+    for mart, folders in zip(marts, before):
+        assert min(_rewritten_days(mart, folders)) == date(2024, 3, 3)
+
+
+def test_sync_follows_null_repeated_and_withdrawn_ticks(make, store):
+    clock = at("03-04 12:30")
+    store.currencies.append(make.traded("AAA", "AAA", "BBB"))
+    store.daily.append(make.daily(*[(f"03-0{day}", "AAA", 9) for day in (1, 2, 3)]))
+    store.forecasts.append(make.forecasts(("10:10", "AAA", 5, None), (None, "AAA", 6, "10:00")))
+    repeated = [("10:00", "AAA", rate) for rate in (1, 1, 50, None)]
+    store.ticks.append(make.ticks(*repeated, ("10:00", "BBB", None), ("03-02 10:00", None, 2)))
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
+
+    store.ticks.append(make.ticks((None, "NEW", 3)))
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
+
+    store.ticks.replace(store.ticks.folders())
+    sync_marts(store, clock)
+    _assert_in_sync(store, clock)
