@@ -8,6 +8,8 @@ hour from a target is put together from at most 33 of them: one if it starts on
 at half past. A tick counts in one slice of each size in use, however many targets there are.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -248,10 +250,13 @@ def _concerned_folders(scores: Table, new_ticks: DataFrame, arrived: DataFrame)
 def _score_batch(
     new_ticks: DataFrame, arrived: DataFrame, scores: Table, seen: Table, step: Step, max_rows: int
 ) -> None:
-    stale, stored_ticks = run_concurrently(
+    """Add a cached batch to the ``seen`` ticks and to the ``scores``."""
+    # This runs alone and so fills the cache. Jobs that start together may each read the source.
+    stored_ticks = seen.read_periods(seen.periods_of(_overlapped_hours(arrived)))
+    stale, _ = run_concurrently(
         scores.spark,
         lambda: _concerned_folders(scores, new_ticks, arrived),
-        lambda: seen.read_periods(seen.periods_of(_overlapped_hours(arrived))),
+        lambda: seen.append(new_ticks, step),
     )
     old_ticks = stored_ticks.where(F.col("batch") != step.label)
     ticks = new_ticks.selectExpr("*", "true AS is_in_batch").unionByName(
@@ -262,8 +267,10 @@ def _score_batch(
     (n_rows, fullest_hour), period_sizes = run_concurrently(
         scores.spark, lambda: _hour_sizes(ticks, forecasts), lambda: group_sizes(forecasts, period)
     )
-    with cached(_in_slices(_one_score_each(forecasts))) as sliced:
-        errors = _slice_errors(sliced, ticks, n_rows, fullest_hour > max_rows)
+    sliced, is_crowded = _in_slices(_one_score_each(forecasts)), fullest_hour > max_rows
+    # Only the plan for crowded hours reads the slices more than once.
+    with cached(sliced) if is_crowded else nullcontext():
+        errors = _slice_errors(sliced, ticks, n_rows, is_crowded)
         scores.replace(stale, _add_errors(errors, period, *period_sizes), step, arranged=True)
 
 
@@ -282,12 +289,8 @@ def start_scoring(
         labels = {"date_hour": slot_of("datetime"), "batch": F.lit(step.label)}
         new_ticks = seen.fit(priced(batch.where("is_tick")).withColumns(labels))
         complete = batch.where("NOT is_tick").dropna().withColumnsRenamed(renamed)
-        with cached(scores.fit(complete)) as arrived:
-            run_concurrently(
-                scores.spark,
-                lambda: _score_batch(new_ticks, arrived, scores, seen, step, max_block_rows),
-                lambda: seen.append(new_ticks, step),
-            )
+        with cached(batch):
+            _score_batch(new_ticks, scores.fit(complete), scores, seen, step, max_block_rows)
 
     return run.start(tagged_union(ticks, forecasts), fold)
 
