stream_sliding_rates: copy sums into windows only to merge them

Symptom: Each quarter-hour sum was copied into its four windows, and the copies were cached, scanned twice and shuffled.
Evidence: On 5.5 million ticks, themselves read once, 16.5 million cached rows were scanned; neighbouring quarter hours lay in different tasks, so few copies merged before the shuffle.
Fix: Cache the sums arranged by currency and day, and make the copies afterwards, in the task that merges them.
Effect: at 1 GB of input CPU 1309 -> 1009 s, shuffle 7.02 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 2.89 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6540 -> 4522 s, shuffle 41.59 -> 33.71 GB, spill 11.85 -> 0.37 GB, read 40.81 -> 17.83 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 935 -> 928 s, shuffle 6.71 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 2.79 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -53,6 +53,7 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
     """Keep count, range and mean of the priced ticks in overlapping windows.
 
     Ticks are summed per slide first, so only those sums are copied to the windows they lie in.
+    The sums of a currency's day share a task, so the copies are merged again before they travel.
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
@@ -64,12 +65,14 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
             F.expr("max(rate) AS high_rate"),
             F.sum(points("rate").cast("double")).alias("total_points"),
         )
-        return sums.withColumn("window", F.window("slide", WINDOW, SLIDE)).selectExpr(
-            *sums.columns, "window.start AS window_start", "window.end AS window_end"
-        )
+        return sums.repartition("currency", F.to_date("slide"))
+
+    def in_windows(sums: DataFrame) -> DataFrame:
+        return sums.withColumn("window_start", F.window("slide", WINDOW, SLIDE)["start"])
 
     def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("currency", "window_start", "window_end").agg(
+        return parts.groupBy("currency", "window_start").agg(
+            F.expr(f"window_start + INTERVAL {WINDOW} AS window_end"),
             F.expr("sum(n_ticks) AS n_ticks"),
             F.expr("min(low_rate) AS low_rate"),
             F.expr("max(high_rate) AS high_rate"),
@@ -77,7 +80,7 @@ def start_sliding_rates(ticks: DataFrame, table: Table, run: Run) -> StreamingQu
             F.expr("sum(total_points) AS total_points"),
         )
 
-    return fold_stream(ticks, table, summarise, combine, run)
+    return fold_stream(ticks, table, summarise, combine, run, expand=in_windows)
 
 
 def alert_table(store: Store, grain: str = LIVE_GRAIN) -> Table:

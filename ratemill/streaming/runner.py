@@ -73,15 +73,18 @@ def fold_stream(
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     run: Run,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep an aggregate of the whole stream in ``table``.
 
     ``summarise`` reduces a batch to partial results. ``combine`` merges those with the stored
     rows of the same periods, which its result then replaces, together with the batch's step.
+    Where one partial result counts in several rows, ``expand`` makes the copies, past the cache.
     """
 
     def fold(batch: DataFrame, step: Step) -> None:
-        with cached(summarise(batch)) as partial:
+        with cached(summarise(batch)) as summary:
+            partial = expand(summary) if expand else summary
             stale = table.folders(table.periods_of(partial))
             both = partial.unionByName(table.read(stale), allowMissingColumns=True)
             table.replace(stale, table.fit(combine(both)), step)
